@@ -112,8 +112,7 @@ def pool_value_locked(flows: DataFrame, prices: DataFrame) -> DataFrame:
     movements = flows.selectExpr(
         "date",
         "pool_address",
-        """inline(array(struct(collateral_token AS token, collateral_delta AS collateral, 0 AS debt),
-                        struct(debt_token AS token, 0 AS collateral, debt_delta AS debt)))""",
+        "stack(2, collateral_token, collateral_delta, NULL, debt_token, NULL, debt_delta) AS (token, collateral, debt)",
     )
     changes, last_date = _with_last_date(
         movements.groupBy(*pair, "date").agg(

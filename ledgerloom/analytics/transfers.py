@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import wide
 from ledgerloom.functions.times import epoch_seconds
 from ledgerloom.ledger.prices import join_unit_value, unit_values
+from ledgerloom.operators.materialize import lookup
 from ledgerloom.operators.ordered import asof_join
 
 # Mints come from this address and burns go to it.
@@ -77,9 +78,13 @@ def round_trips(transfers: DataFrame, hours: int = ROUND_TRIP_HOURS) -> DataFram
     a comparison of every transfer with every other.
     """
     route = ["token", "from_address", "to_address"]
+    # Few pairs of addresses ever pay both ways. A collision of hashes only lets more rows on to the exact step.
+    pair = F.expr("xxhash64(contract_address, least(from_address, to_address), greatest(from_address, to_address))")
+    payments = transfers.dropna().where(is_wallet_payment()).withColumn("pair", pair)
+    directions = payments.groupBy("pair").agg(F.expr("bit_or(IF(from_address < to_address, 1, 2)) = 3 AS has_both"))
     sent = (
-        transfers.dropna()
-        .where(is_wallet_payment())
+        payments.join(lookup(directions.where("has_both").select("pair")), "pair", "left_semi")
+        .drop("pair")
         .distinct()
         .withColumnsRenamed({"contract_address": "token", "evt_block_time": "sent_at"})
         .withColumn("backwards", -epoch_seconds("sent_at"))

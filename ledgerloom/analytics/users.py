@@ -8,6 +8,7 @@ from ledgerloom.functions.times import period_start
 from ledgerloom.ledger.decode import flag_leverage
 from ledgerloom.ledger.protocol import EVENT_ORDER
 from ledgerloom.operators import daily
+from ledgerloom.operators.keys import join_null_safe
 from ledgerloom.operators.materialize import lookup, materialize
 
 ACTIVITY_SPANS = {"active_7d": 7, "active_30d": 30}
@@ -79,16 +80,15 @@ def user_lifecycle(flows: DataFrame) -> DataFrame:
         )
     )
     supplies = materialize(steps.groupBy("user").agg(F.expr("min(event) FILTER (WHERE supplies) AS supply")))
+    # Joined on a struct, the rows owe the next grouping no partitioning, so Spark is free to split a hot user.
     borrowings = lookup(
-        steps.where("borrows")
-        .join(supplies, "user")
+        join_null_safe(steps.where("borrows"), supplies, ["user"], "inner")
         .where("event >= supply")
         .groupBy("user")
         .agg(F.min("event").alias("borrowing"))
     )
     endings = (
-        steps.where("repays OR is_liquidated")
-        .join(borrowings, "user")
+        join_null_safe(steps.where("repays OR is_liquidated"), borrowings, ["user"], "inner")
         .where("event > borrowing")
         .groupBy("user")
         .agg(

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.times import utc_now
 from ledgerloom.operators.materialize import materialize
 from ledgerloom.plans import quality, saved
 from ledgerloom.plans.catalog import JOBS
@@ -49,8 +50,13 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    command("preview", _preview, stores=False).add_argument("query", choices=saved.SAVED_QUERIES)
-    command("refresh", _refresh).add_argument("queries", nargs="*", default=list(saved.SAVED_QUERIES))
+    preview, refresh = command("preview", _preview, stores=False), command("refresh", _refresh)
+    preview.add_argument("query", choices=saved.SAVED_QUERIES)
+    refresh.add_argument("queries", nargs="*", default=list(saved.SAVED_QUERIES))
+    for timed in (preview, refresh):
+        timed.add_argument(
+            "--as-of", type=dt.datetime.fromisoformat, default=utc_now(), help="the UTC end of extracts; by default now"
+        )
     command("upload", _upload, source="--folder")
     command("test", _test)
     return parser
@@ -94,13 +100,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Show 20 rows of a saved query, with their statistics."""
-    saved.balance_preview(spark, options.data, options.query).show()
+    saved.balance_preview(spark, options.data, options.query, options.as_of).show()
     return True
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Refresh all saved queries, or the named ones."""
-    outcomes = saved.refresh_saved_results(spark, options.data, options.warehouse, options.queries)
+    outcomes = saved.refresh_saved_results(spark, options.data, options.warehouse, options.queries, options.as_of)
     outcomes.show(REPORT_ROWS, truncate=False)
     return outcomes.where("status = 'failed'").isEmpty()
 

@@ -100,7 +100,3 @@ def to_double(number: str) -> Column:
 
 def is_positive(number: str) -> Column:
     return F.expr(f"coalesce({_narrow(number)}, {number}.high) > 0")
-
-
-def is_zero(number: str) -> Column:
-    return F.expr(f"{_narrow(number)} <=> 0")

@@ -16,19 +16,24 @@ def word_literal(number: int) -> bytes:
     return number.to_bytes(WORD_BYTES, "big")
 
 
+def word_sql(number: int) -> str:
+    """`word_literal` as SQL text."""
+    return f"X'{word_literal(number).hex()}'"
+
+
 def event_key(position: int) -> Column:
     """The key at a 1-based position, or null if the event has none there."""
-    return F.expr(f"try_element_at(keys, {position})")
+    return F.expr(f"get(keys, {position - 1})")
 
 
 def raw_word(position: int) -> Column:
     """The data word at a 1-based position as delivered, or null if the event has none there."""
-    return F.expr(f"try_element_at(data, {position})")
+    return F.expr(f"get(data, {position - 1})")
 
 
 def padded_word(position: int) -> Column:
     """The data word at a 1-based position at full width; null if it is missing or too long."""
-    word = f"try_element_at(data, {position})"
+    word = f"get(data, {position - 1})"
     return F.expr(f"IF(length({word}) <= {WORD_BYTES}, lpad({word}, {WORD_BYTES}, X'00'), NULL)")
 
 
@@ -37,9 +42,10 @@ def word_number(word: str) -> Column:
 
     `conv` stops at 64 bits, so larger values are put together from two halves.
     """
-    high, low = (f"CAST(conv(hex(substring({word}, {start}, 8)), 16, 10) AS DECIMAL(20,0))" for start in (17, 25))
-    return F.expr(
-        f"""CASE WHEN {word} = X'{word_literal(0).hex()}' THEN 0
-                 WHEN {word} < X'{word_literal(2**64).hex()}' THEN {low}
-                 WHEN {word} < X'{word_literal(DECIMAL_LIMIT).hex()}' THEN {high} * {2**64}BD + {low} END"""
-    )
+    high, low = (f"conv(hex(substring({word}, {start}, 8)), 16, 10)" for start in (17, 25))
+    number = f"""CASE WHEN {word} = {word_sql(0)} THEN 0
+        WHEN {word} < {word_sql(2**63)} THEN bigint({low})
+        WHEN {word} < {word_sql(DECIMAL_LIMIT)} THEN bigint({high}) * {2**64}BD + CAST({low} AS DECIMAL(20,0)) END"""
+    # Spark compiles a repeated expression once, as a method of its own. Written out in place, an event's words make
+    # one method too long for the JVM to optimise, and decoding takes four times as long.
+    return F.expr(f"greatest({number}, {number})")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.words import WORD_BYTES, event_key, word_literal
+from ledgerloom.functions.words import WORD_BYTES, event_key, word_sql
 from ledgerloom.ledger.protocol import SELECTOR_KEY
 
 # Addresses and hashes are spread evenly below the chain's 252-bit limit, far above any real amount.
@@ -12,10 +12,6 @@ NEARLY_ALL = 0.95
 _FIELD = ["selector", "part", "position"]
 
 
-def _word(number: int) -> str:
-    return f"X'{word_literal(number).hex()}'"
-
-
 def field_statistics(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per selector, array (`part`) and 1-based position: how many values there are, and the share of each shape.
 
@@ -27,9 +23,9 @@ def field_statistics(log: DataFrame, accounts: DataFrame) -> DataFrame:
         .where(f"selector IS NOT NULL AND length(item) <= {WORD_BYTES} AND (part = 'data' OR place > 0)")
         .selectExpr("selector", "part", "place + 1 AS position", f"lpad(item, {WORD_BYTES}, X'00') AS word")
     )
-    shape = f"""CASE WHEN word = {_word(0)} THEN 'zero' WHEN word = {_word(1)} THEN 'one'
-                     WHEN word = {_word(2**128 - 1)} THEN 'unlimited'
-                     WHEN word >= {_word(ADDRESS_RANGE[0])} AND word < {_word(ADDRESS_RANGE[1])} THEN 'address'
+    shape = f"""CASE WHEN word = {word_sql(0)} THEN 'zero' WHEN word = {word_sql(1)} THEN 'one'
+                     WHEN word = {word_sql(2**128 - 1)} THEN 'unlimited'
+                     WHEN word >= {word_sql(ADDRESS_RANGE[0])} AND word < {word_sql(ADDRESS_RANGE[1])} THEN 'address'
                      ELSE 'number' END"""
     shares = {f"{name}_share": f"shape = '{name}'" for name in ("zero", "one", "number", "address")}
     shares["known_account_share"] = "is_account"

@@ -137,7 +137,7 @@ def drop_funnel(log: DataFrame, transactions: DataFrame, pools: DataFrame, spec:
             "is_liquidate",
             F.col("from_address").isin(list(spec.emitter)).alias("is_emitter"),
             event_key(POSITION_LAYOUT.keys["pool_address"]).alias("pool_address"),
-            (padded_word(POSITION_LAYOUT.words["collateral_is_negative"]) <= word_literal(1)).alias("has_valid_sign"),
+            decode.has_valid_sign().alias("has_valid_sign"),
         )
         .agg(F.count("*").alias("copies"))
     )
@@ -147,7 +147,7 @@ def drop_funnel(log: DataFrame, transactions: DataFrame, pools: DataFrame, spec:
                        WHEN date < DATE '{spec.start_date}' THEN 'before_start'
                        WHEN is_sent IS NULL THEN 'no_transaction'
                        WHEN is_known IS NULL THEN 'unknown_pool'
-                       WHEN is_liquidate = 1 AND has_valid_sign IS NOT TRUE THEN 'invalid_liquidation'
+                       WHEN is_liquidate = 1 AND NOT has_valid_sign THEN 'invalid_liquidation'
                        ELSE 'kept' END"""
     return (
         events.join(known_pools.distinct(), "pool_address", "left")

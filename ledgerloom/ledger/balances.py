@@ -52,9 +52,9 @@ def filter_known_pool(ledger: DataFrame) -> DataFrame:
     return ledger.where("pool IS NOT NULL")
 
 
-def filter_valid_liquidation(ledger: DataFrame) -> DataFrame:
-    """Drop liquidations whose collateral sign is neither 0 nor 1."""
-    return ledger.where("is_liquidate = 0 OR collateral_is_negative IN (0, 1)")
+def filter_valid_liquidation(events: DataFrame) -> DataFrame:
+    """Drop the liquidations among decoded events whose collateral sign is neither 0 nor 1."""
+    return events.where("is_liquidate = 0 OR has_valid_sign")
 
 
 def filter_any_measure(totals: DataFrame, measures: list[str]) -> DataFrame:

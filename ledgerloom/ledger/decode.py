@@ -30,6 +30,11 @@ def has_selector(selectors: Collection[bytes]) -> Column:
     return event_key(SELECTOR_KEY).isin(list(selectors))
 
 
+def has_valid_sign() -> Column:
+    """Whether a raw lending event's collateral sign is 0 or 1. Spark would decode a word again to filter on its number."""
+    return (padded_word(POSITION_LAYOUT.words["collateral_is_negative"]) <= word_literal(1)).eqNullSafe(True)
+
+
 def filter_by_selector(log: DataFrame, selectors: Collection[bytes]) -> DataFrame:
     """Events whose first key is one of `selectors`. Events without keys never match."""
     return log.where(has_selector(selectors))
@@ -102,6 +107,7 @@ def lending_events(log: DataFrame, spec: ProtocolSpec) -> DataFrame:
         .transform(decode_event_amounts, POSITION_LAYOUT)
         .transform(decode_signed_amount, "bad_debt", words["bad_debt"], words["bad_debt_is_negative"])
         .transform(flag_liquidations, spec)
+        .withColumn("has_valid_sign", has_valid_sign())
         .selectExpr(
             *EVENT_ID,
             "date",
@@ -109,6 +115,7 @@ def lending_events(log: DataFrame, spec: ProtocolSpec) -> DataFrame:
             *EVENT_FIELDS,
             "is_liquidate",
             "IF(is_liquidate = 1, liquidator, NULL) AS liquidator",
+            "has_valid_sign",
         )
     )
 

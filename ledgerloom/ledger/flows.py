@@ -57,5 +57,10 @@ def attribute_flows(events: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def position_flows(log: DataFrame, transactions: DataFrame, spec: ProtocolSpec) -> DataFrame:
-    """One row per distinct lending event. Copies are dropped after decoding, when the rows are narrow."""
-    return attribute_flows(signed_events(log, spec).distinct(), transactions)
+    """One row per distinct lending event.
+
+    Copies are dropped before the join, so even a flood of them shrinks within each task. The amounts are left out of
+    the comparison, which lets Spark skip the payload for analyses that do not use them.
+    """
+    events = signed_events(log, spec)
+    return attribute_flows(events.dropDuplicates([name for name in events.columns if name not in _CHANGES]), transactions)

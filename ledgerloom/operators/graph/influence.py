@@ -1,42 +1,73 @@
 """PageRank with a fixed number of iterations."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.materialize import materialize, materialize_measuring
+from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring
 
 DAMPING = 0.85
 ITERATIONS = 20
+BUNDLE_EDGES = 50_000
+BUNDLES_PER_TASK = 4
 
 
-def page_rank(edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING, bundle_edges: int = BUNDLE_EDGES
+) -> DataFrame:
     """One row per `node` on the distinct edges, with its degrees and `score`. Scores add up to 1.
 
-    Nodes without outgoing edges share their score among all nodes.
+    Nodes without outgoing edges share their score among all nodes. The edges are shuffled once, a hub's in several
+    bundles, and stay where they are while the scores travel to them.
     """
     edges = materialize(edges)
-    degrees = (
+    nodes, counts = materialize_measuring(
         edges.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (node, incoming, outgoing)")
         .groupBy("node")
-        .agg(F.sum("incoming").alias("in_degree"), F.sum("outgoing").alias("out_degree"))
+        .agg(F.sum("incoming").alias("in_degree"), F.sum("outgoing").alias("out_degree")),
+        nodes=F.count("*"),
+        edges=F.sum("out_degree"),
+        dead_ends=F.expr("count_if(out_degree = 0)"),
+    )
+    if counts["nodes"] == 0:
+        return nodes.withColumn("score", F.lit(0.0))
+
+    bundles = f"ceil(out_degree / {bundle_edges})"
+    hubs = lookup(nodes.selectExpr("node AS src", f"{bundles} AS bundles").where("bundles > 1"))
+    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = (
+        edges.join(hubs, "src", "left")
+        .selectExpr("src", "pmod(xxhash64(dst), nvl(bundles, 1)) AS bundle", "dst")
+        .repartition(min(most_tasks, math.ceil(counts["edges"] / (bundle_edges * BUNDLES_PER_TASK))), "src", "bundle")
+        .sortWithinPartitions("src", "bundle")
+        .persist()
     )
-    nodes, measured = materialize_measuring(degrees, nodes=F.count("*"), dead_ends=F.expr("count_if(out_degree = 0)"))
-    node_count = max(measured["nodes"], 1)
-    scores, stranded = nodes.withColumn("score", F.lit(1 / node_count)), measured["dead_ends"] / node_count
-    for _ in range(iterations):
-        shares = scores.where("out_degree > 0").selectExpr("node AS src", "score / out_degree AS share")
-        received = edges.join(shares, "src").selectExpr("dst AS node", "share")
-        floor = (1 - damping + damping * stranded) / node_count
-        updated = (
-            union_all([nodes, received])
-            .groupBy("node")
-            .agg(
-                F.max("in_degree").alias("in_degree"),
-                F.max("out_degree").alias("out_degree"),
-                F.expr(f"{floor!r}D + {damping!r}D * nvl(sum(share), 0) AS score"),
+    scores, stranded = nodes.withColumn("score", F.lit(1 / counts["nodes"])), counts["dead_ends"] / counts["nodes"]
+    try:
+        for _ in range(iterations):
+            shares = scores.where("out_degree > 0").selectExpr(
+                "node AS src", f"explode(sequence(0, {bundles} - 1)) AS bundle", "score / out_degree AS share"
             )
-        )
-        scores, measured = materialize_measuring(updated, stranded=F.expr("nvl(sum(IF(out_degree = 0, score, 0)), 0)"))
-        stranded = measured["stranded"]
+            received = placed.join(shares, ["src", "bundle"]).selectExpr("dst AS node", "share")
+            floor = (1 - damping + damping * stranded) / counts["nodes"]
+            scores, stranded = _new_scores(nodes, received, floor, damping)
+    finally:
+        placed.unpersist()
     return scores
+
+
+def _new_scores(nodes: DataFrame, received: DataFrame, floor: float, damping: float) -> tuple[DataFrame, float]:
+    """The next scores, and how much of them lies on nodes without outgoing edges."""
+    scores, measured = materialize_measuring(
+        union_all([nodes, received])
+        .groupBy("node")
+        .agg(
+            F.max("in_degree").alias("in_degree"),
+            F.max("out_degree").alias("out_degree"),
+            F.expr(f"{floor!r}D + {damping!r}D * nvl(sum(share), 0) AS score"),
+        ),
+        stranded=F.expr("sum(IF(out_degree = 0, score, 0))"),
+    )
+    return scores, measured["stranded"]

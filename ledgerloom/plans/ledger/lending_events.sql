@@ -4,5 +4,5 @@ SELECT transaction_hash, event_index, date, block_time,
        words[7] AS amount_borrowed, words[9] AS debt_is_negative, words[10] AS nominal_debt_delta,
        if(len(words) < 14, NULL, if(words[14] = 1, -words[13], words[13])) AS bad_debt,
        keys[5] AS user_if_liquidate, (kind = 'liquidation')::INT AS is_liquidate,
-       if(kind = 'liquidation', keys[6], NULL) AS liquidator
+       if(kind = 'liquidation', keys[6], NULL) AS liquidator, (words[3] <= 1) IS TRUE AS has_valid_sign
 FROM ${lending_log}

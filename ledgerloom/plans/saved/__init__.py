@@ -1,25 +1,30 @@
-"""Saved queries: the jobs whose results are kept fresh in the warehouse, and previews of them."""
+"""Saved queries: the results that are kept fresh in the warehouse, and previews of them."""
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.analytics import extracts
 from ledgerloom.operators import profile
-from ledgerloom.operators.frames import literal_frame
+from ledgerloom.operators.frames import as_hex, literal_frame
 from ledgerloom.operators.materialize import materialize
-from ledgerloom.plans import ingest, ledger
-from ledgerloom.plans.common import report
+from ledgerloom.plans.common import EXTRACT_AS_OF, balances_of, report
+from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Each of these jobs stores its result under its own name.
-SAVED_QUERIES: dict[str, Callable[..., DataFrame]] = {
-    "daily_user_balances": ledger.daily_user_balances,
-    "recent_blocks": ingest.recent_blocks,
-    "recent_token_transfers": ingest.recent_token_transfers,
-    "recent_protocol_transactions": ingest.recent_protocol_transactions,
+# Each definition takes the inputs and the time that extracts look back from.
+Definition = Callable[[Inputs, dt.datetime], DataFrame]
+SAVED_QUERIES: dict[str, Definition] = {
+    "daily_user_balances": lambda inputs, _: balances_of(inputs),
+    "recent_blocks": lambda inputs, at: extracts.recent_blocks(inputs.blocks, at),
+    "recent_token_transfers": lambda inputs, at: extracts.recent_token_transfers(inputs.transfers, inputs.prices, at),
+    "recent_protocol_transactions": lambda inputs, at: extracts.protocol_transactions(
+        inputs.calls, inputs.contracts, at
+    ),
 }
 # An entry that has lost its definition is reported as failed until it is taken off the list.
 REFRESH_LIST = (
@@ -32,30 +37,39 @@ REFRESH_LIST = (
 _OUTCOME_SCHEMA = "query_name string, run_order int, status string, row_count bigint, error string"
 
 
-def _saved_query(name: str) -> Callable[..., DataFrame]:
+def _definition(name: str) -> Definition:
     if name not in SAVED_QUERIES:
         raise LookupError(f"no saved query is named {name!r}; there are {', '.join(SAVED_QUERIES)}")
     return SAVED_QUERIES[name]
 
 
 def refresh_saved_results(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, names: Sequence[str] = REFRESH_LIST
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    names: Sequence[str] = REFRESH_LIST,
+    as_of: dt.datetime = EXTRACT_AS_OF,
 ) -> DataFrame:
     """Refresh the stored results of saved queries and report each outcome. One that fails keeps its old result."""
-    root = Warehouse(spark, warehouse_dir).root
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     outcomes = []
     for run_order, name in enumerate(names, start=1):
         try:
-            outcomes.append((name, run_order, "completed", _saved_query(name)(spark, data_dir, root).count(), None))
+            row_count = warehouse.materialize_result(name, _definition(name)(inputs, as_of))
         except Exception as error:
             log.warning("could not refresh %s: %s", name, error)
             outcomes.append((name, run_order, "failed", None, f"{type(error).__name__}: {error}"))
+        else:
+            warehouse.read_saved_result(name)
+            outcomes.append((name, run_order, "completed", row_count, None))
     return literal_frame(spark, outcomes, _OUTCOME_SCHEMA)
 
 
-def balance_preview(spark: SparkSession, data_dir: str, name: str = "daily_user_balances") -> DataFrame:
-    """Any 20 rows of a saved query, with their statistics and column types logged. Stored results are left alone."""
-    rows = materialize(profile.preview_rows(_saved_query(name)(spark, data_dir)))
+def balance_preview(
+    spark: SparkSession, data_dir: str, name: str = "daily_user_balances", as_of: dt.datetime = EXTRACT_AS_OF
+) -> DataFrame:
+    """Any 20 rows of a saved query, with their statistics and column types logged. Nothing is stored."""
+    rows = as_hex(materialize(profile.preview_rows(_definition(name)(Inputs(spark, data_dir), as_of))))
     report("preview statistics", profile.profile_numeric(rows, quartiles="in_memory"))
     report("preview columns", profile.profile_columns(rows))
     return rows

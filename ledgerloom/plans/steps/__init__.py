@@ -11,8 +11,15 @@ from ledgerloom.ledger import balances, decode, enrich, mart, prices
 from ledgerloom.ledger.protocol import EVENT_ID, LAUNCH_DATE, LIQUIDATION_LAYOUT, POSITION_LAYOUT
 from ledgerloom.operators import checks, keys, profile
 from ledgerloom.operators.frames import as_hex
-from ledgerloom.plans.common import FIRST_PUBLICATION, accumulators_of, balances_of, events_of, weighted_ledger_of
-from ledgerloom.plans.ingest import DELIVERY_OVERLAP_DAYS, EXTRACT_AS_OF
+from ledgerloom.plans.common import (
+    DELIVERY_OVERLAP_DAYS,
+    EXTRACT_AS_OF,
+    FIRST_PUBLICATION,
+    accumulators_of,
+    balances_of,
+    events_of,
+    weighted_ledger_of,
+)
 from ledgerloom.sources import merge, uploads
 from ledgerloom.sources.inputs import Inputs, ingested_before
 from ledgerloom.sources.warehouse import Warehouse

@@ -1 +1 @@
-SELECT DISTINCT * EXCLUDE (liquidator) FROM ${lending_events}
+SELECT DISTINCT * EXCLUDE (liquidator, has_valid_sign) FROM ${lending_events}

@@ -6,6 +6,7 @@ Nothing here deletes.
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -50,32 +51,23 @@ class Folder:
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._entry(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries here or in a subfolder; none if it does not exist."""
-        entry = self._entry(subfolder)
-        if not self._system.exists(entry):
+        if not self.holds(subfolder):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(entry))
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Rename an entry, refusing to take the place of another."""
-        target = self._entry(new_name)
-        if self._system.exists(target) or not self._system.rename(self._entry(name), target):
-            raise FileExistsError(f"{self.path}/{new_name}")
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._entry(subfolder)))
 
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._entry(name))
-        try:
+        with closing(self._system.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = f"draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._entry(draft), False)
-        try:
+        """Create a small file that appears whole or not at all, refusing to take the place of another."""
+        draft = self._entry(f"draft-{uuid.uuid4().hex}")
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        self.rename(draft, name)
+        if self.holds(name) or not self._system.rename(draft, self._entry(name)):
+            raise FileExistsError(f"{self.path}/{name}")

@@ -1,6 +1,7 @@
 """Loading a folder of uploaded CSV files as typed tables.
 
-An upload is a file, or a folder of parts in name order, which is how many tasks write one large file.
+An upload is a file, or a folder `file_name=<name>` of parts in name order, which is how many tasks
+write one large file. As everywhere in Spark, plain files that start with `_` or `.` are hidden.
 """
 
 from collections.abc import Iterable
@@ -19,6 +20,7 @@ from ledgerloom.operators.profile import profile_columns
 from ledgerloom.sources.files import Folder, fresh_path, literal_path
 from ledgerloom.sources.warehouse import Warehouse
 
+PARTS_PREFIX = "file_name="
 TABLE_PREFIX = "dataset_"
 REJECTS_PREFIX = "rejected_"
 CONCURRENT_FILES = 8
@@ -41,23 +43,23 @@ def table_name(file_name: str) -> str:
     return stem.lower().replace(" ", "_")
 
 
-def files_by_table(file_names: Iterable[str]) -> dict[str, str]:
-    """The CSV file to load for each table name. Of several, the greatest name wins."""
-    return {table_name(name): name for name in sorted(file_names) if name.endswith(".csv")}
+def uploaded_name(entry: str) -> str:
+    """The name of the file that an entry of an upload folder holds."""
+    return unquote(entry.removeprefix(PARTS_PREFIX)) if entry.startswith(PARTS_PREFIX) else entry
+
+
+def entries_to_load(entries: Iterable[str]) -> list[str]:
+    """The CSV files among a folder's entries. Of several with one table name, the greatest file name wins."""
+    named = sorted((uploaded_name(entry), entry) for entry in entries)
+    return list({table_name(name): entry for name, entry in named if name.endswith(".csv")}.values())
 
 
 def export_files(lines: DataFrame) -> str:
     """Lay out a table of (line_id, file_name, line_text) as a new upload folder, and return its path."""
-    folder = Folder(lines.sparkSession, fresh_path(lines.sparkSession, "uploads"))
+    path = fresh_path(lines.sparkSession, "uploads")
     ordered = lines.repartitionByRange("file_name", "line_id").sortWithinPartitions("file_name", "line_id")
-    ordered.drop("line_id").write.partitionBy("file_name").text(folder.path)
-    for entry in folder.names():
-        if entry.startswith("file_name="):
-            name = unquote(entry.removeprefix("file_name="))
-            if "/" in name or name in (".", ".."):
-                raise ValueError(f"{name!r} is not a plain file name")
-            folder.rename(entry, name)
-    return folder.path
+    ordered.drop("line_id").write.partitionBy("file_name").text(path)
+    return path
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +72,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_csv(lines: DataFrame) -> ParsedCsv:
     """Split one file's lines. The first that is not empty is the header, and records must match its width."""
     split = lines.where("line_text != ''").select("line_id", "line_text", csv_fields(F.col("line_text")).alias("fields"))
-    # Numbering here, behind the checkpoint, gives the header an identity that no retry can change.
+    # A record may repeat the header's text, so the header is told by a number, which the checkpoint fixes.
     numbered = split.withColumn("serial", F.monotonically_increasing_id())
     parsed, measured = materialize_measuring(numbered, first=F.min(F.struct("line_id", "serial", "line_text", "fields")))
     first = measured["first"]
@@ -106,16 +108,19 @@ def ingest_csv_tables(spark: SparkSession, source: str, warehouse: Warehouse) ->
     Returns one row per stored column, counted from the stored tables.
     """
     folder = Folder(spark, source)
+    if not folder.holds(""):
+        raise FileNotFoundError(f"there is no upload folder at {source}")
     with ThreadPoolExecutor(CONCURRENT_FILES) as pool:
-        reports = list(pool.map(lambda name: _ingest(folder, name, warehouse), files_by_table(folder.names()).values()))
+        reports = list(pool.map(lambda entry: _ingest(folder, entry, warehouse), entries_to_load(folder.names())))
     nothing = empty_frame(spark, StructType.fromDDL(REPORT_SCHEMA))
     return union_all([nothing, *(report for report in reports if report is not None)])
 
 
-def _ingest(folder: Folder, file_name: str, warehouse: Warehouse) -> DataFrame | None:
-    csv = parse_csv(read_lines(folder.spark, f"{folder.path}/{file_name}"))
+def _ingest(folder: Folder, entry: str, warehouse: Warehouse) -> DataFrame | None:
+    csv = parse_csv(read_lines(folder.spark, f"{folder.path}/{entry}"))
     if not csv.header:
         return None
+    file_name = uploaded_name(entry)
     name = table_name(file_name)
     typed = csv.records.select(*(F.col("fields")[place].cast(kind) for place, kind in enumerate(infer_types(csv))))
     stored = warehouse.save(TABLE_PREFIX + name, typed.toDF(*storable_names(csv.header)))

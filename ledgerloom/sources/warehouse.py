@@ -8,7 +8,7 @@ up the table. Readers follow the newest pointer. Each table takes one writer at
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.operators.frames import empty_frame, quoted
 from ledgerloom.operators.materialize import materialize_measuring
-from ledgerloom.sources.files import Folder, fresh_path
+from ledgerloom.sources.files import Folder, fresh_path, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +28,13 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class _Pointer:
-    schema: dict
-    folders: list[str]
-    last_load: list[str]
-    last_batch: int | None
+    """One state of a table. The default is the state before its first write."""
+
+    version: int = 0
+    schema: dict | None = None
+    folders: Sequence[str] = ()
+    last_batch: int = -1
+    last_batch_partitions: Sequence[str] = ()
 
 
 def _partition_of(folder: str) -> str:
@@ -49,28 +52,29 @@ class Table:
         self.partition_by = partition_by
         self._root = Folder(spark, path)
         self._pointers = Folder(spark, f"{self._root.path}/_pointers")
+        self._version = max((int(name) for name in self._pointers.names() if name.isdigit()), default=0)
 
     def exists(self) -> bool:
-        return bool(self._pointer_names())
+        return self._pointer().version > 0
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the returned frame."""
         pointer = self._pointer()
-        if pointer is None:
+        if pointer.schema is None:
             raise FileNotFoundError(f"no table is stored at {self._root.path}")
         schema = StructType.fromJson(pointer.schema)
         wanted = [folder for folder in pointer.folders if partitions is None or _partition_of(folder) in partitions]
         if not wanted:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._root.path)
-        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in wanted)).to(schema)
+        return reader.parquet(*(literal_path(f"{self._root.path}/{folder}") for folder in wanted)).to(schema)
 
     def paths(self) -> list[str]:
-        """The folders that hold the current rows. Any other load folder may be expired."""
-        return [f"{self._root.path}/{folder}" for folder in self._folders()]
+        """The folders that hold the current rows. A retention job may expire any others."""
+        return [f"{self._root.path}/{folder}" for folder in self._pointer().folders]
 
     def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self._folders()}
+        return {_partition_of(folder) for folder in self._pointer().folders}
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         """Materialize rows meant for this table, and find their partitions in the same pass."""
@@ -80,26 +84,31 @@ class Table:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table."""
-        pointer = self._pointer()
-        return pointer is not None and pointer.last_batch is not None and pointer.last_batch >= batch_id
+        return self._pointer().last_batch >= batch_id
 
     def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._load(rows, kept=[], batch_id=None, rows_per_file=rows_per_file)
+        """Make `rows` the whole table. `table.replace(table.read())` compacts a table that has had many appends."""
+        self._load(rows, keeps=lambda partition: False, rows_per_file=rows_per_file)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None) -> None:
         """Put `rows` in the place of some partitions. The files of the others are not touched."""
-        self._load(rows, [folder for folder in self._folders() if _partition_of(folder) not in partitions], batch_id)
+        self._load(rows, keeps=lambda partition: partition not in partitions, batch_id=batch_id)
 
     def append(self, rows: DataFrame, batch_id: int) -> set[str]:
         """Add a stream's batch unless it was added before, and return the partitions that it went to."""
         if not self.has_batch(batch_id):
-            self._load(rows, self._folders(), batch_id)
-        return {_partition_of(folder) for folder in self._pointer().last_load}
-
-    def _load(self, rows: DataFrame, kept: list[str], batch_id: int | None, rows_per_file: int | None = None) -> None:
-        number = max((int(name.removesuffix(".json")) + 1 for name in self._pointer_names()), default=0)
-        load = f"{_LOAD_COLUMN}=v{number}-{uuid.uuid4().hex[:12]}"
+            self._load(rows, keeps=lambda partition: True, batch_id=batch_id)
+        return set(self._pointer().last_batch_partitions)
+
+    def _load(
+        self,
+        rows: DataFrame,
+        keeps: Callable[[str], bool],
+        batch_id: int | None = None,
+        rows_per_file: int | None = None,
+    ) -> None:
+        before = self._pointer()
+        load = f"{_LOAD_COLUMN}=v{before.version + 1}-{uuid.uuid4().hex[:12]}"
         writer = rows.write
         if self.partition_by:
             # Rebalancing gathers each partition into few files and splits one that is too large for a task.
@@ -107,20 +116,19 @@ class Table:
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(f"{self._root.path}/{load}")
-        written = [f"{load}/{name}" for name in self._root.names(load) if "=" in name] if self.partition_by else [load]
-        pointer = _Pointer(rows.schema.toNullable().jsonValue(), kept + written, written, batch_id)
-        self._pointers.publish_text(f"{number:012d}.json", json.dumps(asdict(pointer)))
 
-    def _pointer_names(self) -> list[str]:
-        return [name for name in self._pointers.names() if name.endswith(".json")]
-
-    def _pointer(self) -> _Pointer | None:
-        names = self._pointer_names()
-        return _Pointer(**json.loads(self._pointers.read_text(names[-1]))) if names else None
-
-    def _folders(self) -> list[str]:
-        pointer = self._pointer()
-        return pointer.folders if pointer else []
+        written = [f"{load}/{name}" for name in self._root.names(load) if "=" in name] if self.partition_by else [load]
+        kept = [folder for folder in before.folders if keeps(_partition_of(folder))]
+        batch = (before.last_batch, before.last_batch_partitions)
+        if batch_id is not None:
+            batch = (batch_id, [_partition_of(folder) for folder in written])
+        after = _Pointer(before.version + 1, rows.schema.toNullable().jsonValue(), kept + written, *batch)
+        self._pointers.publish_text(str(after.version), json.dumps(asdict(after)))
+
+    def _pointer(self) -> _Pointer:
+        while self._pointers.holds(str(self._version + 1)):
+            self._version += 1
+        return _Pointer(**json.loads(self._pointers.read_text(str(self._version)))) if self._version else _Pointer()
 
 
 class Warehouse:

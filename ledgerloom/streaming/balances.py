@@ -21,6 +21,7 @@ from ledgerloom.streaming.sinks import BUCKET, DEFAULT_BUCKETS, DEFAULT_GRAIN, P
 DAILY_BALANCES = "live_daily_user_balances"
 POSITION_STATE = "live_position_state"
 LATEST_ACCUMULATORS = "live_latest_accumulators"
+_UNUSED_FIELDS = ["collateral_is_negative", "debt_is_negative", "bad_debt", "liquidator"]
 
 
 def daily_user_balances(
@@ -38,7 +39,7 @@ def daily_user_balances(
     is recomputed whole. The files of other dates stay as they are.
     """
     feeds = {
-        "event": decode.lending_events(log, spec).drop("bad_debt", "debt_is_negative", "liquidator"),
+        "event": decode.lending_events(log, spec).drop(*_UNUSED_FIELDS),
         "accumulator": decode.decode_rate_accumulators(log, spec).select("date", *rates.PAIR, "last_rate_accumulator"),
         "liquidator": decode.liquidator_mentions(log, spec),
         "transaction": decode.filter_from_date(transactions, spec.start_date).selectExpr(

@@ -22,7 +22,9 @@ def position_events(
 ) -> DataStreamWriter:
     """Decode lending events as they arrive and append each exactly once to `POSITION_EVENTS`."""
     table = warehouse.table(POSITION_EVENTS, PERIOD)
-    events = decode.lending_events(log, spec).drop("liquidator").withColumn(PERIOD, period_start("date", grain))
+    events = decode.lending_events(log, spec).select(
+        *EVENT_ID, "date", "block_time", *decode.EVENT_FIELDS, "is_liquidate", period_start("date", grain).alias(PERIOD)
+    )
     return batch_writer(
         events, warehouse, POSITION_EVENTS, lambda batch, batch_id: append_once(table, batch, EVENT_ID, batch_id)
     )

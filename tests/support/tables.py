@@ -49,7 +49,8 @@ def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of rows, given a column list or the name of an input table."""
-    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema) or StructType.fromDDL(schema), rows))
+    fields = SCHEMAS.get(schema) or StructType.fromDDL(schema)
+    return spark.createDataFrame(arrow_table(fields, rows), fields)
 
 
 def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
