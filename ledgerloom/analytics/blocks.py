@@ -53,7 +53,11 @@ def upsert_history(history: Table, extract: DataFrame) -> None:
     batch = extract.dropna(subset=["block_number", "block_timestamp", "block_hash"]).withColumn(
         HISTORY_PARTITION, F.expr(f"pmod(block_number div {BLOCKS_PER_RANGE}, {HISTORY_RANGES})")
     )
-    merge_partitions(history, batch, lambda stored, new: latest_per_key(stored.unionByName(new), ["block_number"], order))
+
+    def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(new), ["block_number"], order)
+
+    merge_partitions(history, batch, keep_latest)
 
 
 def hourly_gas(blocks: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ QUANTILE_ACCURACY = 10_000  # Ranks are off by at most one part in this many.
 SIZE_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
 TRAILING_DAYS = 30
 BUSY_ONE_IN = 1000
+# Every scanning task sends a sketch to the one task that merges its group. Huge inputs get longer tasks, not more.
+MOST_SKETCHING_TASKS = 10_000
 
 
 def sender_sketches(transactions: DataFrame) -> DataFrame:
@@ -43,6 +45,7 @@ def transfer_size_quantiles(transfers: DataFrame) -> DataFrame:
     return (
         transfers.selectExpr("contract_address AS token", "double(raw_amount) AS amount")
         .dropna()
+        .coalesce(MOST_SKETCHING_TASKS)
         .groupBy("token")
         .agg(
             F.count("*").alias("transfers"),
@@ -67,7 +70,8 @@ def busiest_identifiers(log: DataFrame, one_in: int = BUSY_ONE_IN) -> DataFrame:
     those, so the long tail of identifiers is never shuffled.
     """
     mentions = log.selectExpr("posexplode(keys) AS (place, identifier)").where("place > 0 AND identifier IS NOT NULL")
-    counters = mentions.select(F.hex("identifier").alias("text")).freqItems(["text"], support=1 / (2 * one_in))
+    texts = mentions.select(F.hex("identifier").alias("text")).coalesce(MOST_SKETCHING_TASKS)
+    counters = texts.freqItems(["text"], support=1 / (2 * one_in))
     candidates = counters.selectExpr("explode(text_freqItems) AS text").selectExpr("unhex(text) AS candidate")
     return (
         mentions.join(F.broadcast(candidates), F.expr("identifier = candidate"), "left")
@@ -88,6 +92,7 @@ def token_audience_overlap(transfers: DataFrame, prices: DataFrame) -> DataFrame
     sketches = materialize(
         transfers.where(F.col("to_address") != ZERO_ADDRESS)
         .join(prices.select("contract_address").distinct(), "contract_address", "left_semi")
+        .coalesce(MOST_SKETCHING_TASKS)
         .groupBy(F.col("contract_address").alias("token"))
         .agg(F.theta_sketch_agg(F.xxhash64("to_address"), AUDIENCE_SKETCH_BITS).alias("sketch"))
         .withColumn("audience", F.theta_sketch_estimate("sketch"))

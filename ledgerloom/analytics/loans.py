@@ -20,10 +20,9 @@ def loan_episodes(flows: DataFrame) -> DataFrame:
     indebted = (
         scan(changes, POSITION, EVENT_ORDER, sums={"after": "change"})
         .withColumn("before", wide.minus("after", "change"))
-        .withColumns(
-            {"was_open": wide.is_positive("before"), "is_open": wide.is_positive("after"), "debt": wide.to_decimal("after")}
-        )
+        .withColumns({"was_open": wide.is_positive("before"), "is_open": wide.is_positive("after")})
         .where("was_open OR is_open")
+        .withColumn("debt", wide.to_decimal("after"))
         .selectExpr(*POSITION, *EVENT_ORDER, "is_liquidate", "is_open", "debt", "int(NOT was_open) AS opens")
     )
     return (
@@ -50,7 +49,10 @@ def match_repayments(flows: DataFrame) -> DataFrame:
     lot begins one stretch shared by the current borrowing and the current repayment, so no pairs are tried.
     """
     lots = flows.where("nominal_delta != 0").select(
-        *POSITION, *EVENT_ORDER, F.expr("nominal_delta > 0 AS is_borrowing"), wide.of(magnitude("nominal_delta")).alias("units")
+        *POSITION,
+        *EVENT_ORDER,
+        F.expr("nominal_delta > 0 AS is_borrowing"),
+        wide.of(magnitude("nominal_delta")).alias("units"),
     )
     lot = F.struct(*EVENT_ORDER, "stop")
     placed = (

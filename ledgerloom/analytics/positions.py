@@ -1,7 +1,5 @@
 """Balances over time, from the signed ledger. A position is a user's holding in one pool and token pair."""
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +19,7 @@ _MEASURES = ["collateral", "shares", "debt", "nominal"]
 def _with_last_date(rows: DataFrame, time: str = "date") -> tuple[DataFrame, Column]:
     """Store `rows` and find their greatest date in the same pass, so that the log is read only once."""
     stored, measured = materialize_measuring(rows, last_date=F.to_date(F.max(time)))
-    last_date: dt.date | None = measured["last_date"]
-    return stored, F.lit(last_date).cast("date")
+    return stored, F.lit(measured["last_date"]).cast("date")
 
 
 def running_balances(flows: DataFrame) -> DataFrame:
@@ -116,7 +113,8 @@ def pool_value_locked(flows: DataFrame, prices: DataFrame) -> DataFrame:
     )
     changes, last_date = _with_last_date(
         movements.groupBy(*pair, "date").agg(
-            F.expr("any(collateral != 0 OR debt != 0) AS moved"), *(wide.sum_amounts(side).alias(side) for side in sides)
+            F.expr("any(collateral != 0 OR debt != 0) AS moved"),
+            *(wide.sum_amounts(side).alias(side) for side in sides),
         )
     )
     totals = (
@@ -145,9 +143,8 @@ def time_weighted_supply(flows: DataFrame) -> DataFrame:
     )
     horizon = F.add_months(period_start(last_date, "month"), 1).cast("timestamp_ntz")
     closings = changes.select(*holder).distinct().withColumns({"block_time": horizon, "change": wide.of("0")})
-    walked = scan(
-        changes.unionByName(closings), holder, ["block_time"], sums={"after": "change"}, previous={"since": "block_time"}
-    )
+    timeline = changes.unionByName(closings)
+    walked = scan(timeline, holder, ["block_time"], sums={"after": "change"}, previous={"since": "block_time"})
     # Each row ends a spell during which the balance stood at its value before that row.
     spells = (
         walked.withColumn("before", wide.minus("after", "change"))

@@ -43,7 +43,8 @@ def daily_closes(accumulators: DataFrame) -> DataFrame:
 
 def daily_borrow_rates(accumulators: DataFrame) -> DataFrame:
     """Daily closes with `annual_rate`: the growth since the previous close, scaled to a year without compounding."""
-    previous_close, previous_time = (F.lag(name).over(daily.by_date(PAIR)) for name in ("closing_accumulator", "closed_at"))
+    previous_close = F.lag("closing_accumulator").over(daily.by_date(PAIR))
+    previous_time = F.lag("closed_at").over(daily.by_date(PAIR))
     growth = F.try_divide("closing_accumulator", previous_close) - 1
     annual_rate = growth * SECONDS_PER_YEAR / seconds_between(previous_time, F.col("closed_at"))
     return daily_closes(accumulators).withColumn("annual_rate", annual_rate)

@@ -55,7 +55,8 @@ def cohort_retention(flows: DataFrame) -> DataFrame:
     )
     grid = (
         returns.where("week = cohort_week")
-        .select("cohort_week", F.col("active_users").alias("cohort_size"), returns.agg(F.max("week")).scalar().alias("until"))
+        .selectExpr("cohort_week", "active_users AS cohort_size")
+        .withColumn("until", returns.agg(F.max("week")).scalar())
         .withColumn("week", F.expr("explode(sequence(cohort_week, until, INTERVAL 7 DAYS))"))
     )
     return grid.join(returns, ["cohort_week", "week"], "left").selectExpr(

@@ -39,22 +39,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs.")
 
-    def command(name: str, handler: Callable, source: str = "--data", stores: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable, source: str = "--data") -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         added.set_defaults(handler=handler)
         added.add_argument(source, required=True, help="the folder to read")
-        if stores:
-            added.add_argument("--warehouse", required=True, help="the folder of stored tables")
+        added.add_argument("--warehouse", required=True, help="the folder of stored tables")
         return added
 
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    preview, refresh = command("preview", _preview, stores=False), command("refresh", _refresh)
-    preview.add_argument("query", choices=saved.SAVED_QUERIES)
-    refresh.add_argument("queries", nargs="*", default=list(saved.SAVED_QUERIES))
-    for timed in (preview, refresh):
-        timed.add_argument(
+    preview, refresh = command("preview", _preview), command("refresh", _refresh)
+    preview.add_argument("query")
+    refresh.add_argument("queries", nargs="*")
+    for added in (preview, refresh):
+        added.add_argument("--sql", help="a folder of further saved queries, one per .sql file")
+        added.add_argument(
             "--as-of", type=dt.datetime.fromisoformat, default=utc_now(), help="the UTC end of extracts; by default now"
         )
     command("upload", _upload, source="--folder")
@@ -100,13 +100,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Show 20 rows of a saved query, with their statistics."""
-    saved.balance_preview(spark, options.data, options.query, options.as_of).show()
+    saved.balance_preview(spark, options.data, options.warehouse, options.query, options.as_of, options.sql).show()
     return True
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Refresh all saved queries, or the named ones."""
-    outcomes = saved.refresh_saved_results(spark, options.data, options.warehouse, options.queries, options.as_of)
+    names = options.queries or None
+    outcomes = saved.refresh_saved_results(spark, options.data, options.warehouse, names, options.as_of, options.sql)
     outcomes.show(REPORT_ROWS, truncate=False)
     return outcomes.where("status = 'failed'").isEmpty()
 

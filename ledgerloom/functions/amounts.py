@@ -12,7 +12,7 @@ def whole_tokens(raw: Column | str, decimals: Column | str) -> Column:
 
 
 def opposite(amount: str) -> str:
-    """SQL for `-amount`. Spark's unary minus, and `abs` with it, rounds a decimal to 34 digits; subtraction does not."""
+    """SQL for `-amount`. Spark's unary minus and `abs` keep only 34 digits of a decimal; subtraction keeps all."""
     return f"(0 - {amount})"
 
 

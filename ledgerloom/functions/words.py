@@ -4,7 +4,7 @@ A word is an unsigned big-endian integer of up to 32 bytes. Once padded to full
 compare as bytes just as they do as numbers, so range checks need no decoding.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD_BYTES = 32
@@ -33,19 +33,29 @@ def raw_word(position: int) -> Column:
 
 def padded_word(position: int) -> Column:
     """The data word at a 1-based position at full width; null if it is missing or too long."""
-    word = f"get(data, {position - 1})"
-    return F.expr(f"IF(length({word}) <= {WORD_BYTES}, lpad({word}, {WORD_BYTES}, X'00'), NULL)")
+    return F.expr(_padded(f"get(data, {position - 1})"))
 
 
 def word_number(word: str) -> Column:
-    """The exact value of a column of padded words as decimal(38,0); null from 10^38 on.
+    """The exact value of a column of padded words as decimal(38,0); null from 10^38 on."""
+    # Spark compiles a repeated expression once, as a method of its own. Written out in place, an event's words make
+    # one method too long for the JVM to optimise, and decoding takes four times as long.
+    return F.expr(f"greatest({_number(word)}, {_number(word)})")
+
+
+def register_sql_function(spark: SparkSession) -> None:
+    """Offer `word_number(word)` to SQL, for words as they are logged."""
+    signature = "word_number(word BINARY) RETURNS DECIMAL(38,0)"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {_number(_padded('word'))}")
+
 
-    `conv` stops at 64 bits, so larger values are put together from two halves.
-    """
+def _padded(word: str) -> str:
+    return f"IF(length({word}) <= {WORD_BYTES}, lpad({word}, {WORD_BYTES}, X'00'), NULL)"
+
+
+def _number(word: str) -> str:
+    """`conv` stops at 64 bits, so larger values are put together from two halves."""
     high, low = (f"conv(hex(substring({word}, {start}, 8)), 16, 10)" for start in (17, 25))
-    number = f"""CASE WHEN {word} = {word_sql(0)} THEN 0
+    return f"""CASE WHEN {word} = {word_sql(0)} THEN 0
         WHEN {word} < {word_sql(2**63)} THEN bigint({low})
         WHEN {word} < {word_sql(DECIMAL_LIMIT)} THEN bigint({high}) * {2**64}BD + CAST({low} AS DECIMAL(20,0)) END"""
-    # Spark compiles a repeated expression once, as a method of its own. Written out in place, an event's words make
-    # one method too long for the JVM to optimise, and decoding takes four times as long.
-    return F.expr(f"greatest({number}, {number})")

@@ -7,9 +7,10 @@ from ledgerloom.functions.times import hour_start
 from ledgerloom.ledger.prices import join_unit_value, unit_values
 from ledgerloom.operators.materialize import lookup, materialize
 
-REVIEW_SCORE = 4.0
+NOTABLE_SCORE = 4.0
 NORMAL_QUARTILE_RANGE = 1.349  # The interquartile range of a normal distribution, in standard deviations.
 LEAST_SPREAD = 0.25  # In natural logarithms; keeps a token whose amounts never vary from scoring infinitely.
+LEAST_SENDER_VARIANCE = 0.25
 PRIOR_TRANSFERS = 5  # A sender is taken to be average until their own transfers outweigh this many.
 SIGNALS = ["token", "sender", "burst"]
 
@@ -26,23 +27,17 @@ def transfer_anomaly_scores(transfers: DataFrame, prices: DataFrame) -> DataFram
         .withColumnRenamed("contract_address", "token")
         .withColumns({"size": F.log("raw_amount"), "hour": hour_start("evt_block_time")})
     )
-    sized = rows.join(lookup(_token_norms(rows)), "token", "left").withColumn("excess", F.expr("(size - usual) / spread"))
-    habits = sized.groupBy("from_address").agg(
-        F.count("excess").alias("sent"), F.sum("excess").alias("total"), F.expr("sum(excess * excess) AS squares")
-    )
-    others = f"(sent - 1 + {PRIOR_TRANSFERS})"
-    habit = f"((total - excess) / {others})"
-    variance = f"(squares - excess * excess + {PRIOR_TRANSFERS}) / {others} - {habit} * {habit}"
-    signals = {"token": "excess", "sender": f"(excess - {habit}) / sqrt(greatest({variance}, {LEAST_SPREAD}))", "burst": "burst"}
     scores = [f"{signal}_score" for signal in SIGNALS]
-    strongest = ", ".join(f"struct({signal}_score AS score, '{signal}' AS signal)" for signal in SIGNALS)
+    strongest = F.coalesce(*(F.when(F.col(f"{signal}_score") == F.greatest(*scores), signal) for signal in SIGNALS))
     return (
-        sized.join(lookup(habits), "from_address", "left")
+        rows.transform(_compare_with_token)
+        .transform(_compare_with_sender)
         .join(lookup(_bursts(rows)), ["from_address", "hour"], "left")
+        .withColumns({score: F.greatest(score, F.lit(0.0)) for score in scores})
+        .withColumn("anomaly_score", F.sqrt(sum(F.pow(score, 2) for score in scores)))
+        .withColumn("reason", F.when(F.col("anomaly_score") >= NOTABLE_SCORE, strongest))
         .withColumn("date", F.to_date("evt_block_time"))
         .transform(join_unit_value, unit_values(prices), "token")
-        .withColumns({f"{signal}_score": F.expr(f"greatest({signals[signal]}, 0D)") for signal in SIGNALS})
-        .withColumn("anomaly_score", F.sqrt(sum(F.pow(score, 2) for score in scores)))
         .selectExpr(
             "evt_tx_hash",
             "evt_index",
@@ -54,16 +49,34 @@ def transfer_anomaly_scores(transfers: DataFrame, prices: DataFrame) -> DataFram
             "raw_amount * unit_value AS transfer_value",
             *scores,
             "anomaly_score",
-            f"IF(anomaly_score >= {REVIEW_SCORE}, greatest({strongest}).signal, NULL) AS reason",
+            "reason",
         )
     )
 
 
-def _token_norms(rows: DataFrame) -> DataFrame:
-    """Each token's median log amount and its spread, from quartiles, which the outliers themselves cannot move."""
-    quartiles = rows.groupBy("token").agg(F.percentile_approx("size", [0.25, 0.5, 0.75]).alias("q"))
-    spread = f"greatest((q[2] - q[0]) / {NORMAL_QUARTILE_RANGE}, {LEAST_SPREAD}) AS spread"
-    return quartiles.selectExpr("token", "q[1] AS usual", spread)
+def _compare_with_token(rows: DataFrame) -> DataFrame:
+    """Add `token_score`, from the quartiles of the token's log amounts, which outliers themselves cannot move."""
+    quartiles = rows.groupBy("token").agg(F.percentile_approx("size", [0.25, 0.5, 0.75]).alias("quartiles"))
+    norms = quartiles.selectExpr(
+        "token",
+        "quartiles[1] AS usual",
+        f"greatest((quartiles[2] - quartiles[0]) / {NORMAL_QUARTILE_RANGE}, {LEAST_SPREAD}) AS spread",
+    )
+    return rows.join(lookup(norms), "token", "left").withColumn("token_score", F.expr("(size - usual) / spread"))
+
+
+def _compare_with_sender(rows: DataFrame) -> DataFrame:
+    """Add `sender_score`. A transfer is taken out of its sender's totals, so that it cannot excuse itself."""
+    totals = rows.groupBy("from_address").agg(
+        F.count("token_score").alias("sent"),
+        F.sum("token_score").alias("total"),
+        F.sum(F.pow("token_score", 2)).alias("squares"),
+    )
+    own, others = F.col("token_score"), F.col("sent") - 1 + PRIOR_TRANSFERS
+    habit = (F.col("total") - own) / others
+    variance = (F.col("squares") - own * own + PRIOR_TRANSFERS) / others - habit * habit
+    score = (own - habit) / F.sqrt(F.greatest(variance, F.lit(LEAST_SENDER_VARIANCE)))
+    return rows.join(lookup(totals), "from_address", "left").withColumn("sender_score", score)
 
 
 def _bursts(rows: DataFrame) -> DataFrame:
@@ -72,5 +85,9 @@ def _bursts(rows: DataFrame) -> DataFrame:
     usual = (F.sum("count").over(sender) - F.col("count") + 1) / F.count("*").over(sender)
     # One transaction that pays many recipients is one act.
     acts = rows.select("from_address", "hour", "evt_tx_hash").dropna(subset=["from_address", "hour"]).distinct()
-    hours = acts.groupBy("from_address", "hour").count()
-    return hours.select("from_address", "hour", (2 * (F.sqrt("count") - F.sqrt(usual))).alias("burst")).where("burst > 0")
+    return (
+        acts.groupBy("from_address", "hour")
+        .count()
+        .select("from_address", "hour", (2 * (F.sqrt("count") - F.sqrt(usual))).alias("burst_score"))
+        .where("burst_score > 0")
+    )

@@ -30,7 +30,9 @@ def fit(examples: DataFrame) -> DataFrame:
     learned from the contracts that were hardly ever called.
     """
     spreads = examples.groupBy("contract_address").agg(
-        F.regr_sxy("gas_used", "transfers").alias("joint"), F.regr_sxx("gas_used", "transfers").alias("own"), F.count("*").alias("calls")
+        F.regr_sxy("gas_used", "transfers").alias("joint"),
+        F.regr_sxx("gas_used", "transfers").alias("own"),
+        F.count("*").alias("calls"),
     )
     contracts, measured = materialize_measuring(spreads, slope=F.expr("greatest(try_divide(sum(joint), sum(own)), 0D)"))
     base_gas = F.percentile_approx(F.col("gas_used") - measured["slope"] * F.col("transfers"), 0.5).alias("base_gas")
@@ -45,13 +47,13 @@ def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     costs = F.struct("base_gas", "gas_per_transfer")
     known = model.where("moves_tokens IS NULL").select("contract_address", costs.alias("known"))
     unseen = model.where("moves_tokens IS NOT NULL").select("moves_tokens", costs.alias("unseen"))
-    expected = f"greatest(nvl(cost.base_gas + cost.gas_per_transfer * transfers, {PLAIN_PAYMENT_GAS}), 0) AS expected_gas"
+    expected = f"nvl(cost.base_gas + cost.gas_per_transfer * transfers, {PLAIN_PAYMENT_GAS})"
     return (
         join_null_safe(examples, known, ["contract_address"], "left")
         # Two rows at most.
         .join(F.broadcast(unseen), F.expr("moves_tokens = (transfers > 0)"), "left")
         .withColumn("cost", F.coalesce("known", "unseen"))
-        .selectExpr(*examples.columns, expected)
+        .selectExpr(*examples.columns, f"greatest({expected}, 0) AS expected_gas")
     )
 
 
@@ -59,5 +61,7 @@ def prediction_error(predicted: DataFrame, training: DataFrame) -> DataFrame:
     """One row: the mean absolute error beside that of always guessing the training median."""
     median = training.agg(F.percentile_approx("gas_used", 0.5)).scalar()
     return predicted.withColumn("median", median.cast("double")).selectExpr(
-        "count(*) AS calls", "avg(abs(gas_used - expected_gas)) AS error", "avg(abs(gas_used - median)) AS baseline_error"
+        "count(*) AS calls",
+        "avg(abs(gas_used - expected_gas)) AS error",
+        "avg(abs(gas_used - median)) AS baseline_error",
     )

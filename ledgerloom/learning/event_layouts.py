@@ -18,11 +18,13 @@ def field_statistics(log: DataFrame, accounts: DataFrame) -> DataFrame:
     `accounts` holds distinct known addresses. Only address-sized values are shuffled to be looked up in it, once each.
     """
     words = (
-        log.select(event_key(SELECTOR_KEY).alias("selector"), F.expr("stack(2, 'keys', keys, 'data', data) AS (part, items)"))
+        log.withColumn("selector", event_key(SELECTOR_KEY))
+        .selectExpr("selector", "stack(2, 'keys', keys, 'data', data) AS (part, items)")
         .selectExpr("selector", "part", "posexplode(items) AS (place, item)")
         .where(f"selector IS NOT NULL AND length(item) <= {WORD_BYTES} AND (part = 'data' OR place > 0)")
         .selectExpr("selector", "part", "place + 1 AS position", f"lpad(item, {WORD_BYTES}, X'00') AS word")
     )
+    # An unlimited allowance fills both of its words with ones, and so says nothing about either.
     shape = f"""CASE WHEN word = {word_sql(0)} THEN 'zero' WHEN word = {word_sql(1)} THEN 'one'
                      WHEN word = {word_sql(2**128 - 1)} THEN 'unlimited'
                      WHEN word >= {word_sql(ADDRESS_RANGE[0])} AND word < {word_sql(ADDRESS_RANGE[1])} THEN 'address'

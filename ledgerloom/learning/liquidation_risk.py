@@ -24,7 +24,7 @@ TRAINING_LAGS = (30, 45, 60)
 REGULARIZATION = 0.002
 USUAL_LOAN_TO_VALUE = 0.45
 LARGEST_DAILY_MOVE = 0.2  # Larger moves of the log price are mostly bad quotes.
-RISK_DIGITS = 5
+RISK_LEVELS = 100_000
 
 _FEATURES = {
     # A loan that has stayed beyond its collateral is mispriced, and its ratio says nothing.
@@ -101,10 +101,12 @@ def score(examples: DataFrame, model: DataFrame) -> DataFrame:
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row: how often a liquidated loan has a greater risk than a spared one, ties counting half (`auc`)."""
-    # Cutting the risk to a few digits bounds the rows that are sorted.
-    levels = scored.groupBy(F.round("risk", RISK_DIGITS).alias("level")).agg(
+    # A fixed number of levels bounds the rows that are sorted.
+    levels = scored.groupBy(F.floor(F.col("risk") * RISK_LEVELS).alias("level")).agg(
         F.count_if("liquidated").alias("hit"), F.expr("count_if(NOT liquidated) AS spared")
     )
     return levels.withColumn("beaten", F.sum("spared").over(Window.orderBy("level")) - F.col("spared") / 2).selectExpr(
-        "sum(hit + spared) AS loans", "sum(hit) AS liquidated", "try_divide(sum(hit * beaten), sum(hit) * 1D * sum(spared)) AS auc"
+        "sum(hit + spared) AS loans",
+        "sum(hit) AS liquidated",
+        "try_divide(sum(hit * beaten), double(sum(hit)) * sum(spared)) AS auc",
     )

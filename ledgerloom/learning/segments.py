@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.materialize import materialize, materialize_measuring
@@ -32,16 +32,21 @@ def segment_users(traits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     Most users share their counts with many others, so k-means runs on the distinct points with weights. It can
     settle in a poor optimum, so the best of several starts is kept.
     """
-    moments = {f"{moment.__name__}_{name}": moment(F.log1p(name)) for name in TRAITS for moment in (F.avg, F.stddev_pop)}
+    moments = {name: F.struct(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in TRAITS}
     users, measured = materialize_measuring(traits, users=F.count("*"), **moments)
     if measured["users"] == 0:
         return users.withColumn("segment", F.lit(0))
-    scaled = ((F.log1p(name) - measured[f"avg_{name}"]) / (measured[f"stddev_pop_{name}"] or 1.0) for name in TRAITS)
-    point = array_to_vector(F.array(*scaled))
+
+    def standardised(name: str) -> Column:
+        mean, deviation = measured[name]
+        return (F.log1p(name) - mean) / (deviation or 1.0)
+
+    point = array_to_vector(F.array(*map(standardised, TRAITS)))
     points = materialize(users.groupBy(*TRAITS).count()).withColumn("features", point)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=MAX_ITERATIONS, seed=seed).fit(points)
+        learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=MAX_ITERATIONS, seed=seed)
+        return learner.fit(points)
 
     with ThreadPoolExecutor(RESTARTS) as pool:
         best = min(pool.map(fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)

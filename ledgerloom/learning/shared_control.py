@@ -60,7 +60,9 @@ def operator_groups(flows: DataFrame) -> DataFrame:
     )
     links = matches.where(f"shared_actions >= {LEAST_SHARED_ACTIONS} AND similarity >= {LEAST_SIMILARITY}")
     groups = connected_components(links.select("src", "dst")).withColumnRenamed("node", "user")
-    both_ways = matches.selectExpr("stack(2, src, dst, dst, src) AS (user, closest_account)", "shared_actions", "similarity")
+    both_ways = matches.selectExpr(
+        "stack(2, src, dst, dst, src) AS (user, closest_account)", "shared_actions", "similarity"
+    )
     return (
         marks.select("user")
         .distinct()

@@ -28,6 +28,7 @@ _BALANCE_NAMES = {
 }
 BALANCE_KEY = ["date", "user", *_BALANCE_NAMES.values()]
 ACCRUED_TOTALS = ["total_supplied_adjusted", "total_borrowed_adjusted"]
+# The published columns of the daily balances, in order.
 BALANCE_COLUMNS = [
     "date",
     "user",
@@ -129,7 +130,9 @@ def weighted_ledger(
 
 
 def _amount_totals() -> list[Column]:
-    deposited, borrowed = (F.expr(f"sum(double({amount}) * weight)") for amount in ("amount_deposited", "amount_borrowed"))
+    # Summed again as doubles, since the whole tokens are known even where the raw total has too many digits.
+    deposited = F.expr("sum(double(amount_deposited) * weight)")
+    borrowed = F.expr("sum(double(amount_borrowed) * weight)")
     return [
         weighted_total("amount_deposited", "weight").alias("raw_amount_deposit"),
         whole_tokens(deposited, "asset_decimals").alias("adjusted_amount_deposit"),

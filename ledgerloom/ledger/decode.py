@@ -16,6 +16,7 @@ from ledgerloom.ledger.protocol import (
     EVENT_ID,
     EVENT_ORDER,
     LIQUIDATION_LAYOUT,
+    MARKET,
     POSITION_LAYOUT,
     SELECTOR_KEY,
     EventLayout,
@@ -23,7 +24,7 @@ from ledgerloom.ledger.protocol import (
 )
 from ledgerloom.operators.materialize import lookup
 
-EVENT_FIELDS = ["pool_address", "collateral_token", "debt_token", *POSITION_LAYOUT.words, "bad_debt", "user_if_liquidate"]
+EVENT_FIELDS = [*MARKET, *POSITION_LAYOUT.words, "bad_debt", "user_if_liquidate"]
 
 
 def has_selector(selectors: Collection[bytes]) -> Column:
@@ -31,7 +32,7 @@ def has_selector(selectors: Collection[bytes]) -> Column:
 
 
 def has_valid_sign() -> Column:
-    """Whether a raw lending event's collateral sign is 0 or 1. Spark would decode a word again to filter on its number."""
+    """Whether a raw lending event's collateral sign is 0 or 1. A filter on this decodes nothing."""
     return (padded_word(POSITION_LAYOUT.words["collateral_is_negative"]) <= word_literal(1)).eqNullSafe(True)
 
 

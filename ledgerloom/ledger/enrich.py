@@ -9,6 +9,7 @@ from ledgerloom.ledger.prices import price_with_fallback
 from ledgerloom.ledger.protocol import ProtocolSpec
 from ledgerloom.operators.materialize import lookup
 
+# The published columns of the ledger, in order.
 LEDGER_COLUMNS = [
     "date",
     "block_time",

@@ -10,6 +10,7 @@ from ledgerloom.ledger.protocol import (
     EVENT_ID,
     EVENT_ORDER,
     LIQUIDATION_LAYOUT,
+    MARKET,
     POSITION,
     POSITION_LAYOUT,
     ProtocolSpec,
@@ -22,7 +23,6 @@ _CHANGES = {
     "debt_delta": ("amount_borrowed", "debt_is_negative"),
     "nominal_delta": ("nominal_debt_delta", "debt_is_negative"),
 }
-_MARKET = ["pool_address", "collateral_token", "debt_token"]
 
 
 def signed_events(log: DataFrame, spec: ProtocolSpec) -> DataFrame:
@@ -34,13 +34,13 @@ def signed_events(log: DataFrame, spec: ProtocolSpec) -> DataFrame:
     return (
         decode.lending_log(log, spec)
         .transform(decode.extract_event_keys, LIQUIDATION_LAYOUT)
-        .dropna(subset=_MARKET)
+        .dropna(subset=MARKET)
         .transform(decode.decode_event_amounts, POSITION_LAYOUT)
         .withColumns({sign: padded_word(POSITION_LAYOUT.words[sign]) == word_literal(1) for sign in signs})
         .transform(decode.flag_liquidations, spec)
         .selectExpr(
             *EVENT_ORDER,
-            *_MARKET,
+            *MARKET,
             *(f"nvl(IF({sign}, {opposite(size)}, {size}), 0) AS {name}" for name, (size, sign) in _CHANGES.items()),
             "is_liquidate",
             *(f"IF(is_liquidate = 1, {name}, NULL) AS {name}" for name in ("user_if_liquidate", "liquidator")),
@@ -63,4 +63,5 @@ def position_flows(log: DataFrame, transactions: DataFrame, spec: ProtocolSpec)
     the comparison, which lets Spark skip the payload for analyses that do not use them.
     """
     events = signed_events(log, spec)
-    return attribute_flows(events.dropDuplicates([name for name in events.columns if name not in _CHANGES]), transactions)
+    identity = [name for name in events.columns if name not in _CHANGES]
+    return attribute_flows(events.dropDuplicates(identity), transactions)

@@ -3,13 +3,12 @@
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant, utc_now
 from ledgerloom.ledger.enrich import scale_token_amounts
-from ledgerloom.operators.keys import join_null_safe, repeated_keys, without_keys
-from ledgerloom.operators.materialize import lookup, materialize
+from ledgerloom.operators.materialize import materialize
 from ledgerloom.sources.merge import merge_upsert
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -28,7 +27,7 @@ FIXED_POINT_MEASURES = {
     "total_borrowed_adjusted": "total_borrowed",
     "latest_accumulator": "rate_accumulator",
 }
-DEFAULT_DEBT_DECIMALS = 18
+USUAL_DECIMALS = 18
 
 
 def fits_fixed_point() -> Column:
@@ -63,12 +62,12 @@ def stamp_extracted_at(rows: DataFrame, at: dt.datetime | None = None) -> DataFr
 
 
 def balances_mart(balances: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-    """The mart rows of the daily balances that fit."""
+    """The mart rows of the daily balances that fit. Only an unknown debt token is taken to have 18 decimals."""
     return (
         balances.where(fits_fixed_point())
         .transform(cast_fixed_point, FIXED_POINT_MEASURES)
         .transform(scale_token_amounts, "amount_deposited", "raw_amount_deposit", "asset_decimals")
-        .transform(scale_token_amounts, "amount_borrowed", "raw_amount_borrowed", "debt_decimals", DEFAULT_DEBT_DECIMALS)
+        .transform(scale_token_amounts, "amount_borrowed", "raw_amount_borrowed", "debt_decimals", USUAL_DECIMALS)
         .selectExpr(
             *DECLARED_KEY,
             "asset_symbol",
@@ -99,7 +98,7 @@ def rebuild_mart(balances: DataFrame, warehouse: Warehouse, at: dt.datetime | No
     """Store the balances as the staging model, replace the mart from it, and set aside what does not fit."""
     at = at or utc_now()
     staged = warehouse.save(STAGING_TABLE, balances)
-    _store_rejects(_oversized(staged), warehouse, at)
+    _store_rejects(staged.where(~fits_fixed_point()).withColumn("reason", F.lit("oversized")), warehouse, at)
     warehouse.table(MART_TABLE, "date").replace(balances_mart(staged, at))
 
 
@@ -110,17 +109,12 @@ def merge_into_mart(balances: DataFrame, warehouse: Warehouse, at: dt.datetime |
     rewritten, and repeating a run, finished or not, changes nothing more.
     """
     at = at or utc_now()
-    balances = materialize(balances)
-    fitting = balances.where(fits_fixed_point())
-    contested = lookup(repeated_keys(fitting, MERGE_KEY))
-    repeated = join_null_safe(fitting, contested, MERGE_KEY, "left_semi").withColumn("reason", F.lit("repeated_key"))
-    _store_rejects(_oversized(balances).unionByName(repeated), warehouse, at)
-    batch = balances_mart(without_keys(fitting, contested, MERGE_KEY), at)
-    merge_upsert(warehouse.table(MART_TABLE, "date"), batch, MERGE_KEY)
-
-
-def _oversized(balances: DataFrame) -> DataFrame:
-    return balances.where(~fits_fixed_point()).withColumn("reason", F.lit("oversized"))
+    # Rows of one key differ only in their tokens' labels of that day, so the window holds very few.
+    fitting_rows = F.count_if(fits_fixed_point()).over(Window.partitionBy(*MERGE_KEY))
+    reason = F.when(~fits_fixed_point(), "oversized").when(fitting_rows > 1, "repeated_key")
+    judged = materialize(balances.withColumn("reason", reason))
+    _store_rejects(judged.where("reason IS NOT NULL"), warehouse, at)
+    merge_upsert(warehouse.table(MART_TABLE, "date"), balances_mart(judged.where("reason IS NULL"), at), MERGE_KEY)
 
 
 def _store_rejects(rejects: DataFrame, warehouse: Warehouse, at: dt.datetime) -> None:

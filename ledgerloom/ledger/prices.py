@@ -73,7 +73,8 @@ def token_day_quotes(prices: DataFrame) -> DataFrame:
 
 def unit_values(prices: DataFrame) -> DataFrame:
     """The known unit values by token and date, prepared for `join_unit_value`."""
-    return lookup(token_day_quotes(prices).select("token", "date", "symbol", "unit_value").where("unit_value IS NOT NULL"))
+    known = token_day_quotes(prices).where("unit_value IS NOT NULL")
+    return lookup(known.select("token", "date", "symbol", "unit_value"))
 
 
 def join_unit_value(rows: DataFrame, values: DataFrame, token: str, name: str = "unit_value") -> DataFrame:

@@ -12,7 +12,8 @@ MAX_REGISTRY_WORDS = 100_000
 
 EVENT_ID = ["transaction_hash", "event_index"]
 EVENT_ORDER = ["block_time", *EVENT_ID]
-POSITION = ["user", "pool_address", "collateral_token", "debt_token"]
+MARKET = ["pool_address", "collateral_token", "debt_token"]
+POSITION = ["user", *MARKET]
 
 
 @dataclass(frozen=True)

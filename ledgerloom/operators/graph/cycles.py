@@ -49,10 +49,8 @@ def _cut(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         )
     )
     settled = marks.where("upstream = downstream").selectExpr("scope", "node", "upstream AS root")
-    sources, targets = (
-        marks.where("upstream != downstream").selectExpr("scope", f"node AS {end}", "xxhash64(upstream, downstream) AS piece")
-        for end in ("src", "dst")
-    )
+    unsettled = marks.where("upstream != downstream").withColumn("piece", F.xxhash64("upstream", "downstream"))
+    sources, targets = (unsettled.selectExpr(*_PIECE, f"node AS {end}") for end in ("src", "dst"))
     return settled, edges.join(sources, ["scope", "src"]).join(targets, ["scope", "dst", "piece"], "left_semi")
 
 

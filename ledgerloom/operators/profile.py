@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ledgerloom.operators.frames import named, quoted
+from ledgerloom.operators.frames import literal_frame, named, quoted
 from ledgerloom.operators.ordered import exact_quantiles
 
 PREVIEW_ROWS = 20
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+_NUMERIC_PROFILE = """column_name string, value_count bigint, mean double, std_dev double,
+    minimum double, q25 double, q50 double, q75 double, maximum double"""
 _ONE_PASS_QUANTILES = {"approximate": "percentile_approx", "in_memory": "percentile"}
 
 
@@ -28,7 +30,7 @@ def profile_numeric(rows: DataFrame, quartiles: Literal["exact", "approximate",
     """
     columns = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     if not columns:
-        raise ValueError("the table has no numeric column")
+        return literal_frame(rows.sparkSession, [], _NUMERIC_PROFILE)
     numbers = rows.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in columns))
     statistics = {
         "value_count": "count({})",

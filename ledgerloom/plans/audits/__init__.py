@@ -51,7 +51,8 @@ def late_data_restatement(
 ) -> DataFrame:
     """The balance rows of dates before a publication that later arrivals have added or changed."""
     inputs, closed = Inputs(spark, data_dir), F.col("date") < published_at.date()
-    return as_hex(audits.restated_balances(balances_of(inputs, published_at, closed), balances_of(inputs, None, closed)))
+    published = balances_of(inputs, known_at=published_at, dates=closed)
+    return as_hex(audits.restated_balances(published, balances_of(inputs, dates=closed)))
 
 
 def mart_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

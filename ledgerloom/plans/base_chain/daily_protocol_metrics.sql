@@ -7,7 +7,8 @@ WITH settled AS (
     FROM settled JOIN ${protocol_listings} USING (contract_address)
 )
 SELECT date, protocol, count(*) AS calls, count(DISTINCT user_address) AS users,
-       count(DISTINCT user_address) FILTER (date = first_date) AS new_users, ifnull(sum(value_wei / 1e18), 0) AS eth_value,
+       count(DISTINCT user_address) FILTER (date = first_date) AS new_users,
+       ifnull(sum(value_wei / 1e18), 0) AS eth_value,
        ifnull(sum(fee), 0) AS fee_eth, median(fee) AS median_fee_eth
 FROM calls
 GROUP BY ALL

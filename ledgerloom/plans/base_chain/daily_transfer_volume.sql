@@ -1,4 +1,5 @@
-SELECT date, token, count(*) AS transfers, count(DISTINCT from_address) AS senders, count(DISTINCT to_address) AS recipients,
+SELECT date, token, count(*) AS transfers, count(DISTINCT from_address) AS senders,
+       count(DISTINCT to_address) AS recipients,
        TRY_CAST(sum(units)::TEXT AS DECIMAL(38, 0)) AS raw_volume,
        TRY_CAST(sum(if(from_address = repeat('0', 40), units, 0::BIGNUM))::TEXT AS DECIMAL(38, 0)) AS minted,
        TRY_CAST(sum(if(to_address = repeat('0', 40), units, 0::BIGNUM))::TEXT AS DECIMAL(38, 0)) AS burned,

@@ -1,5 +1,6 @@
 WITH blocks AS (
-    SELECT *, date_trunc('hour', block_timestamp) AS hour_start, count(miner) OVER (PARTITION BY hour_start, miner) AS mined
+    SELECT *, date_trunc('hour', block_timestamp) AS hour_start,
+           count(miner) OVER (PARTITION BY hour_start, miner) AS mined
     FROM (SELECT DISTINCT * FROM ${typed_blocks})
     WHERE block_timestamp IS NOT NULL AND gas_used IS NOT NULL AND gas_limit > 0
 )

@@ -2,7 +2,8 @@
 WITH lines AS (
     SELECT file_name, line_id, regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",]*))+') AS is_sound,
            list_transform(regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^",]*)', 1),
-                          lambda field: nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), '')) AS fields
+                          lambda field: nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), ''))
+                              AS fields
     FROM upload_lines
     WHERE line_text != ''
 )

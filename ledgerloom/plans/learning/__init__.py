@@ -32,10 +32,10 @@ def liquidation_risk_scores(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: dt.date = RISK_CUTOFF
 ) -> DataFrame:
     """Each open loan's chance of liquidation in the next 30 days. The model is stored as `liquidation_risk_model`."""
-    inputs = Inputs(spark, data_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     examples = materialize(liquidation_risk.loan_examples(flows_of(inputs), inputs.prices, cutoff))
     is_past = F.col("as_of") < cutoff
-    model = Warehouse(spark, warehouse_dir).save("liquidation_risk_model", liquidation_risk.fit(examples.where(is_past)))
+    model = warehouse.save("liquidation_risk_model", liquidation_risk.fit(examples.where(is_past)))
     scored = liquidation_risk.score(examples.where(~is_past), model)
     report("liquidation risk, held-out month", liquidation_risk.ranking_quality(scored))
     return as_hex(scored)
@@ -50,10 +50,10 @@ def expected_call_gas(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: dt.date = GAS_CUTOFF
 ) -> DataFrame:
     """The gas expected of each call from the cutoff on. The model is stored as `call_gas_model`."""
-    inputs = Inputs(spark, data_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     examples = materialize(call_gas.call_examples(inputs.calls, inputs.transfers))
     is_past = F.col("block_time") < instant(cutoff)
-    model = Warehouse(spark, warehouse_dir).save("call_gas_model", call_gas.fit(examples.where(is_past)))
+    model = warehouse.save("call_gas_model", call_gas.fit(examples.where(is_past)))
     predicted = call_gas.predict(examples.where(~is_past), model)
     report("call gas, held-out calls", call_gas.prediction_error(predicted, examples.where(is_past)))
     return as_hex(predicted)
@@ -63,7 +63,8 @@ def protocol_recommendations(spark: SparkSession, data_dir: str, cutoff: dt.date
     """The three protocols that each wallet is most likely to try after the cutoff."""
     inputs = Inputs(spark, data_dir)
     is_past = (F.col("block_time") < instant(cutoff)).alias("is_past")
-    uses = materialize(join_protocol(inputs.calls, inputs.contracts).select("user_address", "protocol", is_past).distinct())
+    calls = join_protocol(inputs.calls, inputs.contracts)
+    uses = materialize(calls.select("user_address", "protocol", is_past).distinct())
     earlier, later = uses.where("is_past"), uses.where("NOT is_past")
     ranked = recommendations.rank_candidates(earlier)
     report("recommendations, held-out calls", recommendations.hit_rates(ranked, earlier, later))

@@ -2,8 +2,10 @@
 SELECT event_index, event.date, event.block_time, transaction_hash,
        collateral_token, collateral.symbol AS collateral_token_symbol, collateral.price AS collateral_token_price,
        collateral.decimals AS collateral_token_decimals,
-       debt_token, debt.symbol AS debt_token_symbol, debt.price AS debt_token_price, debt.decimals AS debt_token_decimals,
-       amount_deposited, amount_deposited / 10 ** collateral.decimals AS amount_deposited_adjusted, collateral_shares_delta,
+       debt_token, debt.symbol AS debt_token_symbol, debt.price AS debt_token_price,
+       debt.decimals AS debt_token_decimals,
+       amount_deposited, amount_deposited / 10 ** collateral.decimals AS amount_deposited_adjusted,
+       collateral_shares_delta,
        amount_borrowed, amount_borrowed / 10 ** debt.decimals AS amount_borrowed_adjusted, nominal_debt_delta, bad_debt,
        if(is_liquidate = 1, user_if_liquidate, sender_address) AS "user",
        pool_address, name AS pool, owner AS pool_owner,

@@ -7,6 +7,7 @@ FROM (
            ingested_at, lower(hex(from_address)) AS from_address, kind, data,
            from_address IN (SELECT word FROM event_registry WHERE kind = 'emitter') AS is_emitter,
            list_transform(keys, lambda key: lower(hex(key))) AS keys,
-           list_transform(data, lambda item: CASE WHEN octet_length(item) <= 32 THEN lpad(hex(item), 64, '0') END) AS padded
+           list_transform(data, lambda item: CASE WHEN octet_length(item) <= 32 THEN lpad(hex(item), 64, '0') END)
+               AS padded
     FROM chain_events LEFT JOIN event_registry ON chain_events.keys[1] = word
 )

@@ -12,5 +12,6 @@ SELECT held.*, shares_balance * ifnull(supply.closing_accumulator, 1) AS supplie
 FROM balances held
 ASOF LEFT JOIN closes supply
   ON supply.pool_address = held.pool_address AND supply.asset = collateral_token AND held.date >= supply.date
-ASOF LEFT JOIN closes loan ON loan.pool_address = held.pool_address AND loan.asset = debt_token AND held.date >= loan.date
+ASOF LEFT JOIN closes loan ON loan.pool_address = held.pool_address AND loan.asset = debt_token
+  AND held.date >= loan.date
 WHERE events > 0 OR shares_balance IS DISTINCT FROM 0 OR nominal_balance IS DISTINCT FROM 0

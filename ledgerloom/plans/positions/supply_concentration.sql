@@ -9,7 +9,8 @@ WITH holdings AS (
     FROM holdings one JOIN holdings other USING (pool_address, collateral_token)
     GROUP BY ALL
 )
-SELECT pool_address, collateral_token, count(*) AS holders, TRY_CAST(sum(holding)::TEXT AS DECIMAL(38, 0)) AS total_shares,
+SELECT pool_address, collateral_token, count(*) AS holders,
+       TRY_CAST(sum(holding)::TEXT AS DECIMAL(38, 0)) AS total_shares,
        min_by("user", place) AS top_holder, sum(size) FILTER (place <= 10) / sum(size) AS top_ten_share,
        sum(size ** 2) / sum(size) ** 2 AS hhi, any_value(spread) / (2 * count(*) * sum(size)) AS gini
 FROM ranked JOIN spreads USING (pool_address, collateral_token)

@@ -5,6 +5,7 @@ SELECT DISTINCT ON (flow.transaction_hash, flow.event_index)
 FROM ${position_flows} flow
 LEFT JOIN ${usable_updates} earlier
   ON earlier.pool_address = flow.pool_address AND asset = debt_token
- AND (earlier.block_time, earlier.transaction_hash, earlier.event_index) < (flow.block_time, flow.transaction_hash, flow.event_index)
+ AND (earlier.block_time, earlier.transaction_hash, earlier.event_index)
+   < (flow.block_time, flow.transaction_hash, flow.event_index)
 WHERE nominal_delta != 0
 ORDER BY turn DESC

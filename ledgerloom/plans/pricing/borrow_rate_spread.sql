@@ -1,5 +1,6 @@
 WITH benchmark AS (
-    SELECT TRY_CAST(line_text[:10] AS DATE) AS benchmark_date, max_by(line_text[12:], line_id)::DOUBLE / 100 AS benchmark_rate
+    SELECT TRY_CAST(line_text[:10] AS DATE) AS benchmark_date,
+           max_by(line_text[12:], line_id)::DOUBLE / 100 AS benchmark_rate
     FROM upload_lines
     WHERE file_name = 'Policy Rate.csv' AND regexp_full_match(line_text, '\d{4}-\d\d-\d\d,[-+]?(\d+\.?\d*|\.\d+)')
       AND benchmark_date IS NOT NULL

@@ -1,4 +1,5 @@
-SELECT date, pool_address, (SELECT min(name) FROM lending_pools WHERE lower(hex(contract_address)) = pool_address) AS pool,
+SELECT date, pool_address,
+       (SELECT min(name) FROM lending_pools WHERE lower(hex(contract_address)) = pool_address) AS pool,
        count(*) AS events, count(DISTINCT "user") AS users,
        ifnull(sum(collateral_value) FILTER (collateral_delta > 0), 0) AS deposited_value,
        ifnull(sum(collateral_value) FILTER (collateral_delta < 0), 0) AS withdrawn_value,

@@ -9,6 +9,7 @@ from ledgerloom.operators import checks, profile
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.materialize import materialize
 from ledgerloom.plans.common import DECLARED_TESTS, balances_of
+from ledgerloom.sources import landing
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -59,7 +60,17 @@ def block_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the events without a transaction, transfers without a call and calls without a block."""
     inputs = Inputs(spark, data_dir)
-    return union_all(
-        checks.check_link(inputs.read(child), link, time, inputs.read(parent), key).select(F.lit(name).alias("link"), "*")
+    reports = {
+        name: checks.check_link(inputs.read(child), link, time, inputs.read(parent), key)
         for name, (child, link, time, parent, key) in LINKS.items()
+    }
+    return union_all(report.select(F.lit(name).alias("link"), "*") for name, report in reports.items())
+
+
+def ingestion_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date the feeds' rows arrive, to choose the lookback of incremental merges."""
+    inputs = Inputs(spark, data_dir)
+    return union_all(
+        landing.lag_profile(inputs.read(feed)).select(F.lit(feed).alias("feed"), "*")
+        for feed in ("chain_events", "chain_transactions")
     )

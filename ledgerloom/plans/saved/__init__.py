@@ -12,6 +12,7 @@ from ledgerloom.operators.frames import as_hex, literal_frame
 from ledgerloom.operators.materialize import materialize
 from ledgerloom.plans.common import EXTRACT_AS_OF, balances_of, report
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.sources.sql_files import read_sql_files, run_sql
 from ledgerloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,25 +38,39 @@ REFRESH_LIST = (
 _OUTCOME_SCHEMA = "query_name string, run_order int, status string, row_count bigint, error string"
 
 
-def _definition(name: str) -> Definition:
-    if name not in SAVED_QUERIES:
-        raise LookupError(f"no saved query is named {name!r}; there are {', '.join(SAVED_QUERIES)}")
-    return SAVED_QUERIES[name]
+def _definitions(warehouse: Warehouse, sql_dir: str | None) -> dict[str, Definition]:
+    """The built-in queries and those in a folder of SQL files."""
+    texts = read_sql_files(warehouse.spark, sql_dir) if sql_dir else {}
+
+    def from_sql(text: str) -> Definition:
+        return lambda inputs, _: run_sql(text, inputs, warehouse)
+
+    return SAVED_QUERIES | {name: from_sql(text) for name, text in texts.items()}
+
+
+def _find(definitions: dict[str, Definition], name: str) -> Definition:
+    if name not in definitions:
+        raise LookupError(f"no saved query is named {name!r}; there are {', '.join(definitions)}")
+    return definitions[name]
 
 
 def refresh_saved_results(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    names: Sequence[str] = REFRESH_LIST,
+    names: Sequence[str] | None = REFRESH_LIST,
     as_of: dt.datetime = EXTRACT_AS_OF,
+    sql_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh the stored results of saved queries and report each outcome. One that fails keeps its old result."""
+    """Refresh the stored results of saved queries and report each outcome. One that fails keeps its old result.
+
+    With `names` set to None all queries run, the built-in ones first, so that SQL files see their fresh results.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    outcomes = []
-    for run_order, name in enumerate(names, start=1):
+    definitions, outcomes = _definitions(warehouse, sql_dir), []
+    for run_order, name in enumerate(definitions if names is None else names, start=1):
         try:
-            row_count = warehouse.materialize_result(name, _definition(name)(inputs, as_of))
+            row_count = warehouse.materialize_result(name, _find(definitions, name)(inputs, as_of))
         except Exception as error:
             log.warning("could not refresh %s: %s", name, error)
             outcomes.append((name, run_order, "failed", None, f"{type(error).__name__}: {error}"))
@@ -66,10 +81,16 @@ def refresh_saved_results(
 
 
 def balance_preview(
-    spark: SparkSession, data_dir: str, name: str = "daily_user_balances", as_of: dt.datetime = EXTRACT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    name: str = "daily_user_balances",
+    as_of: dt.datetime = EXTRACT_AS_OF,
+    sql_dir: str | None = None,
 ) -> DataFrame:
-    """Any 20 rows of a saved query, with their statistics and column types logged. Nothing is stored."""
-    rows = as_hex(materialize(profile.preview_rows(_definition(name)(Inputs(spark, data_dir), as_of))))
+    """Any 20 rows of a saved query, with their statistics and column types logged. The warehouse is only read."""
+    definition = _find(_definitions(Warehouse(spark, warehouse_dir), sql_dir), name)
+    rows = as_hex(materialize(profile.preview_rows(definition(Inputs(spark, data_dir), as_of))))
     report("preview statistics", profile.profile_numeric(rows, quartiles="in_memory"))
     report("preview columns", profile.profile_columns(rows))
     return rows

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -32,14 +32,16 @@ def land_delivery(delivery: DataFrame, path: str) -> None:
     spark = delivery.sparkSession
     dated = delivery.withColumn("date", F.to_date("block_time"))
     fresh = dated.distinct()
-    overlap = set(Folder(spark, path).names())
-    if overlap:
-        overlap &= {f"date={date}" for (date,) in dated.select("date").distinct().collect()}
-    if overlap:
+    if overlap := _stored_folders_of(dated, path):
         fresh = fresh.join(read_landed(spark, path, overlap).select(*EVENT_ID), EVENT_ID, "left_anti")
     fresh.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
 
 
+def _stored_folders_of(dated: DataFrame, path: str) -> set[str]:
+    stored = set(Folder(dated.sparkSession, path).names())
+    return stored and stored & {f"date={date}" for (date,) in dated.select("date").distinct().collect()}
+
+
 def landing_report(landed: DataFrame) -> DataFrame:
     """Per stored date: events, transactions, late events, payload size and the last arrival."""
     return landed.groupBy("date").agg(
@@ -49,3 +51,11 @@ def landing_report(landed: DataFrame) -> DataFrame:
         F.expr("sum(nvl(array_size(data), 0)) AS payload_words"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
+
+
+def lag_profile(feed: DataFrame) -> DataFrame:
+    """Per number of days between a row's date and its arrival: the rows, and the share that has arrived by then."""
+    lags = feed.groupBy(F.expr("datediff(date(ingested_at), date(block_time)) AS lag_days")).count()
+    # One row per day of lag is left, whatever the size of the feed.
+    arrived = F.sum("count").over(Window.orderBy("lag_days")) / F.sum("count").over(Window.partitionBy())
+    return lags.select("lag_days", F.col("count").alias("deliveries"), arrived.alias("share_arrived"))

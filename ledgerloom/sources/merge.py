@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.operators.keys import repeated_keys, without_keys
 from ledgerloom.sources.warehouse import Table
@@ -24,7 +23,7 @@ def merge_partitions(table: Table, batch: DataFrame, combine: Combine, batch_id:
 
 
 def merge_upsert(table: Table, batch: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
-    """Replace the stored rows whose key is in the batch, null equal to null, and insert the rest. Nothing is deleted."""
+    """Replace the stored rows whose key is in the batch, null equal to null, and insert the rest."""
     if table.partition_by not in keys:
         raise ValueError(f"the merge key {list(keys)} must include the table's partition column")
 

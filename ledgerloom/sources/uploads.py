@@ -71,10 +71,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_csv(lines: DataFrame) -> ParsedCsv:
     """Split one file's lines. The first that is not empty is the header, and records must match its width."""
-    split = lines.where("line_text != ''").select("line_id", "line_text", csv_fields(F.col("line_text")).alias("fields"))
+    split = lines.where("line_text != ''").withColumn("fields", csv_fields(F.col("line_text")))
     # A record may repeat the header's text, so the header is told by a number, which the checkpoint fixes.
     numbered = split.withColumn("serial", F.monotonically_increasing_id())
-    parsed, measured = materialize_measuring(numbered, first=F.min(F.struct("line_id", "serial", "line_text", "fields")))
+    first_line = F.min(F.struct("line_id", "serial", "line_text", "fields"))
+    parsed, measured = materialize_measuring(numbered, first=first_line)
     first = measured["first"]
     if first is None:
         return ParsedCsv([], parsed.select("fields"), parsed.select("line_text"))

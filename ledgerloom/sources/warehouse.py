@@ -10,7 +10,7 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -141,6 +141,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{quote(name, safe='')}"
 
+    def names(self) -> list[str]:
+        """The names of everything stored here."""
+        return [unquote(entry) for entry in Folder(self.spark, self.root).names()]
+
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(name), partition_by)
 

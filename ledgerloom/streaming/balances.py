@@ -1,6 +1,8 @@
 """Balances kept current from the live feeds."""
 
-from pyspark.sql import DataFrame, Row
+import datetime as dt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -54,7 +56,7 @@ def daily_user_balances(
         dates = _affected_dates(arrived, batch_id)
         if not dates and balances.exists():
             return
-        on_dates = F.col("date").isin([row.date for row in dates]) & F.col(PERIOD).isin([*{row[PERIOD] for row in dates}])
+        on_dates = F.col("date").isin(set(dates)) & F.col(PERIOD).isin(set(dates.values()))
 
         def stored(kind: str, rows: DataFrame) -> DataFrame:
             return rows.where(F.col("kind") == kind).select(*feeds[kind].columns)
@@ -63,13 +65,13 @@ def daily_user_balances(
         related = semi_join_transactions(arrived, events)
         liquidators = stored("liquidator", related).drop("date").distinct()
         weighted = weigh_events(events, stored("transaction", related), liquidators, accumulators, prices, pools)
-        balances.replace_partitions(total_balances(weighted), {str(row.date) for row in dates})
+        balances.replace_partitions(total_balances(weighted), {str(date) for date in dates})
 
     arrivals = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in feeds.items())
     return batch_writer(arrivals.withColumn(PERIOD, period_start("date", grain)), warehouse, DAILY_BALANCES, apply)
 
 
-def _affected_dates(arrived: DataFrame, batch_id: int) -> list[Row]:
+def _affected_dates(arrived: DataFrame, batch_id: int) -> dict[dt.date, dt.date]:
     """The dates, with their periods, whose totals a batch can change.
 
     A transaction or liquidator acts on the events of its hash, which need not share its date.
@@ -77,7 +79,8 @@ def _affected_dates(arrived: DataFrame, batch_id: int) -> list[Row]:
     new = arrived.where(F.col("batch_id") == batch_id)
     earlier_events = arrived.where(f"kind = 'event' AND batch_id < {batch_id}")
     by_hash = semi_join_transactions(earlier_events, new.where("kind IN ('transaction', 'liquidator')"))
-    return new.where("kind IN ('event', 'accumulator')").unionByName(by_hash).select("date", PERIOD).distinct().collect()
+    by_date = new.where("kind IN ('event', 'accumulator')")
+    return dict(by_date.unionByName(by_hash).select("date", PERIOD).distinct().collect())
 
 
 def _bucketed(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:

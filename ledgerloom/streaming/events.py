@@ -67,7 +67,8 @@ def sender_attribution(
             .select(*EVENT_ID, "block_time", "matched", "sender_address", "user", PERIOD)
         )
 
-    history, result = warehouse.table(f"{ATTRIBUTED_EVENTS}_history", PERIOD), warehouse.table(ATTRIBUTED_EVENTS, PERIOD)
+    history = warehouse.table(f"{ATTRIBUTED_EVENTS}_history", PERIOD)
+    result = warehouse.table(ATTRIBUTED_EVENTS, PERIOD)
     return batch_writer(
         union_all([events, senders]),
         warehouse,

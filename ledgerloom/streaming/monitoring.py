@@ -46,7 +46,8 @@ def liquidation_windows(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch.distinct())
-        append_once(late, batch.where(IS_LATE).withColumn(PERIOD, period_start("block_time", grain)), EVENT_ID, batch_id)
+        set_aside = batch.where(IS_LATE).withColumn(PERIOD, period_start("block_time", grain))
+        append_once(late, set_aside, EVENT_ID, batch_id)
         members = (
             decode.extract_event_keys(batch.where(f"NOT ({IS_LATE})"), LIQUIDATION_LAYOUT)
             .withColumn("span", F.window("block_time", WINDOW_LENGTH, WINDOW_STEP))

@@ -25,7 +25,7 @@ class _Dice(random.Random):
         return values[0] if self.random() < 0.35 else self.choice(values)
 
     def amount(self) -> int:
-        return self.choice(EDGE_AMOUNTS) if self.random() < 0.15 else self.choice([0, 5, 10, 15, self.randrange(10**19)])
+        return self.choice(EDGE_AMOUNTS if self.random() < 0.15 else [0, 5, 10, 15, self.randrange(10**19)])
 
     def moment(self, days: list[dt.datetime]) -> dt.datetime:
         return self.choice(days) + self.choice([0, 0.5, 1, 1.25, 23.75]) * HOUR + self.choice([0, 0, 0, 1, -1]) * TICK
@@ -97,7 +97,8 @@ def _base_chain(dice: _Dice, tokens: list[bytes], days: list[dt.datetime]) -> di
 
     def block():
         time, gas_limit = dice.moment(days), dice.choice([0, 100, 200])
-        return dice.choice(numbers), time, word(dice.randrange(60)), dice.randrange(100), gas_limit, dice.choice(wallets)
+        number, block_hash = dice.choice(numbers), word(dice.randrange(60))
+        return number, time, block_hash, dice.randrange(100), gas_limit, dice.choice(wallets)
 
     def call():
         place = word(dice.randrange(150)), dice.randrange(50), dice.moment(days)
@@ -135,9 +136,26 @@ def _uploads() -> list[tuple]:
             '0x3ee,bot,in"side',
             "address,tag,note",
         ],
-        "Policy Rate.csv": ["DATE,RATE", "2024-08-01,2.5", "2024-08-01,-0.25", "2024-09-08,3", "2024-09-31,9", "2024-10-01,"],
-        "reward_grants.csv": ["grant_id,round,amount,paid_on,claimed", "1,2,4.5e+01,2024-09-29,true", "2,,0.5,,", "3,1"],
-        "watch_list.csv": ["address", f"0x{address(3).hex().upper()}", f"0x{address(300).hex()}", f" 0x{address(4).hex()}"],
+        "Policy Rate.csv": [
+            "DATE,RATE",
+            "2024-08-01,2.5",
+            "2024-08-01,-0.25",
+            "2024-09-08,3",
+            "2024-09-31,9",
+            "2024-10-01,",
+        ],
+        "reward_grants.csv": [
+            "grant_id,round,amount,paid_on,claimed",
+            "1,2,4.5e+01,2024-09-29,true",
+            "2,,0.5,,",
+            "3,1",
+        ],
+        "watch_list.csv": [
+            "address",
+            f"0x{address(3).hex()}",
+            f"0x{address(300).hex().upper()}",
+            f" 0x{address(4).hex()}",
+        ],
     }
     lines = [(name, text) for name, texts in files.items() for text in texts]
     return [(3 * number, name, text) for number, (name, text) in enumerate(lines)][::-1]
@@ -152,7 +170,8 @@ def write_hostile_inputs(folder: Path, seed: int = 0) -> str:
     def price():
         token = dice.choice([word(200), word(201), word(202), *base_tokens[:2]])
         day = dice.choice(lending_days[2:-1] + base_days[:-1]).date()
-        return token, day, dice.skewed(["AAA", "aaa ", "ÄB"]), dice.choice([0.0, 0.37, 2.9, 1800.5]), dice.skewed([18, 6, 0])
+        symbol = dice.skewed(["AAA", "aaa ", "ÄB"])
+        return token, day, symbol, dice.choice([0.0, 0.37, 2.9, 1800.5]), dice.skewed([18, 6, 0])
 
     return tables.write_inputs(
         folder,

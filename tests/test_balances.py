@@ -25,7 +25,8 @@ def example(tmp_path_factory) -> str:
         return event(transaction, 0, at(day), [tables.POSITION, pool, A, debt, U9], data, emitter)
 
     def update(transaction, time, asset, hundredths):
-        return event(transaction, 0, at(time), [tables.ACCUMULATOR, POOL, asset], accumulator_payload(hundredths * 10**16))
+        data = accumulator_payload(hundredths * 10**16)
+        return event(transaction, 0, at(time), [tables.ACCUMULATOR, POOL, asset], data)
 
     nines = payload(9, 0, 9, 9, 0, 9)
     log = [
@@ -40,10 +41,11 @@ def example(tmp_path_factory) -> str:
         position(8, "07-01", nines[:3]),
         position(9, "07-01", nines, emitter=tables.STRANGER),
     ]
+    updates = [update(20, "07-01", A, 150), update(21, "07-01 09:00", A, 125), update(22, "07-02", B, 200)]
     senders = {word(3): U9, word(8): U3}
     return tables.write_inputs(
         tmp_path_factory.mktemp("example"),
-        chain_events=[*log, update(20, "07-01", A, 150), update(21, "07-01 09:00", A, 125), update(22, "07-02", B, 200)],
+        chain_events=log + updates,
         chain_transactions={(row[0], senders.get(row[0], U1), row[2], row[2]) for row in log if row[0] != word(7)},
         token_prices=[(A, JULY_1, "AAA", 2.0, 2), (A, JULY_9, "AAA", 3.0, 2), (B, JULY_9, "BBB", 1.0, 1)],
         lending_pools=[(POOL, "Main", "alpha")],
@@ -81,7 +83,8 @@ def test_rebuilding_the_mart_stores_every_layer(spark, data_dir, warehouse):
     assert_matches_sql(returned.drop("_extracted_at"), sql, data_dir)
     stamps = [stamp for (stamp,) in returned.select("_extracted_at").distinct().collect()]
     assert len(stamps) <= 1 and all(started <= stamp <= utc_now() for stamp in stamps)
-    staged, stored, rejects = map(warehouse.read_saved_result, (mart.STAGING_TABLE, mart.MART_TABLE, mart.REJECTS_TABLE))
+    layers = (mart.STAGING_TABLE, mart.MART_TABLE, mart.REJECTS_TABLE)
+    staged, stored, rejects = map(warehouse.read_saved_result, layers)
     assert staged.count() == stored.count() + rejects.count()
     assert [kind for _, kind in stored.dtypes].count("decimal(38,18)") == 4
 
@@ -90,8 +93,8 @@ def balances(spark, *rows):
     """Balance rows from (date, user, symbol, supplied), all without a debt asset."""
     partial = frame(spark, "date date, user binary, asset_symbol string, total_supplied_adjusted double", rows)
     kinds = {"asset": "binary", "debt_asset": "binary", "debt_asset_symbol": "string"}
-    rest = (f"CAST(NULL AS {kinds.get(name, 'double')}) AS {name}" for name in BALANCE_COLUMNS if name not in partial.columns)
-    return partial.selectExpr("*", *rest)
+    rest = [name for name in BALANCE_COLUMNS if name not in partial.columns]
+    return partial.selectExpr("*", *(f"CAST(NULL AS {kinds.get(name, 'double')}) AS {name}" for name in rest))
 
 
 def test_merging_replaces_inserts_and_sets_aside(spark, warehouse):
@@ -105,8 +108,8 @@ def test_merging_replaces_inserts_and_sets_aside(spark, warehouse):
         (JULY_9, None, "A", 5),
     )
     mart.merge_into_mart(first, warehouse, at("08-01"))
-    for batch in (second, second, second.limit(0)):
-        mart.merge_into_mart(batch, warehouse, at("08-03") if batch.isEmpty() else at("08-02"))
+    for batch, day in ((second, "08-02"), (second, "08-02"), (second.limit(0), "08-03")):
+        mart.merge_into_mart(batch, warehouse, at(day))
     assert_same_rows(
         warehouse.read_saved_result(mart.MART_TABLE).select("date", "user", "total_supplied", "_extracted_at"),
         [
@@ -123,7 +126,8 @@ def test_merging_replaces_inserts_and_sets_aside(spark, warehouse):
 
 def test_without_a_lookback_every_date_is_merged(spark, example, warehouse):
     def stamps(**options):
-        return {row._extracted_at for row in ledger.balances_mart_merge(spark, example, warehouse.root, **options).collect()}
+        merged = ledger.balances_mart_merge(spark, example, warehouse.root, **options)
+        return {row["_extracted_at"] for row in merged.collect()}
 
     assert stamps() == {at("09-15 12:00")}
     assert stamps(lookback_days=None) == {at("12-31")}

@@ -39,8 +39,8 @@ def test_sender_sketches_stay_small_and_close_for_many_senders(spark):
 
 
 def test_transfer_size_quantiles(spark, data_dir):
-    sizes = """SELECT lower(hex(contract_address)), list(raw_amount::TEXT::DOUBLE ORDER BY raw_amount) FROM token_transfers
-        WHERE contract_address NOTNULL AND raw_amount NOTNULL GROUP BY 1"""
+    sizes = """SELECT lower(hex(contract_address)), list(raw_amount::TEXT::DOUBLE ORDER BY raw_amount)
+        FROM token_transfers WHERE contract_address NOTNULL AND raw_amount NOTNULL GROUP BY 1"""
     by_token = dict(query(data_dir, sizes))
     found = estimates.approx_transfer_size_quantiles(spark, data_dir).collect()
     assert sorted(row.token for row in found) == sorted(by_token)

@@ -66,7 +66,8 @@ def test_signs_change_without_losing_digits(spark):
 def test_a_weighted_total_is_null_if_any_part_overflows(spark):
     big = Decimal(6 * 10**37)
     rows = [("product", big, 2), ("product", 1, 1), ("sum", big, 1), ("sum", big, 1), ("none", None, 3)]
-    amounts = frame(spark, "key string, amount decimal(38,0), weight bigint", [*rows, ("fits", 4, 3), ("fits", None, 9)])
+    rows += [("fits", 4, 3), ("fits", None, 9)]
+    amounts = frame(spark, "key string, amount decimal(38,0), weight bigint", rows)
     totals = amounts.groupBy("key").agg(weighted_total("amount", "weight"))
     assert_same_rows(totals, [("product", None), ("sum", None), ("none", None), ("fits", 12)])
 

@@ -53,9 +53,8 @@ def test_earliest_arrivals_respect_time_and_follow_ties(spark, task_edges):
     dice, pairs = random.Random(4), awkward_edges(4)
     edges = [(*pair, place // 10 if place < 200 else dice.randrange(20)) for place, pair in enumerate(pairs)]
     sources = {pairs[0][0], *(pair[0] for pair in pairs[-12:])}
-    found = graph.earliest_arrivals(
-        frame(spark, "src binary, dst binary, time bigint", edges), frame(spark, "node binary", zip(sources)), task_edges
-    )
+    timed = frame(spark, "src binary, dst binary, time bigint", edges)
+    found = graph.earliest_arrivals(timed, frame(spark, "node binary", zip(sources)), task_edges)
     expected = [(node, time) for node, time in graphs.arrivals(edges, sources).items() if node not in sources]
     assert len(expected) > 200
     assert_same_rows(found.where("arrival >= 0"), expected)

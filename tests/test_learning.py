@@ -106,7 +106,8 @@ def test_expected_gas_ignores_the_gas_that_it_predicts(spark, data_dirs, tmp_pat
         return table.drop_columns("gas_used").append_column("gas_used", pc.multiply(table["gas_used"], factor))
 
     altered = altered_copy(data_dirs["sample"], tmp_path, contract_calls=triple_later_gas)
-    assert_same_rows(*(learning.expected_call_gas(spark, data).drop("gas_used") for data in (data_dirs["sample"], altered)))
+    before, after = (learning.expected_call_gas(spark, data) for data in (data_dirs["sample"], altered))
+    assert_same_rows(after.drop("gas_used"), before.drop("gas_used"))
 
 
 def protocol_uses(data_dir: str) -> tuple[dict, dict]:
@@ -186,7 +187,8 @@ def test_farms_are_found_and_a_crowd_at_one_launch_is_not(spark, tmp_path):
     for farm in farms:
         for _ in range(6):
             minute, pool, amount = dice.randrange(10**5), dice.randrange(3), dice.randrange(10**6, 10**9)
-            actions += [(user, minute + dice.randrange(5), pool, int(amount * dice.uniform(0.97, 1.03))) for user in farm]
+            for user in farm:
+                actions.append((user, minute + dice.randrange(5), pool, int(amount * dice.uniform(0.97, 1.03))))
     for user in range(300, 400):
         actions.append((user, 0, 0, 10**6))
         actions += [(user, dice.randrange(10**5), dice.randrange(3), dice.randrange(10**9)) for _ in range(user % 6)]
@@ -217,8 +219,10 @@ def test_discovery_reports_only_unknown_event_types(spark, tmp_path):
         for n in range(20)
         for index, selector in enumerate([tables.POSITION, word(77), None])
     ]
-    data = tables.write_inputs(tmp_path, chain_events=log, chain_transactions=[(word(1), account, at("07-01"), at("07-01"))])
-    found = learning.event_layout_discovery(spark, data).select("selector", "part", "position", "role", "known_account_share")
+    sent = (word(1), account, at("07-01"), at("07-01"))
+    data = tables.write_inputs(tmp_path, chain_events=log, chain_transactions=[sent])
+    fields = learning.event_layout_discovery(spark, data)
+    found = fields.select("selector", "part", "position", "role", "known_account_share")
     payload_roles = enumerate(["flag", "unused", "amount", "high_word"], start=1)
     expected = [("keys", 2, "address", 1.0), *(("data", position, role, 0.0) for position, role in payload_roles)]
     assert_same_rows(found, [(word(77).hex(), *row) for row in expected])

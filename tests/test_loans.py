@@ -36,7 +36,8 @@ def one_position(folder, changes: list[int], liquidated_at: int | None = None) -
         )
         for hour, change in enumerate(changes)
     ]
-    return tables.write_inputs(folder, chain_events=log, chain_transactions=[(word(1), word(5), at("07-01"), at("07-01"))])
+    sent = (word(1), word(5), at("07-01"), at("07-01"))
+    return tables.write_inputs(folder, chain_events=log, chain_transactions=[sent])
 
 
 def test_repayments_settle_the_oldest_borrowing_and_an_excess_settles_the_next(spark, tmp_path):

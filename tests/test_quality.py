@@ -45,7 +45,8 @@ def test_repeated_nulls_and_empty_text_pass_their_tests(spark):
     relations = {"t": frame(spark, "id int, text string", [(None, ""), (None, ""), (1, "x")])}
     declared = {"t": checks.Expectations(not_null=["id", "text"], unique=["id", "text"])}
     outcomes = checks.run_checks(relations, declared).select("column_name", "test", "failures")
-    assert_same_rows(outcomes, [("id", "not_null", 2), ("text", "not_null", 0), ("id", "unique", 0), ("text", "unique", 1)])
+    expected = [("id", "not_null", 2), ("text", "not_null", 0), ("id", "unique", 0), ("text", "unique", 1)]
+    assert_same_rows(outcomes, expected)
     failures = checks.failing_rows(relations, declared).select("failure")
     assert_same_rows(failures, [('{"id":null,"text":""}',)] * 2 + [('{"text":"","row_count":2}',)])
 

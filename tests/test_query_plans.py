@@ -64,7 +64,8 @@ def test_decoding_stays_small_enough_for_the_jit_compiler(spark, data_dirs, expl
 
 
 def test_top_suppliers_are_trimmed_before_the_shuffle(spark, data_dirs, explain):
-    assert re.search(r"WindowGroupLimit.*Partial", explain(positions.top_suppliers(spark, data_dirs["sample"]), "simple"))
+    plan = explain(positions.top_suppliers(spark, data_dirs["sample"]), "simple")
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, explain):

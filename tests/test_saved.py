@@ -45,4 +45,17 @@ def test_a_preview_shows_whole_totals_and_describes_them(spark, data_dir, caplog
 
 def test_previewing_an_unknown_name_says_so(spark, data_dirs):
     with pytest.raises(LookupError, match="no saved query is named 'nothing'"):
-        saved.balance_preview(spark, data_dirs["sample"], "nothing")
+        saved.balance_preview(spark, data_dirs["sample"], name="nothing")
+
+
+def test_sql_files_read_inputs_and_fresh_results(spark, data_dirs, warehouse, tmp_path):
+    data, options = data_dirs["hostile"], {"warehouse_dir": warehouse.root, "sql_dir": str(tmp_path)}
+    (tmp_path / "broken.sql").write_text("SELECT nothing FROM raw_blocks")
+    (tmp_path / "first_words.sql").write_text("SELECT word_number(get(data, 0)) AS number FROM chain_events")
+    (tmp_path / "symbols.sql").write_text("SELECT DISTINCT asset_symbol FROM daily_user_balances;\n")
+    outcomes = saved.refresh_saved_results(spark, data, names=None, **options).collect()
+    assert [row.query_name for row in outcomes if row.status == "failed"] == ["broken"]
+    first_words = query(data, f"SELECT words[1] FROM ({statement('typed_log')})")
+    assert_same_rows(warehouse.read_saved_result("first_words"), first_words)
+    symbols = query(data, f"SELECT DISTINCT asset_symbol FROM ({statement('daily_user_balances')})")
+    assert_same_rows(saved.balance_preview(spark, data, name="symbols", **options), symbols)

@@ -25,7 +25,7 @@ def load(spark, tmp_path, warehouse):
     def load_files(files: dict[str, str]) -> list:
         for name, text in files.items():
             (folder / name).write_bytes(text.encode())
-        return uploads.ingest_csv_tables(spark, str(folder), warehouse).orderBy("table_name", "column_position").collect()
+        return sorted(uploads.ingest_csv_tables(spark, str(folder), warehouse).collect())
 
     return load_files
 
@@ -43,7 +43,7 @@ def test_fields_survive_being_written_by_pythons_csv_module(spark, records):
 def test_names_decide_what_is_loaded(load):
     names = ["My Rates.v2.csv", "my rates.csv", "MY_RATES.csv", "a[1]-é.csv", "OLD.CSV", "notes.txt"]
     report = load({**dict.fromkeys(names, "x\n1\n"), "blank.csv": "\n\n"})
-    assert [(row.table_name, row.file_name) for row in report] == [("a[1]-é", "a[1]-é.csv"), ("my_rates", "my rates.csv")]
+    assert {row.table_name: row.file_name for row in report} == {"a[1]-é": "a[1]-é.csv", "my_rates": "my rates.csv"}
 
 
 def test_an_empty_folder_does_nothing_and_a_missing_one_is_reported(spark, load, warehouse, tmp_path):
@@ -103,10 +103,10 @@ def test_a_file_exported_in_several_parts_keeps_its_order(spark):
 
 
 def test_the_report_counts_what_the_lines_hold(spark, data_dir):
-    files = query(data_dir, "SELECT file_name, list(line_text ORDER BY line_id) FROM upload_lines GROUP BY 1 ORDER BY 1")
+    files = query(data_dir, "SELECT file_name, list(line_text ORDER BY line_id) FROM upload_lines GROUP BY 1")
     accepted = dict(query(data_dir, f"SELECT file_name, list(fields) FROM ({statement('csv_records')}) GROUP BY 1"))
     expected = {}
-    for name, lines in files:
+    for name, lines in sorted(files):
         if name.endswith(".csv"):
             (header, *body), records = filter(None, lines), accepted.get(name, [])
             table = name.split(".")[0].lower().replace(" ", "_")
