@@ -128,7 +128,7 @@ def pool_value_locked(flows: DataFrame, prices: DataFrame) -> DataFrame:
         *pair,
         *sides,
         "IF(collateral > 0, double(debt) / double(collateral), NULL) AS utilization",
-        "locked * unit_value AS locked_value",
+        "IF(collateral IS NULL OR debt IS NULL, NULL, locked * unit_value) AS locked_value",
     )
 
 

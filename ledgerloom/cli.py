@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.times import utc_now
@@ -14,6 +15,7 @@ from ledgerloom.operators.materialize import materialize
 from ledgerloom.plans import quality, saved
 from ledgerloom.plans.catalog import JOBS
 from ledgerloom.session import build_session
+from ledgerloom.sources.schemas import SchemaError
 from ledgerloom.sources.uploads import ingest_csv_tables
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -29,7 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    succeeded = options.handler(build_session(options.master), options)
+    try:
+        succeeded = options.handler(build_session(options.master), options)
+    except (AnalysisException, FileNotFoundError, SchemaError, saved.UnknownQueryError) as mistake:
+        raise SystemExit(str(mistake)) from mistake
     return 0 if succeeded else 1
 
 
@@ -49,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    run.add_argument("--save-as", metavar="TABLE", help="store the returned rows under this name")
     preview, refresh = command("preview", _preview), command("refresh", _refresh)
     preview.add_argument("query")
     refresh.add_argument("queries", nargs="*")
@@ -87,13 +93,16 @@ def _parse_like(default: Any, text: str) -> Any:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Run a job into the warehouse and show its first rows."""
-    job = JOBS[options.job]
+    """Run a job and show its first rows. A job that keeps no tables of its own is stored under its name."""
+    job, table = JOBS[options.job], options.save_as
     arguments = job_arguments(job, options.set)
     if "warehouse_dir" in inspect.signature(job).parameters:
-        result = job(spark, options.data, warehouse_dir=options.warehouse, **arguments)
+        arguments["warehouse_dir"] = options.warehouse
     else:
-        result = Warehouse(spark, options.warehouse).save(options.job, job(spark, options.data, **arguments))
+        table = table or options.job
+    result = job(spark, options.data, **arguments)
+    if table:
+        result = Warehouse(spark, options.warehouse).save(table, result)
     result.show()
     return True
 

@@ -1,13 +1,12 @@
 """Behavioural segments of lending users, by k-means."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.materialize import materialize, materialize_measuring
+from ledgerloom.session import side_by_side
 
 SEGMENTS = 5
 RESTARTS = 4
@@ -48,6 +47,6 @@ def segment_users(traits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=MAX_ITERATIONS, seed=seed)
         return learner.fit(points)
 
-    with ThreadPoolExecutor(RESTARTS) as pool:
-        best = min(pool.map(fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)
+    models = side_by_side(traits.sparkSession, fit, range(RESTARTS), at_once=RESTARTS)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(users.withColumn("features", point)).drop("features")

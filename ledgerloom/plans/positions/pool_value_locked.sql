@@ -11,5 +11,5 @@ movements AS (
     GROUP BY ALL
 )
 SELECT date, pool_address, token, collateral, debt, if(collateral > 0, debt::DOUBLE / collateral, NULL) AS utilization,
-       locked * unit_value AS locked_value
+       if(collateral IS NULL OR debt IS NULL, NULL, locked * unit_value) AS locked_value
 FROM totals LEFT JOIN ${token_day_quotes} USING (token, date)

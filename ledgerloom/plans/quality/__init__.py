@@ -35,14 +35,14 @@ def declared_data_tests(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str, table: str = "contract_calls") -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric column of a table."""
-    return profile.profile_numeric(Inputs(spark, data_dir).read(table))
+    return profile.profile_numeric(Inputs(spark, data_dir).as_stored(table))
 
 
 def profile_column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of the large tables, and how many rows fill it."""
     inputs = Inputs(spark, data_dir)
     return union_all(
-        profile.profile_columns(inputs.read(table)).select(F.lit(table).alias("table_name"), "*")
+        profile.profile_columns(inputs.as_stored(table)).select(F.lit(table).alias("table_name"), "*")
         for table in LARGE_TABLES
     )
 

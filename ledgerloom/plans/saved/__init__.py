@@ -38,6 +38,10 @@ REFRESH_LIST = (
 _OUTCOME_SCHEMA = "query_name string, run_order int, status string, row_count bigint, error string"
 
 
+class UnknownQueryError(LookupError):
+    """A name that no saved query has."""
+
+
 def _definitions(warehouse: Warehouse, sql_dir: str | None) -> dict[str, Definition]:
     """The built-in queries and those in a folder of SQL files."""
     texts = read_sql_files(warehouse.spark, sql_dir) if sql_dir else {}
@@ -50,7 +54,7 @@ def _definitions(warehouse: Warehouse, sql_dir: str | None) -> dict[str, Definit
 
 def _find(definitions: dict[str, Definition], name: str) -> Definition:
     if name not in definitions:
-        raise LookupError(f"no saved query is named {name!r}; there are {', '.join(definitions)}")
+        raise UnknownQueryError(f"no saved query is named {name!r}; there are {', '.join(definitions)}")
     return definitions[name]
 
 

@@ -1,7 +1,10 @@
-"""The Spark session that the command line uses. Library functions accept any session."""
+"""Starting a Spark session and sharing one between threads. Library functions accept any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -19,3 +22,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session with the recommended settings. Without `master`, spark-submit's choice applies."""
     builder = SparkSession.builder.appName("ledgerloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Any], Any], items: Iterable, at_once: int) -> list:
+    """Call `work` on each item from several threads, so that their Spark jobs share the cluster.
+
+    The jobs keep the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        # Each call needs its own copy of the caller's properties, which Spark changes as it runs queries.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [call.result() for call in running]

@@ -33,6 +33,10 @@ class Inputs:
             self._opened[table] = read_declared(self.spark, self.path(table), table)
         return self._opened[table]
 
+    def as_stored(self, table: str) -> DataFrame:
+        """Any table in the folder with the columns that it really has, declared or not."""
+        return self.spark.read.parquet(self.path(table))
+
     @cached_property
     def spec(self) -> ProtocolSpec:
         return ProtocolSpec.from_registry(self.read("event_registry"))

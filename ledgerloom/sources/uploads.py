@@ -5,7 +5,6 @@ write one large file. As everywhere in Spark, plain files that start with `_` or
 """
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -17,6 +16,7 @@ from ledgerloom.functions.csv_text import TYPE_PATTERNS, csv_fields, holds
 from ledgerloom.operators.frames import empty_frame, union_all
 from ledgerloom.operators.materialize import materialize_measuring
 from ledgerloom.operators.profile import profile_columns
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.files import Folder, fresh_path, literal_path
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -111,8 +111,8 @@ def ingest_csv_tables(spark: SparkSession, source: str, warehouse: Warehouse) ->
     folder = Folder(spark, source)
     if not folder.holds(""):
         raise FileNotFoundError(f"there is no upload folder at {source}")
-    with ThreadPoolExecutor(CONCURRENT_FILES) as pool:
-        reports = list(pool.map(lambda entry: _ingest(folder, entry, warehouse), entries_to_load(folder.names())))
+    entries = entries_to_load(folder.names())
+    reports = side_by_side(spark, lambda entry: _ingest(folder, entry, warehouse), entries, CONCURRENT_FILES)
     nothing = empty_frame(spark, StructType.fromDDL(REPORT_SCHEMA))
     return union_all([nothing, *(report for report in reports if report is not None)])
 

@@ -23,7 +23,8 @@ from ledgerloom.streaming.sinks import BUCKET, DEFAULT_BUCKETS, DEFAULT_GRAIN, P
 DAILY_BALANCES = "live_daily_user_balances"
 POSITION_STATE = "live_position_state"
 LATEST_ACCUMULATORS = "live_latest_accumulators"
-_UNUSED_FIELDS = ["collateral_is_negative", "debt_is_negative", "bad_debt", "liquidator"]
+_ACTS_BY_HASH = "kind IN ('transaction', 'liquidator')"
+_UNUSED_FIELDS = ["event_index", "block_time", "collateral_is_negative", "debt_is_negative", "bad_debt", "liquidator"]
 
 
 def daily_user_balances(
@@ -38,7 +39,8 @@ def daily_user_balances(
     """Keep `DAILY_BALANCES` equal to the batch job's result over everything that has arrived.
 
     One late accumulator changes every total of its date, so the decoded inputs are kept and each affected date
-    is recomputed whole. The files of other dates stay as they are.
+    is recomputed whole. The files of other dates stay as they are, and of their inputs only the few columns that
+    link transactions are read.
     """
     feeds = {
         "event": decode.lending_events(log, spec).drop(*_UNUSED_FIELDS),
@@ -50,22 +52,21 @@ def daily_user_balances(
     }
     history, balances = warehouse.table(f"{DAILY_BALANCES}_history", PERIOD), warehouse.table(DAILY_BALANCES, "date")
 
+    def recompute(arrived: DataFrame, dates: dict[dt.date, dt.date]) -> DataFrame:
+        dated = arrived.where(F.col("date").isin(set(dates)) & F.col(PERIOD).isin(set(dates.values())))
+        events = dated.where("kind = 'event'").select(*feeds["event"].columns)
+        links = arrived.where(_ACTS_BY_HASH).select("kind", "transaction_hash", "sender_address", "liquidator")
+        related = materialize(semi_join_transactions(links, events))
+        senders, liquidators = related.where("kind = 'transaction'"), related.where("kind = 'liquidator'").distinct()
+        accumulators = dated.where("kind = 'accumulator'")
+        return total_balances(weigh_events(events, senders, liquidators, accumulators, prices, pools))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         arrived = history.read()
         dates = _affected_dates(arrived, batch_id)
-        if not dates and balances.exists():
-            return
-        on_dates = F.col("date").isin(set(dates)) & F.col(PERIOD).isin(set(dates.values()))
-
-        def stored(kind: str, rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("kind") == kind).select(*feeds[kind].columns)
-
-        events, accumulators = stored("event", arrived.where(on_dates)), stored("accumulator", arrived.where(on_dates))
-        related = semi_join_transactions(arrived, events)
-        liquidators = stored("liquidator", related).drop("date").distinct()
-        weighted = weigh_events(events, stored("transaction", related), liquidators, accumulators, prices, pools)
-        balances.replace_partitions(total_balances(weighted), {str(date) for date in dates})
+        if dates or not balances.exists():
+            balances.replace_partitions(recompute(arrived, dates), {str(date) for date in dates})
 
     arrivals = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in feeds.items())
     return batch_writer(arrivals.withColumn(PERIOD, period_start("date", grain)), warehouse, DAILY_BALANCES, apply)
@@ -78,7 +79,7 @@ def _affected_dates(arrived: DataFrame, batch_id: int) -> dict[dt.date, dt.date]
     """
     new = arrived.where(F.col("batch_id") == batch_id)
     earlier_events = arrived.where(f"kind = 'event' AND batch_id < {batch_id}")
-    by_hash = semi_join_transactions(earlier_events, new.where("kind IN ('transaction', 'liquidator')"))
+    by_hash = semi_join_transactions(earlier_events, new.where(_ACTS_BY_HASH))
     by_date = new.where("kind IN ('event', 'accumulator')")
     return dict(by_date.unionByName(by_hash).select("date", PERIOD).distinct().collect())
 

@@ -38,3 +38,8 @@ def test_the_exit_status_tells_of_failures(run):
     assert run("refresh", "recent_blocks", "nothing") == 1
     assert run("test", data="empty") == 0
     assert run("test", data="hostile") == 1
+
+
+def test_a_mistake_is_one_line_and_no_traceback(run):
+    with pytest.raises(SystemExit, match="no saved query is named 'nothing'"):
+        run("preview", "nothing")

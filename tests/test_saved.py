@@ -44,7 +44,7 @@ def test_a_preview_shows_whole_totals_and_describes_them(spark, data_dir, caplog
 
 
 def test_previewing_an_unknown_name_says_so(spark, data_dirs):
-    with pytest.raises(LookupError, match="no saved query is named 'nothing'"):
+    with pytest.raises(saved.UnknownQueryError, match="no saved query is named 'nothing'"):
         saved.balance_preview(spark, data_dirs["sample"], name="nothing")
 
 
