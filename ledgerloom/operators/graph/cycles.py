@@ -1,6 +1,15 @@
-"""Strongly connected components by divide and conquer."""
+"""Strongly connected components by divide and conquer.
+
+To cut a large graph, its nodes are numbered at random and each is marked with the lowest number found
+upstream and the lowest found downstream. That gives two safe ways to shrink the graph:
+
+- Nodes whose two marks are the same node lie on a cycle with it, and merge into it.
+- Once no edge can improve a mark, marks are equal all around any cycle, so edges between differently
+  marked nodes can go.
+"""
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,70 +19,93 @@ from ledgerloom.operators.graph.components import name_components
 from ledgerloom.operators.graph.in_task import TASK_EDGES, find_cycles
 from ledgerloom.operators.materialize import LoopState, lookup, materialize
 
+EXACT_STEPS = 24
 _PIECE = ["scope", "piece"]
-_WALK = ["scope", "is_forward"]
 
 
-def strong_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def strong_components(edges: DataFrame, task_edges: int = TASK_EDGES, exact_steps: int = EXACT_STEPS) -> DataFrame:
     """One row per `scope` and `node` on a cycle of distinct edges, with its `component` (the least member) and `size`.
 
-    Each scope is a graph of its own. A piece of up to `task_edges` edges is solved by one task. A larger one is
-    cut, across the cluster, into pieces that no cycle crosses, until all are that small.
+    Each scope is a graph of its own. A piece of up to `task_edges` edges is solved by one task, and larger ones are
+    cut across the cluster until all are that small. Every cut may search `exact_steps` further than the one before,
+    so progress is certain; neither number affects the result.
     """
-    pieces, state, found = materialize(edges.withColumn("piece", F.lit(0))), LoopState(edges.sparkSession), []
-    for seed in itertools.count():
+    pieces, state = materialize(edges.withColumn("piece", F.lit(0))), LoopState(edges.sparkSession)
+    solved, merges = [], []
+    for cut in itertools.count(1):
         too_large = lookup(pieces.groupBy(*_PIECE).count().where(F.col("count") > task_edges))
         small = pieces.join(too_large, _PIECE, "left_anti").groupBy(*_PIECE)
-        found.append(materialize(small.applyInArrow(find_cycles, "scope binary, node binary, root binary")))
+        solved.append(materialize(small.applyInArrow(find_cycles, "scope binary, node binary, root binary")))
         if too_large.isEmpty():
             break
-        settled, rest = _cut(materialize(pieces.join(too_large, _PIECE, "left_semi").drop("piece")), seed)
-        found.append(settled)
+        merged, rest = _cut(pieces.join(too_large, _PIECE, "left_semi"), seed=cut, steps=cut * exact_steps)
+        merges.append(merged)
         pieces, _ = state.store(rest, edges=F.count("*"))
-    named = name_components(union_all(found), ["scope", "root"])
-    return named.where("size > 1").select("scope", "node", "component", "size")
 
+    members = union_all(solved)
+    for merged in reversed(merges):
+        later = lookup(members.selectExpr("scope", "node AS root", "root AS final"))
+        followed = merged.join(later, ["scope", "root"], "left").selectExpr("scope", "node", "nvl(final, root) AS root")
+        members = members.unionByName(followed).distinct()
+    return name_components(members, ["scope", "root"]).where("size > 1").select("scope", "node", "component", "size")
 
-def _cut(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Mark each node with the lowest-ranked node upstream and downstream of it.
 
-    Nodes on a cycle share both marks, so only edges between equally marked nodes need keeping. Where the two
-    marks are the same node, that node's component has been found.
-    """
-    marks = materialize(
-        _lowest_reaching(edges, seed)
-        .groupBy("scope", "node")
-        .agg(
-            F.expr("min(mark.node) FILTER (WHERE is_forward) AS upstream"),
-            F.expr("min(mark.node) FILTER (WHERE NOT is_forward) AS downstream"),
-        )
+def _cut(edges: DataFrame, seed: int, steps: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes that merge into a `root`, and the edges that remain between the merged nodes, each with its piece."""
+    nodes = materialize(
+        edges.selectExpr("scope", "explode(array(src, dst)) AS node")
+        .distinct()
+        .sortWithinPartitions(F.xxhash64(F.lit(seed), "node"))
+        .withColumn("number", F.monotonically_increasing_id() + 1)
     )
-    settled = marks.where("upstream = downstream").selectExpr("scope", "node", "upstream AS root")
-    unsettled = marks.where("upstream != downstream").withColumn("piece", F.xxhash64("upstream", "downstream"))
-    sources, targets = (unsettled.selectExpr(*_PIECE, f"node AS {end}") for end in ("src", "dst"))
-    return settled, edges.join(sources, ["scope", "src"]).join(targets, ["scope", "dst", "piece"], "left_semi")
+    for end in ("src", "dst"):
+        edges = edges.join(nodes.toDF("scope", end, f"{end}_number"), ["scope", end])
+    edges = materialize(edges.select("scope", "src_number", "dst_number"))
 
+    # Negative numbers stand for the same nodes in the reversed graph, so one loop serves both directions.
+    arcs = edges.selectExpr("stack(2, src_number, dst_number, -dst_number, -src_number) AS (giver, taker)")
+    start = nodes.selectExpr("stack(2, number, -number) AS taker", "number AS mark", "true AS is_new")
+    exact = _spread(start, arcs, steps, whole_groups=False)
+    stable = _spread(exact, arcs, math.inf, whole_groups=True)
 
-def _lowest_reaching(edges: DataFrame, seed: int) -> DataFrame:
-    """Spread marks along and against the edges until none improves.
+    on_cycles = _by_node(exact).where("upstream = downstream")
+    roots = on_cycles.join(nodes.selectExpr("number AS upstream", "node AS root"), "upstream").select("number", "root")
+    pieces = _by_node(stable).select("number", F.xxhash64("upstream", "downstream").alias("piece"))
+    fates = materialize(nodes.join(roots, "number", "left").join(pieces, "number"))
+    sources, targets = (
+        fates.selectExpr(f"number AS {end}_number", f"nvl(root, node) AS {end}", "piece") for end in ("src", "dst")
+    )
+    rest = edges.join(sources, "src_number").join(targets, ["dst_number", "piece"]).where("src != dst")
+    return fates.where("root IS NOT NULL"), rest.select(*_PIECE, "src", "dst").distinct()
 
-    A node also takes its mark's mark, which crosses a long chain in about logarithmically many steps.
-    """
-    arcs = edges.selectExpr("scope", "stack(2, true, src, dst, false, dst, src) AS (is_forward, giver, node)")
-    nodes = arcs.selectExpr(*_WALK, "explode(array(giver, node)) AS node").distinct()
-    state = LoopState(edges.sparkSession)
-    marks, measured = state.store(
-        nodes.selectExpr(*_WALK, "node", f"struct(xxhash64({seed}, node) AS rank, node) AS mark", "true AS is_new"),
-        changes=F.count("*"),
+
+def _by_node(marks: DataFrame) -> DataFrame:
+    return marks.groupBy(F.abs("taker").alias("number")).agg(
+        F.expr("min(mark) FILTER (WHERE taker > 0) AS upstream"),
+        F.expr("min(mark) FILTER (WHERE taker < 0) AS downstream"),
     )
-    while measured["changes"]:
-        givers = marks.selectExpr(*_WALK, "node AS giver", "mark AS offer", "is_new AS is_news")
-        along_arcs = arcs.join(givers.where("is_news"), [*_WALK, "giver"])
-        from_marks = marks.selectExpr(*_WALK, "node", "mark", "mark.node AS giver").join(givers, [*_WALK, "giver"])
+
+
+def _spread(marks: DataFrame, arcs: DataFrame, steps: float, whole_groups: bool) -> DataFrame:
+    """Pass lower marks along the arcs for some steps, or until none improves. A node also takes its mark's mark.
+
+    A mark that enters a long chain midway advances one link per step. With `whole_groups`, a node hands it on to
+    the owner of its old mark, and all who share that mark follow at once. Marks then stabilise in a few steps,
+    but no longer prove a path.
+    """
+    state = LoopState(arcs.sparkSession)
+    marks, measured = state.store(marks, changes=F.count_if("is_new"))
+    while measured["changes"] and steps > 0:
+        owned = marks.selectExpr("taker", "mark", "IF(taker > 0, mark, -mark) AS owner")
+        from_owners = owned.join(marks.selectExpr("taker AS owner", "mark AS offer"), "owner")
+        along_arcs = arcs.join(marks.where("is_new").selectExpr("taker AS giver", "mark AS offer"), "giver")
+        if whole_groups:
+            along_arcs = along_arcs.join(owned, "taker").selectExpr("stack(2, taker, owner) AS taker", "offer")
         improved = (
-            union_all([along_arcs, from_marks])
-            .groupBy(*_WALK, "node")
+            union_all([from_owners, along_arcs])
+            .groupBy("taker")
             .agg(F.min("offer").alias("mark"), F.expr("min(offer) < min(mark) AS is_new"))
         )
         marks, measured = state.store(improved, changes=F.count_if("is_new"))
+        steps -= 1
     return marks

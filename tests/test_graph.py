@@ -6,6 +6,7 @@ import random
 import pytest
 
 from ledgerloom.operators import graph
+from ledgerloom.operators.materialize import LoopState
 from tests.support import graphs
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
@@ -29,19 +30,38 @@ def test_connected_components(spark, task_edges):
     assert_same_rows(found, graphs.components(edges))
 
 
-@pytest.mark.parametrize("task_edges", [60, 10**6])
-def test_strong_components_stay_within_their_scope(spark, task_edges):
+@pytest.mark.parametrize(("task_edges", "exact_steps"), [(60, 3), (60, 24), (10**6, 24)])
+def test_strong_components_stay_within_their_scope(spark, task_edges, exact_steps):
     scopes = {b"a": awkward_edges(2), b"b": awkward_edges(2)[200:], b"c": [(b"1", b"2"), (b"2", b"1")]}
+    dice, letters = random.Random(7), [bytes([letter]) for letter in range(60)]
+    for scope in letters[:40]:
+        scopes[scope] = {tuple(dice.sample(letters, 2)) for _ in range(dice.randrange(55, 120))}
     rows = [(scope, *edge) for scope, edges in scopes.items() for edge in edges]
     expected = [
         (scope, node, min(group), len(group))
         for scope, edges in scopes.items()
         for node, group in graphs.strong_groups(edges).items()
     ]
-    found = graph.strong_components(frame(spark, "scope binary, src binary, dst binary", rows), task_edges)
+    found = graph.strong_components(frame(spark, "scope binary, src binary, dst binary", rows), task_edges, exact_steps)
     assert_same_rows(found, expected)
 
 
+def test_marks_do_not_crawl_around_rings_that_they_enter_from_outside(spark, monkeypatch):
+    ring, edges = 400, []
+    for lasso in range(8):
+        nodes = [f"{lasso}-{place}".encode() for place in range(2 * ring)]
+        edges += itertools.pairwise([*nodes, nodes[ring]])
+    steps, store = itertools.count(), LoopState.store
+
+    def counted_store(state, rows, **aggregates):
+        assert next(steps) < 60, "too many steps"
+        return store(state, rows, **aggregates)
+
+    monkeypatch.setattr(LoopState, "store", counted_store)
+    rows = frame(spark, "scope binary, src binary, dst binary", [(b"", *edge) for edge in edges])
+    assert_same_rows(graph.strong_components(rows, task_edges=1000).groupBy("size").count(), [(ring, 8 * ring)])
+
+
 def test_page_rank_with_a_hub_in_several_bundles(spark):
     edges = awkward_edges(3)
     found = graph.page_rank(frame(spark, "src binary, dst binary", edges), iterations=4, bundle_edges=9)
