@@ -8,7 +8,7 @@ from ledgerloom.operators import daily
 from ledgerloom.operators.materialize import materialize
 
 SENDER_SKETCH_BITS = 14  # A standard error of 0.8%.
-AUDIENCE_SKETCH_BITS = 14  # A standard error of 0.8%.
+AUDIENCE_SKETCH_BITS = 13  # A standard error of 1.1%.
 QUANTILE_ACCURACY = 10_000  # Ranks are off by at most one part in this many.
 SIZE_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
 TRAILING_DAYS = 30

@@ -36,7 +36,7 @@ def scan(
     kinds = {name: rows.schema[source].dataType for name, source in sums.items()}
     # Chunk borders come from a sample, so the chunks are stored before anything reads them twice.
     chunked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id()))
-    key = F.struct(*keys) if keys else F.col("_chunk") >= 0
+    key = F.struct(*keys) if keys else F.lit(0)
 
     inside = Window.partitionBy("_chunk", *keys).orderBy(*order)
     through = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)

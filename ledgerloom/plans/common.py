@@ -15,8 +15,6 @@ log = logging.getLogger(__name__)
 FIRST_PUBLICATION = dt.datetime(2024, 9, 15, 12)
 # The default time that extracts look back from.
 EXTRACT_AS_OF = dt.datetime(2024, 10, 31)
-# A feed's next delivery repeats this many days of the one before.
-DELIVERY_OVERLAP_DAYS = 7
 
 DECLARED_TESTS = {
     "raw_blocks": Expectations(

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from ledgerloom.analytics import blocks, extracts
 from ledgerloom.functions.times import instant
 from ledgerloom.operators.frames import as_hex
-from ledgerloom.plans.common import DELIVERY_OVERLAP_DAYS, EXTRACT_AS_OF, report_tests
+from ledgerloom.plans.common import EXTRACT_AS_OF, report_tests
 from ledgerloom.sources import landing, uploads
 from ledgerloom.sources.inputs import Inputs, ingested_before
 from ledgerloom.sources.warehouse import Warehouse
 
 HISTORY_RUNS = (dt.datetime(2024, 10, 24), dt.datetime(2024, 10, 28), dt.datetime(2024, 11, 1))
 FIRST_DELIVERY_END = dt.datetime(2024, 9, 15)
+DELIVERY_OVERLAP_DAYS = 7
 
 
 def csv_upload_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

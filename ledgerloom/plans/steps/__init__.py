@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics import extracts
-from ledgerloom.functions.times import instant, period_start
+from ledgerloom.functions.times import period_start
 from ledgerloom.ledger import balances, decode, enrich, mart, prices
 from ledgerloom.ledger.protocol import EVENT_ID, LAUNCH_DATE, LIQUIDATION_LAYOUT, POSITION_LAYOUT
 from ledgerloom.operators import checks, keys, profile
 from ledgerloom.operators.frames import as_hex
 from ledgerloom.plans.common import (
-    DELIVERY_OVERLAP_DAYS,
     EXTRACT_AS_OF,
     FIRST_PUBLICATION,
     accumulators_of,
@@ -74,15 +73,14 @@ def ingest_csv_tables(
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge two overlapping deliveries of transactions by hash; `delivery` tells which one each row came from."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    feed = Inputs(spark, data_dir).transactions.withColumn("month", period_start("block_time", "month"))
-    resent_from = instant(FIRST_PUBLICATION - dt.timedelta(DELIVERY_OVERLAP_DAYS))
-    deliveries = (ingested_before(feed, FIRST_PUBLICATION), feed.where(F.col("ingested_at") >= resent_from))
-    for number, delivery in enumerate(deliveries, start=1):
-        batch = delivery.withColumn("delivery", F.lit(number))
-        merge.merge_upsert(warehouse.table("transactions", "month"), batch, ["month", "transaction_hash"])
-    return as_hex(warehouse.read_saved_result("transactions"))
+    """Keep each sender's monthly transaction count: merge it as first published, then as it stands now."""
+    feed, warehouse = Inputs(spark, data_dir).transactions, Warehouse(spark, warehouse_dir)
+    key = ["month", "sender_address"]
+    for known in (ingested_before(feed, FIRST_PUBLICATION), feed):
+        months = known.withColumn("month", period_start("block_time", "month"))
+        counts = months.groupBy(*key).agg(F.count("*").alias("transactions"))
+        merge.merge_upsert(warehouse.table("sender_months", "month"), counts, key)
+    return as_hex(warehouse.read_saved_result("sender_months"))
 
 
 def filter_by_selector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,3 @@
-SELECT *, date_trunc('month', block_time)::DATE AS month,
-       if(ingested_at < TIMESTAMP '2024-09-08 12:00:00', 1, 2) AS delivery
+SELECT date_trunc('month', block_time)::DATE AS month, sender_address, count(*) AS transactions
 FROM ${typed_transactions}
+GROUP BY ALL

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerloom.ledger.protocol import EVENT_ID
 from ledgerloom.operators.frames import empty_frame
-from ledgerloom.sources.files import Folder
+from ledgerloom.sources.files import Folder, literal_path
 from ledgerloom.sources.schemas import SCHEMAS
 
 LANDED_SCHEMA = StructType([*SCHEMAS["chain_events"], StructField("date", DateType())])
@@ -20,7 +20,7 @@ def read_landed(spark: SparkSession, path: str, folders: Collection[str] | None
     if folders is None and not Folder(spark, path).names():
         return empty_frame(spark, LANDED_SCHEMA)
     paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
-    return spark.read.schema(LANDED_SCHEMA).option("basePath", path).parquet(*paths)
+    return spark.read.schema(LANDED_SCHEMA).option("basePath", path).parquet(*map(literal_path, paths))
 
 
 def land_delivery(delivery: DataFrame, path: str) -> None:
@@ -38,8 +38,11 @@ def land_delivery(delivery: DataFrame, path: str) -> None:
 
 
 def _stored_folders_of(dated: DataFrame, path: str) -> set[str]:
+    """The existing folders that a delivery has events for."""
     stored = set(Folder(dated.sparkSession, path).names())
-    return stored and stored & {f"date={date}" for (date,) in dated.select("date").distinct().collect()}
+    if not stored:
+        return stored
+    return stored & {f"date={date}" for (date,) in dated.select("date").distinct().collect()}
 
 
 def landing_report(landed: DataFrame) -> DataFrame:

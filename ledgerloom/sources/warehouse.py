@@ -32,9 +32,10 @@ class _Pointer:
 
     version: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     folders: Sequence[str] = ()
     last_batch: int = -1
-    last_batch_partitions: Sequence[str] = ()
+    last_batch_folders: Sequence[str] = ()
 
 
 def _partition_of(folder: str) -> str:
@@ -44,15 +45,15 @@ def _partition_of(folder: str) -> str:
 class Table:
     """One stored table, optionally split by a date or integer column so that a write can replace part of it.
 
-    Partitions are named by their values as text, such as "2024-09-08".
+    Partitions are named by their values as text, such as "2024-09-08". An existing table remembers its column.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
-        self.partition_by = partition_by
         self._root = Folder(spark, path)
         self._pointers = Folder(spark, f"{self._root.path}/_pointers")
         self._version = max((int(name) for name in self._pointers.names() if name.isdigit()), default=0)
+        self.partition_by = partition_by or self._pointer().partition_by
 
     def exists(self) -> bool:
         return self._pointer().version > 0
@@ -98,7 +99,7 @@ class Table:
         """Add a stream's batch unless it was added before, and return the partitions that it went to."""
         if not self.has_batch(batch_id):
             self._load(rows, keeps=lambda partition: True, batch_id=batch_id)
-        return set(self._pointer().last_batch_partitions)
+        return {_partition_of(folder) for folder in self._pointer().last_batch_folders}
 
     def _load(
         self,
@@ -108,6 +109,10 @@ class Table:
         rows_per_file: int | None = None,
     ) -> None:
         before = self._pointer()
+        kept = [folder for folder in before.folders if keeps(_partition_of(folder))]
+        if kept and before.partition_by != self.partition_by:
+            raise ValueError(f"{self._root.path} is split by {before.partition_by}, not {self.partition_by}")
+
         load = f"{_LOAD_COLUMN}=v{before.version + 1}-{uuid.uuid4().hex[:12]}"
         writer = rows.write
         if self.partition_by:
@@ -118,11 +123,14 @@ class Table:
         writer.parquet(f"{self._root.path}/{load}")
 
         written = [f"{load}/{name}" for name in self._root.names(load) if "=" in name] if self.partition_by else [load]
-        kept = [folder for folder in before.folders if keeps(_partition_of(folder))]
-        batch = (before.last_batch, before.last_batch_partitions)
-        if batch_id is not None:
-            batch = (batch_id, [_partition_of(folder) for folder in written])
-        after = _Pointer(before.version + 1, rows.schema.toNullable().jsonValue(), kept + written, *batch)
+        after = _Pointer(
+            version=before.version + 1,
+            schema=rows.schema.toNullable().jsonValue(),
+            partition_by=self.partition_by,
+            folders=kept + written,
+            last_batch=before.last_batch if batch_id is None else batch_id,
+            last_batch_folders=before.last_batch_folders if batch_id is None else written,
+        )
         self._pointers.publish_text(str(after.version), json.dumps(asdict(after)))
 
     def _pointer(self) -> _Pointer:

@@ -75,11 +75,17 @@ def test_ambiguous_merges_are_refused(spark, table):
     assert_same_rows(table.read(), FIRST)
 
 
+def test_a_table_cannot_be_split_two_ways(spark, warehouse, table):
+    with pytest.raises(ValueError, match="split by part, not value"):
+        warehouse.table("things", "value").append(rows(spark, SECOND), 0)
+
+
 def test_a_batch_is_appended_once_even_across_a_compaction(spark, warehouse):
     table = warehouse.table("log", "part")
     table.append(rows(spark, FIRST[:2]), 0)
     assert table.append(rows(spark, FIRST[2:3]), 1) == {"2"}
-    table.replace(table.read())
+    reopened = warehouse.table("log")
+    reopened.replace(reopened.read())
     assert table.append(rows(spark, FIRST[2:3]), 1) == {"2"}
     assert len(table.paths()) == 2
     assert_same_rows(table.read(), FIRST[:3])
