@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, StructType
 
 from ledgerloom.operators.frames import named, union_all
 from ledgerloom.operators.keys import join_null_safe
-from ledgerloom.operators.materialize import lookup, materialize
+from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring
 
 _PIECE = ["_chunk", "_scan_key"]
 
@@ -35,18 +35,24 @@ def scan(
     sums, previous = sums or {}, previous or {}
     kinds = {name: rows.schema[source].dataType for name, source in sums.items()}
     # Chunk borders come from a sample, so the chunks are stored before anything reads them twice.
-    chunked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id()))
-    key = F.struct(*keys) if keys else F.lit(0)
+    chunked, measured = materialize_measuring(
+        rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id()),
+        chunks=F.expr("nvl(max(_chunk), 0) + 1"),
+    )
 
     inside = Window.partitionBy("_chunk", *keys).orderBy(*order)
     through = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
-    local = chunked.select(
+    # One task per chunk: left to hashing, several chunks of a hot key could meet in one task.
+    local = chunked.repartitionById(measured["chunks"], "_chunk").select(
         "*",
         *(_fieldwise(lambda value: F.sum(value).over(through), kinds[name], sums[name]).alias(name) for name in sums),
         *(F.last(source, ignorenulls=True).over(before).alias(name) for name, source in previous.items()),
     )
+    if measured["chunks"] == 1:
+        return local
 
+    key = F.struct(*keys) if keys else F.lit(0)
     # At most two rows per chunk, so the size follows the number of partitions and not the data.
     carried = F.broadcast(_carried(chunked.withColumn("_scan_key", key), order, sums, kinds, previous))
     return (

@@ -35,12 +35,14 @@ def daily_user_balances(
     spec: ProtocolSpec,
     warehouse: Warehouse,
     grain: str = DEFAULT_GRAIN,
+    same_date: bool = False,
 ) -> DataStreamWriter:
     """Keep `DAILY_BALANCES` equal to the batch job's result over everything that has arrived.
 
     One late accumulator changes every total of its date, so the decoded inputs are kept and each affected date
     is recomputed whole. The files of other dates stay as they are, and of their inputs only the few columns that
-    link transactions are read.
+    link transactions are read. Set `same_date` if the feeds always give a transaction and all its events one date:
+    other dates are then not read at all, and a batch costs the same however long the history is.
     """
     feeds = {
         "event": decode.lending_events(log, spec).drop(*_UNUSED_FIELDS),
@@ -55,15 +57,16 @@ def daily_user_balances(
     def recompute(arrived: DataFrame, dates: dict[dt.date, dt.date]) -> DataFrame:
         dated = arrived.where(F.col("date").isin(set(dates)) & F.col(PERIOD).isin(set(dates.values())))
         events = dated.where("kind = 'event'").select(*feeds["event"].columns)
-        links = arrived.where(_ACTS_BY_HASH).select("kind", "transaction_hash", "sender_address", "liquidator")
+        searched = dated if same_date else arrived
+        links = searched.where(_ACTS_BY_HASH).select("kind", "transaction_hash", "sender_address", "liquidator")
         related = materialize(semi_join_transactions(links, events))
         senders, liquidators = related.where("kind = 'transaction'"), related.where("kind = 'liquidator'").distinct()
         accumulators = dated.where("kind = 'accumulator'")
         return total_balances(weigh_events(events, senders, liquidators, accumulators, prices, pools))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        arrived = history.read()
+        periods = history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        arrived = history.read(periods if same_date else None)
         dates = _affected_dates(arrived, batch_id)
         if dates or not balances.exists():
             balances.replace_partitions(recompute(arrived, dates), {str(date) for date in dates})

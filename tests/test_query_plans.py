@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.ledger import decode
 from ledgerloom.operators import materialize
+from ledgerloom.operators.ordered import scan
 from ledgerloom.plans import base_chain, ledger, positions, pricing, users
 from ledgerloom.plans.common import balances_of, flows_of
 from ledgerloom.plans.statements import statement
@@ -44,6 +47,17 @@ def test_emitter_and_date_filters_reach_parquet(inputs, explain):
     assert "Exchange" not in plan and "ingested_at" not in plan
 
 
+def test_a_lookback_narrows_the_scan_of_the_log(inputs, explain):
+    plan = explain(balances_of(inputs, dates=F.col("date") >= dt.date(2024, 9, 8)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(block_time,2024-09-08", plan)
+
+
+def test_a_running_total_sorts_each_chunk_where_it_was_placed(spark, explain):
+    plan = explain(scan(spark.range(50_000), [], ["id"], sums={"total": "id"}), "simple")
+    assert "Exchange shufflepartitionidpassthrough" in plan
+    assert plan.split("Scan ExistingRDD")[0].count("Exchange") == 1
+
+
 def test_the_payload_is_not_read_where_no_amount_is_used(inputs, explain):
     for rows in (flows_of(inputs).select("user", "date"), decode.leverage_transactions(inputs.log, inputs.spec)):
         assert not re.search(r"ReadSchema: .*data:", explain(rows))

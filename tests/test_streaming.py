@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from ledgerloom.operators.frames import as_hex
 from ledgerloom.plans import streams
 from ledgerloom.plans.statements import statement
-from ledgerloom.sources.feeds import read_feed
+from ledgerloom.sources.feeds import read_feed, replay
+from ledgerloom.sources.inputs import Inputs
 from ledgerloom.streaming import balances, events, monitoring
 from ledgerloom.streaming.sinks import catch_up
 from tests.support import tables
@@ -88,6 +90,14 @@ def test_late_rows_restate_their_dates_and_no_others(spark, log, transactions, w
     assert [path.rsplit("=", 1)[1] for path in before & set(table.paths())] == ["2024-07-01"]
 
 
+def test_feeds_that_agree_on_dates_need_no_search_of_the_history(spark, data_dirs, warehouse):
+    inputs = Inputs(spark, data_dirs["sample"])
+    feeds = (replay(inputs, table, warehouse) for table in ("chain_events", "chain_transactions"))
+    catch_up(balances.daily_user_balances(*feeds, inputs.prices, inputs.pools, inputs.spec, warehouse, same_date=True))
+    stored = as_hex(warehouse.read_saved_result(balances.DAILY_BALANCES))
+    assert_matches_sql(stored, statement("daily_user_balances"), data_dirs["sample"])
+
+
 @pytest.mark.parametrize("grain", ["day", "week"])
 def test_an_unmatched_event_is_matched_when_its_transaction_follows(log, transactions, warehouse, grain):
     def users() -> dict:
