@@ -8,7 +8,7 @@ from ledgerloom.functions import wide
 from ledgerloom.functions.amounts import magnitude, opposite
 from ledgerloom.functions.times import seconds_between
 from ledgerloom.ledger.prices import join_unit_value, unit_values
-from ledgerloom.ledger.protocol import ACCUMULATOR_SCALE, EVENT_ID, EVENT_ORDER, POSITION
+from ledgerloom.ledger.protocol import EVENT_ID, EVENT_ORDER, POSITION
 from ledgerloom.operators import daily
 from ledgerloom.operators.materialize import lookup
 from ledgerloom.operators.ordered import scan
@@ -99,13 +99,21 @@ def accrued_interest(flows: DataFrame, accumulators: DataFrame) -> DataFrame:
             wide.sum_amounts("nominal_delta").alias("nominal_balance"),
         )
     )
-    factors = latest_accumulators(accumulators).selectExpr("pool_address", "asset AS debt_token", "accumulator_units")
-    grown = wide.times_fixed_point("nominal_balance", f"nvl(accumulator_units, {ACCUMULATOR_SCALE})")
+    factors = (
+        latest_accumulators(accumulators)
+        .withColumn("factor", wide.of("accumulator_units"))
+        .select("pool_address", F.col("asset").alias("debt_token"), wide.canonical("factor").alias("factor"))
+    )
+    owed = (
+        F.when(~wide.is_positive("nominal_balance"), wide.of("0"))
+        .when(F.isnull("factor"), F.col("nominal_balance"))
+        .otherwise(wide.times_fixed_point("nominal_balance", "factor"))
+    )
     results = ("borrowed", "repaid", "nominal_balance", "owed", "interest")
     return (
         totals.withColumn("nominal_balance", wide.canonical("nominal_balance"))
         .join(lookup(factors), ["pool_address", "debt_token"], "left")
-        .withColumn("owed", F.when(wide.is_positive("nominal_balance"), grown).otherwise(wide.of("0")))
+        .withColumn("owed", owed)
         .withColumn("unreturned", wide.minus("borrowed", "repaid"))
         .withColumn("interest", wide.minus("owed", "unreturned"))
         .select(*POSITION, *(wide.to_decimal(name).alias(name) for name in results))

@@ -72,11 +72,11 @@ def canonical(number: str) -> Column:
 
 
 def times_fixed_point(number: str, factor: str) -> Column:
-    """`number * factor / 10^18` rounded down, for a canonical number and an integer factor, neither negative.
+    """`number * factor / 10^18` without its fraction, for two canonical numbers that are not negative.
 
-    The result's `high` is null from 10^56 on.
+    The factor may have 38 digits. The result's `high` is null from 10^56 on.
     """
-    factor_high, factor_low = _divmod(factor)
+    factor_high, factor_low = f"{factor}.high", f"{factor}.low"
     top, middle = _divmod(f"{number}.high")
     first_carry, first_rest = _divmod(f"{middle} * {factor_low}")
     second_carry, second_rest = _divmod(f"{number}.low * {factor_high}")

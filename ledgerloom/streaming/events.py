@@ -54,7 +54,7 @@ def sender_attribution(
     )
 
     def attribute(arrived: DataFrame) -> DataFrame:
-        sent = arrived.where("event_index IS NULL").select(*senders.columns).distinct()
+        sent = arrived.where("event_index IS NULL").select(*senders.columns)
         is_timely = f"published_at BETWEEN ingested_at - {MATCH_WINDOW} AND ingested_at + {MATCH_WINDOW}"
         return (
             arrived.where("event_index IS NOT NULL")

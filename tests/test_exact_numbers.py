@@ -4,7 +4,6 @@ from decimal import Decimal
 
 from hypothesis import example, given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerloom.functions import uint256, wide
 from ledgerloom.functions.amounts import magnitude, opposite, weighted_total
@@ -47,10 +46,13 @@ def test_canonical_totals_sort_by_value(spark, groups):
 @given(st.lists(st.tuples(st.integers(0, 10**45) | SIZES, SIZES), min_size=60))
 @example([(LARGEST, LARGEST), (LARGEST, 10**18), (10**44, 1), (3, 10**18 - 1), (0, LARGEST)])
 def test_fixed_point_products_drop_only_the_fraction(spark, pairs):
-    rows = [(key, *map(Decimal, (*divmod(number, 10**18), factor))) for key, (number, factor) in enumerate(pairs)]
+    def canonical(number: int) -> tuple:
+        return tuple(map(Decimal, divmod(number, 10**18)))
+
+    kind = "struct<high: decimal(38,0), low: decimal(38,0)>"
+    rows = [(key, *map(canonical, pair)) for key, pair in enumerate(pairs)]
     products = (
-        frame(spark, "key int, high decimal(38,0), low decimal(38,0), factor decimal(38,0)", rows)
-        .withColumn("number", F.struct("high", "low"))
+        frame(spark, f"key int, number {kind}, factor {kind}", rows)
         .withColumn("product", wide.times_fixed_point("number", "factor"))
         .select("key", wide.to_decimal("product"))
     )
