@@ -58,10 +58,12 @@ def sum_totals(number: str, over: WindowSpec | None = None) -> Column:
 
 
 def minus(left: str, right: str) -> Column:
+    """The difference of two wide numbers."""
     return _pair(f"try_subtract({left}.high, {right}.high)", f"{left}.low - {right}.low")
 
 
 def negated(number: str) -> Column:
+    """The wide number with the opposite sign."""
     return _pair(opposite(f"{number}.high"), opposite(f"{number}.low"))
 
 
@@ -99,4 +101,5 @@ def to_double(number: str) -> Column:
 
 
 def is_positive(number: str) -> Column:
+    """Whether the value is above 0. Beyond 38 digits, `high` alone decides."""
     return F.expr(f"coalesce({_narrow(number)}, {number}.high) > 0")

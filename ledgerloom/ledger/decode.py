@@ -28,6 +28,7 @@ EVENT_FIELDS = [*MARKET, *POSITION_LAYOUT.words, "bad_debt", "user_if_liquidate"
 
 
 def has_selector(selectors: Collection[bytes]) -> Column:
+    """Whether a raw event's first key is one of `selectors`."""
     return event_key(SELECTOR_KEY).isin(list(selectors))
 
 

@@ -29,6 +29,7 @@ class Inputs:
         return f"{self._data_dir}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        """A declared table, checked when it is first asked for."""
         if table not in self._opened:
             self._opened[table] = read_declared(self.spark, self.path(table), table)
         return self._opened[table]

@@ -1,5 +1,6 @@
 """The landed event log: plain Parquet with one folder per date, holding each event once."""
 
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,14 +28,16 @@ def land_delivery(delivery: DataFrame, path: str) -> None:
     """Append the events of a delivery that are not stored yet, each under the date of its block.
 
     Copies share their block time, so only the identifiers under the delivery's own dates are read. Stored files are
-    never rewritten, and whatever a stopped load did write is skipped by the next.
+    never rewritten, and whatever a stopped load did publish is skipped by the next.
     """
     spark = delivery.sparkSession
     dated = delivery.withColumn("date", F.to_date("block_time"))
     fresh = dated.distinct()
     if overlap := _stored_folders_of(dated, path):
         fresh = fresh.join(read_landed(spark, path, overlap).select(*EVENT_ID), EVENT_ID, "left_anti")
-    fresh.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
+    writer = fresh.hint("rebalance", "date").write.mode("append").partitionBy("date")
+    # All jobs stage their files under attempt 0 by default, and would publish what a killed load left there.
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30)).parquet(path)
 
 
 def _stored_folders_of(dated: DataFrame, path: str) -> set[str]:

@@ -75,6 +75,7 @@ class Table:
         return [f"{self._root.path}/{folder}" for folder in self._pointer().folders]
 
     def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
         return {_partition_of(folder) for folder in self._pointer().folders}
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
@@ -154,6 +155,7 @@ class Warehouse:
         return [unquote(entry) for entry in Folder(self.spark, self.root).names()]
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
+        """The table of that name, whether or not it has been written yet."""
         return Table(self.spark, self.path(name), partition_by)
 
     def materialize_result(self, name: str, rows: DataFrame) -> int:

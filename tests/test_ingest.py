@@ -18,6 +18,14 @@ def test_landing_finishes_a_partial_load_and_keeps_every_column(spark, data_dirs
     assert {entry.name for entry in path.iterdir() if entry.is_dir()} == {f"date={row[-1]}" for row in expected}
 
 
+def test_landing_ignores_the_unpublished_files_of_a_killed_load(spark, data_dirs, tmp_path):
+    log, path = Inputs(spark, data_dirs["hostile"]).log, tmp_path / "log"
+    # Where Spark keeps the output of a finished task until its whole job is done.
+    landing.land_delivery(log, str(path / "_temporary" / "0" / "task_202401010000_0001_m_000000"))
+    landing.land_delivery(log, str(path))
+    assert landing.read_landed(spark, str(path)).count() == log.distinct().count()
+
+
 def test_block_history_ignores_the_order_repetition_and_interruption_of_runs(spark, data_dirs, warehouse):
     data, backwards = data_dirs["hostile"], ingest.HISTORY_RUNS[::-1]
     with stopped_before_publishing("block_history", 2):
