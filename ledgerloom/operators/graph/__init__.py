@@ -1,4 +1,4 @@
-"""Graph algorithms over DataFrames of edges with binary `src` and `dst` columns.
+"""Graph algorithms over DataFrames of edges with `src` and `dst` columns.
 
 Transfer graphs have hubs and very long chains. Moving one hop per shuffle would take as many
 shuffles as the longest chain has links, so every task also follows the paths that lie wholly

@@ -41,10 +41,11 @@ def name_components(members: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _roots_by_task(links: DataFrame, seed: int, task_edges: int) -> DataFrame:
+    node = links.schema["src"].dataType.simpleString()
     return (
         links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         .hint("rebalance", "src")
         .sortWithinPartitions("src")
         .selectExpr("src", "dst", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank")
-        .mapInArrow(in_shares(link_to_roots, task_edges), "node binary, root binary, is_source boolean")
+        .mapInArrow(in_shares(link_to_roots, task_edges), f"node {node}, root {node}, is_source boolean")
     )

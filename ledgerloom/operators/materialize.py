@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
 
 from ledgerloom.operators.frames import named, quoted
 from ledgerloom.sources.files import fresh_path, shared_folder
@@ -26,6 +26,16 @@ def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     return materialize(rows.observe(measured, *named(aggregates))), measured.get
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` to a new table in the shared folder and read them back.
+
+    Unlike a checkpoint, a table is compressed and can be read by column, which suits texts and other wide rows.
+    """
+    path = fresh_path(rows.sparkSession, label)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class LoopState:
     """The state of a loop that joins it with itself, kept in two scratch tables that take turns.
 
@@ -61,6 +71,8 @@ def _size(column: str, kind: DataType) -> str:
         return " + ".join(_size(f"{column}.{quoted(field.name)}", field.dataType) for field in kind)
     if isinstance(kind, StringType | BinaryType):
         return f"{_FIELD_BYTES} + coalesce(octet_length({column}), 0)"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, IntegralType):
+        return f"{2 * _FIELD_BYTES} + 9L * coalesce(array_size({column}), 0)"
     if isinstance(kind, ArrayType | MapType):
         raise TypeError(f"cannot measure the collection {column}")
     return str(_FIELD_BYTES)
