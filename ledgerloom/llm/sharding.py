@@ -41,7 +41,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, size: Column |
     rows = docs.select(F.struct("*").alias("row"), address.alias("address"), n_bytes.alias("n_bytes"))
 
     unplaced, overflows = materialize(rows.drop("row")), False
-    rows = rows.withColumn("bucket", F.lit(None))
+    rows = rows.withColumn("bucket", F.lit(None).cast("struct<prefix long, depth int, page_rows long>"))
     for depth in range(0, _HASH_BITS, _PASS_BITS):
         buckets, measured = materialize_measuring(
             _split(unplaced, depth, max_bytes),
