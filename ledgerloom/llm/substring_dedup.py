@@ -105,6 +105,9 @@ def _passages(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
         for chunk in in_chunks(batches):
             words = Words.of(chunk["text"])
             owners, starts, counts = _runs_of(chunk)
+            # A run can belong to a longer text that has the same id.
+            counts = np.minimum(counts, words.sizes[owners] - width + 1 - starts).astype(np.int32)
+            owners, starts, counts = (column[counts > 0] for column in (owners, starts, counts))
             firsts = words.bounds[owners] + starts
             windows = np.append(window_hashes(words.hashes(), width).astype(np.int64), 0)
             likeness = np.minimum.reduceat(windows, np.column_stack([firsts, firsts + counts]).ravel())[::2]
