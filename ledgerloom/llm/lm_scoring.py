@@ -56,7 +56,8 @@ def fit_language_model(
     texts, context = texts_of(docs), docs.sparkSession.sparkContext
     counts = scratch_table(_token_counts(texts), "tokens")
     total, distinct = counts.selectExpr("nvl(sum(count), 0)", "count(*)").first()
-    common = counts.where(F.col("count") > total // max_common_tokens).where("octet_length(token) <= 64").toArrow()
+    # Tokens seen once are never common. They share a slot with unseen ones, and so teach the model to expect those.
+    common = counts.where(f"count > {max(1, total // max_common_tokens)} AND octet_length(token) <= 64").toArrow()
     common = common.sort_by([("count", "descending"), ("token", "ascending")])
     tokens = common["token"].combine_chunks().cast(pa.string())
     lexicon = Lexicon.of(tokens, common["count"].to_numpy(), total + distinct + 1)
