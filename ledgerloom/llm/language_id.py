@@ -122,8 +122,9 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, min_lead: float =
     verdict, has_letter = unused_name(docs, "verdict"), F.col("text").rlike(r"\p{L}")
     undetermined = {"lang_pred": UNDETERMINED, "score": 0.0, "runner_up": None, "ambiguous": False}
     fallback = F.struct(*map(F.lit, undetermined.values())).cast(f"struct<{_VERDICT}>")
-    decoded = F.when(has_letter, decode("text")).otherwise(fallback) if model.languages else fallback
-    judged = docs.withColumn(verdict, decoded)
+    # Unless it is marked like this, Spark decodes every text a second time for a filter on the verdict.
+    decoded = F.when(has_letter, decode.asNondeterministic()("text")).otherwise(fallback)
+    judged = docs.withColumn(verdict, decoded if model.languages else fallback)
     return judged.withColumns({name: F.col(verdict)[name] for name in undetermined}).drop(verdict)
 
 
