@@ -35,6 +35,8 @@ def in_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> It
             cuts = np.flatnonzero(np.diff(ends // limit)) + 1
             for start, stop in itertools.pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and an idle one would keep the most that Arrow ever allocated in it.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -69,8 +71,9 @@ class Words(NamedTuple):
     def of(cls, texts: pa.StringArray) -> "Words":
         pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
         is_word = pc.binary_length(pieces.values).to_numpy() > 0
-        coded = pieces.values.filter(is_word).dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), bounds_of(is_word)[pieces.offsets.to_numpy()])
+        gaps, offsets = np.flatnonzero(~is_word), pieces.offsets.to_numpy()
+        coded = (pieces.values.filter(is_word) if len(gaps) else pieces.values).dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), offsets - np.searchsorted(gaps, offsets))
 
     @property
     def sizes(self) -> np.ndarray:
