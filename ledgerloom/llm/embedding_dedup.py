@@ -25,8 +25,8 @@ RECALL_QUERIES = 1000
 TILE_ROWS = 1024
 
 _SAMPLE_VALUES = 8_000_000  # Bounds the sample's memory where vectors are long.
-_CELL_ROWS = 128
-_MAX_CENTROIDS = 512
+_CELL_ROWS = 512  # Comparing a visitor with this many residents costs about as much as shuffling it.
+_CENTROID_RANGE = (4, 512)
 _TILE_RESULT = pa.schema({"vec_id": pa.int64(), "root": pa.int64(), "n_links": pa.int64()})
 
 
@@ -49,28 +49,21 @@ def embedding_duplicates(
     """
     if not (0 < min_cosine <= 1 and 0 < target_recall <= 1):
         raise ValueError("min_cosine and target_recall must be above 0 and at most 1")
-    is_usable = "vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+    has_direction = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     rows = vectors.selectExpr(
         "CAST(vec_id AS long) AS vec_id",
         "embedding",
-        f"IF({is_usable}, struct(xxhash64(embedding), xxhash64(1, embedding)), NULL) AS digest",
+        f"IF(isnotnull(vec_id) AND {has_direction}, struct(xxhash64(embedding), xxhash64(1, embedding)), NULL) AS digest",
     )
     copies = rows.where("digest IS NOT NULL").groupBy("digest", "embedding")
     distinct = scratch_table(copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
     lengths = distinct.groupBy(F.size("embedding").alias("length")).count()
     if (commonest := lengths.orderBy(F.desc("count"), "length").first()) is None:
-        return rows.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id", "true AS kept", "double(NULL) recall")
-
-    regular, random = distinct.where(F.size("embedding") == commonest["length"]), np.random.default_rng(0)
-    ids, sample = _sample(regular, *commonest, sample_rows)
-    centroids = min(math.ceil(math.sqrt(commonest["count"] / _CELL_ROWS)), _MAX_CENTROIDS, len(sample))
-    index = MultiIndex.fit(sample, centroids, random)
-    ids, queries = ids[:RECALL_QUERIES], sample[:RECALL_QUERIES]
-    measured = _steps_to_true_neighbours(regular, index, ids, queries, min_cosine)
-    hardest = _steps_to_borderline_neighbours(index, queries, min_cosine, random)
-    probes = max(1, *(int(np.searchsorted(steps.cumsum(), target_recall * steps.sum())) for steps in (measured, hardest)))
-    recall = measured[: probes + 1].sum() / measured.sum() if measured.any() else None
+        alone = rows.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+        return alone.withColumns({"kept": F.lit(True), "recall": F.lit(None).cast("double")})
 
+    regular = distinct.where(F.size("embedding") == commonest["length"])
+    index, probes, recall = _calibrated_index(regular, *commonest, min_cosine, target_recall, sample_rows)
     found = materialize(_verified(_indexed(distinct, index, probes), min_cosine, tile_rows))
     counts = found.groupBy(F.col("vec_id").alias("original")).agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.selectExpr("vec_id AS src", "root AS dst"))
@@ -80,11 +73,26 @@ def embedding_duplicates(
         .withColumn("original", F.expr("IF(digest IS NULL, NULL, nvl(first, vec_id))"))
         .join(lookup(counts), "original", "left")
         .join(lookup(components.selectExpr("node AS original", "component")), "original", "left")
-        .selectExpr("vec_id", "nvl(n_links, 0) + nvl(copies, 1) - 1 AS n_links", "nvl(component, vec_id) AS component_id")
+        .selectExpr("vec_id", "nvl(n_links, 0) + nvl(copies, 1) - 1", "nvl(component, vec_id)")
+        .toDF("vec_id", "n_links", "component_id")
         .withColumns({"kept": F.expr("vec_id <=> component_id"), "recall": F.lit(recall).cast("double")})
     )
 
 
+def _calibrated_index(
+    vectors: DataFrame, dimensions: int, total: int, min_cosine: float, target_recall: float, sample_rows: int
+) -> tuple[MultiIndex, int, float | None]:
+    """An index, the number of cells that a vector must visit for the target recall, and the recall measured then."""
+    (ids, sample), random = _sample(vectors, dimensions, total, sample_rows), np.random.default_rng(0)
+    centroids = np.clip(math.ceil(math.sqrt(total / _CELL_ROWS)), *_CENTROID_RANGE)
+    index = MultiIndex.fit(sample, min(centroids, len(sample)), random)
+    ids, queries = ids[:RECALL_QUERIES], sample[:RECALL_QUERIES]
+    true = _steps_to_true_neighbours(vectors, index, ids, queries, min_cosine).cumsum()
+    borderline = _steps_to_borderline_neighbours(index, queries, min_cosine, random).cumsum()
+    probes = max(int(np.searchsorted(found, target_recall * found[-1])) for found in (true, borderline))
+    return index, probes, float(true[: probes + 1][-1] / true[-1]) if true[-1] else None
+
+
 def _sample(vectors: DataFrame, dimensions: int, total: int, sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and unit vectors of the rows with the least hashes. The filter bounds what reaches the sort."""
     wanted = max(1, min(sample_rows, _SAMPLE_VALUES // dimensions))
