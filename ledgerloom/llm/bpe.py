@@ -87,9 +87,8 @@ class Codec:
 
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         # The token of each letter: in the first row inside a piece, in the second at its end.
-        self._symbols = np.array(
-            [[ids.get(chr(code) + end, 0) for code in range(_FIRST_SPECIAL)] + [*specials.values()] for end in ("", suffix)]
-        )
+        letters = ([ids.get(chr(code) + end, 0) for code in range(_FIRST_SPECIAL)] for end in ("", suffix))
+        self._symbols = np.array([[*row, *specials.values()] for row in letters])
         self.joinable = np.zeros((self._symbols.shape[1],) * 2, bool)
         for left, right in {pair for token in ids for pair in itertools.pairwise(token.removesuffix(suffix))}:
             if ord(left) in _BYTE_OF and ord(right) in _BYTE_OF:

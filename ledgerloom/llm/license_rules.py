@@ -11,7 +11,9 @@ from typing import NamedTuple
 CATEGORIES = ["none", "public_domain", "permissive", "copyleft", "unknown", "restricted", "proprietary"]
 
 # A sentence without one of these is not about licensing. Every known sentence has one.
-LEGAL_WORDS = r"licen[cs]|copyright|©|reserved|domain|warrant|redistribut|permission|advertising|commons|gpl|cc[ -]by|cc0"
+LEGAL_WORDS = (
+    "licen[cs]|copyright|©|reserved|domain|warrant|redistribut|permission|advertising|commons|gpl|cc[ -]by|cc0"
+)
 
 # A sentence that grants a licence, though not in words that are known here.
 UNKNOWN_GRANT = r"licensed under|(released|distributed|available|published) under~ license|spdx license identifier"
@@ -94,12 +96,14 @@ class Rule(NamedTuple):
     sentences: str
 
 
+_BSD = "RIGHTS_RESERVED? BSD_GRANT BSD_SOURCE BSD_BINARY"
+
 # Tried in this order, and each uses up the sentences that it matches. So a longer form of a licence comes before
 # the shorter ones that it contains, and "all rights reserved" counts only where no grant has claimed it.
 RULES = [
-    Rule("BSD-4-Clause", "permissive", "RIGHTS_RESERVED? BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT"),
-    Rule("BSD-3-Clause", "permissive", "RIGHTS_RESERVED? BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT"),
-    Rule("BSD-2-Clause", "permissive", "RIGHTS_RESERVED? BSD_GRANT BSD_SOURCE BSD_BINARY"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD} BSD_ADVERTISING BSD_ENDORSEMENT"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD} BSD_ENDORSEMENT"),
+    Rule("BSD-2-Clause", "permissive", _BSD),
     Rule("MIT", "permissive", "RIGHTS_RESERVED? MIT_GRANT MIT_NOTICE"),
     Rule("MIT-0", "permissive", "RIGHTS_RESERVED? MIT_GRANT AS_IS"),
     Rule("ISC", "permissive", "RIGHTS_RESERVED? ISC_GRANT"),

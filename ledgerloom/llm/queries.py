@@ -108,4 +108,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~held_out))
     added = {"held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("long")}
     scores = score_documents(docs, model).withColumns(added)
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scores.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")

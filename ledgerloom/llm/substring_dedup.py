@@ -71,8 +71,8 @@ def _sieved(texts: DataFrame, width: int, groups: int) -> DataFrame:
             # One run per chunk is enough to meet other chunks. The rest of a common anchor's runs can go anywhere.
             is_repeated, is_spare = (pd.Index(anchors).duplicated(keep) for keep in (False, "first"))
             addresses = np.where(is_spare, pd.util.hash_array(docs + positions), anchors >> 32)
-            columns = [docs, positions.astype(np.int32), counts.astype(np.int32), anchors.astype(np.uint32), is_repeated]
-            yield packed(pa.record_batch(columns, _ANCHORS), addresses % groups)
+            columns = [docs, positions.astype(np.int32), counts.astype(np.int32), anchors.astype(np.uint32)]
+            yield packed(pa.record_batch([*columns, is_repeated], _ANCHORS), addresses % groups)
 
     def keep_repeated(runs: pa.RecordBatch) -> pa.RecordBatch:
         meets_another = pd.Index(runs["tag"].to_numpy()).duplicated(keep=False)
@@ -125,7 +125,8 @@ def _without_repeats(texts: DataFrame, width: int) -> DataFrame:
         for chunk in in_chunks(batches):
             words = Words.of(chunk["text"])
             owners, starts, counts = _runs_of(chunk)
-            edges = (words.bounds[owners] + np.minimum(edge, words.sizes[owners]) for edge in (starts, starts + counts + width - 1))
+            stops = starts + counts + width - 1
+            edges = (words.bounds[owners] + np.minimum(edge, words.sizes[owners]) for edge in (starts, stops))
             opened, closed = (np.bincount(edge, minlength=len(words.codes) + 1) for edge in edges)
             stays = np.cumsum(opened - closed)[:-1] == 0
             kept = Words(words.vocabulary, words.codes[stays], bounds_of(stays)[words.bounds])

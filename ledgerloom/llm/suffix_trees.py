@@ -77,7 +77,8 @@ def partition_by_prefix(
                 starts, prefixes = starts[is_common], distinct[codes[is_common]]
 
     counted = passages.select("text").mapInArrow(count, "prefix long, length long, n long")
-    common = counted.groupBy("prefix", "length").agg(F.sum("n").alias("n")).where(F.col("n") > share * suffixes).toArrow()
+    totals = counted.groupBy("prefix", "length").agg(F.sum("n").alias("n"))
+    common = totals.where(F.col("n") > share * suffixes).toArrow()
     groups = math.ceil(1 / (2 * _SUBTREES_PER_GROUP * share))
     return PrefixPartition(
         depth,

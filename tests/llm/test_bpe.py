@@ -64,7 +64,8 @@ def test_whole_documents_match_the_library(spark, path, library):
 
 
 def test_decoding_skips_ids_that_mean_nothing(spark, path, library):
-    rows = corpus(spark, [(1, None), (2, []), (3, [300, None, -1, 10**6, 158, 400])], "doc_id long, token_ids array<int>")
+    lists = [None, [], [300, None, -1, 10**6, 158, 400]]
+    rows = corpus(spark, enumerate(lists, 1), "doc_id long, token_ids array<int>")
     assert_same_rows(decode_tokens(rows, path), [(1, ""), (2, ""), (3, library.decode([300, 158, 400]))])
     assert decode_tokens(encode_texts(corpus(spark, []), path), path).isEmpty()
 

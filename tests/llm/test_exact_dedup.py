@@ -17,7 +17,7 @@ def test_groups_are_the_same_whichever_digests_count_as_frequent(spark, counters
     groups = defaultdict(list)
     for doc_id, text in ROWS:
         groups[text or ""].append(doc_id)
-    winners = {text: max((doc_id for doc_id in ids if doc_id is not None), default=None) for text, ids in groups.items()}
+    winners = {text: max({*ids} - {None}, default=None) for text, ids in groups.items()}
     expected = [
         (doc_id, winners[text], len(ids), doc_id == winners[text], hashlib.sha256(text.encode()).digest())
         for text, ids in groups.items()
@@ -33,7 +33,8 @@ def test_groups_are_the_same_whichever_digests_count_as_frequent(spark, counters
 
 def test_the_summary_is_bounded_and_holds_every_frequent_digest(spark):
     digests = [(text or "").encode() for text in TEXTS]
-    found = {bytes(row.digest) for row in frequent_digests(corpus(spark, zip(digests), "d binary").selectExpr("d digest"), 8).collect()}
+    rows = corpus(spark, zip(digests), "value binary").selectExpr("value AS digest")
+    found = {bytes(row.digest) for row in frequent_digests(rows, 8).collect()}
     assert len(found) <= 8
     assert {b"hot", b"warm"} == {digest for digest, n in Counter(digests).items() if n > len(digests) / 9} <= found
 

@@ -55,7 +55,8 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_unreliable_ones():
 def test_unseen_texts_are_judged_whole_and_mixtures_are_ambiguous(spark, model):
     texts = {lang: text_in(lang, 1000) for lang in SYLLABLES}
     texts |= {"late": f"{text_in('aa', 1, 500)} {text_in('bb', 1, 30_000)}", "foreign": "xq"}
-    verdicts = {row.name: row for row in identify_languages(corpus(spark, texts.items(), "name string, text string"), model).collect()}
+    docs = corpus(spark, texts.items(), "name string, text string")
+    verdicts = {row.name: row for row in identify_languages(docs, model).collect()}
     assert model.languages == sorted(SYLLABLES)
     assert all(verdicts[lang].lang_pred == lang and not verdicts[lang].ambiguous for lang in SYLLABLES)
     assert verdicts["late"].lang_pred == "bb"

@@ -44,7 +44,7 @@ CASES = {
     "spelling": ("Hello. THIS WORK IS RELEASED UNDER THE  MIT LICENCE!", ["MIT"], "permissive"),
     "short version": ("Distributed under GPLv3.", ["GPL-3.0"], "copyleft"),
     "two": ("Licensed under CC BY 4.0. Licensed under CC BY-NC-SA 4.0.", ["CC-BY", "CC-BY-NC-SA"], "restricted"),
-    "far down": ("Filler words here. " * 20_000 + "© 2020 Someone, all rights reserved", ["All-Rights-Reserved"], "proprietary"),
+    "far down": ("Filler words. " * 30_000 + "© 2020 Us, all rights reserved", ["All-Rights-Reserved"], "proprietary"),
     "denied": ("This file is not licensed under the MIT License.", ["Unknown"], "unknown"),
     "unheard of": ("Licensed under the Friendly Terms.", ["Unknown"], "unknown"),
     "mention": ("She lost her driver's license at MIT. The MIT License is short.", [], "none"),
@@ -65,7 +65,8 @@ def test_notices_are_recognised_by_their_sentences(scanned, case):
 
 
 def test_sentences_are_listed_in_order_and_the_strictest_licence_is_named(scanned):
-    assert scanned["two clauses"].sentence_ids == ["COPYRIGHT", "RIGHTS_RESERVED", "BSD_GRANT", "BSD_SOURCE", "BSD_BINARY"]
+    expected = ["COPYRIGHT", "RIGHTS_RESERVED", "BSD_GRANT", "BSD_SOURCE", "BSD_BINARY"]
+    assert scanned["two clauses"].sentence_ids == expected
     assert scanned["two"].license == "CC-BY-NC-SA"
 
 

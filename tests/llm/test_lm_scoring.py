@@ -59,7 +59,8 @@ def test_probabilities_after_a_history_sum_to_one(model):
 
 def test_unseen_text_scores_above_the_unigram_model_and_above_its_shuffled_words(spark, model):
     shuffled = " ".join(random.Random(0).sample(bracketed(1000).split(), 90))
-    natural, jumbled = score_documents(corpus(spark, [(1, bracketed(1000)), (2, shuffled)]), model).sort("doc_id").collect()
+    docs = corpus(spark, [(1, bracketed(1000)), (2, shuffled)])
+    natural, jumbled = score_documents(docs, model).sort("doc_id").collect()
     assert natural.base_score == pytest.approx(jumbled.base_score)
     assert natural.score > natural.base_score + 20 and jumbled.score < jumbled.base_score
 
@@ -82,6 +83,6 @@ def test_the_job_learns_only_from_its_training_documents_and_beats_the_unigram_m
     rows = queries.language_model_scores(spark, sample_dir("sf0.001")).collect()
     assert_same_rows(
         [(row.doc_id, row.held_out, row.train_tokens, row.n_tokens, row.n_known, row.base_score) for row in rows],
-        [(doc_id, doc_id in held_out, counts.total(), *unigram_figures(text, counts)) for doc_id, text in texts.items()],
+        [(n, n in held_out, counts.total(), *unigram_figures(text, counts)) for n, text in texts.items()],
     )
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.8

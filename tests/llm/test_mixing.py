@@ -1,6 +1,5 @@
 import random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +14,8 @@ TARGETS = {"source": {"web": 2, "books": 1, None: 1}, "lang": {"en": 3, "fr": 2}
 def skewed_rows() -> list[tuple]:
     draw = random.Random(0)
     sources = draw.choices(["web", "books", None, "spam"], [6, 2, 2, 1], k=6000)
-    return [
-        (n, source, "en" if draw.random() < (0.8 if source == "web" else 0.5) else "fr", draw.choice("aab"), draw.randrange(99))
-        for n, source in enumerate(sources)
-    ]
+    langs = ["en" if draw.random() < (0.8 if source == "web" else 0.5) else "fr" for source in sources]
+    return [(n, *labels, draw.choice("aab"), draw.randrange(99)) for n, labels in enumerate(zip(sources, langs))]
 
 
 def shares(rows, column: str, weight: str) -> dict:
@@ -42,7 +39,8 @@ def test_the_sample_meets_all_marginals_at_once(spark):
 def test_a_label_too_small_for_its_share_is_kept_whole(spark):
     rows = [(n, "rare" if n < 10 else "web", "en", "a", 1) for n in range(1000)]
     mixed = mix_to_targets(corpus(spark, rows, SCHEMA), {"source": Tempered(0)}, 0.5, tokens=F.col("n"))
-    assert dict(mixed.select("source", "probability").distinct().collect()) == pytest.approx({"rare": 1, "web": 250 / 990})
+    probabilities = dict(mixed.select("source", "probability").distinct().collect())
+    assert probabilities == pytest.approx({"rare": 1, "web": 250 / 990})
 
 
 def test_odd_rows_each_get_a_repeatable_decision(spark):

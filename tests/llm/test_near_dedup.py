@@ -18,7 +18,8 @@ def shingles(text: str | None, width: int = 5) -> set:
 def by_brute_force(texts: list[str | None]) -> list[tuple]:
     sets = dict(enumerate(map(shingles, texts)))
     pairs = itertools.combinations((doc_id for doc_id in sets if sets[doc_id]), 2)
-    least = least_reachable(sets, ((a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])))
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    least = least_reachable(sets, links)
     return [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets]
 
 

@@ -51,4 +51,5 @@ def test_an_empty_table_has_no_shards(spark, tmp_path):
 
 def test_the_job_places_every_document(spark, sample_dir):
     docs = queries.documents(spark, sample_dir("sf0.001")).selectExpr("doc_id", "1L", "octet_length(text)")
-    assert_same_rows(queries.document_shards(spark, sample_dir("sf0.001")).select("doc_id", "shard_id", "n_bytes"), docs)
+    placed = queries.document_shards(spark, sample_dir("sf0.001"))
+    assert_same_rows(placed.select("doc_id", "shard_id", "n_bytes"), docs)

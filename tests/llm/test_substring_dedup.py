@@ -37,12 +37,14 @@ def repetitive_texts() -> list[str | None]:
 
 
 @pytest.mark.parametrize(
-    ("width", "limits"), [(13, {}), (13, {"group_words": 6000}), (4, {"group_words": 2000, "max_prefixes": 20}), (1, {})]
+    ("width", "limits"),
+    [(13, {}), (13, {"group_words": 6000}), (4, {"group_words": 2000, "max_prefixes": 20}), (1, {})],
 )
 def test_repeats_match_brute_force_however_the_tree_is_cut(spark, width, limits):
     texts = repetitive_texts()
     found = remove_repeats(corpus(spark, enumerate(texts)), width, **limits).collect()
-    assert_same_rows([(*row[:3], list(map(tuple, row.repeats)), row.text) for row in found], by_brute_force(texts, width))
+    found = [(*row[:3], list(map(tuple, row.repeats)), row.text) for row in found]
+    assert_same_rows(found, by_brute_force(texts, width))
 
 
 def test_common_prefixes_grow_until_groups_are_small(spark):
