@@ -50,10 +50,11 @@ def embedding_duplicates(
     if not (0 < min_cosine <= 1 and 0 < target_recall <= 1):
         raise ValueError("min_cosine and target_recall must be above 0 and at most 1")
     has_direction = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+    digest = "struct(xxhash64(embedding), xxhash64(1, embedding))"
     rows = vectors.selectExpr(
         "CAST(vec_id AS long) AS vec_id",
         "embedding",
-        f"IF(isnotnull(vec_id) AND {has_direction}, struct(xxhash64(embedding), xxhash64(1, embedding)), NULL) AS digest",
+        f"IF(vec_id IS NOT NULL AND {has_direction}, {digest}, NULL) AS digest",
     )
     copies = rows.where("digest IS NOT NULL").groupBy("digest", "embedding")
     distinct = scratch_table(copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
