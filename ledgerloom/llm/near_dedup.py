@@ -14,6 +14,7 @@ No step lists the pairs of a bucket, because a bucket can hold a third of the co
    component meet the rest of the cell, two blocks at a time. No pair of a bucket is left undecided.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,11 +25,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.parcels import PARCELS, by_group, packed
 from ledgerloom.llm.text import Words, as_lists, bounds_of, in_chunks, texts_of, unused_name, window_hashes
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring, scratch_table
 
 _CACHED_BYTES = 2**19  # Texts whose shingles stay in the processor's cache through all permutations.
+_GROUP_SHINGLES = 500_000
+_SHINGLES = pa.schema(
+    {"shingle": pa.uint64(), "is_shared": pa.bool_(), "label": pa.int64(), "key": pa.int64(), "n_shingles": pa.int64()}
+)
+_PRIVATE_COUNTS = "key long, n_shingles long, private long"
 
 
 @dataclass(frozen=True)
@@ -218,21 +225,34 @@ def _in_divided_cells(members: DataFrame, scheme: MinMaxHash) -> DataFrame | Non
 
 
 def _open_to_others(members: DataFrame, texts: DataFrame, scheme: MinMaxHash) -> DataFrame:
-    """The members that have enough of their shingles in other components to be similar to anything there.
+    """The members, less those with too many shingles that no other component has to be similar to anything there.
 
-    This exact bound clears, in linear time, the crowds that a shared passage draws into one bucket.
+    This exact bound clears, in linear time, the crowds that a shared passage draws into one bucket. A shingle that
+    a chunk holds twice is sent once and taken to be shared, which spreads common ones and can only keep a member.
     """
+    labelled, measured = materialize_measuring(
+        members.groupBy("doc_id", "label").agg(F.max("n_shingles").alias("n")), shingles=F.sum("n")
+    )
+    groups = math.ceil(measured["shingles"] / _GROUP_SHINGLES)
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             sets = scheme.shingle_sets(chunk["text"])
-            shingles = as_lists(np.concatenate(sets).astype(np.int64), bounds_of([len(found) for found in sets]))
-            yield chunk.select(["doc_id", "label"]).append_column("shingles", shingles)
-
-    listed = texts.join(members.select("doc_id", "label").distinct(), "doc_id")
-    listed = scratch_table(listed.mapInArrow(list_shingles, "doc_id long, label long, shingles array<long>"), "sets")
-    held = listed.selectExpr("doc_id", "label", "size(shingles) AS n_shingles", "explode(shingles) AS shingle")
-    spread = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_spread")).where("is_spread")
-    counted = held.join(lookup(spread.select("shingle")), "shingle").groupBy("doc_id", "n_shingles").count()
-    are_open = counted.where(f"100 * count >= {scheme.min_percent}L * n_shingles").select("doc_id")
-    return members.join(lookup(are_open), "doc_id", "left_semi")
+            sizes = np.array([len(found) for found in sets])
+            shingles, places, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            owners = np.repeat(np.arange(len(sets)), sizes)[places]
+            columns = [shingles, counts > 1, chunk["label"].take(owners), chunk["key"].take(owners), sizes[owners]]
+            yield packed(pa.record_batch(columns, _SHINGLES), (shingles >> 32) % groups)
+
+    def count_private(records: pa.RecordBatch) -> pa.RecordBatch:
+        held = records.to_pandas(use_threads=False)
+        alike = held.groupby("shingle")
+        is_private = (alike.label.transform("min") == alike.label.transform("max")) & ~alike.is_shared.transform("any")
+        counts = held[is_private].groupby(["key", "n_shingles"]).size().reset_index(name="private")
+        return pa.RecordBatch.from_pandas(counts)
+
+    keyed = texts.join(lookup(labelled), "doc_id").withColumn("key", F.xxhash64("doc_id", "text"))
+    counted = by_group(keyed.mapInArrow(deal, PARCELS), _SHINGLES, count_private, _PRIVATE_COUNTS)
+    totals = counted.groupBy("key", "n_shingles").agg(F.sum("private").alias("private"))
+    closed = lookup(totals.where(f"100 * (n_shingles - private) < {scheme.min_percent} * n_shingles").select("key"))
+    return members.join(lookup(keyed.join(closed, "key", "left_anti").select("doc_id")), "doc_id", "left_semi")

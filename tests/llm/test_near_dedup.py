@@ -15,10 +15,10 @@ def shingles(text: str | None, width: int = 5) -> set:
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1)) if words}
 
 
-def by_brute_force(texts: list[str | None]) -> list[tuple]:
+def by_brute_force(texts: list[str | None], percent: int = 80) -> list[tuple]:
     sets = dict(enumerate(map(shingles, texts)))
     pairs = itertools.combinations((doc_id for doc_id in sets if sets[doc_id]), 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     least = least_reachable(sets, links)
     return [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets]
 
@@ -40,6 +40,15 @@ def test_groups_match_brute_force_however_buckets_are_cut(spark, block_shingles)
     assert_same_rows(found, by_brute_force(texts))
 
 
+def test_pairs_that_meet_only_in_a_crowded_bucket_are_found(spark):
+    # With one value to a band and nearly all shingles in common, all of these fall into the same buckets.
+    texts = [" ".join(prose(1, 3000) + prose(10 + n // 2, 20) + [f"end{n}"]) for n in range(30)]
+    texts += [" ".join(prose(1, 3000) + prose(100 + n, 40)) for n in range(10)]
+    scheme = MinMaxHash(min_percent=99, permutations=1, band_values=1, block_shingles=15_000)
+    found = near_duplicates(corpus(spark, enumerate(texts)), scheme)
+    assert_same_rows(found, by_brute_force(texts, 99))
+
+
 def test_both_extremes_estimate_similarity_without_bias_and_with_less_variance():
     texts, similarity = pa.array(["a b c d", "c d e f"]), 1 / 3
     schemes = [MinMaxHash(shingle_words=1, seed=seed) for seed in range(400)]
