@@ -79,7 +79,9 @@ def _sieved(texts: DataFrame, width: int, groups: int) -> DataFrame:
         repeated = runs.filter(meets_another | runs["is_repeated"].to_numpy(zero_copy_only=False))
         return by_document(repeated.select(RUNS.names), groups)
 
-    return by_group(texts.mapInArrow(deal, PARCELS), _ANCHORS, keep_repeated, PARCELS)
+    # Where a run goes depends on its chunk, so a task that is run again must see its rows in the same order.
+    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(deal, PARCELS)
+    return by_group(parcels, _ANCHORS, keep_repeated, PARCELS)
 
 
 def _chained(runs: DataFrame) -> DataFrame:
