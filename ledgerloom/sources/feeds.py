@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.files import Folder
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.warehouse import Warehouse
@@ -11,22 +12,41 @@ from ledgerloom.sources.warehouse import Warehouse
 REPLAY_BATCHES = 3
 
 
+class ChangedFeedError(ValueError):
+    """A stream's input is no longer the one that its stored progress refers to."""
+
+
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, oldest first, under the schema declared for `table`."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """Stream the Parquet files that arrive in or below a folder, oldest first, under the schema of `table`."""
+    # By default Spark would skip a file whose time of change lies a week before the newest that it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
 def replay(inputs: Inputs, table: str, warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream all rows of a stored table in about `batches` batches, to backfill a streaming job.
+    """Stream all rows of an input table, at first in about `batches` batches.
 
-    A batch is at least one file, so a table with too few is first cut into more, in its stored order. That copy
-    stays in the warehouse, where a restarted job finds the same files again.
+    A folder is streamed where it lies, however many files it has, and files that are added later follow. Spark
+    cannot stream a lone file, so that is cut into parts which stay in the warehouse. It cannot grow: if it has
+    changed when a job resumes, or a folder has moved, that is an error and never a silent loss.
     """
-    rows = inputs.read(table)
-    folder, files = inputs.path(table), len(rows.inputFiles())
-    if files < batches:
-        copy = warehouse.table(f"{table}_feed")
-        if not copy.exists():
-            copy.replace(rows, rows_per_file=math.ceil(rows.count() / batches))
-        (folder,), files = copy.paths(), len(copy.read().inputFiles())
-    return read_feed(inputs.spark, folder, table, max(1, files // batches))
+    rows, folder = inputs.read(table), inputs.path(table)
+    file_bytes = Folder(inputs.spark, folder).file_bytes()
+    _require_same_origin(warehouse, table, folder if file_bytes is None else f"a file of {file_bytes} bytes")
+    if file_bytes is not None:
+        parts = warehouse.table(f"{table}_feed")
+        if not parts.exists():
+            parts.replace(rows, rows_per_file=math.ceil(rows.count() / batches))
+        (folder,), rows = parts.paths(), parts.read()
+    return read_feed(inputs.spark, folder, table, max(1, len(rows.inputFiles()) // batches))
+
+
+def _require_same_origin(warehouse: Warehouse, table: str, origin: str) -> None:
+    notes = Folder(warehouse.spark, warehouse.path("feed_origins"))
+    if not notes.holds(table):
+        notes.publish_text(table, origin)
+    elif (first := notes.read_text(table)) != origin:
+        raise ChangedFeedError(
+            f"{table} was first streamed from {first} and is now {origin}; deliver new rows as further files of one"
+            " folder, or start again in a new warehouse"
+        )

@@ -54,6 +54,20 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
+    def file_bytes(self, name: str = "") -> int | None:
+        """The size of an entry, or of this path itself, if it is a file and not a folder."""
+        status = self._system.getFileStatus(self._entry(name))
+        return status.getLen() if status.isFile() else None
+
+    def create(self) -> None:
+        self._system.mkdirs(self._entry(""))
+
+    def copy_out(self, name: str, target: str) -> None:
+        """Copy an entry to a new path, which may lie on another file system."""
+        settings, path = self.spark._jsc.hadoopConfiguration(), self._path_class(target)
+        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._system, self._entry(name), path.getFileSystem(settings), path, False, settings)
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries here or in a subfolder; none if it does not exist."""
         if not self.holds(subfolder):
@@ -62,7 +76,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._entry(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode("utf-8-sig", errors="replace")
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all, refusing to take the place of another."""
