@@ -29,7 +29,7 @@ def stream_sender_attribution(spark: SparkSession, data_dir: str, warehouse_dir:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     log, transactions = (replay(inputs, table, warehouse) for table in ("chain_events", "chain_transactions"))
     catch_up(events.sender_attribution(log, transactions, inputs.spec, warehouse))
-    return _stored(warehouse, events.ATTRIBUTED_EVENTS)
+    return _stored(warehouse, events.ATTRIBUTED_EVENTS).select(*events.ATTRIBUTED_COLUMNS)
 
 
 def stream_daily_user_balances(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

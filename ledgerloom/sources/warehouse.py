@@ -5,9 +5,11 @@ goes to a new load folder, and a small numbered pointer file then lists the fold
 up the table. Readers follow the newest pointer. Each table takes one writer at a time.
 """
 
+import itertools
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote, unquote
@@ -22,6 +24,9 @@ from ledgerloom.sources.files import Folder, fresh_path, literal_path
 
 log = logging.getLogger(__name__)
 
+# A stream's folders in one partition are merged once this many have been through equally many merges.
+COMPACTION_FOLDERS = 8
+
 _LOAD_COLUMN = "load_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -42,6 +47,11 @@ def _partition_of(folder: str) -> str:
     return folder.rsplit("=", 1)[1]
 
 
+def _merges_of(folder: str) -> int:
+    """How many compactions the rows of a folder have been through, which its name ends with."""
+    return int(folder.partition("/")[0].partition("-merges")[2] or 0)
+
+
 class Table:
     """One stored table, optionally split by a date or integer column so that a write can replace part of it.
 
@@ -60,11 +70,14 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the returned frame."""
+        return self._read(lambda folder: partitions is None or _partition_of(folder) in partitions)
+
+    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
         pointer = self._pointer()
         if pointer.schema is None:
             raise FileNotFoundError(f"no table is stored at {self._root.path}")
         schema = StructType.fromJson(pointer.schema)
-        wanted = [folder for folder in pointer.folders if partitions is None or _partition_of(folder) in partitions]
+        wanted = list(filter(is_wanted, pointer.folders))
         if not wanted:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._root.path)
@@ -89,32 +102,50 @@ class Table:
         return self._pointer().last_batch >= batch_id
 
     def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
-        """Make `rows` the whole table. `table.replace(table.read())` compacts a table that has had many appends."""
-        self._load(rows, keeps=lambda partition: False, rows_per_file=rows_per_file)
+        """Make `rows` the whole table."""
+        self._load(rows, replaces=lambda folder: True, rows_per_file=rows_per_file)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None) -> None:
-        """Put `rows` in the place of some partitions. The files of the others are not touched."""
-        self._load(rows, keeps=lambda partition: partition not in partitions, batch_id=batch_id)
+        """Put `rows` in the place of some partitions. Rows of other partitions are added to those."""
+        if batch_id is not None:
+            self._compact()
+        self._load(rows, replaces=lambda folder: _partition_of(folder) in partitions, batch_id=batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame] | None = None) -> set[str]:
+        """Add a stream's batch unless it was added before, and return the partitions that it went to.
 
-    def append(self, rows: DataFrame, batch_id: int) -> set[str]:
-        """Add a stream's batch unless it was added before, and return the partitions that it went to."""
+        Earlier batches are compacted as they pile up, through `fold` if their rows can be summed up.
+        """
         if not self.has_batch(batch_id):
-            self._load(rows, keeps=lambda partition: True, batch_id=batch_id)
+            self._compact(fold)
+            self._load(rows, replaces=lambda folder: False, batch_id=batch_id)
         return {_partition_of(folder) for folder in self._pointer().last_batch_folders}
 
+    def _compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge folders only with their like, so a row is rewritten once each time its partition grows eightfold."""
+        for merges in itertools.count():
+            alike = [folder for folder in self._pointer().folders if _merges_of(folder) == merges]
+            counts = Counter(map(_partition_of, alike))
+            due = {folder for folder in alike if counts[_partition_of(folder)] >= COMPACTION_FOLDERS}
+            if not due:
+                return
+            rows = self._read(due.__contains__)
+            self._load(fold(rows) if fold else rows, replaces=due.__contains__, merges=merges + 1)
+
     def _load(
         self,
         rows: DataFrame,
-        keeps: Callable[[str], bool],
+        replaces: Callable[[str], bool],
         batch_id: int | None = None,
         rows_per_file: int | None = None,
+        merges: int = 0,
     ) -> None:
         before = self._pointer()
-        kept = [folder for folder in before.folders if keeps(_partition_of(folder))]
+        kept = [folder for folder in before.folders if not replaces(folder)]
         if kept and before.partition_by != self.partition_by:
             raise ValueError(f"{self._root.path} is split by {before.partition_by}, not {self.partition_by}")
 
-        load = f"{_LOAD_COLUMN}=v{before.version + 1}-{uuid.uuid4().hex[:12]}"
+        load = f"{_LOAD_COLUMN}=v{before.version + 1}-{uuid.uuid4().hex[:12]}-merges{merges}"
         writer = rows.write
         if self.partition_by:
             # Rebalancing gathers each partition into few files and splits one that is too large for a task.

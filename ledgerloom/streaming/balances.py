@@ -1,6 +1,7 @@
 """Balances kept current from the live feeds."""
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.analytics import rates
 from ledgerloom.functions import wide
-from ledgerloom.functions.times import period_start
+from ledgerloom.functions.times import instant, period_start
 from ledgerloom.ledger import decode
 from ledgerloom.ledger.balances import total_balances, weigh_events
 from ledgerloom.ledger.enrich import semi_join_transactions
 from ledgerloom.ledger.flows import attribute_flows, signed_events
 from ledgerloom.ledger.protocol import EVENT_ID, EVENT_ORDER, POSITION, ProtocolSpec
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.materialize import materialize
-from ledgerloom.sources.merge import merge_partitions, merge_upsert
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring
+from ledgerloom.sources.merge import merge_upsert
+from ledgerloom.sources.warehouse import Table, Warehouse
 from ledgerloom.streaming.sinks import BUCKET, DEFAULT_BUCKETS, DEFAULT_GRAIN, PERIOD, batch_writer, unseen_rows
 
 DAILY_BALANCES = "live_daily_user_balances"
@@ -36,13 +37,14 @@ def daily_user_balances(
     warehouse: Warehouse,
     grain: str = DEFAULT_GRAIN,
     same_date: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataStreamWriter:
     """Keep `DAILY_BALANCES` equal to the batch job's result over everything that has arrived.
 
     One late accumulator changes every total of its date, so the decoded inputs are kept and each affected date
-    is recomputed whole. The files of other dates stay as they are, and of their inputs only the few columns that
-    link transactions are read. Set `same_date` if the feeds always give a transaction and all its events one date:
-    other dates are then not read at all, and a batch costs the same however long the history is.
+    is recomputed whole. Other dates are neither read nor rewritten. A transaction or liquidator need not share the
+    date of its events, so a narrow index from hashes to dates tells where else to look. Set `same_date` if the
+    feeds always give a transaction and all its events one date, and the index is not kept.
     """
     feeds = {
         "event": decode.lending_events(log, spec).drop(*_UNUSED_FIELDS),
@@ -53,11 +55,19 @@ def daily_user_balances(
         ),
     }
     history, balances = warehouse.table(f"{DAILY_BALANCES}_history", PERIOD), warehouse.table(DAILY_BALANCES, "date")
+    index = warehouse.table(f"{DAILY_BALANCES}_index", BUCKET)
+
+    def stored_on(dates: Collection[tuple[dt.date, dt.date]]) -> DataFrame:
+        rows = history.read({str(period) for _, period in dates})
+        return rows.where(F.col("date").isin([date for date, _ in dates]))
 
-    def recompute(arrived: DataFrame, dates: dict[dt.date, dt.date]) -> DataFrame:
-        dated = arrived.where(F.col("date").isin(set(dates)) & F.col(PERIOD).isin(set(dates.values())))
+    def with_periods(rows: DataFrame, date: str) -> set[tuple[dt.date, dt.date]]:
+        return set(map(tuple, rows.select(date, period_start(date, grain)).distinct().collect()))
+
+    def recompute(dates: set[tuple[dt.date, dt.date]]) -> DataFrame:
+        dated = stored_on(dates)
         events = dated.where("kind = 'event'").select(*feeds["event"].columns)
-        searched = dated if same_date else arrived
+        searched = stored_on(dates | with_periods(dated.where("kind = 'pointer'"), "other_date"))
         links = searched.where(_ACTS_BY_HASH).select("kind", "transaction_hash", "sender_address", "liquidator")
         related = materialize(semi_join_transactions(links, events))
         senders, liquidators = related.where("kind = 'transaction'"), related.where("kind = 'liquidator'").distinct()
@@ -65,26 +75,36 @@ def daily_user_balances(
         return total_balances(weigh_events(events, senders, liquidators, accumulators, prices, pools))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        periods = history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        arrived = history.read(periods if same_date else None)
-        dates = _affected_dates(arrived, batch_id)
+        batch = materialize(batch.withColumn("other_date", F.lit(None).cast("date")))
+        if not same_date:
+            batch = union_all([batch, materialize(_pointers_across_dates(batch, batch_id, index, buckets))])
+        history.append(batch.withColumn(PERIOD, period_start("date", grain)), batch_id)
+        dates = with_periods(batch if same_date else batch.where(f"NOT {_ACTS_BY_HASH}"), "date")
         if dates or not balances.exists():
-            balances.replace_partitions(recompute(arrived, dates), {str(date) for date in dates})
+            balances.replace_partitions(recompute(dates), {str(date) for date, _ in dates})
 
     arrivals = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in feeds.items())
-    return batch_writer(arrivals.withColumn(PERIOD, period_start("date", grain)), warehouse, DAILY_BALANCES, apply)
+    return batch_writer(arrivals, warehouse, DAILY_BALANCES, apply)
 
 
-def _affected_dates(arrived: DataFrame, batch_id: int) -> dict[dt.date, dt.date]:
-    """The dates, with their periods, whose totals a batch can change.
+def _pointers_across_dates(batch: DataFrame, batch_id: int, index: Table, buckets: int) -> DataFrame:
+    """Index a batch, and point from each `date` with events of its hashes to every `other_date` that acts on them.
 
-    A transaction or liquidator acts on the events of its hash, which need not share its date.
+    The index holds 64 bits of each hash. Two that collide only make a date be read or recomputed in vain.
     """
-    new = arrived.where(F.col("batch_id") == batch_id)
-    earlier_events = arrived.where(f"kind = 'event' AND batch_id < {batch_id}")
-    by_hash = semi_join_transactions(earlier_events, new.where(_ACTS_BY_HASH))
-    by_date = new.where("kind IN ('event', 'accumulator')")
-    return dict(by_date.unionByName(by_hash).select("date", PERIOD).distinct().collect())
+    mentions = batch.where("kind != 'accumulator'")
+    mentions = mentions.selectExpr("xxhash64(transaction_hash) AS key", "kind = 'event' AS is_event", "date")
+    touched = index.append(_bucketed(mentions.distinct(), ["key"], buckets), batch_id)
+    return (
+        index.read(touched)
+        .join(lookup(mentions.select("key")), "key", "left_semi")
+        .groupBy("key")
+        .agg(*(F.expr(f"collect_set(date) FILTER (WHERE {side})") for side in ("is_event", "NOT is_event")))
+        .toDF("key", "dates", "other_dates")
+        .selectExpr("explode(dates) AS date", "other_dates")
+        .selectExpr("'pointer' AS kind", "date", "explode(other_dates) AS other_date")
+        .distinct()
+    )
 
 
 def _bucketed(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
@@ -99,24 +119,17 @@ def position_state(
     grain: str = DEFAULT_GRAIN,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataStreamWriter:
-    """Add each new event to its position's totals in `POSITION_STATE`, which `current_positions` presents."""
-    state, seen = warehouse.table(POSITION_STATE, BUCKET), warehouse.table(f"{POSITION_STATE}_seen", PERIOD)
+    """Add each new event to its position's totals in `POSITION_STATE`, which `current_positions` presents.
 
-    def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(changes)
-            .groupBy(*POSITION, BUCKET)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("events", "liquidations")),
-                *(wide.sum_totals(name).alias(name) for name in ("shares", "nominal")),
-                F.min("opened_at").alias("opened_at"),
-                F.max("last_event").alias("last_event"),
-            )
-        )
+    A batch appends one row of changes for each position that it touches, and rewrites nothing. Those rows are
+    summed when they are read, and for good when the table compacts itself. `transactions` is static: an event that
+    finds no sender in it is left out for good.
+    """
+    state, seen = warehouse.table(POSITION_STATE, BUCKET), warehouse.table(f"{POSITION_STATE}_seen", PERIOD)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(unseen_rows(seen, batch, EVENT_ID))
-        changes = attribute_flows(fresh, semi_join_transactions(transactions, fresh)).select(
+        changes = attribute_flows(fresh, _senders_of(fresh.where("is_liquidate = 0"), transactions)).select(
             *POSITION,
             F.lit(1).alias("events"),
             F.col("is_liquidate").alias("liquidations"),
@@ -127,16 +140,35 @@ def position_state(
         )
         # Totals first: after a stop between the two writes, the replay finds the same events unseen, and the
         # totals know the batch already.
-        merge_partitions(state, _bucketed(changes, POSITION, buckets), add_up, batch_id)
+        state.append(_added_up(_bucketed(changes, POSITION, buckets)), batch_id, fold=_added_up)
         seen.append(fresh.select(*EVENT_ID, PERIOD), batch_id)
 
     events = signed_events(log, spec).withColumn(PERIOD, period_start("block_time", grain))
     return batch_writer(events, warehouse, POSITION_STATE, apply)
 
 
+def _senders_of(events: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The transactions of some events, sought on the events' own dates first and elsewhere only for the misses."""
+    dates = [date for (date,) in events.select(F.to_date("block_time")).distinct().collect()]
+    is_near = F.to_date("block_time").isin(dates) & (F.col("block_time") >= instant(min(dates, default=dt.date.max)))
+    found = materialize(semi_join_transactions(transactions.where(is_near), events))
+    missed = events.select("transaction_hash").join(found, "transaction_hash", "left_anti")
+    missed, measured = materialize_measuring(missed, misses=F.count("*"))
+    return found.union(semi_join_transactions(transactions.where(~is_near), missed)) if measured["misses"] else found
+
+
+def _added_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*POSITION, BUCKET).agg(
+        *(F.sum(name).alias(name) for name in ("events", "liquidations")),
+        *(wide.sum_totals(name).alias(name) for name in ("shares", "nominal")),
+        F.min("opened_at").alias("opened_at"),
+        F.max("last_event").alias("last_event"),
+    )
+
+
 def current_positions(warehouse: Warehouse) -> DataFrame:
     """Every position's balances and last event. The table keeps wide totals, which may yet return to 38 digits."""
-    return warehouse.read_saved_result(POSITION_STATE).select(
+    return _added_up(warehouse.read_saved_result(POSITION_STATE)).select(
         *POSITION,
         "events",
         "liquidations",

@@ -6,14 +6,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.times import period_start
 from ledgerloom.ledger import decode
-from ledgerloom.ledger.enrich import attribute_user
+from ledgerloom.ledger.enrich import attribute_user, semi_join_transactions
 from ledgerloom.ledger.protocol import EVENT_ID, POSITION_LAYOUT, ProtocolSpec
 from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.materialize import materialize
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.sinks import DEFAULT_GRAIN, PERIOD, append_once, batch_writer, restate
+from ledgerloom.streaming.sinks import DEFAULT_GRAIN, PERIOD, append_once, batch_writer
 
 POSITION_EVENTS = "live_position_events"
 ATTRIBUTED_EVENTS = "live_attributed_events"
+ATTRIBUTED_COLUMNS = [*EVENT_ID, "block_time", "matched", "sender_address", "user"]
 MATCH_WINDOW = "INTERVAL 24 HOURS"
 
 
@@ -35,8 +37,9 @@ def sender_attribution(
 ) -> DataStreamWriter:
     """Keep `ATTRIBUTED_EVENTS`: each lending event with the transaction published within a day of it.
 
-    An event is stored at once, unmatched if need be, and restated when its transaction arrives. A transaction is
-    filed under every period that its match window touches, so a period can be worked out on its own.
+    An event is stored at once. Matched events are final and only ever appended. Unmatched ones wait on a shelf of
+    their own for each period, and are tried again with the new events whenever a batch touches that period. A
+    transaction is filed under every period that its match window touches, so no other period is read.
     """
     events = (
         decode.lending_log(log, spec)
@@ -53,25 +56,32 @@ def sender_attribution(
         F.explode(F.array_distinct(F.transform(reach, lambda date: period_start(date, grain)))).alias(PERIOD),
     )
 
-    def attribute(arrived: DataFrame) -> DataFrame:
-        sent = arrived.where("event_index IS NULL").select(*senders.columns)
+    sent = warehouse.table(f"{ATTRIBUTED_EVENTS}_senders", PERIOD)
+    result = warehouse.table(ATTRIBUTED_EVENTS, "shelf")
+
+    def attribute(pending: DataFrame, candidates: DataFrame) -> DataFrame:
         is_timely = f"published_at BETWEEN ingested_at - {MATCH_WINDOW} AND ingested_at + {MATCH_WINDOW}"
         return (
-            arrived.where("event_index IS NOT NULL")
-            .select(*events.columns)
-            .distinct()
-            .join(sent, [PERIOD, "transaction_hash"], "left")
+            pending.join(candidates, [PERIOD, "transaction_hash"], "left")
             .withColumn("matched", F.expr(f"({is_timely}) IS TRUE"))
             .withColumn("sender_address", F.expr("IF(matched, sender_address, NULL)"))
             .transform(attribute_user)
-            .select(*EVENT_ID, "block_time", "matched", "sender_address", "user", PERIOD)
+            .withColumn("shelf", F.expr(f"concat(IF(matched, 'matched-', 'waiting-'), {PERIOD})"))
+            .drop("published_at")
         )
 
-    history = warehouse.table(f"{ATTRIBUTED_EVENTS}_history", PERIOD)
-    result = warehouse.table(ATTRIBUTED_EVENTS, PERIOD)
-    return batch_writer(
-        union_all([events, senders]),
-        warehouse,
-        ATTRIBUTED_EVENTS,
-        lambda batch, batch_id: restate(history, result, batch, batch_id, attribute),
-    )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if result.has_batch(batch_id):
+            return
+        batch, periods = sent.stage(batch)
+        sent.append(batch.where("event_index IS NULL").select(*senders.columns), batch_id)
+        matched, waiting = ({f"{shelf}-{period}" for period in periods} for shelf in ("matched", "waiting"))
+        pending = batch.where("event_index IS NOT NULL").select(*events.columns)
+        if result.exists():
+            pending = pending.join(semi_join_transactions(result.read(matched), pending), EVENT_ID, "left_anti")
+            pending = pending.unionByName(result.read(waiting).select(*events.columns))
+        pending = materialize(pending.distinct())
+        candidates = semi_join_transactions(sent.read(periods), pending)
+        result.replace_partitions(attribute(pending, candidates), waiting, batch_id)
+
+    return batch_writer(union_all([events, senders]), warehouse, ATTRIBUTED_EVENTS, apply)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.analytics.transfers import large_transfers
-from ledgerloom.functions.times import epoch_seconds, period_start
+from ledgerloom.functions.times import epoch_seconds, instant, period_start
 from ledgerloom.ledger import decode
 from ledgerloom.ledger.prices import unit_values
 from ledgerloom.ledger.protocol import EVENT_ID, LIQUIDATION_LAYOUT, ProtocolSpec
-from ledgerloom.operators.materialize import materialize, materialize_measuring
+from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring
 from ledgerloom.sources.landing import IS_LATE
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.sinks import DEFAULT_GRAIN, PERIOD, append_once, batch_writer, restate
@@ -90,10 +90,13 @@ def sender_sessions(
     """Keep each sender's sessions in `SENDER_SESSIONS`. A late transaction can extend one or join two.
 
     Transactions in one gap-long slot always share a session and are merged before any sorting, so the clock bounds
-    the rows of even the busiest sender. Sessions are filed by their end: those that ended well before a batch's
-    first transaction are not read.
+    the rows of even the busiest sender. Sessions are filed by their end. Only those of the batch's own senders
+    and times are merged again, and only a period that loses a session is rewritten.
     """
-    table = warehouse.table(SENDER_SESSIONS, PERIOD)
+    table, gap = warehouse.table(SENDER_SESSIONS, PERIOD), F.expr(f"INTERVAL {gap_seconds} SECONDS")
+
+    def filed(spans: DataFrame) -> DataFrame:
+        return join_sessions(spans, gap_seconds).withColumn(PERIOD, period_start("session_end", grain))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
@@ -103,13 +106,20 @@ def sender_sessions(
             F.max("block_time").alias("session_end"),
             F.count("*").alias("transactions"),
         )
-        reach = period_start(F.expr(f"min(session_start) - INTERVAL {gap_seconds} SECONDS"), grain)
-        spans, measured = materialize_measuring(slots.drop("slot"), reach=reach.cast("string"))
-        reopened = {period for period in table.partitions() if measured["reach"] and period >= measured["reach"]}
-        if reopened:
-            spans = spans.unionByName(table.read(reopened).drop(PERIOD))
-        sessions = join_sessions(spans, gap_seconds).withColumn(PERIOD, period_start("session_end", grain))
-        table.replace_partitions(sessions, reopened, batch_id)
+        reach = period_start(F.min("session_start") - gap, grain).cast("string")
+        spans, measured = materialize_measuring(slots.drop("slot"), reach=reach, last=F.max("session_end"))
+        later = {period for period in table.partitions() if measured["reach"] and period >= measured["reach"]}
+        if not later:
+            table.replace_partitions(filed(spans), [], batch_id)
+            return
+        stored = table.read(later).where(F.col("session_start") <= instant(measured["last"]) + gap)
+        spells = spans.groupBy("sender_address").agg(F.min("session_start") - gap, F.max("session_end") + gap)
+        nearby = stored.join(lookup(spells.toDF("sender_address", "first", "last")), "sender_address")
+        nearby = materialize(nearby.where("session_end >= first AND session_start <= last").select(*stored.columns))
+        merged = materialize(filed(spans.unionByName(nearby.drop(PERIOD))))
+        replaced, periods = table.stage(nearby.exceptAll(merged))
+        untouched = table.read(periods).join(lookup(replaced), stored.columns, "left_anti")
+        table.replace_partitions(untouched.unionByName(merged.exceptAll(nearby)), periods, batch_id)
 
     sent = transactions.where("sender_address IS NOT NULL").select("sender_address", "block_time")
     return batch_writer(sent, warehouse, SENDER_SESSIONS, apply)

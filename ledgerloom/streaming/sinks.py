@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.operators.keys import without_keys
+from ledgerloom.operators.keys import join_null_safe, without_keys
+from ledgerloom.operators.materialize import lookup
 from ledgerloom.sources.warehouse import Table, Warehouse
 
 # Streamed tables are split by this column: the first date of a "day", "week" or "month". A finer grain rereads
@@ -30,11 +31,15 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def unseen_rows(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows of a batch whose key is not stored yet. Copies must fall into the same partition."""
+    """The distinct rows of a batch whose key is not stored yet. Copies must fall into the same partition.
+
+    Stored keys are matched against the batch's where they lie, so only the copies among them are shuffled.
+    """
     if not table.exists():
         return batch.distinct()
     rows, partitions = table.stage(batch.distinct())
-    return without_keys(rows, table.read(partitions), keys)
+    copies = join_null_safe(table.read(partitions).select(*keys), lookup(rows.select(*keys)), keys, "left_semi")
+    return without_keys(rows, copies, keys)
 
 
 def append_once(table: Table, batch: DataFrame, keys: Sequence[str], batch_id: int) -> None:

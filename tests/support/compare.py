@@ -17,7 +17,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()
     for table in SCHEMAS:
-        connection.read_parquet(str(Path(data_dir) / f"{table}.parquet")).create_view(table)
+        path = Path(data_dir) / f"{table}.parquet"
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
     return connection
 
 

@@ -1,15 +1,20 @@
 """Stops, restarts and late arrivals. That the streams end up equal to the batch results is in test_statements."""
 
 import datetime as dt
+import os
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.operators.frames import as_hex
 from ledgerloom.plans import streams
 from ledgerloom.plans.statements import statement
-from ledgerloom.sources.feeds import read_feed, replay
+from ledgerloom.session import side_by_side
+from ledgerloom.sources.feeds import ChangedFeedError, read_feed, replay
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import balances, events, monitoring
 from ledgerloom.streaming.sinks import catch_up
 from tests.support import tables
@@ -19,21 +24,20 @@ from tests.support.tables import SPEC, accumulator_payload, at, event, frame, pa
 
 POOL, TOKEN, USER = word(1), word(2), word(3)
 POSITION_KEYS = [tables.POSITION, POOL, TOKEN, TOKEN, USER]
-
-
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (streams.stream_position_events, events.POSITION_EVENTS),
-        (streams.stream_sender_attribution, events.ATTRIBUTED_EVENTS),
-        (streams.stream_daily_user_balances, balances.DAILY_BALANCES),
-        (streams.stream_position_state, f"{balances.POSITION_STATE}_seen"),
-        (streams.stream_latest_accumulators, balances.LATEST_ACCUMULATORS),
-        (streams.stream_liquidation_windows, monitoring.LIQUIDATION_WINDOWS),
-        (streams.stream_sender_sessions, monitoring.SENDER_SESSIONS),
-        (streams.stream_large_transfer_alerts, monitoring.TRANSFER_ALERTS),
-    ],
-)
+# Each job with the table that it writes last in a batch.
+JOBS = {
+    streams.stream_position_events: events.POSITION_EVENTS,
+    streams.stream_sender_attribution: events.ATTRIBUTED_EVENTS,
+    streams.stream_daily_user_balances: balances.DAILY_BALANCES,
+    streams.stream_position_state: f"{balances.POSITION_STATE}_seen",
+    streams.stream_latest_accumulators: balances.LATEST_ACCUMULATORS,
+    streams.stream_liquidation_windows: monitoring.LIQUIDATION_WINDOWS,
+    streams.stream_sender_sessions: monitoring.SENDER_SESSIONS,
+    streams.stream_large_transfer_alerts: monitoring.TRANSFER_ALERTS,
+}
+
+
+@pytest.mark.parametrize(("job", "table"), JOBS.items())
 def test_a_stream_resumes_after_stops_within_and_after_a_batch(spark, data_dirs, warehouse, job, table):
     data = data_dirs["hostile"]
     with stopped_before_publishing(table, 2):
@@ -43,6 +47,32 @@ def test_a_stream_resumes_after_stops_within_and_after_a_batch(spark, data_dirs,
     assert_matches_sql(job(spark, data, warehouse.root), statement(job.__name__), data)
 
 
+def test_every_stream_follows_an_input_that_grows_file_by_file(spark, data_dirs, tmp_path):
+    def follow(job) -> None:
+        source, data = Path(data_dirs["hostile"]), tmp_path / job.__name__
+        feeds = ["chain_events.parquet", "token_transfers.parquet"]
+        # To the position state, the transactions are a static table and not a feed.
+        feeds += ["chain_transactions.parquet"] * (job is not streams.stream_position_state)
+        shutil.copytree(source, data, ignore=shutil.ignore_patterns(*feeds))
+        for number in range(3):
+            for feed in feeds:
+                (data / feed).mkdir(exist_ok=True)
+                pq.write_table(pq.read_table(source / feed)[number::3], data / feed / f"{number}.parquet")
+                # Each file looks a month older than the one before, as one that is moved into place can.
+                os.utime(data / feed / f"{number}.parquet", (0, 10**9 - number * 30 * 86_400))
+            assert_matches_sql(job(spark, str(data), str(data / "warehouse")), statement(job.__name__), str(data))
+
+    side_by_side(spark, follow, JOBS, len(JOBS))
+
+
+def test_a_lone_file_that_has_changed_is_refused(spark, tmp_path, warehouse):
+    data = tables.write_inputs(tmp_path / "data", chain_transactions=[sent(1, "07-01")])
+    replay(Inputs(spark, data), "chain_transactions", warehouse)
+    tables.write_inputs(tmp_path / "data", chain_transactions=[sent(1, "07-01"), sent(2, "07-02")])
+    with pytest.raises(ChangedFeedError, match="further files of one folder"):
+        replay(Inputs(spark, data), "chain_transactions", warehouse)
+
+
 class Feed:
     """A folder that files of one input table arrive in."""
 
@@ -90,6 +120,42 @@ def test_late_rows_restate_their_dates_and_no_others(spark, log, transactions, w
     assert [path.rsplit("=", 1)[1] for path in before & set(table.paths())] == ["2024-07-01"]
 
 
+def rows_moved(spark, writer) -> tuple[int, int]:
+    """Let a stream catch up, and count the rows that its jobs shuffled and those that they wrote."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds}]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
+def test_a_small_late_batch_moves_few_rows_however_long_the_history(spark, tmp_path):
+    history = 3000
+    times = [at("07-01") + dt.timedelta(minutes=20 * number) for number in range(history)]
+    logged = [event(number, 0, time, POSITION_KEYS, payload(shares=1)) for number, time in enumerate(times)]
+    known = [(word(number), word(number), time, time) for number, time in enumerate(times)]
+    prices, pools = frame(spark, "token_prices", []), frame(spark, "lending_pools", [(POOL, "Main", None)])
+    static = Inputs(spark, tables.write_inputs(tmp_path / "static", chain_transactions=known)).transactions
+    log, transactions = (Feed(spark, tmp_path, table) for table in ("chain_events", "chain_transactions"))
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    writers = [
+        balances.daily_user_balances(log.stream, transactions.stream, prices, pools, SPEC, warehouse),
+        balances.position_state(log.stream, static, SPEC, warehouse),
+        events.sender_attribution(log.stream, transactions.stream, SPEC, warehouse),
+        monitoring.sender_sessions(transactions.stream, warehouse),
+    ]
+    for rows in (slice(1, None), slice(1)):
+        log.deliver(*logged[rows])
+        transactions.deliver(*known[rows])
+        moved = side_by_side(spark, lambda writer: rows_moved(spark, writer), writers, len(writers))
+        assert rows.start is None or all(written >= history - 1 for _, written in moved)
+    # The balances restate the late event's whole day, which has 72 events. The others touch only the event.
+    assert max(moved[0]) < 10 * 72 and moved[0][1] < 80
+    assert all(shuffled < 30 and written <= 3 for shuffled, written in moved[1:]), moved
+
+
 def test_feeds_that_agree_on_dates_need_no_search_of_the_history(spark, data_dirs, warehouse):
     inputs = Inputs(spark, data_dirs["sample"])
     feeds = (replay(inputs, table, warehouse) for table in ("chain_events", "chain_transactions"))

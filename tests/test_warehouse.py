@@ -89,3 +89,16 @@ def test_a_batch_is_appended_once_even_across_a_compaction(spark, warehouse):
     assert table.append(rows(spark, FIRST[2:3]), 1) == {"2"}
     assert len(table.paths()) == 2
     assert_same_rows(table.read(), FIRST[:3])
+
+
+def test_appended_batches_are_compacted_in_tiers(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("ledgerloom.sources.warehouse.COMPACTION_FOLDERS", 2)
+    table = warehouse.table("totals", "part")
+
+    def add_up(changes):
+        return changes.groupBy(*KEY).sum("value").selectExpr(*KEY, "int(`sum(value)`) AS value")
+
+    for batch_id in [0, 1, 2, 3, 4, 4, 5, 6]:
+        table.append(rows(spark, [(1, "a", 1)]), batch_id, fold=add_up)
+    assert len(table.paths()) == 3
+    assert_same_rows(table.read().select("value"), [(4,), (2,), (1,)])
