@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.protocols import shared_users, user_baskets
+from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.materialize import lookup, materialize
 
 SUGGESTIONS = 3
@@ -16,7 +17,9 @@ PRIOR_USERS = 10  # How many users' worth of weight plain popularity has against
 def rank_candidates(uses: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """Each user's best `count` unused protocols by `score` (`place`) and by popularity (`popular_place`).
 
-    The score is the mean, over the user's protocols, of the share of their users who also use the candidate.
+    The score is the mean, over the user's protocols, of the share of their users who also use the candidate, smoothed
+    toward its popularity. A protocol that is used with none of them scores by popularity alone, so of those only the
+    most popular few can win, and the rest are never listed.
     """
     users = materialize(user_baskets(uses).withColumn("basket_id", F.to_json("basket")))
     baskets = materialize(users.groupBy("basket_id", "basket").count())
@@ -25,22 +28,28 @@ def rank_candidates(uses: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     together = pairs.where("protocol_a != protocol_b").selectExpr(
         "stack(2, protocol_a, protocol_b, protocol_b, protocol_a) AS (used, protocol)", "shared_users"
     )
-    share = f"(nvl(shared_users, 0) + {PRIOR_USERS} * audience / everyone) / (used_audience + {PRIOR_USERS})"
+    by_popularity = Window.orderBy(F.desc("audience"), "protocol")  # One row per protocol.
+    audiences = lookup(audiences.withColumn("rank", F.row_number().over(by_popularity)))
+    members = (
+        baskets.selectExpr("basket_id", "basket", "explode(basket) AS used")
+        .join(audiences.selectExpr("protocol AS used", "audience"), "used")
+        .selectExpr("basket_id", "basket", "used", f"1 / size(basket) / (audience + {PRIOR_USERS}) AS weight")
+    )
+    co_used = members.join(lookup(together), "used").selectExpr(
+        "basket_id", "basket", "protocol", "weight * shared_users AS evidence"
+    )
+    popular = baskets.selectExpr("basket_id", "basket", f"explode(sequence(1, size(basket) + {count})) AS rank")
+    popular = popular.join(audiences, "rank").selectExpr("basket_id", "basket", "protocol", "0D AS evidence")
+    prior = PRIOR_USERS * F.col("weight") * F.col("audience") / baskets.agg(F.sum("count")).scalar()
     by_basket = Window.partitionBy("basket_id")
     best = (
-        baskets.withColumns(
-            {
-                "offered": audiences.agg(F.collect_list(F.struct("protocol", "audience"))).scalar(),
-                "everyone": baskets.agg(F.sum("count")).scalar(),
-            }
-        )
-        .selectExpr("basket_id", "basket", "everyone", "inline(offered)")
+        union_all([co_used, popular])
         .where("NOT array_contains(basket, protocol)")
-        .withColumn("used", F.explode("basket"))
-        .join(lookup(audiences.toDF("used", "used_audience")), "used")
-        .join(lookup(together), ["used", "protocol"], "left")
-        .groupBy("basket_id", "protocol", "audience")
-        .agg(F.expr(f"avg({share}) AS score"))
+        .groupBy("basket_id", "protocol")
+        .agg(F.sum("evidence").alias("evidence"))
+        .join(audiences, "protocol")
+        .join(members.groupBy("basket_id").agg(F.sum("weight").alias("weight")), "basket_id")
+        .withColumn("score", F.col("evidence") + prior)
         .withColumn("place", F.row_number().over(by_basket.orderBy(F.desc("score"), "protocol")))
         .withColumn("popular_place", F.row_number().over(by_basket.orderBy(F.desc("audience"), "protocol")))
         .where(F.least("place", "popular_place") <= count)

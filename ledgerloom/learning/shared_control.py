@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.times import epoch_seconds
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.keys import latest_per_key
-from ledgerloom.operators.materialize import lookup, materialize
+from ledgerloom.operators.materialize import materialize
+from ledgerloom.operators.ordered import scan
 
 SLOT_SECONDS = 3600
 AMOUNT_BAND = 2.0
 GRID_OFFSETS = (0.0, 0.5)
 LEAST_SHARED_ACTIONS = 2
 LEAST_SIMILARITY = 0.4
+ORDERINGS = 32
+HASHES_PER_ORDERING = 3
 
 
 def action_marks(flows: DataFrame) -> DataFrame:
@@ -35,27 +38,56 @@ def action_marks(flows: DataFrame) -> DataFrame:
     )
 
 
+def likely_pairs(marks: DataFrame) -> DataFrame:
+    """Pairs of accounts that may be similar enough to link, each end with its number of marks.
+
+    Accounts are sorted many times by short MinHash signatures, and each is paired with the one before it (an LSH
+    forest: Bawa, Condie and Ganesan, 2005). Those that share several actions sort closer together than any crowd
+    that shares one, and those with equal marks always follow each other. However popular an action is, an account
+    adds at most `ORDERINGS` pairs.
+    """
+    seeds = F.explode(F.sequence(F.lit(1), F.lit(ORDERINGS))).alias("ordering")
+    hashes = [f"hash_{number}" for number in range(HASHES_PER_ORDERING)]
+    signatures = (
+        marks.select("user", "mark", seeds)
+        .groupBy("user", "ordering")
+        .agg(
+            *(F.min(F.xxhash64("ordering", F.lit(name), "mark")).alias(name) for name in hashes),
+            F.bit_xor("mark").alias("all_marks"),
+            F.count("*").alias("marks"),
+        )
+        .where(F.col("marks") >= LEAST_SHARED_ACTIONS * len(GRID_OFFSETS))
+        .withColumn("account", F.struct("marks", "user", "hash_0"))
+    )
+    return (
+        scan(signatures, ["ordering"], [*hashes, "all_marks", "user"], previous={"before": "account"})
+        .where("before.hash_0 = hash_0")
+        .selectExpr("least(before, account) AS smaller", "greatest(before, account) AS larger")
+        .select("smaller.user", "larger.user", "smaller.marks", "larger.marks")
+        .toDF("src", "dst", "src_marks", "dst_marks")
+        .where(f"src_marks >= {LEAST_SIMILARITY} * dst_marks")
+        .distinct()
+    )
+
+
 def operator_groups(flows: DataFrame) -> DataFrame:
     """One row per active account: its likely `operator_id` (the group's least address) and its closest match.
 
-    Accounts with a mark in common are not paired with each other, which one popular action would make quadratic.
-    Each is compared with the mark's anchor, its least active account, and matches join up into groups. `similarity`
-    is the share of two accounts' marks that they were found to have in common.
+    `similarity` is the exact Jaccard index of two accounts' marks, and close matches join up into groups. An account
+    that is in none of the `likely_pairs` has no closest match.
     """
     marks = materialize(action_marks(flows))
-    sizes = lookup(marks.groupBy("user").agg(F.count("*").alias("marks")))
-    members = marks.join(sizes, "user")
-    anchors = members.groupBy("mark").agg(F.min(F.struct("marks", "user")).alias("anchor"), F.count("*").alias("crowd"))
     matches = materialize(
-        members.join(lookup(anchors.where("crowd > 1")), "mark")
-        .where("user != anchor.user")
-        .groupBy("user", "marks", "anchor")
+        likely_pairs(marks)
+        .join(marks.withColumnRenamed("user", "src"), "src")
+        .join(marks.withColumnRenamed("user", "dst"), ["dst", "mark"], "left_semi")
+        .groupBy("src", "dst", "src_marks", "dst_marks")
         .count()
         .selectExpr(
-            "user AS src",
-            "anchor.user AS dst",
+            "src",
+            "dst",
             f"count / {len(GRID_OFFSETS)} AS shared_actions",
-            "count / (marks + anchor.marks - count) AS similarity",
+            "count / (src_marks + dst_marks - count) AS similarity",
         )
     )
     links = matches.where(f"shared_actions >= {LEAST_SHARED_ACTIONS} AND similarity >= {LEAST_SIMILARITY}")

@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerloom.learning import call_gas, event_layouts, liquidation_risk
+from ledgerloom.learning import call_gas, event_layouts, liquidation_risk, shared_control
 from ledgerloom.learning.segments import TRAITS
 from ledgerloom.ledger.decode import filter_by_selector
+from ledgerloom.ledger.protocol import MARKET
 from ledgerloom.plans import learning
 from ledgerloom.plans.statements import statement
 from ledgerloom.sources.inputs import Inputs
@@ -204,6 +206,26 @@ def test_farms_are_found_and_a_crowd_at_one_launch_is_not(spark, tmp_path):
     assert groups == {farm[0]: set(farm) for farm in farms}
 
 
+def test_bystanders_and_crowds_hide_no_accounts_that_act_alike(spark):
+    pair, farm, crowd = range(2), range(10, 30), range(1000, 11_000)
+    # Each action is told by its day. The launch on day 0 draws the farm and the crowd alike.
+    days = {user: {1, 2, 3, 4, 5, 6} for user in pair} | {user: {0, *range(10, 17), 100 + user} for user in farm}
+    days |= {100 + day: {day} for day in range(1, 17)}
+    days |= {200 + day: {day, *range(200 + 9 * day, 209 + 9 * day)} for day in range(1, 17)}
+    days |= {user: {0, user} for user in crowd}
+    actions = [(word(user), at("07-01") + dt.timedelta(day)) for user in days for day in days[user]]
+    alike = {**dict.fromkeys(MARKET, b"m"), "is_liquidate": 0, "collateral_delta": 1000, "debt_delta": 0}
+    flows = frame(spark, "user binary, block_time timestamp_ntz", actions)
+    rows = shared_control.operator_groups(flows.withColumns({name: F.lit(alike[name]) for name in alike})).collect()
+
+    grouped = {int.from_bytes(row.user): int.from_bytes(row.operator_id) for row in rows if row.operator_accounts > 1}
+    assert grouped == {user: group[0] for group in (pair, farm) for user in group}
+    for row in rows:
+        if row.closest_account:
+            own, other = days[int.from_bytes(row.user)], days[int.from_bytes(row.closest_account)]
+            assert row.similarity == pytest.approx(len(own & other) / len(own | other))
+
+
 def test_discovery_recovers_the_known_position_layout(spark, data_dirs):
     inputs = Inputs(spark, data_dirs["sample"])
     fields = event_layouts.infer_layouts(filter_by_selector(inputs.log, inputs.spec.position), inputs.transactions)
