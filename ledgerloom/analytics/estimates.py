@@ -1,20 +1,26 @@
 """Answers from fixed-size sketches, where exact ones would shuffle a whole table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.transfers import ZERO_ADDRESS
 from ledgerloom.operators import daily
+from ledgerloom.operators.frames import named
 from ledgerloom.operators.materialize import materialize
 
 SENDER_SKETCH_BITS = 14  # A standard error of 0.8%.
 AUDIENCE_SKETCH_BITS = 13  # A standard error of 1.1%.
-QUANTILE_ACCURACY = 10_000  # Ranks are off by at most one part in this many.
+QUANTILE_SKETCH_SIZE = 10_000  # Ranks are off by about three parts in ten thousand at most.
 SIZE_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
 TRAILING_DAYS = 30
 BUSY_ONE_IN = 1000
-# Every scanning task sends a sketch to the one task that merges its group. Huge inputs get longer tasks, not more.
-MOST_SKETCHING_TASKS = 10_000
+# Sketches are merged in two levels, so that no task receives one from every scanning task of a huge input.
+TASKS_PER_MERGE = 512
+TOKENS_PER_BLOCK = 32
+
+
+def _first_level(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("lane", F.floor(F.spark_partition_id() / TASKS_PER_MERGE)).groupBy("lane", *keys)
 
 
 def sender_sketches(transactions: DataFrame) -> DataFrame:
@@ -42,17 +48,23 @@ def active_senders(sketches: DataFrame) -> DataFrame:
 
 def transfer_size_quantiles(transfers: DataFrame) -> DataFrame:
     """Per token, the exact count and extremes of its raw amounts and approximate quantiles in between."""
+    amounts = transfers.selectExpr("contract_address AS token", "double(raw_amount) AS amount").dropna()
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
     return (
-        transfers.selectExpr("contract_address AS token", "double(raw_amount) AS amount")
-        .dropna()
-        .coalesce(MOST_SKETCHING_TASKS)
-        .groupBy("token")
+        _first_level(amounts, "token")
         .agg(
             F.count("*").alias("transfers"),
             F.min("amount").alias("smallest"),
-            F.percentile_approx("amount", list(SIZE_QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            F.kll_sketch_agg_double("amount", QUANTILE_SKETCH_SIZE).alias("sketch"),
             F.max("amount").alias("largest"),
         )
+        .groupBy("token")
+        .agg(
+            F.sum("transfers").alias("transfers"),
+            F.min("smallest").alias("smallest"),
+            F.kll_sketch_get_quantile_double(merged, F.lit(list(SIZE_QUANTILES.values()))).alias("quantiles"),
+            F.max("largest").alias("largest"),
+        )
         .selectExpr(
             "token",
             "transfers",
@@ -70,9 +82,15 @@ def busiest_identifiers(log: DataFrame, one_in: int = BUSY_ONE_IN) -> DataFrame:
     those, so the long tail of identifiers is never shuffled.
     """
     mentions = log.selectExpr("posexplode(keys) AS (place, identifier)").where("place > 0 AND identifier IS NOT NULL")
-    texts = mentions.select(F.hex("identifier").alias("text")).coalesce(MOST_SKETCHING_TASKS)
-    counters = texts.freqItems(["text"], support=1 / (2 * one_in))
-    candidates = counters.selectExpr("explode(text_freqItems) AS text").selectExpr("unhex(text) AS candidate")
+    counters = 4 * one_in
+    candidates = (
+        _first_level(mentions)
+        .agg(F.expr(f"approx_top_k_accumulate(hex(identifier), {counters}) AS sketch"))
+        .groupBy(F.lit("all lanes"))  # Without a group, Spark would try to combine no sketches at all and fail.
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))")
+        .selectExpr("unhex(item) AS candidate")
+    )
     return (
         mentions.join(F.broadcast(candidates), F.expr("identifier = candidate"), "left")
         .groupBy(F.col("candidate").alias("identifier"))
@@ -87,24 +105,48 @@ def token_audience_overlap(transfers: DataFrame, prices: DataFrame) -> DataFrame
     """For each two priced tokens, their estimated numbers of recipients and the Jaccard index of those sets.
 
     Transfers are reduced to one theta sketch per token in a single pass. Only the sketches are compared, so that
-    step follows the length of the price list and not the transfers.
+    step follows the length of the price list and not the transfers. Tokens are paired block by block, and a sketch
+    travels once for each block, not for each partner.
     """
-    sketches = materialize(
+    received = (
         transfers.where(F.col("to_address") != ZERO_ADDRESS)
         .join(prices.select("contract_address").distinct(), "contract_address", "left_semi")
-        .coalesce(MOST_SKETCHING_TASKS)
-        .groupBy(F.col("contract_address").alias("token"))
+        .withColumnRenamed("contract_address", "token")
+    )
+    sketches = materialize(
+        _first_level(received, "token")
         .agg(F.theta_sketch_agg(F.xxhash64("to_address"), AUDIENCE_SKETCH_BITS).alias("sketch"))
+        .groupBy("token")
+        .agg(F.theta_union_agg("sketch", AUDIENCE_SKETCH_BITS).alias("sketch"))
         .withColumn("audience", F.theta_sketch_estimate("sketch"))
     )
-    places = sketches.select("token", F.row_number().over(Window.orderBy("token")).alias("place"))
-    numbered = sketches.join(places, "token")
-    first, second = (numbered.toDF(*(f"{name}_{side}" for name in numbered.columns)) for side in "ab")
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", AUDIENCE_SKETCH_BITS))
-    return (
-        second.where("place_b > 1")
-        .withColumn("place_a", F.expr("explode(sequence(1, place_b - 1))"))
-        .join(first, "place_a")
-        .select("token_a", "token_b", "audience_a", "audience_b", F.least(shared / either, F.lit(1.0)).alias("jaccard"))
+    block = F.floor((F.row_number().over(Window.orderBy("token")) - 1) / TOKENS_PER_BLOCK)
+    blocks = materialize(
+        sketches.join(sketches.select("token", block.alias("block")), "token")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("token", "audience", "sketch")))
     )
+    tiles = (
+        blocks.selectExpr("block AS block_b", "explode(sequence(0, block)) AS block_a")
+        .join(blocks.toDF("block_a", "firsts"), "block_a")
+        .join(blocks.toDF("block_b", "seconds"), "block_b")
+    )
+
+    def with_later(first: Column) -> Column:
+        later = F.filter("seconds", lambda second: second.token > first.token)
+        return F.transform(later, lambda second: _overlap(first, second))
+
+    return tiles.select(F.inline(F.flatten(F.transform("firsts", with_later))))
+
+
+def _overlap(first: Column, second: Column) -> Column:
+    shared = F.theta_sketch_estimate(F.theta_intersection(first.sketch, second.sketch))
+    either = F.theta_sketch_estimate(F.theta_union(first.sketch, second.sketch, AUDIENCE_SKETCH_BITS))
+    fields = {
+        "token_a": first.token,
+        "token_b": second.token,
+        "audience_a": first.audience,
+        "audience_b": second.audience,
+        "jaccard": F.least(shared / either, F.lit(1.0)),
+    }
+    return F.struct(*named(fields))

@@ -11,6 +11,13 @@ from ledgerloom.plans import estimates
 from tests.support.compare import query
 
 
+@pytest.fixture(autouse=True)
+def small_merges(monkeypatch):
+    """Make even these inputs need both levels of merging and several blocks of tokens."""
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
+    monkeypatch.setattr(sketches, "TOKENS_PER_BLOCK", 4)
+
+
 def is_close(estimate: int, truth: int) -> bool:
     return abs(estimate - truth) <= (max(2, 0.05 * truth) if truth else 0)
 
