@@ -1,7 +1,8 @@
 """Strongly connected components by divide and conquer.
 
-To cut a large graph, its nodes are numbered at random and each is marked with the lowest number found
-upstream and the lowest found downstream. That gives two safe ways to shrink the graph:
+Edges that plainly lie on no cycle are trimmed, and what is left falls into connected pieces that tasks solve
+separately. To cut a piece that is too large for one, its nodes are numbered at random and each is marked with
+the lowest number found upstream and the lowest found downstream. That gives two safe ways to shrink it:
 
 - Nodes whose two marks are the same node lie on a cycle with it, and merge into it.
 - Once no edge can improve a mark, marks are equal all around any cycle, so edges between differently
@@ -15,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.graph.components import name_components
+from ledgerloom.operators.graph.components import connected_components, name_components
 from ledgerloom.operators.graph.in_task import TASK_EDGES, find_cycles
 from ledgerloom.operators.materialize import LoopState, lookup, materialize
 
 EXACT_STEPS = 24
+TRIM_PASSES = 2
 _PIECE = ["scope", "piece"]
 
 
@@ -30,7 +32,7 @@ def strong_components(edges: DataFrame, task_edges: int = TASK_EDGES, exact_step
     cut across the cluster until all are that small. Every cut may search `exact_steps` further than the one before,
     so progress is certain; neither number affects the result.
     """
-    pieces, state = materialize(edges.withColumn("piece", F.lit(0))), LoopState(edges.sparkSession)
+    pieces, state = materialize(_connected_pieces(edges)), LoopState(edges.sparkSession)
     solved, merges = [], []
     for cut in itertools.count(1):
         too_large = lookup(pieces.groupBy(*_PIECE).count().where(F.col("count") > task_edges))
@@ -50,6 +52,24 @@ def strong_components(edges: DataFrame, task_edges: int = TASK_EDGES, exact_step
     return name_components(members, ["scope", "root"]).where("size > 1").select("scope", "node", "component", "size")
 
 
+def _connected_pieces(edges: DataFrame) -> DataFrame:
+    """The edges that survive trimming, each with its connected `piece`.
+
+    Nodes go by a hash here. Two that collide can only keep an edge or join two pieces, which changes no result.
+    """
+    state = LoopState(edges.sparkSession)
+    edges = edges.withColumns({f"{end}_key": F.xxhash64("scope", end) for end in ("src", "dst")})
+    for _ in range(TRIM_PASSES):
+        ends = edges.selectExpr("stack(2, src_key, 1, dst_key, 2) AS (key, role)")
+        relays = lookup(ends.groupBy("key").agg(F.bit_or("role").alias("roles")).where("roles = 3").select("key"))
+        for key in ("src_key", "dst_key"):
+            edges = edges.join(relays.toDF(key), key, "left_semi")
+        edges, _ = state.store(edges, edges=F.count("*"))
+    pieces = connected_components(edges.selectExpr("src_key AS src", "dst_key AS dst"))
+    placed = edges.join(lookup(pieces.selectExpr("node AS src_key", "component")), "src_key", "left")
+    return placed.selectExpr("scope", "src", "dst", "nvl(component, src_key) AS piece")
+
+
 def _cut(edges: DataFrame, seed: int, steps: int) -> tuple[DataFrame, DataFrame]:
     """The nodes that merge into a `root`, and the edges that remain between the merged nodes, each with its piece."""
     nodes = materialize(

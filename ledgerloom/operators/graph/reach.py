@@ -1,35 +1,62 @@
 """Reachability along edges that must be taken in time order."""
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.graph.in_task import NEVER, TASK_EDGES, follow_in_time, in_shares
-from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring
+from ledgerloom.operators.materialize import LoopState, lookup, materialize_measuring, scratch_table
+
+LEAST_SLICES = 4
+TASKS_PER_SLICE = 256
 
 
 def earliest_arrivals(edges: DataFrame, sources: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """The earliest `arrival` at each `node` that the distinct source nodes reach; theirs precedes every time.
 
-    An edge can be taken if its integer `time` is not before the arrival at its `src`. Edges are laid out in time
-    order, so a path passes through each task's share at most once, and a task follows all of it that lies there.
-    Each pass starts only from the arrivals that the pass before improved.
+    An edge can be taken if its integer `time` is not before the arrival at its `src`. Time is cut into slices of
+    equally many edges, which are swept forward once: what a slice reaches is final, and no later one reads its
+    edges. The number of slices and tasks follows from the number of edges, not from the session's partitions.
     """
-    timeline = materialize(edges.repartitionByRange("time", "src", "dst").sortWithinPartitions("time"))
-    start = -int(NEVER)
-    arrivals = sources.select("node", F.lit(start).alias("arrival"), F.lit(True).alias("is_new"))
-    while start is not None:
-        frontier = lookup(arrivals.where("is_new").selectExpr("node AS src", "arrival"))
-        offers = (
-            timeline.where(F.col("time") >= start)
-            .join(frontier, "src", "left")
-            .mapInArrow(in_shares(follow_in_time, task_edges), "node binary, arrival bigint")
-        )
+    timeline = scratch_table(edges.sort("time", "src", "dst"), "timeline")
+    tasks = math.ceil(timeline.count() / task_edges)
+    slices = max(LEAST_SLICES, math.ceil(tasks / TASKS_PER_SLICE))
+    fractions = [number / slices for number in range(1, slices + 1)]
+    (ends,) = timeline.agg(F.percentile_approx("time", fractions, 100 * slices)).first()
+
+    state, reached = LoopState(edges.sparkSession), sources.select("node", F.lit(-int(NEVER)).alias("arrival"))
+    for after, end in itertools.pairwise([-int(NEVER), *sorted(set(ends or []))]):
+        in_slice = timeline.where((F.col("time") > after) & (F.col("time") <= end))
+        newly_reached = _reached_in_slice(in_slice, lookup(reached), math.ceil(tasks / slices), task_edges)
+        reached, _ = state.store(reached.unionByName(newly_reached), nodes=F.count("*"))
+    return reached
+
+
+def _reached_in_slice(edges: DataFrame, reached: DataFrame, tasks: int, task_edges: int) -> DataFrame:
+    """Each task follows all of a path that lies in its share, and passes repeat while shares extend each other's."""
+    undecided, measured = materialize_measuring(
+        edges.join(reached.selectExpr("node AS dst"), "dst", "left_anti")
+        .join(reached.withColumnRenamed("node", "src"), "src", "left")
+        .repartitionByRange(tasks, "time", "src", "dst")
+        .sortWithinPartitions("time"),
+        edges=F.count("*"),
+    )
+    is_one_share = tasks == 1 and measured["edges"] <= task_edges
+    seeded, arrivals = undecided, reached.limit(0)
+    while True:
+        offers = seeded.mapInArrow(in_shares(follow_in_time, task_edges), "node binary, arrival bigint")
+        if is_one_share:
+            return offers
         improved = (
             union_all([arrivals.selectExpr("node", "arrival", "arrival AS known"), offers])
             .groupBy("node")
             .agg(F.min("arrival").alias("arrival"), F.expr("min(arrival) IS DISTINCT FROM min(known) AS is_new"))
         )
         arrivals, measured = materialize_measuring(improved, start=F.expr("min(IF(is_new, arrival, NULL))"))
-        start = measured["start"]
-    return arrivals.drop("is_new")
+        if measured["start"] is None:
+            return arrivals.drop("is_new")
+        frontier = lookup(arrivals.where("is_new").selectExpr("node AS src", "arrival"))
+        seeded = undecided.drop("arrival").where(F.col("time") >= measured["start"]).join(frontier, "src", "left")

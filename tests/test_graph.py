@@ -2,10 +2,12 @@
 
 import itertools
 import random
+from unittest import mock
 
 import pytest
 
 from ledgerloom.operators import graph
+from ledgerloom.operators.graph import reach
 from ledgerloom.operators.materialize import LoopState
 from tests.support import graphs
 from tests.support.compare import assert_same_rows
@@ -47,19 +49,21 @@ def test_strong_components_stay_within_their_scope(spark, task_edges, exact_step
 
 
 def test_marks_do_not_crawl_around_rings_that_they_enter_from_outside(spark, monkeypatch):
-    ring, edges = 400, []
+    # Every ring drains into one small cycle, so that the graph is a single piece and has to be cut.
+    ring, edges = 400, [(b"drain", b"back"), (b"back", b"drain")]
     for lasso in range(8):
         nodes = [f"{lasso}-{place}".encode() for place in range(2 * ring)]
-        edges += itertools.pairwise([*nodes, nodes[ring]])
+        edges += itertools.pairwise([*nodes, nodes[ring], b"drain"])
     steps, store = itertools.count(), LoopState.store
 
     def counted_store(state, rows, **aggregates):
-        assert next(steps) < 60, "too many steps"
+        assert "changes" not in aggregates or next(steps) < 60, "too many steps"
         return store(state, rows, **aggregates)
 
     monkeypatch.setattr(LoopState, "store", counted_store)
     rows = frame(spark, "scope binary, src binary, dst binary", [(b"", *edge) for edge in edges])
-    assert_same_rows(graph.strong_components(rows, task_edges=1000).groupBy("size").count(), [(ring, 8 * ring)])
+    sizes = graph.strong_components(rows, task_edges=1000).groupBy("size").count()
+    assert_same_rows(sizes, [(ring, 8 * ring), (2, 2)])
 
 
 def test_page_rank_with_a_hub_in_several_bundles(spark):
@@ -78,3 +82,13 @@ def test_earliest_arrivals_respect_time_and_follow_ties(spark, task_edges):
     expected = [(node, time) for node, time in graphs.arrivals(edges, sources).items() if node not in sources]
     assert len(expected) > 200
     assert_same_rows(found.where("arrival >= 0"), expected)
+
+
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_a_trail_takes_one_pass_per_slice_of_time_whatever_the_partitions(spark, monkeypatch, partitions):
+    session, passes = spark.newSession(), mock.Mock(wraps=reach.in_shares)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    monkeypatch.setattr(reach, "in_shares", passes)
+    chain = session.range(5000).selectExpr("binary(string(id)) AS src", "binary(string(id + 1)) AS dst", "id AS time")
+    assert graph.earliest_arrivals(chain, frame(session, "node binary", [(b"0",)])).count() == 5001
+    assert passes.call_count == reach.LEAST_SLICES
