@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.protocols import join_protocol
@@ -14,6 +14,11 @@ BLOCK_LOOKBACK_DAYS = 7
 ACTIVITY_LOOKBACK_DAYS = 1
 
 
+def lookback_dates(as_of: dt.datetime, days: int) -> Column:
+    """Whether a `date` has any time within the lookback."""
+    return F.col("date").between((as_of - dt.timedelta(days)).date(), (as_of - dt.timedelta.resolution).date())
+
+
 def within_lookback(rows: DataFrame, time: str, as_of: dt.datetime, days: int) -> DataFrame:
     """Rows from `days` before `as_of`, included, up to `as_of`, excluded."""
     return rows.where((F.col(time) >= instant(as_of - dt.timedelta(days))) & (F.col(time) < instant(as_of)))

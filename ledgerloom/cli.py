@@ -1,9 +1,10 @@
-"""The command line: run, preview and refresh jobs, load uploads and run the data tests."""
+"""The command line: run, preview and refresh jobs, merge the mart, load uploads and run the data tests."""
 
 import argparse
 import datetime as dt
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -12,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.times import utc_now
 from ledgerloom.operators.materialize import materialize
-from ledgerloom.plans import quality, saved
+from ledgerloom.plans import ledger, quality, saved
 from ledgerloom.plans.catalog import JOBS
 from ledgerloom.session import build_session
+from ledgerloom.sources.feeds import ChangedFeedError
 from ledgerloom.sources.schemas import SchemaError
+from ledgerloom.sources.sql_files import FailedQueryError, UnknownQueryError
 from ledgerloom.sources.uploads import ingest_csv_tables
 from ledgerloom.sources.warehouse import Warehouse
 
 REPORT_ROWS = 1000
+_MISTAKES = (AnalysisException, ChangedFeedError, FailedQueryError, FileNotFoundError, SchemaError, UnknownQueryError)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -33,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     try:
         succeeded = options.handler(build_session(options.master), options)
-    except (AnalysisException, FileNotFoundError, SchemaError, saved.UnknownQueryError) as mistake:
+    except _MISTAKES as mistake:
         raise SystemExit(str(mistake)) from mistake
     return 0 if succeeded else 1
 
@@ -64,14 +68,17 @@ def _parser() -> argparse.ArgumentParser:
             "--as-of", type=dt.datetime.fromisoformat, default=utc_now(), help="the UTC end of extracts; by default now"
         )
     command("upload", _upload, source="--folder")
-    command("test", _test)
+    command("merge", _merge).add_argument(
+        "--lookback-days", type=int, default=ledger.MERGE_LOOKBACK_DAYS, help="how far before the last run to start"
+    )
+    command("test", _test).add_argument("--sql", help="a folder with .yml files of your own tests, and saved queries")
     return parser
 
 
 def job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, Any]:
     """Turn NAME=VALUE texts into keyword arguments, typed like the job's defaults. 'none' stands for None."""
     parameters = inspect.signature(job).parameters.values()
-    defaults = {item.name: item.default for item in parameters if item.default not in (None, item.empty)}
+    defaults = {item.name: item.default for item in parameters if item.default is not item.empty}
     arguments = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
@@ -87,6 +94,10 @@ def job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
 def _parse_like(default: Any, text: str) -> Any:
     if text == "none":
         return None
+    if default is None:
+        return dt.datetime.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d[ T\d:.]*", text) else text
+    if isinstance(default, bool):
+        return bool(["false", "true"].index(text))
     if isinstance(default, tuple):
         return tuple(_parse_like(default[0], item) for item in text.split(","))
     return type(default).fromisoformat(text) if isinstance(default, dt.date) else type(default)(text)
@@ -127,8 +138,17 @@ def _upload(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Bring the scheduled mart up to the present, from the last run that it shows."""
+    ledger.scheduled_mart_run(spark, options.data, options.warehouse, (), options.lookback_days)
+    return True
+
+
 def _test(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Run the declared data tests."""
-    outcomes = materialize(quality.declared_data_tests(spark, options.data, options.warehouse))
+    """Run the built-in data tests, or those that a folder declares."""
+    if options.sql:
+        outcomes = saved.user_declared_tests(spark, options.data, options.warehouse, options.sql)
+    else:
+        outcomes = materialize(quality.declared_data_tests(spark, options.data, options.warehouse))
     outcomes.show(REPORT_ROWS, truncate=False)
-    return outcomes.where("NOT passed").isEmpty()
+    return outcomes.where("status != 'passed'" if options.sql else "NOT passed").isEmpty()

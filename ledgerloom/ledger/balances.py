@@ -17,6 +17,7 @@ from ledgerloom.ledger import decode
 from ledgerloom.ledger.enrich import attribute_user, join_accumulators, join_liquidators, join_pool, join_sender
 from ledgerloom.ledger.prices import price_with_fallback
 from ledgerloom.ledger.protocol import ProtocolSpec
+from ledgerloom.operators.keys import key_filter
 
 _BALANCE_NAMES = {
     "collateral_token": "asset",
@@ -120,13 +121,21 @@ def weighted_ledger(
     pools: DataFrame,
     spec: ProtocolSpec,
     dates: Column | None = None,
+    log_of_dates: DataFrame | None = None,
 ) -> DataFrame:
-    """`weigh_events` over the raw log. `dates` is a condition on `date` that narrows the scans."""
-    events, accumulators = decode.lending_events(log, spec), decode.decode_rate_accumulators(log, spec)
+    """`weigh_events` over the raw log, for all dates or those that meet the condition `dates`.
+
+    `log_of_dates` is a part of the log that holds those dates and is cheaper to read. Transactions and liquidators
+    may be dated otherwise than their events, so they are narrowed by hash instead, before they are shuffled.
+    """
+    part = log if log_of_dates is None else log_of_dates
     if dates is not None:
-        events, accumulators = events.where(dates), accumulators.where(dates)
-    senders = decode.filter_from_date(transactions, spec.start_date)
-    return weigh_events(events, senders, decode.transaction_liquidators(log, spec), accumulators, prices, pools)
+        part = part.withColumn("date", F.to_date("block_time")).where(dates).drop("date")
+    with_events = key_filter(decode.lending_log(part, spec), "transaction_hash")
+    senders = with_events(decode.filter_from_date(transactions, spec.start_date))
+    liquidators = with_events(decode.liquidator_mentions(log, spec)).drop("date").distinct()
+    events, accumulators = decode.lending_events(part, spec), decode.decode_rate_accumulators(part, spec)
+    return weigh_events(events, senders, liquidators, accumulators, prices, pools)
 
 
 def _amount_totals() -> list[Column]:
@@ -184,6 +193,7 @@ def daily_user_balances(
     pools: DataFrame,
     spec: ProtocolSpec,
     dates: Column | None = None,
+    log_of_dates: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per date, user and labelled token pair, from the raw log."""
-    return total_balances(weighted_ledger(log, transactions, prices, pools, spec, dates))
+    """One row per date, user and labelled token pair, from the raw log. The options are those of `weighted_ledger`."""
+    return total_balances(weighted_ledger(log, transactions, prices, pools, spec, dates, log_of_dates))

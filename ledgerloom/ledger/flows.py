@@ -59,9 +59,8 @@ def attribute_flows(events: DataFrame, transactions: DataFrame) -> DataFrame:
 def position_flows(log: DataFrame, transactions: DataFrame, spec: ProtocolSpec) -> DataFrame:
     """One row per distinct lending event.
 
-    Copies are dropped before the join, so even a flood of them shrinks within each task. The amounts are left out of
-    the comparison, which lets Spark skip the payload for analyses that do not use them.
+    Copies meet in the join by transaction, so dropping them after it needs no second shuffle. The amounts are left
+    out of the comparison, which lets Spark skip the payload for analyses that do not use them.
     """
-    events = signed_events(log, spec)
-    identity = [name for name in events.columns if name not in _CHANGES]
-    return attribute_flows(events.dropDuplicates(identity), transactions)
+    flows = attribute_flows(signed_events(log, spec), transactions)
+    return flows.dropDuplicates([name for name in flows.columns if name not in _CHANGES])

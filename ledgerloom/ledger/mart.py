@@ -1,20 +1,21 @@
 """The balance mart: daily balances as fixed-point values, stored by date and kept current by merging."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant, utc_now
 from ledgerloom.ledger.enrich import scale_token_amounts
-from ledgerloom.operators.materialize import materialize
-from ledgerloom.sources.merge import merge_upsert
+from ledgerloom.operators.keys import without_keys
 from ledgerloom.sources.warehouse import Warehouse
 
 STAGING_TABLE = "stg_balances"
 MART_TABLE = "balances_mart"
-REJECTS_TABLE = "balances_mart_rejects"
+# A rebuilt mart may repeat keys, so the marts that are merged by key are tables of their own.
+MERGED_TABLE = "balances_mart_merged"
+SCHEDULED_TABLE = "balances_mart_scheduled"
 
 DECLARED_KEY = ["date", "user", "asset"]
 # A user can borrow several tokens against one asset on a day, so the declared key is too short to merge by.
@@ -94,30 +95,55 @@ def key_collisions(balances: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_mart(balances: DataFrame, warehouse: Warehouse, at: dt.datetime | None = None) -> None:
-    """Store the balances as the staging model, replace the mart from it, and set aside what does not fit."""
-    at = at or utc_now()
+def rejects_table(table: str) -> str:
+    """Where the rows that were set aside from a mart are kept."""
+    return f"{table}_rejects"
+
+
+def rebuild_mart(
+    balances: DataFrame, warehouse: Warehouse, at: dt.datetime | None = None, required: Sequence[str] = tuple(MERGE_KEY)
+) -> dict[str, int]:
+    """Store the balances as the staging model, replace the mart from it, and set aside what does not fit.
+
+    Returns the number of nulls in each `required` column of the mart, counted while it is written.
+    """
+    at, nulls = at or utc_now(), Observation()
     staged = warehouse.save(STAGING_TABLE, balances)
-    _store_rejects(staged.where(~fits_fixed_point()).withColumn("reason", F.lit("oversized")), warehouse, at)
-    warehouse.table(MART_TABLE, "date").replace(balances_mart(staged, at))
+    oversized = staged.where(~fits_fixed_point()).withColumn("reason", F.lit("oversized"))
+    _store_rejects(oversized, warehouse, MART_TABLE, at)
+    rows = balances_mart(staged, at).observe(nulls, *(F.count_if(F.isnull(name)).alias(name) for name in required))
+    warehouse.table(MART_TABLE, "date").replace(rows)
+    return nulls.get
 
 
-def merge_into_mart(balances: DataFrame, warehouse: Warehouse, at: dt.datetime | None = None) -> None:
-    """Merge a run's balances into the mart by key, creating it on the first run.
+def merge_into_mart(
+    balances: DataFrame, warehouse: Warehouse, at: dt.datetime | None = None, table: str = MERGED_TABLE
+) -> None:
+    """Merge a run's balances into a mart by key, creating it on the first run.
 
     Oversized rows, and all rows that share a key, go to the rejects table instead. Only the dates in the run are
     rewritten, and repeating a run, finished or not, changes nothing more.
     """
-    at = at or utc_now()
+    at, stored = at or utc_now(), warehouse.table(table, "date")
     # Rows of one key differ only in their tokens' labels of that day, so the window holds very few.
     fitting_rows = F.count_if(fits_fixed_point()).over(Window.partitionBy(*MERGE_KEY))
     reason = F.when(~fits_fixed_point(), "oversized").when(fitting_rows > 1, "repeated_key")
-    judged = materialize(balances.withColumn("reason", reason))
-    _store_rejects(judged.where("reason IS NOT NULL"), warehouse, at)
-    merge_upsert(warehouse.table(MART_TABLE, "date"), balances_mart(judged.where("reason IS NULL"), at), MERGE_KEY)
+    judged, dates = stored.stage(balances.withColumn("reason", reason))
+    _store_rejects(judged.where("reason IS NOT NULL"), warehouse, table, at)
+    batch = balances_mart(judged.where("reason IS NULL"), at)
+    if not stored.exists():
+        stored.replace(batch)
+    elif dates:
+        stored.replace_partitions(without_keys(stored.read(dates), batch, MERGE_KEY).unionByName(batch), dates)
+
+
+def last_run(warehouse: Warehouse, table: str) -> dt.datetime | None:
+    """The newest load time in a mart; None if it has no rows."""
+    stored = warehouse.table(table)
+    return stored.read().agg(F.max("_extracted_at")).first()[0] if stored.exists() else None
 
 
-def _store_rejects(rejects: DataFrame, warehouse: Warehouse, at: dt.datetime) -> None:
+def _store_rejects(rejects: DataFrame, warehouse: Warehouse, table: str, at: dt.datetime) -> None:
     """File the rejects under their run, so that a repeated run replaces its own and keeps those of others."""
     run = at.strftime("%Y%m%d%H%M%S")
-    warehouse.table(REJECTS_TABLE, "run").replace_partitions(rejects.withColumn("run", F.lit(int(run))), [run])
+    warehouse.table(rejects_table(table), "run").replace_partitions(rejects.withColumn("run", F.lit(int(run))), [run])

@@ -2,14 +2,23 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import as_hex, union_all
+from ledgerloom.operators.frames import as_hex, quoted, union_all
 from ledgerloom.operators.keys import repeated_keys
 
 
+class DataTest(NamedTuple):
+    """One test of one column, by name."""
+
+    relation: str
+    column_name: str
+    test: str
+
+
 @dataclass(frozen=True)
 class Expectations:
     """The columns of one relation that must never be null, and those that must each be unique."""
@@ -67,18 +76,41 @@ def failing_rows(relations: Mapping[str, DataFrame], declared: Mapping[str, Expe
     def failures(name: str, rows: DataFrame) -> Iterator[DataFrame]:
         failure = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("failure")
         if required := declared[name].not_null:
-            nulls = [F.when(F.isnull(column), column) for column in required]
+            nulls = [F.when(F.isnull(quoted(column)), column) for column in required]
             offenders = as_hex(rows.where(F.coalesce(*nulls).isNotNull()))
             column_names = F.explode(F.array_compact(F.array(*nulls))).alias("column_name")
             yield _label(offenders.select(column_names, failure), name, "not_null")
         for column in declared[name].unique:
-            repeats = as_hex(check_unique(rows, [column]))
+            repeats = as_hex(check_unique(rows.selectExpr(f"{quoted(column)} AS value"), ["value"]))
+            repeats = repeats.withColumnRenamed("value", column)
             yield _label(repeats.select(F.lit(column).alias("column_name"), failure), name, "unique")
 
     found = union_all(failure for name, rows in relations.items() for failure in failures(name, rows))
     return found.select("relation", "column_name", "test", "failure")
 
 
+def count_failures(
+    relations: Mapping[str, DataFrame], declared: Mapping[str, Expectations], failures: DataFrame
+) -> DataFrame:
+    """The report of `run_checks` from stored `failing_rows`. Of the relations, only the number of rows is read."""
+
+    def tests(name: str, rows: DataFrame) -> DataFrame:
+        listed = [
+            F.struct(F.lit(name).alias("relation"), F.lit(column).alias("column_name"), F.lit(test).alias("test"))
+            for test, columns in vars(declared[name]).items()
+            for column in columns
+        ]
+        return rows.agg(F.count("*").alias("checked_rows")).select(F.inline(F.array(*listed)), "checked_rows")
+
+    counted = [*(tests(name, rows) for name, rows in relations.items()), failures.select(*DataTest._fields)]
+    return (
+        union_all(counted)
+        .groupBy(*DataTest._fields)
+        .agg(F.max("checked_rows").alias("checked_rows"), F.expr("count_if(checked_rows IS NULL) AS failures"))
+        .withColumn("passed", F.col("failures") == 0)
+    )
+
+
 def check_link(children: DataFrame, link: str, time: str, parents: DataFrame, key: str) -> DataFrame:
     """Per date of `time`, how many rows have a null `link`, or one that is no `key` of `parents`."""
     links = children.groupBy(F.to_date(time).alias("date"), F.col(link).alias("key")).count()

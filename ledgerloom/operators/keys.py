@@ -1,10 +1,13 @@
 """Working with keys in which null is a value like any other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.materialize import materialize
+
+FILTER_WORDS = 2**21
 _KEY = "_key"
 
 
@@ -19,6 +22,19 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_null_safe(rows, others.select(*keys), keys, "left_anti")
 
 
+def key_filter(wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops, without a shuffle, most rows whose `key` is not in `wanted`, and none whose key is.
+
+    This is a blocked Bloom filter of at most `words` 64-bit words, which bounds the broadcast for any number of keys.
+    By default it lets through 1% of other rows at ten million keys, and stops helping beyond a hundred million.
+    """
+    word = F.expr(f"pmod(xxhash64({key}), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (46, 52, 58)))
+    held = F.broadcast(materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    may_be_held = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return lambda rows: rows.join(held, may_be_held, "left_semi")
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that several rows share, with their `row_count`."""
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")

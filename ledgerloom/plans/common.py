@@ -4,6 +4,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.ledger import balances, decode, flows
 from ledgerloom.operators.checks import Expectations, run_checks
@@ -45,10 +46,14 @@ def weighted_ledger_of(inputs: Inputs) -> DataFrame:
 
 def balances_of(inputs: Inputs, known_at: dt.datetime | None = None, dates: Column | None = None) -> DataFrame:
     """The daily balances, optionally from only what had arrived by `known_at` and for only some `dates`."""
-    feeds = [inputs.log, inputs.transactions]
-    if known_at is not None:
-        feeds = [ingested_before(feed, known_at) for feed in feeds]
-    return balances.daily_user_balances(*feeds, inputs.prices, inputs.pools, inputs.spec, dates)
+    since_launch = F.col("date") >= inputs.spec.start_date
+    feeds = [
+        inputs.log,
+        inputs.read("chain_transactions", since_launch),
+        inputs.read("chain_events", since_launch if dates is None else since_launch & dates),
+    ]
+    whole, transactions, part = feeds if known_at is None else (ingested_before(feed, known_at) for feed in feeds)
+    return balances.daily_user_balances(whole, transactions, inputs.prices, inputs.pools, inputs.spec, dates, part)
 
 
 def report(title: str, summary: DataFrame) -> None:

@@ -33,7 +33,7 @@ def event_log_landing(
     overlap_days: int = DELIVERY_OVERLAP_DAYS,
 ) -> DataFrame:
     """Land the log by date in two overlapping deliveries, each event once, and summarise what is stored."""
-    log, path = Inputs(spark, data_dir).log, Warehouse(spark, warehouse_dir).path("event_log")
+    log, path = Inputs(spark, data_dir).log, Warehouse(spark, warehouse_dir).path(landing.LANDED_TABLE)
     second_delivery_start = instant(first_delivery_end - dt.timedelta(overlap_days))
     landing.land_delivery(ingested_before(log, first_delivery_end), path)
     landing.land_delivery(log.where(F.col("ingested_at") >= second_delivery_start), path)
@@ -48,7 +48,8 @@ def recent_blocks(
     lookback_days: int = extracts.BLOCK_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Store and test the last week's blocks."""
-    extract = extracts.recent_blocks(Inputs(spark, data_dir).blocks, as_of, lookback_days)
+    source = Inputs(spark, data_dir).read("raw_blocks", extracts.lookback_dates(as_of, lookback_days))
+    extract = extracts.recent_blocks(source, as_of, lookback_days)
     return _store_and_test(extract, "recent_blocks", "raw_blocks", warehouse_dir)
 
 
@@ -61,7 +62,8 @@ def recent_token_transfers(
 ) -> DataFrame:
     """Store and test the last day's token transfers, in raw units and whole tokens."""
     inputs = Inputs(spark, data_dir)
-    extract = extracts.recent_token_transfers(inputs.transfers, inputs.prices, as_of, lookback_days)
+    source = inputs.read("token_transfers", extracts.lookback_dates(as_of, lookback_days))
+    extract = extracts.recent_token_transfers(source, inputs.prices, as_of, lookback_days)
     return _store_and_test(extract, "recent_token_transfers", "token_transfers", warehouse_dir)
 
 
@@ -74,7 +76,8 @@ def recent_protocol_transactions(
 ) -> DataFrame:
     """Store and test the last day's calls to known protocols, with their value and fee."""
     inputs = Inputs(spark, data_dir)
-    extract = extracts.protocol_transactions(inputs.calls, inputs.contracts, as_of, lookback_days)
+    source = inputs.read("contract_calls", extracts.lookback_dates(as_of, lookback_days))
+    extract = extracts.protocol_transactions(source, inputs.contracts, as_of, lookback_days)
     return _store_and_test(extract, "recent_protocol_transactions", "contract_calls", warehouse_dir)
 
 
@@ -82,9 +85,10 @@ def block_history_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: Sequence[dt.datetime] = HISTORY_RUNS
 ) -> DataFrame:
     """Fold weekly block extracts, taken as of each of `runs`, into a history with one row per number."""
-    source, warehouse = Inputs(spark, data_dir).blocks, Warehouse(spark, warehouse_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     history = warehouse.table("block_history", blocks.HISTORY_PARTITION)
     for as_of in runs:
+        source = inputs.read("raw_blocks", extracts.lookback_dates(as_of, extracts.BLOCK_LOOKBACK_DAYS))
         blocks.upsert_history(history, extracts.recent_blocks(source, as_of))
     return as_hex(warehouse.read_saved_result("block_history").drop(blocks.HISTORY_PARTITION))
 

@@ -1,18 +1,25 @@
 """From the raw log to the daily balances and the mart."""
 
 import datetime as dt
+import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.times import instant, utc_now
 from ledgerloom.ledger import decode, enrich, mart
 from ledgerloom.operators.frames import as_hex
-from ledgerloom.plans.common import FIRST_PUBLICATION, accumulators_of, balances_of, flows_of, report_tests
+from ledgerloom.plans.common import DECLARED_TESTS, FIRST_PUBLICATION, accumulators_of, balances_of, flows_of
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.sources.landing import LANDED_TABLE, read_landed
 from ledgerloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SECOND_PUBLICATION = dt.datetime(2024, 12, 31)
 MERGE_LOOKBACK_DAYS = 7
+EARLIER_RUNS = (dt.datetime(2024, 9, 15), dt.datetime(2024, 9, 18), dt.datetime(2024, 10, 20))
 
 
 def position_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,18 +56,26 @@ def position_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_hex(flows_of(Inputs(spark, data_dir)))
 
 
-def daily_user_balances(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Total each user's supply and borrowing per day and token pair, and store the result under this name."""
-    return as_hex(Warehouse(spark, warehouse_dir).save("daily_user_balances", balances_of(Inputs(spark, data_dir))))
+def daily_user_balances(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, from_landed_log: bool = False
+) -> DataFrame:
+    """Total each user's supply and borrowing per day and token pair, and store the result under this name.
+
+    With `from_landed_log` the events come from the warehouse's landed log, where a redelivered one counts once.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if from_landed_log and LANDED_TABLE not in warehouse.names():
+        raise FileNotFoundError(f"no log has been landed in {warehouse.root}; run event_log_landing first")
+    landed = {"chain_events": read_landed(spark, warehouse.path(LANDED_TABLE))} if from_landed_log else None
+    return as_hex(warehouse.save("daily_user_balances", balances_of(Inputs(spark, data_dir, landed))))
 
 
 def balances_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the staging model and the fixed-point mart from all data, and test the mart."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    mart.rebuild_mart(balances_of(Inputs(spark, data_dir)), warehouse)
-    stored = warehouse.read_saved_result(mart.MART_TABLE)
-    report_tests("balances_mart", stored)
-    return _presented(stored)
+    warehouse, required = Warehouse(spark, warehouse_dir), DECLARED_TESTS["balances_mart"].not_null
+    for column, nulls in mart.rebuild_mart(balances_of(Inputs(spark, data_dir)), warehouse, required=required).items():
+        log.info("data test: column_name=%s, test=not_null, failures=%d, passed=%s", column, nulls, not nulls)
+    return _presented(warehouse.read_saved_result(mart.MART_TABLE))
 
 
 def balances_mart_merge(
@@ -76,11 +91,40 @@ def balances_mart_merge(
     A mart that does not exist yet is first loaded as it stood at the previous run.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    if not warehouse.table(mart.MART_TABLE).exists():
+    if not warehouse.table(mart.MERGED_TABLE).exists():
         mart.merge_into_mart(balances_of(inputs, known_at=previous_run), warehouse, previous_run)
-    dates = None if lookback_days is None else F.col("date") >= previous_run.date() - dt.timedelta(lookback_days)
-    mart.merge_into_mart(balances_of(inputs, dates=dates), warehouse, this_run)
-    return _presented(warehouse.read_saved_result(mart.MART_TABLE))
+    mart.merge_into_mart(balances_of(inputs, dates=_dates_to_merge(previous_run, lookback_days)), warehouse, this_run)
+    return _presented(warehouse.read_saved_result(mart.MERGED_TABLE))
+
+
+def scheduled_mart_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    earlier_runs: Sequence[dt.datetime] | None = EARLIER_RUNS,
+    lookback_days: int | None = MERGE_LOOKBACK_DAYS,
+    clock: dt.datetime | None = None,
+) -> DataFrame:
+    """The daily job: catch the mart up from the last run that it shows, and stamp what is merged with the present.
+
+    A run sees what had arrived by its clock, so `earlier_runs` can first replay the past; give none for a plain
+    daily run. A run that the table already shows, or has passed, does nothing. `last_run` counts the runs from 1.
+    """
+    inputs, warehouse, earlier_runs = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), earlier_runs or ()
+    for at in (*earlier_runs, clock or utc_now()):
+        previous = mart.last_run(warehouse, mart.SCHEDULED_TABLE)
+        if previous is None or previous < at:
+            balances = balances_of(inputs, known_at=at, dates=_dates_to_merge(previous, lookback_days))
+            mart.merge_into_mart(balances, warehouse, at, mart.SCHEDULED_TABLE)
+    numbers = (F.when(F.col("_extracted_at") <= instant(at), number) for number, at in enumerate(earlier_runs, 1))
+    stored = _presented(warehouse.read_saved_result(mart.SCHEDULED_TABLE))
+    return stored.withColumn("last_run", F.coalesce(*numbers, F.lit(len(earlier_runs) + 1)))
+
+
+def _dates_to_merge(previous_run: dt.datetime | None, lookback_days: int | None) -> Column | None:
+    if previous_run is None or lookback_days is None:
+        return None
+    return F.col("date") >= previous_run.date() - dt.timedelta(lookback_days)
 
 
 def _presented(stored: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.analytics import loans, positions
+from ledgerloom.analytics import loans, positions, stress
 from ledgerloom.analytics.rates import daily_closes
 from ledgerloom.operators.frames import as_hex
 from ledgerloom.plans.common import accumulators_of, events_of, flows_of
@@ -32,6 +32,13 @@ def position_loan_to_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_hex(positions.loan_to_value(flows_of(inputs), daily_closes(accumulators_of(inputs)), inputs.prices))
 
 
+def pool_stress_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The debt that each pool would have left uncovered if a past day's price moves hit its open loans."""
+    inputs = Inputs(spark, data_dir)
+    open_loans = positions.loan_to_value(flows_of(inputs), daily_closes(accumulators_of(inputs)), inputs.prices)
+    return as_hex(stress.pool_stress_losses(open_loans, inputs.prices))
+
+
 def time_weighted_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's mean monthly balance of a token and share of the total, for sharing out rewards."""
     return as_hex(positions.time_weighted_supply(flows_of(Inputs(spark, data_dir))))

@@ -29,8 +29,9 @@ def declared_data_tests(spark: SparkSession, data_dir: str, warehouse_dir: str |
     balances = materialize(balances_of(inputs))
     models = {"daily_user_balances": balances, "balances_mart": mart.balances_mart(balances)}
     relations = {name: models[name] if name in models else inputs.read(name) for name in DECLARED_TESTS}
-    Warehouse(spark, warehouse_dir).save("data_test_failures", checks.failing_rows(relations, DECLARED_TESTS))
-    return checks.run_checks(relations, DECLARED_TESTS)
+    failing = checks.failing_rows(relations, DECLARED_TESTS)
+    failures = Warehouse(spark, warehouse_dir).save("data_test_failures", failing)
+    return checks.count_failures(relations, DECLARED_TESTS, failures)
 
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str, table: str = "contract_calls") -> DataFrame:

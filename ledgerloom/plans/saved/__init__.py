@@ -1,18 +1,36 @@
-"""Saved queries: the results that are kept fresh in the warehouse, and previews of them."""
+"""Saved queries: the results that are kept fresh in the warehouse, previews and tests of them, and jobs they feed.
+
+Analysts' own SQL files and test declarations come from the folder `sql_dir`, or else from the table `query_files`.
+"""
 
 import datetime as dt
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.analytics import extracts
-from ledgerloom.operators import profile
-from ledgerloom.operators.frames import as_hex, literal_frame
+from ledgerloom.ledger import mart
+from ledgerloom.operators import checks, profile
+from ledgerloom.operators.frames import as_hex, literal_frame, union_all
 from ledgerloom.operators.materialize import materialize
 from ledgerloom.plans.common import EXTRACT_AS_OF, balances_of, report
-from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.sql_files import read_sql_files, run_sql
+from ledgerloom.session import isolated_session
+from ledgerloom.sources import uploads
+from ledgerloom.sources.declarations import declared_tests
+from ledgerloom.sources.inputs import Inputs, as_declared
+from ledgerloom.sources.schemas import SCHEMAS, SchemaError
+from ledgerloom.sources.sql_files import (
+    FailedQueryError,
+    Outcome,
+    Refresh,
+    UnknownQueryError,
+    export_texts,
+    read_texts,
+)
 from ledgerloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,26 +54,44 @@ REFRESH_LIST = (
     "recent_protocol_transactions",
 )
 _OUTCOME_SCHEMA = "query_name string, run_order int, status string, row_count bigint, error string"
+_FILE_OUTCOME_SCHEMA = "file_name string, status string, row_count bigint, column_names string, error string"
+_TEST_SCHEMA = "relation string, column_name string, test string"
+_TEST_OUTCOME_SCHEMA = f"{_TEST_SCHEMA}, status string, checked_rows bigint, failures bigint"
 
 
-class UnknownQueryError(LookupError):
-    """A name that no saved query has."""
-
-
-def _definitions(warehouse: Warehouse, sql_dir: str | None) -> dict[str, Definition]:
-    """The built-in queries and those in a folder of SQL files."""
-    texts = read_sql_files(warehouse.spark, sql_dir) if sql_dir else {}
+def _query_folder(spark: SparkSession, data_dir: str, sql_dir: str | None) -> str:
+    return sql_dir or export_texts(Inputs(spark, data_dir).read("query_files"))
 
-    def from_sql(text: str) -> Definition:
-        return lambda inputs, _: run_sql(text, inputs, warehouse)
 
-    return SAVED_QUERIES | {name: from_sql(text) for name, text in texts.items()}
+def _start_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    sql_dir: str | None,
+    as_of: dt.datetime | None = None,
+    stores: bool = True,
+) -> Refresh:
+    """A refresh whose files may read the inputs, the uploads, the daily balances, the mart and each other.
+
+    With `as_of` they may also read the extracts as of that time, and anything else that the warehouse holds.
+    """
+    session = isolated_session(spark) if sql_dir else spark
+    inputs, warehouse = Inputs(session, data_dir), Warehouse(session, warehouse_dir)
+    built_in = SAVED_QUERIES if as_of else ["daily_user_balances"]
+    models = {name: partial(SAVED_QUERIES[name], inputs, as_of) for name in built_in}
+    models[mart.MART_TABLE] = lambda: mart.balances_mart(refresh.relation("daily_user_balances"))
 
+    def find_other(name: str) -> DataFrame | None:
+        if name.startswith(uploads.TABLE_PREFIX) and stores and inputs.holds("upload_lines"):
+            uploads.load_upload(inputs.upload_lines, name.removeprefix(uploads.TABLE_PREFIX), warehouse)
+        is_readable = as_of or name.startswith(uploads.TABLE_PREFIX)
+        stored = (warehouse.table(entry) for entry in warehouse.names() if is_readable and entry.lower() == name)
+        return next((table.read() for table in stored if table.exists()), None)
 
-def _find(definitions: dict[str, Definition], name: str) -> Definition:
-    if name not in definitions:
-        raise UnknownQueryError(f"no saved query is named {name!r}; there are {', '.join(definitions)}")
-    return definitions[name]
+    files = read_texts(session, sql_dir, ".sql") if sql_dir else {}
+    tables = {name: partial(inputs.read, name) for name in SCHEMAS}
+    refresh = Refresh(warehouse, files, tables, models, find_other, stores)
+    return refresh
 
 
 def refresh_saved_results(
@@ -68,22 +104,105 @@ def refresh_saved_results(
 ) -> DataFrame:
     """Refresh the stored results of saved queries and report each outcome. One that fails keeps its old result.
 
-    With `names` set to None all queries run, the built-in ones first, so that SQL files see their fresh results.
+    With `names` set to None all queries run. Whatever a query reads is refreshed before it.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    definitions, outcomes = _definitions(warehouse, sql_dir), []
-    for run_order, name in enumerate(definitions if names is None else names, start=1):
+    refresh, outcomes = _start_refresh(spark, data_dir, warehouse_dir, sql_dir, as_of), []
+    everything = [*SAVED_QUERIES, *map(refresh.stored_name, refresh.files)]
+    for run_order, name in enumerate(everything if names is None else names, start=1):
         try:
-            row_count = warehouse.materialize_result(name, _find(definitions, name)(inputs, as_of))
-        except Exception as error:
+            outcome = refresh.outcome(name)
+        except UnknownQueryError as error:
             log.warning("could not refresh %s: %s", name, error)
-            outcomes.append((name, run_order, "failed", None, f"{type(error).__name__}: {error}"))
-        else:
-            warehouse.read_saved_result(name)
-            outcomes.append((name, run_order, "completed", row_count, None))
+            outcome = Outcome(error=str(error))
+        outcomes.append((name, run_order, outcome.status, outcome.row_count, outcome.error))
+    refresh.publish_views(spark)
     return literal_frame(spark, outcomes, _OUTCOME_SCHEMA)
 
 
+def saved_sql_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    sql_dir: str | None = None,
+    name: str | None = None,
+) -> DataFrame:
+    """Refresh analysts' SQL files, or one named query and those that it reads, and report on each file.
+
+    A file fails, and keeps its earlier result, if it is not exactly one query, cannot be evaluated, or depends on
+    itself or on a file that fails. Blank files are passed over.
+    """
+    refresh = _start_refresh(spark, data_dir, warehouse_dir, _query_folder(spark, data_dir, sql_dir))
+    for wanted in [name] if name else refresh.files:
+        refresh.outcome(wanted)
+    refresh.publish_views(spark)
+    outcomes = [
+        (file_name, done.status, done.row_count, done.columns and ",".join(done.columns).lower(), done.error)
+        for file_name, done in sorted(refresh.outcomes.items())
+        if file_name in refresh.files
+    ]
+    return literal_frame(spark, outcomes, _FILE_OUTCOME_SCHEMA)
+
+
+def balances_from_saved_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    sql_dir: str | None = None,
+    prices: str = "query_7301",
+    pools: str = "query_7302",
+) -> DataFrame:
+    """Total the daily balances with prices and pools from freshly refreshed saved queries, or from uploads.
+
+    The result is stored under this job's name. If a lookup is missing, fails or lacks a column, that is logged,
+    no rows are returned, and the balances that were stored before stay.
+    """
+    refresh = _start_refresh(spark, data_dir, warehouse_dir, _query_folder(spark, data_dir, sql_dir))
+    try:
+        named = {"token_prices": prices, "lending_pools": pools}
+        lookups = {table: as_declared(refresh.relation(name), table) for table, name in named.items()}
+    except (FailedQueryError, SchemaError, UnknownQueryError) as error:
+        log.error("no balances were computed: %s", error)
+        return as_hex(balances_of(Inputs(spark, data_dir), dates=F.lit(False)))
+    balances = balances_of(Inputs(refresh.warehouse.spark, data_dir, lookups))
+    refresh.warehouse.materialize_result("balances_from_saved_lookups", balances)
+    return as_hex(Warehouse(spark, refresh.warehouse.root).read_saved_result("balances_from_saved_lookups"))
+
+
+def user_declared_tests(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, sql_dir: str | None = None
+) -> DataFrame:
+    """Run the tests that users declare in `.yml` files on fresh relations, and keep failures in `user_test_failures`.
+
+    A test has the status `error`, and stops no other, if its kind, its column or its relation cannot be had.
+    """
+    folder = _query_folder(spark, data_dir, sql_dir)
+    refresh = _start_refresh(spark, data_dir, warehouse_dir, folder)
+    relations, declared, errors = {}, defaultdict(lambda: checks.Expectations([], [])), []
+    for test in declared_tests(read_texts(spark, folder, ".yml")):
+        try:
+            if test.test not in vars(checks.Expectations()):
+                raise LookupError("there is no such kind of test")
+            rows = refresh.relation(test.relation)
+            if [name.lower() for name in rows.columns].count(test.column_name.lower()) != 1:
+                raise LookupError("there is no such column")
+        except Exception as error:
+            log.warning("could not run %s: %s", test, error)
+            errors.append((*test, "error", None, None))
+        else:
+            relations[test.relation] = rows
+            getattr(declared[test.relation], test.test).append(test.column_name)
+
+    warehouse = refresh.warehouse
+    outcomes = literal_frame(warehouse.spark, errors, _TEST_OUTCOME_SCHEMA)
+    nothing = literal_frame(warehouse.spark, [], f"{_TEST_SCHEMA}, failure string")
+    failures = warehouse.save("user_test_failures", checks.failing_rows(relations, declared) if relations else nothing)
+    if relations:
+        counted = checks.count_failures(relations, declared, failures)
+        outcomes = union_all([outcomes, counted.withColumn("status", F.expr("IF(passed, 'passed', 'failed')"))])
+    warehouse.materialize_result("user_test_outcomes", outcomes.drop("passed"))
+    return Warehouse(spark, warehouse.root).read_saved_result("user_test_outcomes")
+
+
 def balance_preview(
     spark: SparkSession,
     data_dir: str,
@@ -93,8 +212,8 @@ def balance_preview(
     sql_dir: str | None = None,
 ) -> DataFrame:
     """Any 20 rows of a saved query, with their statistics and column types logged. The warehouse is only read."""
-    definition = _find(_definitions(Warehouse(spark, warehouse_dir), sql_dir), name)
-    rows = as_hex(materialize(profile.preview_rows(definition(Inputs(spark, data_dir), as_of))))
+    previewed = _start_refresh(spark, data_dir, warehouse_dir, sql_dir, as_of, stores=False).relation(name)
+    rows = as_hex(materialize(profile.preview_rows(previewed)))
     report("preview statistics", profile.profile_numeric(rows, quartiles="in_memory"))
     report("preview columns", profile.profile_columns(rows))
     return rows

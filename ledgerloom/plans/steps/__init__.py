@@ -63,13 +63,11 @@ def read_saved_result(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return as_hex(per_asset.agg(F.count_distinct("user").alias("users"), F.count("*").alias("balance_rows")))
 
 
-def ingest_csv_tables(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, table: str = "reward_grants"
-) -> DataFrame:
-    """Load the uploaded CSV files and return the typed rows of one of their tables."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    uploads.ingest_csv_tables(spark, uploads.export_files(Inputs(spark, data_dir).upload_lines), warehouse)
-    return warehouse.read_saved_result(uploads.TABLE_PREFIX + table)
+def ingest_csv_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the uploaded CSV files, and list each table with its file and its number of rows."""
+    folder = uploads.export_files(Inputs(spark, data_dir).upload_lines)
+    columns = uploads.ingest_csv_tables(spark, folder, Warehouse(spark, warehouse_dir))
+    return columns.where("column_position = 1").select("table_name", "file_name", "row_count")
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop the checkpoints of iterative jobs once nothing points to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let streams, which run in sessions of their own, share generated code with everything else.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The balances alone generate more classes than the default cache holds, so each run would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +30,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def isolated_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster and with the same settings, but with views and functions of its own."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Any], Any], items: Iterable, at_once: int) -> list:
     """Call `work` on each item from several threads, so that their Spark jobs share the cluster.
 

@@ -1,38 +1,66 @@
 """Reading the input tables under their declared schemas."""
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant
 from ledgerloom.ledger.protocol import ProtocolSpec
+from ledgerloom.sources.files import Folder
 from ledgerloom.sources.schemas import SCHEMAS, check_schema
 
 
 def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read Parquet as the declared `table`. A missing column fails here instead of reading as nulls."""
-    check_schema(table, spark.read.parquet(path).schema)
-    return spark.read.schema(SCHEMAS[table]).parquet(path).selectExpr(*SCHEMAS[table].names)
+    """Read Parquet as the declared `table`. A missing column fails here instead of reading as nulls.
+
+    A table that is laid out in folders such as `date=2024-07-01`, by the date of its block, keeps that column.
+    """
+    stored = spark.read.parquet(path)
+    check_schema(table, stored.schema)
+    entries = Folder(spark, path).names() if ("date", "date") in stored.dtypes else []
+    is_dated = any(entry.startswith("date=") for entry in entries)
+    return spark.read.schema(SCHEMAS[table]).parquet(path).selectExpr(*SCHEMAS[table].names, *["date"] * is_dated)
+
+
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """Any rows as the declared `table`, their columns matched by name in any case and checked."""
+    lowered = rows.toDF(*(name.lower() for name in rows.columns))
+    check_schema(table, lowered.schema)
+    return lowered.select(*SCHEMAS[table].names)
 
 
 class Inputs:
-    """The input tables in one folder, each a Parquet file or folder named `<table>.parquet`."""
+    """The input tables in one folder, each a Parquet file or folder named `<table>.parquet`.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    `substitutes` take the place of some tables, such as the landed log or an analyst's saved price list.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, substitutes: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
+        self._opened = dict(substitutes or {})
 
     def path(self, table: str) -> str:
         return f"{self._data_dir}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        """A declared table, checked when it is first asked for."""
+    def holds(self, table: str) -> bool:
+        return Folder(self.spark, self.path(table)).holds("")
+
+    def read(self, table: str, dates: Column | None = None) -> DataFrame:
+        """A declared table, checked when it is first asked for.
+
+        `dates` is a condition on `date` that lets a table laid out by date skip folders. It does not replace the
+        caller's own filter, because any other table is returned whole.
+        """
         if table not in self._opened:
             self._opened[table] = read_declared(self.spark, self.path(table), table)
-        return self._opened[table]
+        rows = self._opened[table]
+        if "date" not in rows.columns:
+            return rows
+        return (rows if dates is None else rows.where(dates)).drop("date")
 
     def as_stored(self, table: str) -> DataFrame:
         """Any table in the folder with the columns that it really has, declared or not."""

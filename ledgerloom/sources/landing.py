@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerloom.ledger.protocol import EVENT_ID
-from ledgerloom.operators.frames import empty_frame
+from ledgerloom.operators.frames import empty_frame, literal_frame, union_all
 from ledgerloom.sources.files import Folder, literal_path
 from ledgerloom.sources.schemas import SCHEMAS
 
 LANDED_SCHEMA = StructType([*SCHEMAS["chain_events"], StructField("date", DateType())])
+LANDED_TABLE = "event_log"
+EVENTS_PER_FILE = 1_000_000
 IS_LATE = "ingested_at > block_time + INTERVAL 24 HOURS"
 
 
@@ -27,25 +29,34 @@ def read_landed(spark: SparkSession, path: str, folders: Collection[str] | None
 def land_delivery(delivery: DataFrame, path: str) -> None:
     """Append the events of a delivery that are not stored yet, each under the date of its block.
 
-    Copies share their block time, so only the identifiers under the delivery's own dates are read. Stored files are
-    never rewritten, and whatever a stopped load did publish is skipped by the next.
+    Stored files are never rewritten, and whatever a stopped load did publish is skipped by the next.
     """
-    spark = delivery.sparkSession
-    dated = delivery.withColumn("date", F.to_date("block_time"))
-    fresh = dated.distinct()
-    if overlap := _stored_folders_of(dated, path):
-        fresh = fresh.join(read_landed(spark, path, overlap).select(*EVENT_ID), EVENT_ID, "left_anti")
-    writer = fresh.hint("rebalance", "date").write.mode("append").partitionBy("date")
+    writer = unlanded_events(delivery, path).write.mode("append").partitionBy("date")
     # All jobs stage their files under attempt 0 by default, and would publish what a killed load left there.
     writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30)).parquet(path)
 
 
-def _stored_folders_of(dated: DataFrame, path: str) -> set[str]:
-    """The existing folders that a delivery has events for."""
-    stored = set(Folder(dated.sparkSession, path).names())
-    if not stored:
-        return stored
-    return stored & {f"date={date}" for (date,) in dated.select("date").distinct().collect()}
+def unlanded_events(delivery: DataFrame, path: str) -> DataFrame:
+    """The distinct events of a delivery that are not stored yet, laid out for writing by date.
+
+    Copies share their block time, so only the identifiers under the delivery's own dates are read. One shuffle, by
+    date and a bucket of the event, serves to drop copies, to meet those identifiers and to size the files.
+    """
+    spark, dated = delivery.sparkSession, delivery.withColumn("date", F.to_date("block_time"))
+    # One row per date, so the calendar bounds what is collected and broadcast.
+    buckets = dated.groupBy("date").agg(F.ceil(F.count("*") / EVENTS_PER_FILE)).collect()
+    rows = dated.withColumn("is_stored", F.lit(False))
+    if overlap := set(Folder(spark, path).names()) & {f"date={date}" for date, _ in buckets}:
+        rows = union_all([rows, read_landed(spark, path, overlap).selectExpr(*EVENT_ID, "date", "true AS is_stored")])
+    copies = Window.partitionBy("date", "bucket", *EVENT_ID).orderBy(F.desc("is_stored"))
+    fresh = (
+        rows.join(F.broadcast(literal_frame(spark, buckets, "date date, buckets long")), "date")
+        .withColumn("bucket", F.pmod(F.xxhash64(*EVENT_ID), "buckets"))
+        .repartition("date", "bucket")
+        .withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1 AND NOT is_stored")
+    )
+    return fresh.select(*LANDED_SCHEMA.names)
 
 
 def landing_report(landed: DataFrame) -> DataFrame:

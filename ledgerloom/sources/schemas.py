@@ -78,6 +78,7 @@ SCHEMAS = {
     ),
     "protocol_contracts": _schema(contract_address=BinaryType(), protocol=StringType()),
     "upload_lines": _schema(line_id=LongType(), file_name=StringType(), line_text=StringType()),
+    "query_files": _schema(file_name=StringType(), file_text=StringType()),
 }
 
 

@@ -1,33 +1,171 @@
-"""A folder of analysts' own Spark SQL queries, one per `.sql` file."""
+"""A folder of analysts' own Spark SQL queries, one per `.sql` file, that read tables and each other's results."""
 
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+from urllib.parse import quote
+
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.words import register_sql_function
-from ledgerloom.sources.files import Folder
-from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.schemas import SCHEMAS
+from ledgerloom.sources.files import Folder, fresh_path
+from ledgerloom.sources.uploads import PARTS_PREFIX, storable_names, uploaded_name
 from ledgerloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+class UnknownQueryError(LookupError):
+    """A name that no saved query or table has, or that several have."""
+
+
+class FailedQueryError(RuntimeError):
+    """A result that is needed could not be brought up to date."""
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """A refreshed query's stored `rows` and their names as the query wrote them, or else its `error`."""
 
-def read_sql_files(spark: SparkSession, path: str) -> dict[str, str]:
-    """The text of each query by its file's name, in name order."""
+    rows: DataFrame | None = None
+    row_count: int | None = None
+    columns: list[str] | None = None
+    error: str | None = None
+
+    @property
+    def status(self) -> str:
+        return "failed" if self.error else "completed"
+
+
+def export_texts(files: DataFrame) -> str:
+    """Lay out a table of (file_name, file_text) as a new folder. These are source files, which Spark plans from."""
+    folder = Folder(files.sparkSession, fresh_path(files.sparkSession, "queries"))
+    folder.create()
+    for name, text in files.select("file_name", "file_text").toLocalIterator():
+        folder.publish_text(PARTS_PREFIX + quote(name, safe=""), text)
+    return folder.path
+
+
+def read_texts(spark: SparkSession, path: str, suffix: str) -> dict[str, str]:
+    """By name, the text of each file of a folder that has this suffix and is not blank."""
     folder = Folder(spark, path)
     if not folder.holds(""):
         raise FileNotFoundError(f"there is no folder of queries at {path}")
-    return {name.removesuffix(".sql"): folder.read_text(name) for name in folder.names() if name.endswith(".sql")}
+    entries = sorted((uploaded_name(entry), entry) for entry in folder.names() if uploaded_name(entry).endswith(suffix))
+    texts = {name: folder.read_text(entry) for name, entry in entries if folder.file_bytes(entry)}
+    return {name: text for name, text in texts.items() if text.strip()}
+
 
+def result_name(file_name: str) -> str:
+    """'prices___12.sql' is read as query_12, and 'prices.sql' as prices."""
+    title, marker, number = file_name.removesuffix(".sql").rpartition("___")
+    return f"query_{number}" if marker and number else title + marker + number
 
-def run_sql(text: str, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """A query that may name input tables and stored tables, and call `word_number`.
 
-    Only tables whose names occur in the text are opened, so a broken table fails no query that does without it.
+class Refresh:
+    """One refresh of saved queries. Whatever is asked for is brought up to date once, after all that it reads.
+
+    Spark's analyzer finds the dependencies: a query is planned until it lacks a table, which is then provided.
+    So the warehouse must belong to a session of its own, in which no earlier view can stand in for a fresh one.
     """
-    mentioned = text.lower()
-    for name in warehouse.names():
-        if name.lower() in mentioned and warehouse.table(name).exists():
-            warehouse.read_saved_result(name)
-    for name in SCHEMAS:
-        if name in mentioned:
-            inputs.read(name).createOrReplaceTempView(name)
-    register_sql_function(inputs.spark)
-    return inputs.spark.sql(text)
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        files: Mapping[str, str],
+        tables: Mapping[str, Callable[[], DataFrame]],
+        models: Mapping[str, Callable[[], DataFrame]],
+        find_other: Callable[[str], DataFrame | None],
+        stores: bool = True,
+    ):
+        """`tables` are read as they are, `models` are computed and stored, and `find_other` gets any other name."""
+        self.warehouse, self.files = warehouse, files
+        self._tables, self._models, self._find_other, self._stores = tables, models, find_other, stores
+        self.outcomes: dict[str, Outcome] = {}
+        self._owners = defaultdict(list)
+        for owner in (*tables, *models, *files):
+            self._owners[result_name(owner).lower()].append(owner)
+        if files:
+            register_sql_function(warehouse.spark)
+
+    def relation(self, name: str) -> DataFrame:
+        """The current rows of a table or saved query, found by name in any case."""
+        outcome = self.outcome(name)
+        if outcome.error:
+            raise FailedQueryError(f"{name} failed with {outcome.error}")
+        return outcome.rows
+
+    def outcome(self, name: str) -> Outcome:
+        """Bring up to date the table or saved query of that name, or the query in the file of that name."""
+        owners = [name] if name in self.files else self._owners.get(name.lower(), [name.lower()])
+        if len(owners) > 1:
+            raise UnknownQueryError(f"{name!r} could be any of {', '.join(owners)}")
+        (owner,) = owners
+        if owner not in self.outcomes:
+            if owner in self.files or owner in self._models:
+                self.outcomes[owner] = Outcome(error="a dependency on its own result")
+                self.outcomes[owner] = self._refreshed(owner)
+            elif (rows := self._tables[owner]() if owner in self._tables else self._find_other(owner)) is not None:
+                self.outcomes[owner] = Outcome(rows)
+            else:
+                known = ", ".join(map(result_name, (*self._models, *self.files)))
+                raise UnknownQueryError(f"no saved query is named {name!r}; there are {known}")
+        return self.outcomes[owner]
+
+    def stored_name(self, owner: str) -> str:
+        """Where a query's result is kept: under its name, or under its file's if something else has that name."""
+        return result_name(owner) if len(self._owners[result_name(owner).lower()]) == 1 else owner
+
+    def publish_views(self, spark: SparkSession) -> None:
+        """Make every result that was refreshed a view of its name in another session."""
+        for owner, outcome in self.outcomes.items():
+            if outcome.row_count is not None:
+                Warehouse(spark, self.warehouse.root).read_saved_result(self.stored_name(owner))
+
+    def _refreshed(self, owner: str) -> Outcome:
+        try:
+            rows = self._planned(self.files[owner]) if owner in self.files else self._models[owner]()
+            if not self._stores:
+                return Outcome(rows)
+            row_count = self.warehouse.materialize_result(self.stored_name(owner), _storable(rows))
+            return Outcome(self.warehouse.table(self.stored_name(owner)).read(), row_count, rows.columns)
+        except Exception as error:
+            summary = f"{type(error).__name__}: {error}".splitlines()[0]
+            log.warning("could not refresh %s: %s", owner, summary)
+            return Outcome(error=summary)
+
+    def _planned(self, text: str) -> DataFrame:
+        spark, provided = self.warehouse.spark, set()
+        while True:
+            try:
+                with _expecting_errors():
+                    # Only a single query can define a view, and explaining runs nothing.
+                    spark.sql(f"EXPLAIN CREATE TEMPORARY VIEW candidate AS {text}")
+                    return spark.sql(text)
+            except AnalysisException as error:
+                missing = (error.getMessageParameters() or {}).get("relationName")
+                if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND" or missing in provided:
+                    raise
+            provided.add(missing)
+            self.relation(missing[1:-1].replace("``", "`")).createOrReplaceTempView(missing)
+
+
+def _storable(rows: DataFrame) -> DataFrame:
+    renamed = rows.toDF(*storable_names(rows.columns))
+    return renamed.withColumns({name: F.lit(None).cast("string") for name, kind in renamed.dtypes if kind == "void"})
+
+
+@contextmanager
+def _expecting_errors() -> Iterator[None]:
+    """Keep PySpark from logging a stack trace for each error that the caller is about to handle."""
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+    was_disabled, logger.disabled = logger.disabled, True
+    try:
+        yield
+    finally:
+        logger.disabled = was_disabled

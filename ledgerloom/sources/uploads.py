@@ -1,7 +1,7 @@
 """Loading a folder of uploaded CSV files as typed tables.
 
 An upload is a file, or a folder `file_name=<name>` of parts in name order, which is how many tasks
-write one large file. As everywhere in Spark, plain files that start with `_` or `.` are hidden.
+write one large file.
 """
 
 from collections.abc import Iterable
@@ -117,8 +117,19 @@ def ingest_csv_tables(spark: SparkSession, source: str, warehouse: Warehouse) ->
     return union_all([nothing, *(report for report in reports if report is not None)])
 
 
+def load_upload(lines: DataFrame, name: str, warehouse: Warehouse) -> None:
+    """Store the one table `dataset_<name>` from a table of uploaded lines, if a file there gives that name."""
+    file_names = [file_name for (file_name,) in lines.select("file_name").distinct().toLocalIterator()]
+    if wanted := [file_name for file_name in file_names if table_name(file_name) == name]:
+        ingest_csv_tables(lines.sparkSession, export_files(lines.where(F.col("file_name").isin(wanted))), warehouse)
+
+
 def _ingest(folder: Folder, entry: str, warehouse: Warehouse) -> DataFrame | None:
-    csv = parse_csv(read_lines(folder.spark, f"{folder.path}/{entry}"))
+    path = f"{folder.path}/{entry}"
+    if entry.startswith(("_", ".")):
+        # Spark's readers take such a name for a hidden file and would find no lines.
+        folder.copy_out(entry, path := fresh_path(folder.spark, "upload"))
+    csv = parse_csv(read_lines(folder.spark, path))
     if not csv.header:
         return None
     file_name = uploaded_name(entry)

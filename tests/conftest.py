@@ -23,6 +23,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The jobs are too short to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Clocks here skip midnight on 2024-09-08, which shows up any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",
             # Keep even tiny inputs spread over several tasks, as they would be on a cluster.
@@ -36,6 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of the sample tables at a scale such as "sf0.01"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

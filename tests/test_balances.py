@@ -13,6 +13,7 @@ from ledgerloom.plans import audits, ledger
 from ledgerloom.plans.statements import statement
 from tests.support import tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.failures import stopped_before_publishing
 from tests.support.tables import accumulator_payload, at, event, frame, payload, word
 
 POOL, LOST_POOL, A, B, Z, U1, U2, U3, U9, L1, L2 = map(word, range(101, 112))
@@ -83,7 +84,7 @@ def test_rebuilding_the_mart_stores_every_layer(spark, data_dir, warehouse):
     assert_matches_sql(returned.drop("_extracted_at"), sql, data_dir)
     stamps = [stamp for (stamp,) in returned.select("_extracted_at").distinct().collect()]
     assert len(stamps) <= 1 and all(started <= stamp <= utc_now() for stamp in stamps)
-    layers = (mart.STAGING_TABLE, mart.MART_TABLE, mart.REJECTS_TABLE)
+    layers = (mart.STAGING_TABLE, mart.MART_TABLE, mart.rejects_table(mart.MART_TABLE))
     staged, stored, rejects = map(warehouse.read_saved_result, layers)
     assert staged.count() == stored.count() + rejects.count()
     assert [kind for _, kind in stored.dtypes].count("decimal(38,18)") == 4
@@ -111,7 +112,7 @@ def test_merging_replaces_inserts_and_sets_aside(spark, warehouse):
     for batch, day in ((second, "08-02"), (second, "08-02"), (second.limit(0), "08-03")):
         mart.merge_into_mart(batch, warehouse, at(day))
     assert_same_rows(
-        warehouse.read_saved_result(mart.MART_TABLE).select("date", "user", "total_supplied", "_extracted_at"),
+        warehouse.read_saved_result(mart.MERGED_TABLE).select("date", "user", "total_supplied", "_extracted_at"),
         [
             (JULY_1, U1, 1.0, at("08-01")),
             (JULY_2, U1, 20.0, at("08-02")),
@@ -120,7 +121,7 @@ def test_merging_replaces_inserts_and_sets_aside(spark, warehouse):
             (JULY_9, None, 5.0, at("08-02")),
         ],
     )
-    rejects = warehouse.read_saved_result(mart.REJECTS_TABLE).select("user", "reason")
+    rejects = warehouse.read_saved_result(mart.rejects_table(mart.MERGED_TABLE)).select("user", "reason")
     assert_same_rows(rejects, [(U2, "repeated_key"), (U2, "repeated_key"), (U3, "oversized")])
 
 
@@ -133,6 +134,25 @@ def test_without_a_lookback_every_date_is_merged(spark, example, warehouse):
     assert stamps(lookback_days=None) == {at("12-31")}
 
 
+def test_a_merge_after_a_rebuild_has_one_row_per_key(spark, data_dirs, warehouse):
+    data = data_dirs["hostile"]
+    rebuilt = ledger.balances_mart(spark, data, warehouse.root)
+    assert rebuilt.count() > rebuilt.dropDuplicates(mart.MERGE_KEY).count()
+    assert_matches_sql(ledger.balances_mart_merge(spark, data, warehouse.root), statement("balances_mart_merge"), data)
+
+
+def test_scheduled_runs_catch_up_from_the_stored_mart_even_after_a_stop(spark, data_dirs, warehouse):
+    data, started = data_dirs["sample"], utc_now()
+    with stopped_before_publishing(mart.SCHEDULED_TABLE, 2):
+        ledger.scheduled_mart_run(spark, data, warehouse.root)
+    stored = ledger.scheduled_mart_run(spark, data, warehouse.root)
+    assert_matches_sql(stored.drop("_extracted_at"), statement("scheduled_mart_rows"), data)
+    clock, paths = mart.last_run(warehouse, mart.SCHEDULED_TABLE), warehouse.table(mart.SCHEDULED_TABLE).paths()
+    assert started <= clock <= utc_now()
+    ledger.scheduled_mart_run(spark, data, warehouse.root, earlier_runs=None, clock=clock)
+    assert warehouse.table(mart.SCHEDULED_TABLE).paths() == paths
+
+
 def test_fixed_point_overflow_fails_or_gives_null(spark):
     values = frame(spark, "raw double", [(9.999999999999998e19,), (1e20,), (None,)])
     assert_same_rows(mart.cast_fixed_point(values, {"raw": "fixed"}, strict=False), [(1e20,), (None,), (None,)])

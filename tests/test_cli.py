@@ -40,6 +40,18 @@ def test_the_exit_status_tells_of_failures(run):
     assert run("test", data="hostile") == 1
 
 
+def test_the_daily_merge_needs_no_dates(run, warehouse):
+    assert run("merge", data="empty") == 0
+    assert warehouse.read_saved_result("balances_mart_scheduled").isEmpty()
+
+
+@pytest.mark.parametrize(("column", "status"), [("transaction_hash", 0), ("sender_address", 1)])
+def test_users_declare_tests_of_their_own(run, tmp_path, column, status):
+    declared = f"models: [{{name: chain_transactions, columns: [{{name: {column}, tests: [unique]}}]}}]"
+    (tmp_path / "mine.yml").write_text(declared)
+    assert run("test", "--sql", str(tmp_path)) == status
+
+
 def test_a_mistake_is_one_line_and_no_traceback(run):
     with pytest.raises(SystemExit, match="no saved query is named 'nothing'"):
         run("preview", "nothing")

@@ -1,6 +1,6 @@
 import logging
 
-from ledgerloom.plans import ingest
+from ledgerloom.plans import ingest, ledger
 from ledgerloom.plans.statements import statement
 from ledgerloom.sources import landing
 from ledgerloom.sources.inputs import Inputs
@@ -43,3 +43,11 @@ def test_an_extract_covers_a_half_open_span_and_reports_its_tests(spark, tmp_pat
     assert_same_rows(extract.select("block_timestamp"), [(at(time),) for time in times[1:3]])
     assert "stored 2 rows as recent_blocks" in caplog.text
     assert "column_name=block_number, test=unique, checked_rows=2, failures=1, passed=False" in caplog.text
+
+
+def test_the_balances_can_be_computed_from_the_landed_log(spark, data_dirs, warehouse):
+    data = data_dirs["hostile"]
+    ingest.event_log_landing(spark, data, warehouse.root)
+    expected = f"""WITH landed AS (SELECT DISTINCT * FROM chain_events)
+        FROM (WITH chain_events AS (FROM landed) FROM ({statement("daily_user_balances")}))"""
+    assert_matches_sql(ledger.daily_user_balances(spark, data, warehouse.root, from_landed_log=True), expected, data)

@@ -2,16 +2,20 @@
 
 import datetime as dt
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.analytics import extracts
 from ledgerloom.ledger import decode
 from ledgerloom.operators import materialize
+from ledgerloom.operators.keys import key_filter
 from ledgerloom.operators.ordered import scan
-from ledgerloom.plans import base_chain, ledger, positions, pricing, users
-from ledgerloom.plans.common import balances_of, flows_of
+from ledgerloom.plans import base_chain, ingest, ledger, positions, pricing, quality, users
+from ledgerloom.plans.common import EXTRACT_AS_OF, balances_of, flows_of
 from ledgerloom.plans.statements import statement
+from ledgerloom.sources import landing
 from ledgerloom.sources.inputs import Inputs
 from tests.support.compare import assert_matches_sql
 
@@ -52,6 +56,43 @@ def test_a_lookback_narrows_the_scan_of_the_log(inputs, explain):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(block_time,2024-09-08", plan)
 
 
+def test_lookbacks_skip_the_other_folders_of_inputs_laid_out_by_date(spark, data_dirs, tmp_path, explain):
+    data, since = tmp_path / "data", F.col("date") >= dt.date(2024, 9, 8)
+    shutil.copytree(data_dirs["hostile"], data, ignore=shutil.ignore_patterns("chain_events.*", "raw_blocks.*"))
+    flat, dated = Inputs(spark, data_dirs["hostile"]), Inputs(spark, data)
+    landing.land_delivery(flat.log, dated.path("chain_events"))
+    blocks = flat.blocks.withColumn("date", F.to_date("block_timestamp"))
+    blocks.write.parquet(dated.path("raw_blocks"), partitionBy="date")
+
+    blocks = extracts.recent_blocks(dated.read("raw_blocks", extracts.lookback_dates(EXTRACT_AS_OF, 7)), EXTRACT_AS_OF)
+    assert re.search(r"PartitionFilters: .*>= 2024-10-24.*<= 2024-10-30", explain(blocks))
+    assert re.search(r"PartitionFilters: .*>= 2024-09-08", explain(balances_of(dated, dates=since)))
+    assert_matches_sql(ingest.recent_blocks(spark, data), statement("recent_blocks"), data_dirs["hostile"])
+
+
+def test_landing_shuffles_the_payload_once(spark, data_dirs, tmp_path, explain):
+    log = Inputs(spark, data_dirs["hostile"]).log
+    landing.land_delivery(log.where("event_index = 1"), str(tmp_path))
+    assert explain(landing.unlanded_events(log, str(tmp_path)), "simple").count("Exchange hashpartitioning") == 1
+
+
+def test_flows_shuffle_events_and_transactions_once_each(spark, data_dirs, explain):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert explain(flows_of(Inputs(session, data_dirs["sample"])), "simple").count("Exchange") == 2
+
+
+@pytest.mark.parametrize("words", [1, 500])
+def test_a_key_filter_keeps_every_wanted_key_whatever_its_size(spark, words):
+    passed = key_filter(spark.range(0, 20_000, 10), "id", words)(spark.range(20_000))
+    assert passed.where("id % 10 = 0").count() == 2000
+    assert words == 1 or passed.count() < 2500
+
+
+def test_data_tests_are_counted_from_their_stored_failures(spark, data_dirs, explain):
+    plan = explain(quality.declared_data_tests(spark, data_dirs["hostile"]))
+    assert re.findall(r"raw_blocks.parquet\]\s+ReadSchema: (.*)", plan) == ["struct<>"]
+
+
 def test_a_running_total_sorts_each_chunk_where_it_was_placed(spark, explain):
     plan = explain(scan(spark.range(50_000), [], ["id"], sums={"total": "id"}), "simple")
     assert "Exchange shufflepartitionidpassthrough" in plan
@@ -68,6 +109,7 @@ def test_the_balances_shuffle_events_only_to_meet_senders_and_to_total(spark, sa
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"})
     plan = explain(balances_of(Inputs(session, sample_dir("sf0.1"))), "simple")
     assert re.findall(r"SortMergeJoin \[(\w+)", plan) == ["transaction_hash"]
+    assert re.search(r"Exchange hashpartitioning\(transaction_hash.*\n.*BroadcastHashJoin \[pmod.*LeftSemi", plan)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 

@@ -9,8 +9,6 @@ from ledgerloom.plans.statements import has_statement, statement
 from tests.support.compare import assert_matches_sql
 
 CASES = [(name, data) for data in ("sample", "hostile", "empty") for name in JOBS if has_statement(name)]
-# Without uploads there is no table for this job to return; test_uploads checks that it says so.
-CASES.remove(("ingest_csv_tables", "empty"))
 
 
 @pytest.fixture(scope="module")

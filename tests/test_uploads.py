@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.csv_text import csv_fields
-from ledgerloom.plans import ingest, steps
+from ledgerloom.plans import ingest
 from ledgerloom.plans.statements import statement
 from ledgerloom.sources import uploads
 from ledgerloom.sources.files import Folder
@@ -119,6 +119,6 @@ def test_the_report_counts_what_the_lines_hold(spark, data_dir):
     assert_same_rows(report, [row for rows in expected.values() for row in rows])
 
 
-def test_asking_for_a_table_that_was_not_uploaded_fails(spark, data_dirs):
-    with pytest.raises(FileNotFoundError, match="dataset_reward_grants"):
-        steps.ingest_csv_tables(spark, data_dirs["empty"])
+def test_a_file_whose_name_spark_would_hide_is_loaded(spark, load):
+    assert [(row.table_name, row.row_count) for row in load({"_rates.csv": "rate\n1\n2\n"})] == [("_rates", 2)]
+    assert spark.table("dataset__rates").count() == 2
