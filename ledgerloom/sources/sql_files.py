@@ -135,7 +135,7 @@ class Refresh:
             row_count = self.warehouse.materialize_result(self.stored_name(owner), _storable(rows))
             return Outcome(self.warehouse.table(self.stored_name(owner)).read(), row_count, rows.columns)
         except Exception as error:
-            summary = f"{type(error).__name__}: {error}".splitlines()[0]
+            summary = f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]
             log.warning("could not refresh %s: %s", owner, summary)
             return Outcome(error=summary)
 
