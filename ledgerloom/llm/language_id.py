@@ -14,12 +14,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.text import as_lists, in_chunks, unused_name
 from ledgerloom.operators.frames import literal_frame
-from ledgerloom.operators.materialize import materialize_measuring
+from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1000
@@ -92,12 +92,7 @@ def fit_language_codes(labelled: DataFrame, examples_per_language: int = EXAMPLE
     if len(counts) < 2:
         return model
 
-    # Thin each language to about twice its quota where the rows lie, so that the window sees a bounded group.
-    rates = [(lang, label, 2 * examples_per_language / counts[lang]) for label, lang in enumerate(counts)]
-    rates = F.broadcast(literal_frame(labelled.sparkSession, rates, "lang string, label int, rate double"))
-    thinned = usable.join(rates, "lang").where("draw <= rate").select("label", "draw", "text").distinct()
-    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
-    examples, measured = materialize_measuring(ranked.where(f"rank <= {examples_per_language}"), n=F.count("*"))
+    examples, measured = materialize_measuring(_sample(usable, counts, examples_per_language), n=F.count("*"))
     is_held_back = F.col("rank") % _HELD_BACK_EVERY == 0
     trainers = math.ceil(measured["n"] / _TRAINER_EXAMPLES)
     model = replace(model, weights=_trained_weights(examples.where(~is_held_back), code, trainers))
@@ -128,6 +123,17 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, min_lead: float =
     return judged.withColumns({name: F.col(verdict)[name] for name in undetermined}).drop(verdict)
 
 
+def _sample(usable: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
+    """Each language's `quota` distinct texts with the least draws, with its number as `label` and their `rank`."""
+    # Thinning to about twice the quota where the rows lie bounds the lists of draws that are sorted.
+    rates = [(lang, label, 2 * quota / counts[lang]) for label, lang in enumerate(counts)]
+    rates = F.broadcast(literal_frame(usable.sparkSession, rates, "lang string, label int, rate double"))
+    thinned = materialize(usable.join(rates, "lang").where("draw <= rate").select("label", "draw", "text").distinct())
+    least = thinned.groupBy("label").agg(F.slice(F.sort_array(F.collect_set("draw")), 1, quota).alias("draws"))
+    ranks = least.selectExpr("label", "posexplode(draws)").selectExpr("label", "col AS draw", "pos + 1 AS rank")
+    return thinned.join(lookup(ranks), ["label", "draw"])
+
+
 def _verdicts(model: LanguageCodes, texts: pa.StringArray, min_lead: float) -> pa.StructArray:
     # A last column of zeros stands for no language, the runner-up when only one is known.
     shares = np.pad(model.shares(model.margins(texts)), [(0, 0), (0, 1)])
