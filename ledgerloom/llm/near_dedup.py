@@ -31,6 +31,7 @@ from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring, scratch_table
 
 _CACHED_BYTES = 2**19  # Texts whose shingles stay in the processor's cache through all permutations.
+_BLOCK_DOCUMENTS = 128
 _GROUP_SHINGLES = 500_000
 _SHINGLES = pa.schema(
     {"shingle": pa.uint64(), "is_shared": pa.bool_(), "label": pa.int64(), "key": pa.int64(), "n_shingles": pa.int64()}
@@ -145,7 +146,8 @@ def _cells(sketches: DataFrame, scheme: MinMaxHash) -> DataFrame:
     buckets = placed.groupBy("bucket").agg(F.min("doc_id").alias("cell"), F.max("doc_id").alias("last"))
     shared = lookup(buckets.where("cell < last").drop("last"))
     members = materialize(placed.join(shared, "bucket").select("cell", "doc_id", "n_shingles").distinct())
-    sizes = members.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / scheme.block_shingles).alias("blocks"))
+    load = F.greatest(F.sum("n_shingles") / scheme.block_shingles, F.count("*") / _BLOCK_DOCUMENTS)
+    sizes = members.groupBy("cell").agg(F.ceil(load).alias("blocks"))
     return members.join(lookup(sizes), "cell")
 
 
