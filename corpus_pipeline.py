@@ -1,7 +1,8 @@
 """From raw documents to a deduplicated, balanced and tokenized training sample.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of input tables. All but the
-last return rows of `documents` with the same columns.
+last return rows of `documents` with the same columns, extra ones included whatever their names. Texts of any length
+are processed whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,30 +23,44 @@ def _beside_whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is undetermined or ambiguous, and set `lang` to the prediction."""
+    """Drop the documents whose language is undetermined or ambiguous, and set `lang` to the prediction.
+
+    The model learns from the rows that have a `lang`; if none has, all rows go. A text that is null, empty or
+    without a letter goes, and so does a tie. Other nulls and repeated rows make no difference.
+    """
     judged = identify_languages(_beside_whole_rows(docs, "text"), fit_language_codes(docs))
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous"))
     return accepted.select(F.col("original").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep one row with the largest id. Null is the empty text, and a null id ranks last."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80% of their five-word shingles, keep the one with the least id."""
+    """Of texts linked by sharing 80% of their five-word shingles, keep the one with the least id.
+
+    A row without words or without an id stays. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a sample that is balanced by source, language and topic."""
+    """Keep a sample that is balanced by source, language and topic.
+
+    A null source or language is a label like any other, and a null text has no tokens. Rows that share an id, even
+    null, share their draw.
+    """
     labelled = _beside_whole_rows(docs, "doc_id", "text", "source", "lang").withColumn("topic", default_topic())
     return mix_to_targets(labelled, MIXTURE, MIXTURE_FRACTION).where("kept").select("original.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's labels, `token_ids` and `n_tokens`, with the digest of the text that the ids decode to."""
+    """Each document's labels, `token_ids` and `n_tokens`, with the digest of the text that the ids decode to.
+
+    Every row is kept, null labels pass through, and a null or empty text has no tokens.
+    """
     encoded = encode_texts(docs, default_tokenizer(), carry=("doc_id", "source", "lang"), with_decoded=True)
     added = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     return encoded.withColumns(added).drop("decoded")
