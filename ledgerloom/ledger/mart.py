@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant, utc_now
@@ -107,13 +107,12 @@ def rebuild_mart(
 
     Returns the number of nulls in each `required` column of the mart, counted while it is written.
     """
-    at, nulls = at or utc_now(), Observation()
+    at = at or utc_now()
     staged = warehouse.save(STAGING_TABLE, balances)
     oversized = staged.where(~fits_fixed_point()).withColumn("reason", F.lit("oversized"))
     _store_rejects(oversized, warehouse, MART_TABLE, at)
-    rows = balances_mart(staged, at).observe(nulls, *(F.count_if(F.isnull(name)).alias(name) for name in required))
-    warehouse.table(MART_TABLE, "date").replace(rows)
-    return nulls.get
+    nulls = [F.count_if(F.isnull(name)).alias(name) for name in required]
+    return warehouse.table(MART_TABLE, "date").replace(balances_mart(staged, at), measures=nulls)
 
 
 def merge_into_mart(

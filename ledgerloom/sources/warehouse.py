@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -101,9 +101,9 @@ class Table:
         """Whether a stream's batch is already in the table."""
         return self._pointer().last_batch >= batch_id
 
-    def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._load(rows, replaces=lambda folder: True, rows_per_file=rows_per_file)
+    def replace(self, rows: DataFrame, rows_per_file: int | None = None, measures: Sequence[Column] = ()) -> dict:
+        """Make `rows` the whole table, and return any named aggregates over them, taken while they are written."""
+        return self._load(rows, replaces=lambda folder: True, rows_per_file=rows_per_file, measures=measures)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None) -> None:
         """Put `rows` in the place of some partitions. Rows of other partitions are added to those."""
@@ -139,17 +139,19 @@ class Table:
         batch_id: int | None = None,
         rows_per_file: int | None = None,
         merges: int = 0,
-    ) -> None:
+        measures: Sequence[Column] = (),
+    ) -> dict:
         before = self._pointer()
         kept = [folder for folder in before.folders if not replaces(folder)]
         if kept and before.partition_by != self.partition_by:
             raise ValueError(f"{self._root.path} is split by {before.partition_by}, not {self.partition_by}")
 
         load = f"{_LOAD_COLUMN}=v{before.version + 1}-{uuid.uuid4().hex[:12]}-merges{merges}"
-        writer = rows.write
+        # Rebalancing gathers each partition into few files and splits one that is too large for a task.
+        placed, measured = rows.hint("rebalance", self.partition_by) if self.partition_by else rows, Observation()
+        writer = (placed.observe(measured, *measures) if measures else placed).write
         if self.partition_by:
-            # Rebalancing gathers each partition into few files and splits one that is too large for a task.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+            writer = writer.partitionBy(self.partition_by)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(f"{self._root.path}/{load}")
@@ -164,6 +166,7 @@ class Table:
             last_batch_folders=before.last_batch_folders if batch_id is None else written,
         )
         self._pointers.publish_text(str(after.version), json.dumps(asdict(after)))
+        return measured.get if measures else {}
 
     def _pointer(self) -> _Pointer:
         while self._pointers.holds(str(self._version + 1)):
@@ -191,9 +194,7 @@ class Warehouse:
 
     def materialize_result(self, name: str, rows: DataFrame) -> int:
         """Replace the result stored under `name` and return its row count."""
-        written = Observation()
-        self.table(name).replace(rows.observe(written, F.count(F.lit(1)).alias("rows")))
-        row_count = written.get["rows"]
+        row_count = self.table(name).replace(rows, measures=[F.count(F.lit(1)).alias("rows")])["rows"]
         log.info("stored %d rows as %s", row_count, name)
         return row_count
 
