@@ -8,6 +8,7 @@ from ledgerloom.session import build_session
 from ledgerloom.sources.warehouse import Warehouse
 from tests.support.hostile import write_hostile_inputs
 from tests.support.tables import write_inputs
+from tests.support.workers import run_in_workers
 
 # Every example is a Spark job, so properties run on few examples of many rows each.
 settings.register_profile(
@@ -16,13 +17,23 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+def pytest_runtestloop(session):
+    """Run modules in TEST_WORKERS processes, by default one for every two cores. Set it to 1 for debugging."""
+    wanted = int(os.environ.get("TEST_WORKERS", min(4, os.cpu_count() // 2)))
+    workers = min(wanted, len({item.path for item in session.items}))
+    if workers < 2 or session.testsfailed or session.config.option.collectonly or not hasattr(os, "fork"):
+        return None
+    run_in_workers(session, workers)
+    return True
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             # The jobs are too short to repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Clocks here skip midnight on 2024-09-08, which shows up any dependence on the session's zone.
