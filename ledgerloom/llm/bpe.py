@@ -38,7 +38,7 @@ def encode_texts(
     """For each row the `carry` columns and the `token_ids` of its whole `text`, and if asked these `decoded` again.
 
     The ids are those of the `tokenizers` library without added special tokens, truncation or padding. Special tokens
-    that a text spells out get their ids. A null or empty text has no tokens. Only the driver reads the file.
+    that a text spells out get their ids. A null or empty text has no tokens. Executors need no copy of the file.
     """
     codec = Codec(tokenizer_path)
 

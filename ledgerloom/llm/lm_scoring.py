@@ -1,9 +1,9 @@
 """Training a hashed maximum-entropy language model on a corpus, and scoring documents with it.
 
-Training is one pass over all training documents in a few rounds (iterative parameter mixing: McDonald, Hall and Mann,
-2010). In a round, many tasks start from the same weights and each takes gradient steps on its own documents. Their
-updates are averaged in Spark, and only the fixed-size table of weights passes through the driver. Token counts grow
-with the corpus, so they stay in a table: the common ones are broadcast, and rare ones are joined.
+Training is one pass over all training documents in a few phases (iterative parameter mixing: McDonald, Hall and Mann,
+2010). In a phase, many tasks start from the same weights and each takes gradient steps on its own documents. Their
+updates are averaged in Spark, and only the fixed-size table of weights is collected. Token counts grow with the
+corpus, so they stay in a table: the common ones are broadcast, and rare ones are joined.
 """
 
 import math
@@ -43,7 +43,7 @@ class LanguageModel:
 
 def fit_language_model(
     docs: DataFrame,
-    rounds: int = 4,
+    phases: int = 4,
     table_rows: int = TABLE_ROWS,
     trainer_tokens: int = TRAINER_TOKENS,
     max_common_tokens: int = MAX_COMMON_TOKENS,
@@ -63,11 +63,11 @@ def fit_language_model(
     lexicon = Lexicon.of(tokens, common["count"].to_numpy(), total + distinct + 1)
 
     weights, squares = np.zeros((table_rows, WIDTH), np.float32), np.zeros(table_rows, np.float32)
-    trainers = max(1, math.ceil(total / (rounds * trainer_tokens)))
+    trainers = max(1, math.ceil(total / (phases * trainer_tokens)))
     drawn = texts.select("text", F.xxhash64("doc_id", "text").alias("draw"))
-    for number in range(rounds):
+    for number in range(phases):
         state = context.broadcast((tuple(lexicon), weights, squares))
-        share = drawn.where(F.pmod("draw", F.lit(rounds)) == number)
+        share = drawn.where(F.pmod("draw", F.lit(phases)) == number)
         for update in _averaged(_updates(share, state, trainers), trainers).collect():
             rows = slice(update.block * _BLOCK_ROWS, (update.block + 1) * _BLOCK_ROWS)
             weights[rows] += np.frombuffer(update.steps, np.float16).reshape(-1, WIDTH)

@@ -31,7 +31,7 @@ def bracketed(seed: int) -> str:
 
 
 TRAINING = [*enumerate(map(bracketed, range(400))), *enumerate(ODD_TEXTS, 400), (None, "nameless"), (0, bracketed(0))]
-LIMITS = {"rounds": 2, "trainer_tokens": 7000, "max_common_tokens": 10_000}
+LIMITS = {"phases": 2, "trainer_tokens": 7000, "max_common_tokens": 10_000}
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +71,7 @@ def test_training_does_not_depend_on_the_order_or_partitioning_of_rows(spark, mo
 
 
 def test_empty_tables(spark):
-    model = fit_language_model(corpus(spark, []), rounds=1)
+    model = fit_language_model(corpus(spark, []), phases=1)
     assert score_documents(corpus(spark, []), model).isEmpty()
     assert tuple(score_documents(corpus(spark, [(1, "a b")]), model).first()) == pytest.approx((1, 3, 0, 0, 0, 1))
 
