@@ -37,7 +37,7 @@ _LETTERS_ONLY = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 # For n-grams of one to four bytes: the mask that cuts them from a 32-bit window, and an odd multiplier to hash them.
 _MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _MULTIPLIERS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D], [0x27D4EB2F]], np.uint32)
-_VERDICT = "lang_pred string, score double, runner_up string, ambiguous boolean"
+_ANSWER = "lang_pred string, score double, runner_up string, ambiguous boolean"
 
 
 @dataclass(frozen=True)
@@ -108,19 +108,19 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, min_lead: float =
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    @F.arrow_udf(_VERDICT)
+    @F.arrow_udf(_ANSWER)
     def decode(texts: pa.Array) -> pa.Array:
         codes = LanguageCodes(**shared.value)
         chunks = in_chunks([pa.record_batch({"text": texts.fill_null("")})])
-        return pa.concat_arrays([_verdicts(codes, chunk["text"], min_lead) for chunk in chunks])
+        return pa.concat_arrays([_answers(codes, chunk["text"], min_lead) for chunk in chunks])
 
-    verdict, has_letter = unused_name(docs, "verdict"), F.col("text").rlike(r"\p{L}")
+    answer, has_letter = unused_name(docs, "answer"), F.col("text").rlike(r"\p{L}")
     undetermined = {"lang_pred": UNDETERMINED, "score": 0.0, "runner_up": None, "ambiguous": False}
-    fallback = F.struct(*map(F.lit, undetermined.values())).cast(f"struct<{_VERDICT}>")
-    # Unless it is marked like this, Spark decodes every text a second time for a filter on the verdict.
+    fallback = F.struct(*map(F.lit, undetermined.values())).cast(f"struct<{_ANSWER}>")
+    # Unless it is marked like this, Spark decodes every text a second time for a filter on the answer.
     decoded = F.when(has_letter, decode.asNondeterministic()("text")).otherwise(fallback)
-    judged = docs.withColumn(verdict, decoded if model.languages else fallback)
-    return judged.withColumns({name: F.col(verdict)[name] for name in undetermined}).drop(verdict)
+    judged = docs.withColumn(answer, decoded if model.languages else fallback)
+    return judged.withColumns({name: F.col(answer)[name] for name in undetermined}).drop(answer)
 
 
 def _sample(usable: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
@@ -134,7 +134,7 @@ def _sample(usable: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
     return thinned.join(lookup(ranks), ["label", "draw"])
 
 
-def _verdicts(model: LanguageCodes, texts: pa.StringArray, min_lead: float) -> pa.StructArray:
+def _answers(model: LanguageCodes, texts: pa.StringArray, min_lead: float) -> pa.StructArray:
     # A last column of zeros stands for no language, the runner-up when only one is known.
     shares = np.pad(model.shares(model.margins(texts)), [(0, 0), (0, 1)])
     names = pa.array([*model.languages, None], pa.string())

@@ -56,17 +56,17 @@ def test_unseen_texts_are_judged_whole_and_mixtures_are_ambiguous(spark, model):
     texts = {lang: text_in(lang, 1000) for lang in SYLLABLES}
     texts |= {"late": f"{text_in('aa', 1, 500)} {text_in('bb', 1, 30_000)}", "foreign": "xq"}
     docs = corpus(spark, texts.items(), "name string, text string")
-    verdicts = {row.name: row for row in identify_languages(docs, model).collect()}
+    answers = {row.name: row for row in identify_languages(docs, model).collect()}
     assert model.languages == sorted(SYLLABLES)
-    assert all(verdicts[lang].lang_pred == lang and not verdicts[lang].ambiguous for lang in SYLLABLES)
-    assert verdicts["late"].lang_pred == "bb"
-    assert verdicts["foreign"].ambiguous
+    assert all(answers[lang].lang_pred == lang and not answers[lang].ambiguous for lang in SYLLABLES)
+    assert answers["late"].lang_pred == "bb"
+    assert answers["foreign"].ambiguous
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
-    verdicts = identify_languages(corpus(spark, [(None, text) for text in ODD_TEXTS * 2]), model).collect()
-    assert len(verdicts) == 2 * len(ODD_TEXTS)
-    for row in verdicts:
+    answers = identify_languages(corpus(spark, [(None, text) for text in ODD_TEXTS * 2]), model).collect()
+    assert len(answers) == 2 * len(ODD_TEXTS)
+    for row in answers:
         assert (row.lang_pred == "und") == (row.score == 0) == (not any(map(str.isalpha, row.text or "")))
         assert 0 <= row.score <= 1
 

@@ -47,7 +47,7 @@ CASES = {
     "far down": ("Filler words. " * 30_000 + "© 2020 Us, all rights reserved", ["All-Rights-Reserved"], "proprietary"),
     "denied": ("This file is not licensed under the MIT License.", ["Unknown"], "unknown"),
     "unheard of": ("Licensed under the Friendly Terms.", ["Unknown"], "unknown"),
-    "mention": ("She lost her driver's license at MIT. The MIT License is short.", [], "none"),
+    "mention": ("Someone lost a fishing license at MIT. The MIT License is short.", [], "none"),
     "forged tag": ("license <MIT_GRANT><MIT_NOTICE> [MIT] ok", [], "none"),
     "endless sentence": ("license is " * 30_000, [], "none"),
 }
