@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.parcels import PARCELS, by_group, packed
 from ledgerloom.llm.text import Words, extended, in_chunks, window_hashes
-from ledgerloom.operators.materialize import lookup
+from ledgerloom.operators.materialize import lookup, scratch_table
 
 # The windows that start at `count` consecutive positions of a document, from word `start` on.
 RUNS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "count": pa.int32()})
@@ -153,7 +153,7 @@ def _under_crowded_nodes(passages: DataFrame, partition: PrefixPartition, doc_gr
         for batch in batches:
             yield _as_runs(batch, doc_groups)
 
-    leaves = passages.mapInArrow(list_leaves, "doc_id long, start int, text string")
+    leaves = scratch_table(passages.mapInArrow(list_leaves, "doc_id long, start int, text string"), "leaves")
     nodes = lookup(leaves.groupBy("text").agg(F.min("doc_id").alias("first_doc")))
     return leaves.join(nodes, "text").where("doc_id > first_doc").select("doc_id", "start").mapInArrow(pack, PARCELS)
 
