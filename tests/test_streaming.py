@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 import shutil
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from ledgerloom.operators.frames import as_hex
 from ledgerloom.plans import streams
@@ -127,7 +129,11 @@ def rows_moved(spark, writer) -> tuple[int, int]:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds}]
+    stages = []
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # A long session forgets skipped stages first, and those moved no rows.
+        with suppress(Py4JJavaError):
+            stages.append(context.statusStore().lastStageAttempt(stage_id))
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
 
 
