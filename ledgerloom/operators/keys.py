@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.materialize import materialize
+from ledgerloom.operators.materialize import materialize, materialize_sized
 
 FILTER_WORDS = 2**21
 _KEY = "_key"
@@ -28,11 +28,36 @@ def key_filter(wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> Callab
     This is a blocked Bloom filter of at most `words` 64-bit words, which bounds the broadcast for any number of keys.
     By default it lets through 1% of other rows at ten million keys, and stops helping beyond a hundred million.
     """
+    held, may_be_held = _bloom_filter(wanted, key, words)
+    return lambda rows: rows.join(held, may_be_held, "left_semi")
+
+
+def sparse_join(rows: DataFrame, facts: DataFrame, key: str, how: str, words: int = FILTER_WORDS) -> DataFrame:
+    """An inner, `left`, `left_semi` or `left_anti` join of wide rows with facts about a minority of them.
+
+    Facts that measure small are broadcast. Beyond that, only the rows that pass a `key_filter` are shuffled to meet
+    them, and the others stay where they are. `key` must have the same type on both sides. Null matches nothing.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"cannot thin a {how} join")
+    if rows.schema[key].dataType != facts.schema[key].dataType:
+        raise TypeError(f"{key} has two types, which would hash differently")
+    stored, is_small = materialize_sized(facts)
+    if is_small:
+        return rows.join(F.broadcast(stored), key, how)
+    held, may_be_held = _bloom_filter(stored, key, words)
+    joined = rows.join(held, may_be_held, "left_semi").join(stored.hint("merge"), key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(held, may_be_held, "left_anti"), allowMissingColumns=True)
+
+
+def _bloom_filter(wanted: DataFrame, key: str, words: int) -> tuple[DataFrame, Column]:
+    """The filter's words, ready for broadcast, and the join condition that a row meets if its key may be held."""
     word = F.expr(f"pmod(xxhash64({key}), {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (46, 52, 58)))
     held = F.broadcast(materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
-    may_be_held = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return lambda rows: rows.join(held, may_be_held, "left_semi")
+    return held, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -60,10 +60,15 @@ def lookup(rows: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     adaptive execution only splits a hot key when both sides come straight from a shuffle, which a checkpoint
     does and an aggregate on the join key does not.
     """
+    stored, is_small = materialize_sized(rows, limit_bytes)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
+
+
+def materialize_sized(rows: DataFrame, limit_bytes: int | None = None) -> tuple[DataFrame, bool]:
+    """Like `materialize`, also telling whether the rows measure small enough to broadcast."""
     row_bytes = " + ".join(_size(quoted(field.name), field.dataType) for field in rows.schema)
     stored, measured = materialize_measuring(rows, size=F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    is_small = measured["size"] <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
-    return F.broadcast(stored) if is_small else stored.hint("merge")
+    return stored, measured["size"] <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
 
 
 def _size(column: str, kind: DataType) -> str:
