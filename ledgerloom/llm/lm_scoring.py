@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.maxent import WIDTH, Lexicon, context_gains, descend, tokens_of
+from ledgerloom.llm.maxent import WIDTH, Lexicon, aligned_copy, context_gains, descend, odds_of, tokens_of
 from ledgerloom.llm.text import as_lists, bounds_of, in_chunks, texts_of
 from ledgerloom.operators.materialize import scratch_table
 
@@ -83,10 +83,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `n_known` counts those seen in training. `score` is the log10 probability of the whole text under the model, and
     `base_score` that under the add-one unigram model. Each row is scored alone, whatever its id.
     """
-    state = docs.sparkSession.sparkContext.broadcast((tuple(model.lexicon), model.weights))
+    state = docs.sparkSession.sparkContext.broadcast((tuple(model.lexicon), odds_of(model.weights)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, weights = Lexicon(*state.value[0]), state.value[1]
+        lexicon, odds = Lexicon(*state.value[0]), aligned_copy(state.value[1])
         log_counts = np.log10(lexicon.counts + 1)
         for chunk in in_chunks(batches):
             tokens = tokens_of(chunk["text"])
@@ -97,7 +97,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     "doc_id": chunk["doc_id"],
                     "n_tokens": tokens.sizes,
                     "common_logs": np.add.reduceat(log_counts[ranks], starts),
-                    "gain": np.add.reduceat(context_gains(lexicon, weights, tokens, ranks), starts) / math.log(10),
+                    "gain": np.add.reduceat(context_gains(lexicon, odds, tokens, ranks), starts) / math.log(10),
                     "rare": as_lists(tokens.vocabulary.take(tokens.codes[is_rare]), bounds_of(is_rare)[tokens.bounds]),
                 }
             )
@@ -146,7 +146,7 @@ def _updates(texts: DataFrame, state: Broadcast, trainers: int) -> DataFrame:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, old_weights, old_squares = Lexicon(*state.value[0]), *state.value[1:]
-        weights, squares, trainer = old_weights.copy(), old_squares.copy(), None
+        weights, squares, trainer = aligned_copy(old_weights), old_squares.copy(), None
         for chunk in in_chunks(batches):
             trainer = chunk["trainer"][0].as_py()
             descend(lexicon, weights, squares, tokens_of(chunk["text"]))

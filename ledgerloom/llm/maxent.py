@@ -9,6 +9,7 @@ of the history is hashed to a row of weights, one weight for each outcome of the
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,9 @@ _OWN_SLOTS = _SLOTS - 2 * WIDTH
 _BATCH_TOKENS = 2048
 _LEARNING_RATE = 0.25
 _CAUTION = 4.0  # Added to every row's squared gradients, so that a feature seen once moves little.
+_MAX_LOGIT = 60.0
+_ROW = np.dtype((np.void, 4 * WIDTH))  # A row of weights as one value.
+_PAIRS = np.arange(_BATCH_TOKENS * WIDTH).reshape(-1, WIDTH // 2)  # Each decision's places, two floats to a place.
 
 
 def tokens_of(texts: pa.StringArray) -> Words:
@@ -62,56 +66,96 @@ class Lexicon(NamedTuple):
         return pc.index_in(tokens.vocabulary, self.tokens).fill_null(len(self.tokens)).to_numpy()[tokens.codes]
 
 
-def context_gains(lexicon: Lexicon, weights: np.ndarray, tokens: Words, ranks: np.ndarray) -> np.ndarray:
+def odds_of(weights: np.ndarray) -> np.ndarray:
+    """The weights as factors, so that scoring multiplies rows and takes no exponential for each token."""
+    bound = _MAX_LOGIT / len(CONTEXTS)
+    return np.exp(np.clip(weights, -bound, bound))
+
+
+def context_gains(lexicon: Lexicon, odds: np.ndarray, tokens: Words, ranks: np.ndarray) -> np.ndarray:
     """For every token, the natural log of its probability given its history over its unigram probability."""
-    gains = []
-    for rows, softmaxes, outcomes in _batches(lexicon, len(weights), tokens, ranks):
-        logits, each = _logits(lexicon, weights, rows, softmaxes), np.arange(len(outcomes))
-        gain = logits[each, outcomes] - np.log(_row_sums(np.exp(logits))) - lexicon.priors[softmaxes, outcomes]
-        gains.append(gain.reshape(2, -1).sum(axis=0, dtype=np.float64))
+    priors, gains = np.exp(lexicon.priors), []
+    for rows, softmaxes, outcomes in _batches(lexicon, len(odds), tokens, ranks):
+        factors = odds.take(rows[0], axis=0)
+        for feature in rows[1:]:
+            factors *= odds.take(feature, axis=0)
+        totals = np.einsum("ij,ij->i", factors, priors.take(softmaxes, axis=0))
+        gains.append(np.add(*np.log(factors.take(outcomes) / totals).reshape(2, -1), dtype=np.float64))
     return np.concatenate(gains)
 
 
 def descend(lexicon: Lexicon, weights: np.ndarray, squares: np.ndarray, tokens: Words) -> None:
     """Update the weights in place by minibatch AdaGrad. `squares` holds each row's sum of squared gradients."""
-    cells, columns = weights.reshape(-1), np.arange(WIDTH)
+    claims = np.empty(len(weights), np.int32)
     for rows, softmaxes, outcomes in _batches(lexicon, len(weights), tokens, lexicon.ranks(tokens)):
-        errors = np.exp(_logits(lexicon, weights, rows, softmaxes))
-        errors /= -_row_sums(errors)[:, None]
-        errors[np.arange(len(outcomes)), outcomes] += 1
-        sizes = _row_sums(errors**2)
+        errors = lexicon.priors.take(softmaxes, axis=0)
+        for feature in rows:
+            errors += weights.take(feature, axis=0)
+        np.exp(np.clip(errors, -_MAX_LOGIT, _MAX_LOGIT, out=errors), out=errors)
+        errors = _scaled_rows(errors, -1 / np.einsum("ij->i", errors))
+        errors.reshape(-1)[outcomes] += 1
+        sizes = np.einsum("ij,ij->i", errors, errors)
         for feature in rows:
             np.add.at(squares, feature, sizes)
-            steps = errors * (_LEARNING_RATE / np.sqrt(squares[feature] + _CAUTION))[:, None]
-            np.add.at(cells, (feature[:, None] * WIDTH + columns).ravel(), steps.ravel())
+            touched, sums = _sums_by_row(feature, errors, claims)
+            moved = _scaled_rows(sums, _LEARNING_RATE / np.sqrt(squares.take(touched) + _CAUTION))
+            moved += weights.take(touched, axis=0)
+            weights.view(_ROW).put(touched, moved.view(_ROW))
+
+
+def aligned_copy(table: np.ndarray) -> np.ndarray:
+    """A copy whose rows start on cache lines, so that looking one up reads two lines from memory and not three."""
+    copy = np.frombuffer(pa.allocate_buffer(table.nbytes), table.dtype).reshape(table.shape)
+    copy[:] = table
+    return copy
+
+
+def _sums_by_row(rows: np.ndarray, errors: np.ndarray, claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct weight rows of a batch, and the sum of each one's errors. `claims` is work space, one per row.
+
+    One decision claims each row and is copied whole. Only the others are added number by number, which is slow.
+    """
+    each = np.arange(len(rows))
+    claims[rows] = each
+    has_claim = claims.take(rows) == each
+    firsts, others = np.flatnonzero(has_claim), np.flatnonzero(~has_claim)
+    distinct, sums = rows.take(firsts), errors.take(firsts, axis=0)
+    claims[distinct] = each[: len(distinct)]
+    # A complex number is two floats, which halves the places to look up.
+    places = _PAIRS.take(claims.take(rows.take(others)), axis=0)
+    np.add.at(sums.view(np.complex64).ravel(), places.ravel(), errors.take(others, axis=0).view(np.complex64).ravel())
+    return distinct, sums
 
 
 def _batches(
     lexicon: Lexicon, table_rows: int, tokens: Words, ranks: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sparse batches of two decisions per token: the weight row of each feature, the softmax and the outcome."""
-    positions = ranges(np.zeros_like(tokens.sizes), tokens.sizes)
+    """Sparse batches of two decisions per token: the weight row of each feature, the softmax and the outcome.
+
+    An outcome is given as its place in the flattened matrix of decisions by choices.
+    """
+    history = {back: _earlier(tokens, ranks, back) for back in set().union(*CONTEXTS)}
     rows_each = table_rows // len(CONTEXTS)
     for start in range(0, len(ranks), _BATCH_TOKENS):
-        at = np.arange(start, min(start + _BATCH_TOKENS, len(ranks)))
-        classes, members = np.divmod(lexicon.slots[ranks[at]], WIDTH)
+        at = slice(start, start + _BATCH_TOKENS)
+        slots = lexicon.slots.take(ranks[at])
+        classes = slots // WIDTH
         softmaxes = np.concatenate([np.zeros_like(classes), 1 + classes])
+        seeds = softmaxes.reshape(2, -1).astype(np.uint64) + 1
         rows = np.empty((len(CONTEXTS), len(softmaxes)), np.int64)
         for feature, context in enumerate(CONTEXTS):
-            keys = softmaxes.reshape(2, -1).astype(np.uint64) + 1
-            for back in context:
-                earlier = np.where(positions[at] >= back, ranks.take(at - back, mode="clip") + 1, 0)
-                keys = extended(keys, earlier.astype(np.uint64))
+            keys = reduce(extended, (history[back][at] for back in context), seeds)
             rows[feature] = feature * rows_each + ((extended(keys, 0).ravel() >> 32) * rows_each >> 32)
-        yield rows, softmaxes, np.concatenate([classes, members])
+        choices = np.concatenate([classes, slots - classes * WIDTH])
+        yield rows, softmaxes, np.arange(0, len(choices) * WIDTH, WIDTH) + choices
 
 
-def _logits(lexicon: Lexicon, weights: np.ndarray, rows: np.ndarray, softmaxes: np.ndarray) -> np.ndarray:
-    logits = lexicon.priors.take(softmaxes, axis=0)
-    for feature in rows:
-        logits += weights.take(feature, axis=0)
-    return np.clip(logits, -60, 60, out=logits)
+def _earlier(tokens: Words, ranks: np.ndarray, back: int) -> np.ndarray:
+    """For every token, one more than the rank of the token `back` places before it; 0 before its text starts."""
+    earlier = np.roll(ranks + 1, back).astype(np.uint64)
+    earlier[ranges(tokens.bounds[:-1], np.minimum(tokens.sizes, back))] = 0
+    return earlier
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    return np.einsum("ij->i", matrix)
+def _scaled_rows(matrix: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,i->ij", matrix, scales)

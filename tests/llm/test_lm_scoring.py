@@ -9,7 +9,7 @@ import pytest
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.lm_scoring import fit_language_model, score_documents
-from ledgerloom.llm.maxent import END, context_gains, tokens_of
+from ledgerloom.llm.maxent import END, WIDTH, _sums_by_row, context_gains, odds_of, tokens_of
 from tests.llm.support import ODD_TEXTS, corpus, words_of
 from tests.support.compare import assert_same_rows
 
@@ -51,7 +51,8 @@ def test_counts_are_exact_for_common_rare_and_unknown_tokens(spark, model):
 def test_probabilities_after_a_history_sum_to_one(model):
     counts = {**dict(model.counts.collect()), "unknown": 0}
     texts = tokens_of(pa.array(f"open3 filler7 {token}" for token in counts))
-    gains = context_gains(model.lexicon, model.weights, texts, model.lexicon.ranks(texts))[texts.bounds[:-1] + 2]
+    odds = odds_of(model.weights)
+    gains = context_gains(model.lexicon, odds, texts, model.lexicon.ranks(texts))[texts.bounds[:-1] + 2]
     probabilities = (np.array(list(counts.values())) + 1) / model.smoothed_total * np.exp(gains)
     assert probabilities.sum() == pytest.approx(1, abs=1e-4)
     assert list(counts)[probabilities.argmax()] == "close3"
@@ -86,3 +87,12 @@ def test_the_job_learns_only_from_its_training_documents_and_beats_the_unigram_m
         [(n, n in held_out, counts.total(), *unigram_figures(text, counts)) for n, text in texts.items()],
     )
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.8
+
+
+@pytest.mark.parametrize("table_rows", [1, 50, 100_000])
+def test_every_gradient_counts_however_many_decisions_share_a_weight_row(table_rows):
+    draw = np.random.default_rng(0)
+    rows, errors = draw.integers(table_rows, size=500), draw.integers(-9, 9, (500, WIDTH)).astype(np.float32)
+    touched, sums = _sums_by_row(rows, errors, np.empty(table_rows, np.int32))
+    assert sorted(touched) == sorted(set(rows))
+    assert sums.tolist() == [errors[rows == row].sum(axis=0).tolist() for row in touched]
