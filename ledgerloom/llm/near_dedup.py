@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.parcels import PARCELS, by_group, packed
+from ledgerloom.llm.parcels import by_group, packed, parcels_of
 from ledgerloom.llm.text import Words, as_lists, bounds_of, in_chunks, texts_of, unused_name, window_hashes
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring, scratch_table
@@ -34,7 +34,7 @@ _CACHED_BYTES = 2**19  # Texts whose shingles stay in the processor's cache thro
 _BLOCK_DOCUMENTS = 128
 _GROUP_SHINGLES = 500_000
 _SHINGLES = pa.schema(
-    {"shingle": pa.uint64(), "is_shared": pa.bool_(), "label": pa.int64(), "key": pa.int64(), "n_shingles": pa.int64()}
+    {"shingle": pa.int64(), "is_shared": pa.bool_(), "label": pa.int64(), "key": pa.int64(), "n_shingles": pa.int64()}
 )
 _PRIVATE_COUNTS = "key long, n_shingles long, private long"
 
@@ -243,8 +243,8 @@ def _open_to_others(members: DataFrame, texts: DataFrame, scheme: MinMaxHash) ->
             sizes = np.array([len(found) for found in sets])
             shingles, places, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
             owners = np.repeat(np.arange(len(sets)), sizes)[places]
-            columns = [shingles, counts > 1, chunk["label"].take(owners), chunk["key"].take(owners), sizes[owners]]
-            yield packed(pa.record_batch(columns, _SHINGLES), (shingles >> 32) % groups)
+            columns = [counts > 1, chunk["label"].take(owners), chunk["key"].take(owners), sizes[owners]]
+            yield packed(pa.record_batch([shingles.view(np.int64), *columns], _SHINGLES), (shingles >> 32) % groups)
 
     def count_private(records: pa.RecordBatch) -> pa.RecordBatch:
         held = records.to_pandas(use_threads=False)
@@ -254,7 +254,7 @@ def _open_to_others(members: DataFrame, texts: DataFrame, scheme: MinMaxHash) ->
         return pa.RecordBatch.from_pandas(counts)
 
     keyed = texts.join(lookup(labelled), "doc_id").withColumn("key", F.xxhash64("doc_id", "text"))
-    counted = by_group(keyed.mapInArrow(deal, PARCELS), _SHINGLES, count_private, _PRIVATE_COUNTS)
+    counted = by_group(keyed.mapInArrow(deal, parcels_of(_SHINGLES)), _SHINGLES, count_private, _PRIVATE_COUNTS)
     totals = counted.groupBy("key", "n_shingles").agg(F.sum("private").alias("private"))
     closed = lookup(totals.where(f"100 * (n_shingles - private) < {scheme.min_percent} * n_shingles").select("key"))
     return members.join(lookup(keyed.join(closed, "key", "left_anti").select("doc_id")), "doc_id", "left_semi")

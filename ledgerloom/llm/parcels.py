@@ -1,43 +1,62 @@
 """Shuffling very many tiny records as compressed Arrow batches, one for each sender and group.
 
-A Spark row costs several times the dozen bytes that a record about one word holds.
+A Spark row costs several times the dozen bytes that a record about one word holds. But a batch has a header of some
+hundred bytes, and the larger the corpus, the more groups there are and the less a sender has for each. Records too
+few to repay the header travel as plain rows, so that a record never costs much more than a row.
 """
 
-import itertools
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from ledgerloom.llm.text import run_starts
+from ledgerloom.llm.text import ranges, run_starts
 
-PARCELS = "group long, size long, content binary"
+MIN_BATCH_RECORDS = 32
+
+
+def parcels_of(records: pa.Schema) -> StructType:
+    """The columns of a parcel: its `group`, and either the `size` and `content` of a batch or a single `record`."""
+    return from_arrow_schema(_layout(records))
 
 
 def packed(records: pa.RecordBatch, groups: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each group that has records."""
-    order, codec = np.argsort(groups, kind="stable"), pa.Codec("zstd", 1)
-    starts = run_starts(groups[order])
-    sizes, contents = [], []
-    for start, stop in itertools.pairwise([*starts, len(order)]):
-        content = records.take(order[start:stop]).serialize()
+    """The records as parcels addressed to their groups."""
+    order, codec, layout = np.argsort(groups, kind="stable"), pa.Codec("zstd", 1), _layout(records.schema)
+    groups = groups[order].astype(np.int64)
+    starts = run_starts(groups)
+    counts = np.diff(starts, append=len(order))
+    is_batch, sizes, contents = counts >= MIN_BATCH_RECORDS, [], []
+    for start, count in zip(starts[is_batch], counts[is_batch]):
+        content = records.take(order[start : start + count]).serialize()
         sizes.append(content.size)
         contents.append(codec.compress(content, asbytes=True))
-    columns = [groups[order[starts]].astype(np.int64), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary())]
-    return pa.record_batch(columns, ["group", "size", "content"])
+    loose = ranges(starts[~is_batch], counts[~is_batch])
+    _, size, content, record = layout.types
+    batches = [groups[starts[is_batch]], sizes, contents, pa.nulls(len(sizes), record)]
+    singles = [groups[loose], pa.nulls(len(loose), size), pa.nulls(len(loose), content)]
+    singles.append(records.take(order[loose]).to_struct_array())
+    return pa.concat_batches([pa.record_batch(columns, layout) for columns in (batches, singles)])
 
 
 def by_group(
-    parcels: DataFrame, records: pa.Schema, solve: Callable[[pa.RecordBatch], pa.RecordBatch], result: str
+    parcels: DataFrame, records: pa.Schema, solve: Callable[[pa.RecordBatch], pa.RecordBatch], result: StructType | str
 ) -> DataFrame:
     """Shuffle the parcels and call `solve` on all records of each group, whose size the sender must bound."""
 
     def unpack(group: pa.Table) -> pa.Table:
         pa.default_memory_pool().release_unused()
         codec = pa.Codec("zstd")
-        contents = map(codec.decompress, group["content"].to_pylist(), group["size"].to_pylist())
-        gathered = pa.concat_batches([pa.ipc.read_record_batch(content, records) for content in contents])
+        contents = map(codec.decompress, *(group[name].drop_null().to_pylist() for name in ("content", "size")))
+        singles = pa.RecordBatch.from_struct_array(group["record"].combine_chunks().drop_null()).cast(records)
+        gathered = pa.concat_batches([singles, *(pa.ipc.read_record_batch(content, records) for content in contents)])
         return pa.Table.from_batches([solve(gathered)])
 
     return parcels.groupBy("group").applyInArrow(unpack, result)
+
+
+def _layout(records: pa.Schema) -> pa.Schema:
+    return pa.schema({"group": pa.int64(), "size": pa.int64(), "content": pa.binary(), "record": pa.struct(records)})

@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.parcels import PARCELS, by_group, packed
+from ledgerloom.llm.parcels import by_group, packed, parcels_of
 from ledgerloom.llm.suffix_trees import MAX_PREFIXES, RUNS, by_document, later_occurrences, partition_by_prefix
 from ledgerloom.llm.text import Words, as_lists, bounds_of, in_chunks, run_starts, texts_of, window_hashes
 from ledgerloom.operators.materialize import lookup, scratch_table
 
 GROUP_WORDS = 2_500_000
-_ANCHORS = pa.schema([*RUNS, ("tag", pa.uint32()), ("is_repeated", pa.bool_())])
+_ANCHORS = pa.schema([*RUNS, ("tag", pa.int32()), ("is_repeated", pa.bool_())])
 _BYTES_PER_WORD = 6  # Only sizes the sieve's groups; a text of one-letter words makes them three times as large.
 
 
@@ -71,7 +71,7 @@ def _sieved(texts: DataFrame, width: int, groups: int) -> DataFrame:
             # One run per chunk is enough to meet other chunks. The rest of a common anchor's runs can go anywhere.
             is_repeated, is_spare = (pd.Index(anchors).duplicated(keep) for keep in (False, "first"))
             addresses = np.where(is_spare, pd.util.hash_array(docs + positions), anchors >> 32)
-            columns = [docs, positions.astype(np.int32), counts.astype(np.int32), anchors.astype(np.uint32)]
+            columns = [docs, positions.astype(np.int32), counts.astype(np.int32), anchors.astype(np.int32)]
             yield packed(pa.record_batch([*columns, is_repeated], _ANCHORS), addresses % groups)
 
     def keep_repeated(runs: pa.RecordBatch) -> pa.RecordBatch:
@@ -80,8 +80,8 @@ def _sieved(texts: DataFrame, width: int, groups: int) -> DataFrame:
         return by_document(repeated.select(RUNS.names), groups)
 
     # Where a run goes depends on its chunk, so a task that is run again must see its rows in the same order.
-    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(deal, PARCELS)
-    return by_group(parcels, _ANCHORS, keep_repeated, PARCELS)
+    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(deal, parcels_of(_ANCHORS))
+    return by_group(parcels, _ANCHORS, keep_repeated, parcels_of(RUNS))
 
 
 def _chained(runs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.parcels import PARCELS, by_group, packed
+from ledgerloom.llm.parcels import by_group, packed, parcels_of
 from ledgerloom.llm.text import Words, extended, in_chunks, window_hashes
 from ledgerloom.operators.materialize import lookup, scratch_table
 
@@ -102,7 +102,7 @@ def later_occurrences(passages: DataFrame, partition: PrefixPartition, doc_group
     def build(suffixes: pa.RecordBatch) -> pa.RecordBatch:
         return _as_runs(suffixes.take(_later_leaves(suffixes, partition.depth)), doc_groups)
 
-    found = by_group(passages.mapInArrow(deal, PARCELS), _SUFFIXES, build, PARCELS)
+    found = by_group(passages.mapInArrow(deal, parcels_of(_SUFFIXES)), _SUFFIXES, build, parcels_of(RUNS))
     return found.union(_under_crowded_nodes(passages, partition, doc_groups)) if partition.has_crowded_nodes else found
 
 
@@ -155,7 +155,8 @@ def _under_crowded_nodes(passages: DataFrame, partition: PrefixPartition, doc_gr
 
     leaves = scratch_table(passages.mapInArrow(list_leaves, "doc_id long, start int, text string"), "leaves")
     nodes = lookup(leaves.groupBy("text").agg(F.min("doc_id").alias("first_doc")))
-    return leaves.join(nodes, "text").where("doc_id > first_doc").select("doc_id", "start").mapInArrow(pack, PARCELS)
+    later = leaves.join(nodes, "text").where("doc_id > first_doc")
+    return later.select("doc_id", "start").mapInArrow(pack, parcels_of(RUNS))
 
 
 def _as_runs(leaves: pa.RecordBatch, doc_groups: int) -> pa.RecordBatch:
