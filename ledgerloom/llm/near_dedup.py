@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.parcels import by_group, packed, parcels_of
-from ledgerloom.llm.text import Words, as_lists, bounds_of, in_chunks, texts_of, unused_name, window_hashes
+from ledgerloom.llm.text import Words, as_lists, bounds_of, in_chunks, texts_of, window_hashes
 from ledgerloom.operators.graph import connected_components
+from ledgerloom.operators.keys import sparse_join
 from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring, scratch_table
 
 _CACHED_BYTES = 2**19  # Texts whose shingles stay in the processor's cache through all permutations.
@@ -103,7 +104,7 @@ def near_duplicates(docs: DataFrame, scheme: MinMaxHash = MinMaxHash()) -> DataF
     sketches = sketches.withColumn("original", F.coalesce("first", "doc_id"))
 
     members = _cells(sketches.where("doc_id = original AND n_shingles > 0"), scheme)
-    candidates = texts.join(lookup(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    candidates = sparse_join(texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
     candidates = scratch_table(candidates.distinct(), "candidates")
     blocks = members.selectExpr("doc_id", "doc_id AS label", "cell", "pmod(xxhash64(cell, doc_id), blocks) AS tile")
     labels = _labels(_links(blocks, candidates, scheme))
@@ -117,9 +118,9 @@ def near_duplicates(docs: DataFrame, scheme: MinMaxHash = MinMaxHash()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinMaxHash = MinMaxHash()) -> DataFrame:
     """The rows of `docs` that `near_duplicates` keeps: the document with the least id of each group."""
-    loser = unused_name(docs, "loser")
-    losers = near_duplicates(docs, scheme).where("NOT kept").selectExpr(f"doc_id AS {loser}")
-    return docs.join(lookup(losers), F.col("doc_id") == F.col(loser), "left_anti")
+    losers = near_duplicates(docs, scheme).where("NOT kept").select("doc_id")
+    rows = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "struct(*) AS row")
+    return sparse_join(rows, losers, "doc_id", "left_anti").select("row.*")
 
 
 def _sketches(texts: DataFrame, scheme: MinMaxHash) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.parcels import by_group, packed, parcels_of
 from ledgerloom.llm.suffix_trees import MAX_PREFIXES, RUNS, by_document, later_occurrences, partition_by_prefix
 from ledgerloom.llm.text import Words, as_lists, bounds_of, in_chunks, run_starts, texts_of, window_hashes
-from ledgerloom.operators.materialize import lookup, scratch_table
+from ledgerloom.operators.keys import sparse_join
+from ledgerloom.operators.materialize import scratch_table
 
 GROUP_WORDS = 2_500_000
 _ANCHORS = pa.schema([*RUNS, ("tag", pa.int32()), ("is_repeated", pa.bool_())])
@@ -49,7 +50,7 @@ def remove_repeats(
     suffixes = passages.agg(F.sum("count")).first()[0] or 0
     partition = partition_by_prefix(passages, min_words, suffixes, math.ceil(group_words / min_words), max_prefixes)
     repeats = _chained(later_occurrences(passages, partition, groups))
-    return _without_repeats(texts.join(lookup(repeats), "doc_id", "left"), min_words)
+    return _without_repeats(sparse_join(texts, repeats, "doc_id", "left"), min_words)
 
 
 def _sieved(texts: DataFrame, width: int, groups: int) -> DataFrame:
@@ -116,7 +117,7 @@ def _passages(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
             columns = [chunk["doc_id"].take(owners), starts, counts, words.joined(firsts, counts + width - 1), likeness]
             yield pa.record_batch(columns, ["doc_id", "start", "count", "text", "likeness"])
 
-    passages = texts.join(lookup(runs), "doc_id")
+    passages = sparse_join(texts, runs, "doc_id", "inner")
     passages = passages.mapInArrow(cut, "doc_id long, start int, count int, text string, likeness long")
     alike = passages.hint("rebalance", "likeness").sortWithinPartitions("likeness", "doc_id", "start")
     return scratch_table(alike.drop("likeness"), "passages")

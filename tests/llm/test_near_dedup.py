@@ -6,6 +6,7 @@ import pytest
 
 from ledgerloom.llm import queries, statements
 from ledgerloom.llm.near_dedup import MinMaxHash, drop_near_duplicates, near_duplicates
+from ledgerloom.operators import materialize
 from tests.llm.support import ODD_TEXTS, assert_matches_statement, corpus, edited, least_reachable, prose, words_of
 from tests.support.compare import assert_same_rows
 
@@ -65,6 +66,15 @@ def test_rows_without_an_id_stay_and_repeated_rows_share_their_fate(spark):
     assert_same_rows(survivors.select("doc_id"), [(None,), (1,), (1,), (3,)])
 
 
+def test_the_same_rows_stay_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(materialize, "BROADCAST_LIMIT_BYTES", -1)
+    texts = crowded_texts()[70:]
+    docs = corpus(spark, [*enumerate(texts), (None, texts[0])], "doc_id int, text string")
+    survivors = drop_near_duplicates(docs)
+    assert survivors.dtypes == docs.dtypes
+    assert_same_rows(survivors.select("doc_id"), [(None,), *(row[:1] for row in by_brute_force(texts) if row[-1])])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(corpus(spark, [])).isEmpty()
 

@@ -8,6 +8,7 @@ from ledgerloom.llm import queries, statements
 from ledgerloom.llm.substring_dedup import remove_repeats
 from ledgerloom.llm.suffix_trees import partition_by_prefix
 from ledgerloom.llm.text import Words
+from ledgerloom.operators import materialize
 from tests.llm.support import ODD_TEXTS, assert_matches_statement, corpus, edited, prose, words_of
 from tests.support.compare import assert_same_rows
 
@@ -47,6 +48,13 @@ def test_repeats_match_brute_force_however_the_tree_is_cut(spark, width, limits)
     assert_same_rows(found, by_brute_force(texts, width))
 
 
+def test_the_same_words_go_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(materialize, "BROADCAST_LIMIT_BYTES", -1)
+    texts = repetitive_texts()
+    found = remove_repeats(corpus(spark, [*enumerate(texts), (None, texts[0])]), 13).select("doc_id", "text")
+    assert_same_rows(found, [(None, texts[0]), *((row[0], row[-1]) for row in by_brute_force(texts, 13))])
+
+
 def test_common_prefixes_grow_until_groups_are_small(spark):
     texts = [" ".join(f"of the {word}" for word in prose(seed, 100)) + " the very same end" * 6 for seed in range(100)]
     words = Words.of(pa.array(texts))
