@@ -29,6 +29,7 @@ _BATCH_TOKENS = 2048
 _LEARNING_RATE = 0.25
 _CAUTION = 4.0  # Added to every row's squared gradients, so that a feature seen once moves little.
 _MAX_LOGIT = 60.0
+_ONES = np.ones(WIDTH, np.float32)
 _ROW = np.dtype((np.void, 4 * WIDTH))  # A row of weights as one value.
 _PAIRS = np.arange(_BATCH_TOKENS * WIDTH).reshape(-1, WIDTH // 2)  # Each decision's places, two floats to a place.
 
@@ -74,32 +75,39 @@ def odds_of(weights: np.ndarray) -> np.ndarray:
 
 def context_gains(lexicon: Lexicon, odds: np.ndarray, tokens: Words, ranks: np.ndarray) -> np.ndarray:
     """For every token, the natural log of its probability given its history over its unigram probability."""
-    priors, gains = np.exp(lexicon.priors), []
-    for rows, softmaxes, outcomes in _batches(lexicon, len(odds), tokens, ranks):
-        factors = odds.take(rows[0], axis=0)
+    priors, gains = np.exp(lexicon.priors), np.zeros(len(ranks))
+    room = _work_space(2)
+    for at, rows, softmaxes, outcomes in _batches(lexicon, len(odds), tokens, ranks):
+        factors, spare = room[:, : len(outcomes)]
+        _gather(odds, rows[0], factors)
         for feature in rows[1:]:
-            factors *= odds.take(feature, axis=0)
-        totals = np.einsum("ij,ij->i", factors, priors.take(softmaxes, axis=0))
-        gains.append(np.add(*np.log(factors.take(outcomes) / totals).reshape(2, -1), dtype=np.float64))
-    return np.concatenate(gains)
+            factors *= _gather(odds, feature, spare)
+        if softmaxes.any():
+            totals = np.einsum("ij,ij->i", factors, _gather(priors, softmaxes, spare))
+        else:
+            totals = factors @ priors[0]
+        gains[at] += np.log(factors.take(outcomes) / totals)
+    return gains
 
 
 def descend(lexicon: Lexicon, weights: np.ndarray, squares: np.ndarray, tokens: Words) -> None:
     """Update the weights in place by minibatch AdaGrad. `squares` holds each row's sum of squared gradients."""
-    claims = np.empty(len(weights), np.int32)
-    for rows, softmaxes, outcomes in _batches(lexicon, len(weights), tokens, lexicon.ranks(tokens)):
-        errors = lexicon.priors.take(softmaxes, axis=0)
+    claims, room = np.empty(len(weights), np.int16), _work_space(3)
+    for _, rows, softmaxes, outcomes in _batches(lexicon, len(weights), tokens, lexicon.ranks(tokens)):
+        errors, sums, spare = room[:, : len(outcomes)]
+        _gather(lexicon.priors, softmaxes, errors)
         for feature in rows:
-            errors += weights.take(feature, axis=0)
-        np.exp(np.clip(errors, -_MAX_LOGIT, _MAX_LOGIT, out=errors), out=errors)
-        errors = _scaled_rows(errors, -1 / np.einsum("ij->i", errors))
+            errors += _gather(weights, feature, spare)
+        np.exp(np.clip(errors, -_MAX_LOGIT, _MAX_LOGIT, out=errors), out=spare)
+        np.einsum("ij,i->ij", spare, -1 / (spare @ _ONES), out=errors)
         errors.reshape(-1)[outcomes] += 1
         sizes = np.einsum("ij,ij->i", errors, errors)
         for feature in rows:
             np.add.at(squares, feature, sizes)
-            touched, sums = _sums_by_row(feature, errors, claims)
-            moved = _scaled_rows(sums, _LEARNING_RATE / np.sqrt(squares.take(touched) + _CAUTION))
-            moved += weights.take(touched, axis=0)
+            touched = _sum_by_row(feature, errors, sums, claims)
+            rates = _LEARNING_RATE / np.sqrt(squares.take(touched) + _CAUTION)
+            moved = np.einsum("ij,i->ij", sums[: len(touched)], rates, out=spare[: len(touched)])
+            moved += _gather(weights, touched, sums)
             weights.view(_ROW).put(touched, moved.view(_ROW))
 
 
@@ -110,44 +118,55 @@ def aligned_copy(table: np.ndarray) -> np.ndarray:
     return copy
 
 
-def _sums_by_row(rows: np.ndarray, errors: np.ndarray, claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct weight rows of a batch, and the sum of each one's errors. `claims` is work space, one per row.
+def _work_space(matrices: int) -> np.ndarray:
+    """Matrices of decisions by choices. Reusing a few keeps a batch within the processor's own cache."""
+    return aligned_copy(np.zeros((matrices, _BATCH_TOKENS, WIDTH), np.float32))
+
+
+def _gather(table: np.ndarray, rows: np.ndarray, into: np.ndarray) -> np.ndarray:
+    # In its default mode, `take` fills a temporary array first.
+    return table.take(rows, axis=0, out=into[: len(rows)], mode="clip")
+
+
+def _sum_by_row(rows: np.ndarray, errors: np.ndarray, sums: np.ndarray, claims: np.ndarray) -> np.ndarray:
+    """Return a batch's distinct weight rows, with the errors of each added up in `sums`. `claims` is work space.
 
     One decision claims each row and is copied whole. Only the others are added number by number, which is slow.
     """
-    each = np.arange(len(rows))
+    each = np.arange(len(rows), dtype=claims.dtype)
     claims[rows] = each
     has_claim = claims.take(rows) == each
     firsts, others = np.flatnonzero(has_claim), np.flatnonzero(~has_claim)
-    distinct, sums = rows.take(firsts), errors.take(firsts, axis=0)
+    distinct = rows.take(firsts)
     claims[distinct] = each[: len(distinct)]
     # A complex number is two floats, which halves the places to look up.
+    pairs = _gather(errors, np.concatenate([firsts, others]), sums).view(np.complex64)
     places = _PAIRS.take(claims.take(rows.take(others)), axis=0)
-    np.add.at(sums.view(np.complex64).ravel(), places.ravel(), errors.take(others, axis=0).view(np.complex64).ravel())
-    return distinct, sums
+    np.add.at(pairs[: len(firsts)].ravel(), places.ravel(), pairs[len(firsts) :].ravel())
+    return distinct
 
 
 def _batches(
     lexicon: Lexicon, table_rows: int, tokens: Words, ranks: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sparse batches of two decisions per token: the weight row of each feature, the softmax and the outcome.
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Two sparse batches for each stretch of tokens, which decide their classes and then their slots.
 
-    An outcome is given as its place in the flattened matrix of decisions by choices.
+    A batch is the stretch, and for each token the weight row of each feature, the softmax, and the outcome as its
+    place in the flattened matrix of decisions by choices.
     """
     history = {back: _earlier(tokens, ranks, back) for back in set().union(*CONTEXTS)}
     rows_each = table_rows // len(CONTEXTS)
     for start in range(0, len(ranks), _BATCH_TOKENS):
         at = slice(start, start + _BATCH_TOKENS)
         slots = lexicon.slots.take(ranks[at])
-        classes = slots // WIDTH
-        softmaxes = np.concatenate([np.zeros_like(classes), 1 + classes])
-        seeds = softmaxes.reshape(2, -1).astype(np.uint64) + 1
-        rows = np.empty((len(CONTEXTS), len(softmaxes)), np.int64)
+        classes, places = slots // WIDTH, np.arange(0, len(slots) * WIDTH, WIDTH)
+        softmaxes = np.array([np.zeros_like(classes), 1 + classes])
+        seeds, rows = softmaxes.astype(np.uint64) + 1, np.empty((2, len(CONTEXTS), len(slots)), np.int64)
         for feature, context in enumerate(CONTEXTS):
             keys = reduce(extended, (history[back][at] for back in context), seeds)
-            rows[feature] = feature * rows_each + ((extended(keys, 0).ravel() >> 32) * rows_each >> 32)
-        choices = np.concatenate([classes, slots - classes * WIDTH])
-        yield rows, softmaxes, np.arange(0, len(choices) * WIDTH, WIDTH) + choices
+            rows[:, feature] = feature * rows_each + ((extended(keys, 0) >> 32) * rows_each >> 32)
+        yield at, rows[0], softmaxes[0], places + classes
+        yield at, rows[1], softmaxes[1], places + slots - classes * WIDTH
 
 
 def _earlier(tokens: Words, ranks: np.ndarray, back: int) -> np.ndarray:
