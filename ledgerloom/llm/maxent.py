@@ -92,6 +92,8 @@ def context_gains(lexicon: Lexicon, odds: np.ndarray, tokens: Words, ranks: np.n
 
 def descend(lexicon: Lexicon, weights: np.ndarray, squares: np.ndarray, tokens: Words) -> None:
     """Update the weights in place by minibatch AdaGrad. `squares` holds each row's sum of squared gradients."""
+    # An unpickled array has its own copy of the dtype, for which `np.add.at` takes a path many times slower.
+    squares = squares.view(np.float32)
     claims, room = np.empty(len(weights), np.int16), _work_space(3)
     for _, rows, softmaxes, outcomes in _batches(lexicon, len(weights), tokens, lexicon.ranks(tokens)):
         errors, sums, spare = room[:, : len(outcomes)]
