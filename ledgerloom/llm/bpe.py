@@ -12,6 +12,7 @@ import itertools
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,7 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm.text import as_lists, bounds_of, in_chunks, run_starts
 
+_MEMORY_BYTES = 16 * 2**20
 _NO_MERGE = np.iinfo(np.uint32).max
 # A vocabulary spells bytes as letters: printable bytes as themselves, the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -43,8 +45,9 @@ def encode_texts(
     codec = Codec(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = WordMemory()
         for chunk in in_chunks(batches):
-            encoded = chunk.select(["carried"]).append_column("token_ids", codec.encode(chunk["text"]))
+            encoded = chunk.select(["carried"]).append_column("token_ids", codec.encode(chunk["text"], memory))
             yield encoded.append_column("decoded", codec.decode(encoded["token_ids"])) if with_decoded else encoded
 
     texts = docs.select(F.struct(*carry).alias("carried"), F.expr("nvl(CAST(text AS string), '') AS text"))
@@ -72,6 +75,25 @@ def _mapped(rows: DataFrame, function: Callable, added: str) -> DataFrame:
     return rows.mapInArrow(function, StructType([rows.schema["carried"], *fields])).select(*carried, *fields.names)
 
 
+class WordMemory:
+    """The ids of the words that a task has met. It takes no more once it holds `limit_bytes`."""
+
+    def __init__(self, limit_bytes: int = _MEMORY_BYTES):
+        self._limit_bytes = limit_bytes
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, words: pa.BinaryArray, encode: Callable[[pa.BinaryArray], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct words, calling `encode` only on those that are new."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new, ids = words.filter(places < 0), self._ids
+        if len(new):
+            places[places < 0] = len(ids) + np.arange(len(new))
+            ids = pa.concat_arrays([ids, encode(new)])
+            if self._words.nbytes + self._ids.nbytes < self._limit_bytes:
+                self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+
 class Codec:
     """A tokenizer file as lookup arrays."""
 
@@ -117,14 +139,15 @@ class Codec:
         ):
             raise ValueError("only plain byte-level BPE whose pieces end before a space is supported")
 
-    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+    def encode(self, texts: pa.StringArray, memory: WordMemory | None = None) -> pa.ListArray:
         """The token ids of each text, none of which may be null."""
         data, bounds = _flat(texts.cast(pa.binary()), np.uint8)
         # No piece runs from a visible ASCII character into a space, so each distinct word is prepared only once.
         starts_word = np.zeros(len(data) + 1, bool)
         starts_word[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
         starts_word[bounds] = True
-        return _encoded_in_parts(data, np.flatnonzero(starts_word), bounds, self._encode_words)
+        encode = partial(memory.ids_of, encode=self._encode_words) if memory else self._encode_words
+        return _encoded_in_parts(data, np.flatnonzero(starts_word), bounds, encode)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""

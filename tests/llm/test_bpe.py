@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.bpe import Codec, decode_tokens, encode_texts
+from ledgerloom.llm.bpe import Codec, WordMemory, decode_tokens, encode_texts
 from tests.llm.support import ODD_TEXTS, corpus
 from tests.support.compare import assert_same_rows
 
@@ -47,6 +47,15 @@ def test_any_text_encodes_and_decodes_as_in_the_library(codec, library, texts):
     assert list(zip(ids.to_pylist(), codec.decode(ids).to_pylist())) == [by_library(library, text) for text in texts]
 
 
+@settings(max_examples=100)
+@given(chunks=st.lists(texts, max_size=4), limit_bytes=st.sampled_from([0, 100, 2**20]))
+def test_remembered_words_encode_alike_however_full_the_memory_is(codec, library, chunks, limit_bytes):
+    memory = WordMemory(limit_bytes)
+    for chunk in chunks * 2:
+        ids = codec.encode(pa.array(chunk, pa.string()), memory)
+        assert ids.to_pylist() == [by_library(library, text)[0] for text in chunk]
+
+
 def test_a_cut_is_forced_exactly_between_bytes_that_no_token_joins(codec, library):
     spelled = " ".join(token.removesuffix("</w>") for token in library.get_vocab(with_added_tokens=False))
     pairs = {left + right: codec.joinable[ord(left), ord(right)] for left in "qxzj#Ã" for right in "qxzj#©"}
