@@ -1,8 +1,9 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
 Every distinct vector lives in one cell of a product grid and visits its nearest cells, as many as the target recall
-needs. Visitors are compared with residents by exact cosine, in tiles of bounded size, so a crowded cell spreads over
-many tasks. A tile reports a count and one spanning link per vector, never its pairs.
+needs. It is shuffled once for each region of neighbouring cells that it visits, not once for each cell. Visitors are
+compared with residents by exact cosine, in tiles of bounded size, so a crowded cell spreads over many tasks. A tile
+reports counts and spanning links, never its pairs.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.multi_index import MultiIndex, unit_rows, unit_vectors
-from ledgerloom.llm.text import as_lists
+from ledgerloom.llm.text import as_lists, run_starts
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.graph.in_task import link_to_roots
 from ledgerloom.operators.materialize import lookup, materialize, scratch_table
@@ -26,6 +27,7 @@ TILE_ROWS = 1024
 
 _SAMPLE_VALUES = 8_000_000  # Bounds the sample's memory where vectors are long.
 _CELL_ROWS = 512  # Comparing a visitor with this many residents costs about as much as shuffling it.
+_REGION_CELLS = 32  # The most cells that one task serves. Those of a row share a centroid, and so their visitors.
 _CENTROID_RANGE = (4, 512)
 _TILE_RESULT = pa.schema({"vec_id": pa.int64(), "root": pa.int64(), "n_links": pa.int64()})
 
@@ -65,7 +67,8 @@ def embedding_duplicates(
 
     regular = distinct.where(F.size("embedding") == commonest["length"])
     index, probes, recall = _calibrated_index(regular, *commonest, min_cosine, target_recall, sample_rows)
-    found = materialize(_verified(_indexed(distinct, index, probes), min_cosine, tile_rows))
+    span = min(index.size, _REGION_CELLS)
+    found = materialize(_verified(_indexed(distinct, index, probes), span, min_cosine, tile_rows))
     counts = found.groupBy(F.col("vec_id").alias("original")).agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.selectExpr("vec_id AS src", "root AS dst"))
     repeated = distinct.where("copies > 1").selectExpr("digest", "vec_id AS first", "copies")
@@ -154,52 +157,74 @@ def _indexed(vectors: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
     return scratch_table(vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, cells array<int>"), "index")
 
 
-def _verified(indexed: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
-    """For each tile and each vector with links there: their number, and the `root` that they connect it to."""
-    visits = indexed.selectExpr("*", "size(embedding) AS length", "posexplode(cells) AS (step, cell)")
-    loads = visits.groupBy("length", "cell").agg(
-        F.ceil(F.count_if(F.col("step") == 0) / tile_rows).alias("resident_parts"),
-        F.ceil(F.count("*") / tile_rows).alias("visitor_parts"),
+def _verified(indexed: DataFrame, span: int, min_cosine: float, tile_rows: int) -> DataFrame:
+    """For each block of a tile and each vector with links there: their number, and the `root` that they lead to."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+        found = (_summary(ids, copies, *link) for link in _tile_links(tile, min_cosine))
+        return pa.concat_tables([_TILE_RESULT.empty_table(), *found]).combine_chunks()
+
+    tiles = _tiles(indexed, span, tile_rows).groupBy("length", "region", "tile")
+    return tiles.applyInArrow(verify, "vec_id long, root long, n_links long")
+
+
+def _tiles(indexed: DataFrame, span: int, tile_rows: int) -> DataFrame:
+    """Each vector once for every tile that it is a resident or a visitor of, or both.
+
+    A region is `span` consecutive cells. Its residents are cut into parts with about `tile_rows` of any one cell at
+    most, its visitors into parts with a bounded number of visits, and every two parts make a tile.
+    """
+    visits = indexed.selectExpr("size(embedding) AS length", "posexplode(cells) AS (step, cell)")
+    cells = visits.groupBy("length", "cell").agg(F.expr("count_if(step = 0) AS residents"), F.count("*").alias("n"))
+    loads = cells.where("residents > 0").groupBy("length", F.expr(f"cell DIV {span}").alias("region"))
+    loads = loads.agg(
+        F.ceil(F.max("residents") / tile_rows).alias("resident_parts"),
+        F.ceil(F.sum("n") / (_REGION_CELLS * tile_rows)).alias("visitor_parts"),
     )
-    visits = visits.join(lookup(loads.where("resident_parts > 0")), ["length", "cell"])
-    tiled = visits.selectExpr(
-        "*",
-        "explode(IF(step = 0, array(true, false), array(false))) AS is_resident",
-    ).selectExpr(
-        "*",
-        "pmod(xxhash64(vec_id), IF(is_resident, resident_parts, visitor_parts)) AS own",
-        "explode(sequence(0L, IF(is_resident, visitor_parts, resident_parts) - 1)) AS other",
+    regions = f"explode(array_distinct(transform(cells, cell -> cell DIV {span}))) AS region"
+    as_visitor = "sequence(visitor_part, visitor_part + (resident_parts - 1) * visitor_parts, visitor_parts)"
+    as_resident = "sequence(resident_part * visitor_parts, (resident_part + 1) * visitor_parts - 1)"
+    return (
+        indexed.selectExpr("*", "size(embedding) AS length", regions)
+        .join(lookup(loads), ["length", "region"])
+        .selectExpr(
+            "*",
+            f"IF(cells[0] DIV {span} = region, pmod(xxhash64(vec_id), resident_parts), NULL) AS resident_part",
+            "pmod(xxhash64(vec_id), visitor_parts) AS visitor_part",
+        )
+        .selectExpr("*", f"explode(array_union({as_visitor}, nvl({as_resident}, array()))) AS tile")
+        .withColumn("is_resident", F.expr("tile DIV visitor_parts <=> resident_part"))
+        .selectExpr(
+            *("length", "region", "tile", "vec_id", "copies", "embedding", "is_resident"),
+            "tile % visitor_parts = visitor_part AS is_visitor",
+            f"filter(cells, (cell, step) -> is_resident OR step = 0 OR cell DIV {span} = region) AS cells",
+        )
     )
-    tiles = tiled.selectExpr(
-        "length",
-        "cell",
-        "IF(is_resident, own * visitor_parts + other, other * visitor_parts + own) AS tile",
-        "is_resident",
-        "vec_id",
-        "copies",
-        "embedding",
-        "IF(is_resident, cells, slice(cells, 1, 1)) AS cells",
-    ).groupBy("length", "cell", "tile")
-    return tiles.applyInArrow(lambda tile: _tile_links(tile, min_cosine), "vec_id long, root long, n_links long")
-
-
-def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:
-    is_resident, ids, copies = (tile[name].to_numpy() for name in ("is_resident", "vec_id", "copies"))
-    units = unit_vectors(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
-    visitors, residents = np.flatnonzero(~is_resident), np.flatnonzero(is_resident)
-    near_visitors, near_residents = np.nonzero(units[visitors] @ units[residents].T >= min_cosine)
-    visitor, resident = visitors[near_visitors], residents[near_residents]
-    if not (ids[visitor] != ids[resident]).any():
-        return _TILE_RESULT.empty_table()
-
-    # If the resident visits the visitor's home too, the pair is found twice, and counts where the lesser id visits.
-    cells = tile["cells"].combine_chunks()
-    visited, homes = cells.flatten().to_numpy(), cells.values.to_numpy()[cells.offsets.to_numpy()[:-1]]
-    visits = pd.Index(cells.value_parent_indices().to_numpy().astype(np.int64) << 32 | visited)
-    is_mutual = visits.get_indexer(resident << 32 | homes[visitor]) >= 0
-    counts = np.where(is_mutual, ids[visitor] < ids[resident], ids[visitor] != ids[resident])
-    visitor, resident = visitor[counts], resident[counts]
 
+
+def _tile_links(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the visitor and the resident of each link, for one cell and one block of its visitors at a time."""
+    is_resident, is_visitor, ids = (tile[name].to_numpy() for name in ("is_resident", "is_visitor", "vec_id"))
+    embeddings, cells = tile["embedding"].combine_chunks(), tile["cells"].combine_chunks()
+    owners, visited = cells.value_parent_indices().to_numpy().astype(np.int64), cells.flatten().to_numpy()
+    homes, visits, length = visited[run_starts(owners)], pd.Index(owners << 32 | visited), tile["length"][0].as_py()
+    for cell in np.unique(homes[is_resident]):
+        residents = np.flatnonzero(is_resident & (homes == cell))
+        visitors = owners[(visited == cell) & is_visitor[owners]]
+        at_home = unit_vectors(embeddings.take(residents), length)
+        for start in range(0, len(visitors), TILE_ROWS):
+            block = visitors[start : start + TILE_ROWS]
+            near = np.nonzero(unit_vectors(embeddings.take(block), length) @ at_home.T >= min_cosine)
+            visitor, resident = block[near[0]], residents[near[1]]
+            # If the resident visits the visitor's home too, the pair is found twice, and counts for the lesser id.
+            is_mutual = visits.get_indexer(resident << 32 | homes[visitor]) >= 0
+            counts = np.where(is_mutual, ids[visitor] < ids[resident], ids[visitor] != ids[resident])
+            if counts.any():
+                yield visitor[counts], resident[counts]
+
+
+def _summary(ids: np.ndarray, copies: np.ndarray, visitor: np.ndarray, resident: np.ndarray) -> pa.Table:
     src, dst = ids[visitor], ids[resident]
     roots = link_to_roots(pa.table({"src": src, "dst": dst, "src_rank": src, "dst_rank": dst}))
     ends = pd.Index(roots["node"].to_numpy()).get_indexer(np.concatenate([src, dst]))

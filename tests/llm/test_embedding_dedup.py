@@ -42,14 +42,15 @@ def test_recall_is_reached_at_the_threshold_and_nothing_below_it_links(spark):
     assert found.n_links.sum() / expected.sum() >= 0.97 and found.recall[0] >= 0.98
 
 
-def test_crowds_spread_over_tiles_count_each_link_once(spark):
+@pytest.mark.parametrize("tile_rows", [100, 20])
+def test_crowds_spread_over_tiles_count_each_link_once(spark, tile_rows):
     random = np.random.default_rng(2)
     base = unit_rows(random.normal(size=(600, 24)))
     crowd = turned(np.tile(base[0], (300, 1)), 0.99, random)
     vectors = np.vstack([base, crowd, np.tile(crowd[:2], (100, 1)), 1e200 * base[1:20]])
     links = true_links(vectors)
     least = least_reachable(range(len(vectors)), zip(*np.nonzero(links)))
-    found = embedding_duplicates(corpus(spark, enumerate(vectors.tolist()), SCHEMA), tile_rows=100)
+    found = embedding_duplicates(corpus(spark, enumerate(vectors.tolist()), SCHEMA), tile_rows=tile_rows)
     assert_same_rows(found.drop("recall"), [(n, int(links[n].sum()), least[n], least[n] == n) for n in least])
 
 
