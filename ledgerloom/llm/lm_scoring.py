@@ -130,7 +130,9 @@ def _token_counts(texts: DataFrame) -> DataFrame:
                 yield from _summed(held)
                 held = []
             tokens = tokens_of(chunk["text"])
-            held.append(pa.record_batch({"token": tokens.vocabulary, "n": np.bincount(tokens.codes)}))
+            coded = tokens.vocabulary.dictionary_encode()
+            occurrences = np.bincount(coded.indices.to_numpy().take(tokens.codes))
+            held.append(pa.record_batch({"token": coded.dictionary, "n": occurrences}))
         yield from _summed(held) if held else []
 
     counted = texts.select("text").mapInArrow(count, "token string, n_sum long")

@@ -29,14 +29,17 @@ _BATCH_TOKENS = 2048
 _LEARNING_RATE = 0.25
 _CAUTION = 4.0  # Added to every row's squared gradients, so that a feature seen once moves little.
 _MAX_LOGIT = 60.0
+_MAX_SQUARED_LOGIT = 40.0  # Where exponentials are squared, this keeps them within single precision.
+_PAGE_BYTES = 2**21
 _ONES = np.ones(WIDTH, np.float32)
 _ROW = np.dtype((np.void, 4 * WIDTH))  # A row of weights as one value.
-_PAIRS = np.arange(_BATCH_TOKENS * WIDTH).reshape(-1, WIDTH // 2)  # Each decision's places, two floats to a place.
+_DECISIONS = np.arange(_BATCH_TOKENS, dtype=np.int16)
+_PAIRS = np.tile(np.arange(WIDTH // 2), _BATCH_TOKENS)  # The places within each row, two floats to a place.
 
 
 def tokens_of(texts: pa.StringArray) -> Words:
     """The words of each text with A-Z in lower case, followed by `END`."""
-    words = Words.of(pc.ascii_lower(texts))
+    words = Words.split(pc.ascii_lower(texts))
     codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END])])
     return Words(vocabulary, codes, words.bounds + np.arange(len(words.bounds)))
@@ -76,12 +79,12 @@ def odds_of(weights: np.ndarray) -> np.ndarray:
 def context_gains(lexicon: Lexicon, odds: np.ndarray, tokens: Words, ranks: np.ndarray) -> np.ndarray:
     """For every token, the natural log of its probability given its history over its unigram probability."""
     priors, gains = np.exp(lexicon.priors), np.zeros(len(ranks))
-    room = _work_space(2)
-    for at, rows, softmaxes, outcomes in _batches(lexicon, len(odds), tokens, ranks):
+    tables, room = _by_feature(odds), _work_space(2)
+    for at, rows, softmaxes, outcomes in _batches(lexicon, len(tables[0]), tokens, ranks):
         factors, spare = room[:, : len(outcomes)]
-        _gather(odds, rows[0], factors)
-        for feature in rows[1:]:
-            factors *= _gather(odds, feature, spare)
+        _gather(tables[0], rows[0], factors)
+        for table, feature in zip(tables[1:], rows[1:]):
+            factors *= _gather(table, feature, spare)
         if softmaxes.any():
             totals = np.einsum("ij,ij->i", factors, _gather(priors, softmaxes, spare))
         else:
@@ -93,33 +96,41 @@ def context_gains(lexicon: Lexicon, odds: np.ndarray, tokens: Words, ranks: np.n
 def descend(lexicon: Lexicon, weights: np.ndarray, squares: np.ndarray, tokens: Words) -> None:
     """Update the weights in place by minibatch AdaGrad. `squares` holds each row's sum of squared gradients."""
     # An unpickled array has its own copy of the dtype, for which `np.add.at` takes a path many times slower.
-    squares = squares.view(np.float32)
-    claims, room = np.empty(len(weights), np.int16), _work_space(3)
-    for _, rows, softmaxes, outcomes in _batches(lexicon, len(weights), tokens, lexicon.ranks(tokens)):
-        errors, sums, spare = room[:, : len(outcomes)]
+    tables, all_squares = _by_feature(weights), _by_feature(squares.view(np.float32))
+    claims, room = np.empty(len(tables[0]), np.int16), _work_space(1 + len(CONTEXTS))
+    for _, rows, softmaxes, outcomes in _batches(lexicon, len(claims), tokens, lexicon.ranks(tokens)):
+        errors, *gathered = room[:, : len(outcomes)]
+        features = list(zip(tables, all_squares, rows, gathered))
         _gather(lexicon.priors, softmaxes, errors)
-        for feature in rows:
-            errors += _gather(weights, feature, spare)
-        np.exp(np.clip(errors, -_MAX_LOGIT, _MAX_LOGIT, out=errors), out=spare)
-        np.einsum("ij,i->ij", spare, -1 / (spare @ _ONES), out=errors)
-        errors.reshape(-1)[outcomes] += 1
-        sizes = np.einsum("ij,ij->i", errors, errors)
-        for feature in rows:
-            np.add.at(squares, feature, sizes)
-            touched = _sum_by_row(feature, errors, sums, claims)
-            rates = _LEARNING_RATE / np.sqrt(squares.take(touched) + _CAUTION)
-            moved = np.einsum("ij,i->ij", sums[: len(touched)], rates, out=spare[: len(touched)])
-            moved += _gather(weights, touched, sums)
-            weights.view(_ROW).put(touched, moved.view(_ROW))
+        for table, _, feature, held in features:
+            errors += _gather(table, feature, held)
+        np.exp(errors.clip(-_MAX_SQUARED_LOGIT, _MAX_SQUARED_LOGIT, out=errors), out=errors)
+        # The gradients are `errors / scales` throughout, so that one pass both normalises them and applies a rate.
+        scales = -(errors @ _ONES)
+        np.add.at(errors.reshape(-1), outcomes, scales)
+        sizes = np.einsum("ij,ij->i", errors, errors) / scales**2
+        # The rows that were read last are the likeliest to be in the processor's cache still.
+        for table, totals, feature, held in reversed(features):
+            np.add.at(totals, feature, sizes)
+            rates = _LEARNING_RATE / np.sqrt(totals.take(feature) + _CAUTION)
+            errors *= (rates / scales)[:, None]
+            scales = rates
+            _add_to_rows(table, feature, held, errors, claims)
 
 
 def aligned_copy(table: np.ndarray) -> np.ndarray:
-    """A copy whose rows start on cache lines, so that looking one up reads two lines from memory and not three."""
-    copy = np.frombuffer(pa.allocate_buffer(table.nbytes), table.dtype).reshape(table.shape)
+    """A copy that starts on a huge page, so that a random row costs two cache lines and no walk of the page table."""
+    room = np.empty(table.nbytes + 2 * _PAGE_BYTES, np.uint8)
+    copy = np.ndarray(table.shape, table.dtype.type, room, -room.ctypes.data % _PAGE_BYTES)
     copy[:] = table
     return copy
 
 
+def _by_feature(table: np.ndarray) -> list[np.ndarray]:
+    """Views of the equal shares of a table that the features have."""
+    return np.split(table[: len(table) - len(table) % len(CONTEXTS)], len(CONTEXTS))
+
+
 def _work_space(matrices: int) -> np.ndarray:
     """Matrices of decisions by choices. Reusing a few keeps a batch within the processor's own cache."""
     return aligned_copy(np.zeros((matrices, _BATCH_TOKENS, WIDTH), np.float32))
@@ -130,53 +141,58 @@ def _gather(table: np.ndarray, rows: np.ndarray, into: np.ndarray) -> np.ndarray
     return table.take(rows, axis=0, out=into[: len(rows)], mode="clip")
 
 
-def _sum_by_row(rows: np.ndarray, errors: np.ndarray, sums: np.ndarray, claims: np.ndarray) -> np.ndarray:
-    """Return a batch's distinct weight rows, with the errors of each added up in `sums`. `claims` is work space.
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, held: np.ndarray, steps: np.ndarray, claims: np.ndarray) -> None:
+    """Add every step to its row of the table. `held` is a copy of `table[rows]`; it and `claims` are work space.
 
-    One decision claims each row and is copied whole. Only the others are added number by number, which is slow.
+    Of the decisions that share a row, the last is the one whose write lasts. It takes the steps of the others
+    number by number, which is slow, while all else moves as whole rows.
     """
-    each = np.arange(len(rows), dtype=claims.dtype)
-    claims[rows] = each
-    has_claim = claims.take(rows) == each
-    firsts, others = np.flatnonzero(has_claim), np.flatnonzero(~has_claim)
-    distinct = rows.take(firsts)
-    claims[distinct] = each[: len(distinct)]
+    each = _DECISIONS[: len(rows)]
+    claims.put(rows, each, mode="clip")
+    lasts = claims.take(rows, mode="clip")
+    (others,) = (lasts != each).nonzero()
+    held += steps
     # A complex number is two floats, which halves the places to look up.
-    pairs = _gather(errors, np.concatenate([firsts, others]), sums).view(np.complex64)
-    places = _PAIRS.take(claims.take(rows.take(others)), axis=0)
-    np.add.at(pairs[: len(firsts)].ravel(), places.ravel(), pairs[len(firsts) :].ravel())
-    return distinct
+    places = (lasts.take(others) * np.int64(WIDTH // 2)).repeat(WIDTH // 2)
+    places += _PAIRS[: len(places)]
+    np.add.at(held.view(np.complex64).ravel(), places, steps.take(others, axis=0).view(np.complex64).ravel())
+    table.view(_ROW).put(rows, held.view(_ROW), mode="clip")
 
 
 def _batches(
-    lexicon: Lexicon, table_rows: int, tokens: Words, ranks: np.ndarray
+    lexicon: Lexicon, rows_each: int, tokens: Words, ranks: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Two sparse batches for each stretch of tokens, which decide their classes and then their slots.
 
-    A batch is the stretch, and for each token the weight row of each feature, the softmax, and the outcome as its
-    place in the flattened matrix of decisions by choices.
+    A batch is the stretch, and for each token the row in each feature's table, the softmax, and the outcome as its
+    place in the flattened matrix of decisions by choices. A row is the hash of the softmax followed by the context.
+    That hash is linear, so the two terms are worked out apart and the context's serves both decisions.
     """
     history = {back: _earlier(tokens, ranks, back) for back in set().union(*CONTEXTS)}
-    rows_each = table_rows // len(CONTEXTS)
+    seeds = np.arange(1, len(lexicon.priors) + 1, dtype=np.uint64)
+    salts = np.array([reduce(extended, [0] * (len(context) + 1), seeds) for context in CONTEXTS])
+    firsts, zeros = np.arange(_BATCH_TOKENS) * WIDTH, np.zeros(_BATCH_TOKENS, np.int64)
     for start in range(0, len(ranks), _BATCH_TOKENS):
         at = slice(start, start + _BATCH_TOKENS)
         slots = lexicon.slots.take(ranks[at])
-        classes, places = slots // WIDTH, np.arange(0, len(slots) * WIDTH, WIDTH)
-        softmaxes = np.array([np.zeros_like(classes), 1 + classes])
-        seeds, rows = softmaxes.astype(np.uint64) + 1, np.empty((2, len(CONTEXTS), len(slots)), np.int64)
-        for feature, context in enumerate(CONTEXTS):
-            keys = reduce(extended, (history[back][at] for back in context), seeds)
-            rows[:, feature] = feature * rows_each + ((extended(keys, 0) >> 32) * rows_each >> 32)
-        yield at, rows[0], softmaxes[0], places + classes
-        yield at, rows[1], softmaxes[1], places + slots - classes * WIDTH
+        classes, places = slots // WIDTH, firsts[: len(slots)]
+        contexts = [reduce(extended, (history[back][at] for back in context)) for context in CONTEXTS]
+        keys, softmaxes = extended(np.array(contexts, np.uint64), 0), classes + 1
+        yield at, _rows_of(keys + salts[:, :1], rows_each), zeros[: len(slots)], places + classes
+        keys += salts.take(softmaxes, axis=1)
+        yield at, _rows_of(keys, rows_each), softmaxes, places + slots - classes * WIDTH
+
+
+def _rows_of(hashes: np.ndarray, rows: int) -> np.ndarray:
+    """Scale 64-bit hashes down to row numbers, in place."""
+    hashes >>= 32
+    hashes *= rows
+    hashes >>= 32
+    return hashes.view(np.int64)
 
 
 def _earlier(tokens: Words, ranks: np.ndarray, back: int) -> np.ndarray:
     """For every token, one more than the rank of the token `back` places before it; 0 before its text starts."""
-    earlier = np.roll(ranks + 1, back).astype(np.uint64)
+    earlier = np.roll(ranks + 1, back).astype(np.uint32)
     earlier[ranges(tokens.bounds[:-1], np.minimum(tokens.sizes, back))] = 0
     return earlier
-
-
-def _scaled_rows(matrix: np.ndarray, scales: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,i->ij", matrix, scales)

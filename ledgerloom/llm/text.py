@@ -63,17 +63,22 @@ def as_lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 class Words(NamedTuple):
     """The words of several texts: runs of anything but ASCII white space."""
 
-    vocabulary: pa.StringArray  # The distinct words.
+    vocabulary: pa.StringArray  # The spellings, each of them once if made by `of`.
     codes: np.ndarray  # Every word in order, as its place in the vocabulary.
     bounds: np.ndarray  # Where each text starts in `codes`, and last where they end.
 
     @classmethod
     def of(cls, texts: pa.StringArray) -> "Words":
-        pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        is_word = pc.binary_length(pieces.values).to_numpy() > 0
-        gaps, offsets = np.flatnonzero(~is_word), pieces.offsets.to_numpy()
-        coded = (pieces.values.filter(is_word) if len(gaps) else pieces.values).dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), offsets - np.searchsorted(gaps, offsets))
+        """The words, with one code for each spelling."""
+        spellings, bounds = _split(texts)
+        coded = spellings.dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), bounds)
+
+    @classmethod
+    def split(cls, texts: pa.StringArray) -> "Words":
+        """The words, with one code for each occurrence. Cheaper for a caller that looks them up elsewhere anyway."""
+        spellings, bounds = _split(texts)
+        return cls(spellings, np.arange(len(spellings), dtype=np.int32), bounds)
 
     @property
     def sizes(self) -> np.ndarray:
@@ -99,6 +104,13 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
 
 
+def _split(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    is_word = pc.binary_length(pieces.values).to_numpy() > 0
+    gaps, offsets = np.flatnonzero(~is_word), pieces.offsets.to_numpy()
+    return pieces.values.filter(is_word) if len(gaps) else pieces.values, offsets - np.searchsorted(gaps, offsets)
+
+
 def extended(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The hashes of word sequences with one more word each. The empty sequence hashes to 0."""
     return sequences * _MULTIPLIER + words

@@ -9,7 +9,7 @@ import pytest
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.lm_scoring import fit_language_model, score_documents
-from ledgerloom.llm.maxent import END, WIDTH, _sum_by_row, context_gains, odds_of, tokens_of
+from ledgerloom.llm.maxent import END, WIDTH, _add_to_rows, context_gains, odds_of, tokens_of
 from tests.llm.support import ODD_TEXTS, corpus, words_of
 from tests.support.compare import assert_same_rows
 
@@ -93,7 +93,9 @@ def test_the_job_learns_only_from_its_training_documents_and_beats_the_unigram_m
 def test_every_gradient_counts_however_many_decisions_share_a_weight_row(table_rows):
     draw = np.random.default_rng(0)
     rows, errors = draw.integers(table_rows, size=500), draw.integers(-9, 9, (500, WIDTH)).astype(np.float32)
-    sums = np.empty_like(errors)
-    touched = _sum_by_row(rows, errors, sums, np.empty(table_rows, np.int16))
-    assert sorted(touched) == sorted(set(rows))
-    assert sums[: len(touched)].tolist() == [errors[rows == row].sum(axis=0).tolist() for row in touched]
+    table = draw.integers(-9, 9, (table_rows, WIDTH)).astype(np.float32)
+    expected = table.copy()
+    for row, error in zip(rows, errors):
+        expected[row] += error
+    _add_to_rows(table, rows, table[rows], errors, np.empty(table_rows, np.int16))
+    assert np.array_equal(table, expected)
