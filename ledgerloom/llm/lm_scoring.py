@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.maxent import WIDTH, Lexicon, aligned_copy, context_gains, descend, odds_of, tokens_of
-from ledgerloom.llm.text import as_lists, bounds_of, in_chunks, texts_of
+from ledgerloom.llm.parcels import by_group, packed, parcels_of
+from ledgerloom.llm.text import as_lists, bounds_of, in_chunks, string_hashes, texts_of
 from ledgerloom.operators.materialize import scratch_table
 
 MAX_COMMON_TOKENS = 2**20
@@ -27,6 +28,8 @@ TRAINER_TOKENS = 2_500_000
 _BLOCK_ROWS = 2**12
 _FAN_IN = 64
 _COUNTED_AT_ONCE = 1_000_000
+_GROUP_TEXT_BYTES = 32 * 2**20  # Tokens are dealt into one group for every so much text.
+_COUNTS = pa.schema({"token": pa.string(), "count": pa.int64()})
 _UPDATES = "trainer int, block int, steps binary, squares binary"
 
 
@@ -123,24 +126,34 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:
+    """Every distinct `token` with its `count`. Tasks add up first, so a common token weighs on no group."""
+    groups = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _GROUP_TEXT_BYTES)
+
+    def dealt(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        counts = _summed(pa.concat_batches(held))
+        return packed(counts, string_hashes(counts["token"]) % groups)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for chunk in in_chunks(batches):
-            if sum(map(len, held)) > _COUNTED_AT_ONCE:
-                yield from _summed(held)
+            if sum(map(len, held)) > _COUNTED_AT_ONCE or sum(part.nbytes for part in held) > _GROUP_TEXT_BYTES:
+                yield dealt(held)
                 held = []
             tokens = tokens_of(chunk["text"])
             coded = tokens.vocabulary.dictionary_encode()
             occurrences = np.bincount(coded.indices.to_numpy().take(tokens.codes))
-            held.append(pa.record_batch({"token": coded.dictionary, "n": occurrences}))
-        yield from _summed(held) if held else []
+            held.append(pa.record_batch([coded.dictionary, occurrences], _COUNTS))
+        if held:
+            yield dealt(held)
 
-    counted = texts.select("text").mapInArrow(count, "token string, n_sum long")
-    return counted.groupBy("token").agg(F.sum("n_sum").alias("count"))
+    parcels = texts.select("text").mapInArrow(count, parcels_of(_COUNTS))
+    return by_group(parcels, _COUNTS, _summed, "token string, count long")
 
 
-def _summed(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    return pa.Table.from_batches(counts).group_by("token", use_threads=False).aggregate([("n", "sum")]).to_batches()
+def _summed(counts: pa.RecordBatch) -> pa.RecordBatch:
+    coded = counts["token"].dictionary_encode()
+    totals = np.bincount(coded.indices.to_numpy(), counts["count"].to_numpy())
+    return pa.record_batch([coded.dictionary, totals.astype(np.int64)], _COUNTS)
 
 
 def _updates(texts: DataFrame, state: Broadcast, trainers: int) -> DataFrame:

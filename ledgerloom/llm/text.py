@@ -100,8 +100,12 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return string_hashes(self.vocabulary)[self.codes]
+
+
+def string_hashes(strings: pa.StringArray) -> np.ndarray:
+    spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 def _split(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
