@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.maxent import WIDTH, Lexicon, aligned_copy, context_gains, descend, odds_of, tokens_of
 from ledgerloom.llm.parcels import by_group, packed, parcels_of
-from ledgerloom.llm.text import as_lists, bounds_of, in_chunks, string_hashes, texts_of
+from ledgerloom.llm.text import Words, in_chunks, string_hashes, texts_of
 from ledgerloom.operators.materialize import scratch_table
 
 MAX_COMMON_TOKENS = 2**20
@@ -27,6 +27,8 @@ TRAINER_TOKENS = 2_500_000
 
 _BLOCK_ROWS = 2**12
 _FAN_IN = 64
+_ENTRY_BYTES = 96  # What an entry of a join's hash table takes beside its token.
+_HASHED_BYTES = 128 * 2**20  # The largest hash table of counts that a task builds.
 _COUNTED_AT_ONCE = 1_000_000
 _GROUP_TEXT_BYTES = 32 * 2**20  # Tokens are dealt into one group for every so much text.
 _COUNTS = pa.schema({"token": pa.string(), "count": pa.int64()})
@@ -38,6 +40,7 @@ class LanguageModel:
     """A trained model. `counts` has every distinct training `token` with its `count`."""
 
     counts: DataFrame
+    counts_bytes: int  # What `counts` takes as a hash table.
     train_tokens: int
     smoothed_total: int  # All training tokens, plus one for each distinct token and one for the unknown.
     lexicon: Lexicon
@@ -58,7 +61,8 @@ def fit_language_model(
     """
     texts, context = texts_of(docs), docs.sparkSession.sparkContext
     counts = scratch_table(_token_counts(texts), "tokens")
-    total, distinct = counts.selectExpr("nvl(sum(count), 0)", "count(*)").first()
+    sizes = f"nvl(sum(octet_length(token) + {_ENTRY_BYTES}), 0)"
+    total, distinct, counts_bytes = counts.selectExpr("nvl(sum(count), 0)", "count(*)", sizes).first()
     # Tokens seen once are never common. They share a slot with unseen ones, and so teach the model to expect those.
     common = counts.where(f"count > {max(1, total // max_common_tokens)} AND octet_length(token) <= 64").toArrow()
     common = common.sort_by([("count", "descending"), ("token", "ascending")])
@@ -76,7 +80,7 @@ def fit_language_model(
             weights[rows] += np.frombuffer(update.steps, np.float16).reshape(-1, WIDTH)
             squares[rows] += np.frombuffer(update.squares, np.float32) / trainers
         state.destroy()
-    return LanguageModel(counts, total, total + distinct + 1, lexicon, weights)
+    return LanguageModel(counts, counts_bytes, total, total + distinct + 1, lexicon, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -94,23 +98,27 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for chunk in in_chunks(batches):
             tokens = tokens_of(chunk["text"])
             ranks, starts = lexicon.ranks(tokens), tokens.bounds[:-1]
-            is_rare = ranks == len(lexicon.tokens)
+            places = np.flatnonzero(ranks == len(lexicon.tokens))
+            rare = Words(tokens.vocabulary, tokens.codes[places], np.searchsorted(places, tokens.bounds))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": tokens.sizes,
                     "common_logs": np.add.reduceat(log_counts[ranks], starts),
                     "gain": np.add.reduceat(context_gains(lexicon, odds, tokens, ranks), starts) / math.log(10),
-                    "rare": as_lists(tokens.vocabulary.take(tokens.codes[is_rare]), bounds_of(is_rare)[tokens.bounds]),
+                    "n_rare": rare.sizes,
+                    # One string costs the JVM and Parquet far less than a list of many short ones.
+                    "rare": rare.joined(rare.bounds[:-1], rare.sizes),
                 }
             )
 
-    columns = "doc_id long, n_tokens long, common_logs double, gain double, rare array<string>"
-    numbering = {"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}
-    scored = scratch_table(texts_of(docs).mapInArrow(score, columns).withColumns(numbering), "scores")
+    columns = "doc_id long, n_tokens long, common_logs double, gain double, n_rare long, rare string"
+    scored = texts_of(docs).mapInArrow(score, columns).withColumn("row", F.monotonically_increasing_id())
+    scored = scratch_table(scored, "scores")
     rare = (
-        scored.selectExpr("row", "explode(rare) AS token")
-        .join(model.counts, "token")
+        scored.where("n_rare > 0")
+        .selectExpr("row", "explode(split(rare, ' ')) AS token")
+        .join(_join_side(model), "token")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
     )
@@ -125,6 +133,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _join_side(model: LanguageModel) -> DataFrame:
+    """The counts, to be hashed if a task's share measures small. Otherwise both sides are sorted, which can spill."""
+    tasks = int(model.counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return model.counts.hint("shuffle_hash" if model.counts_bytes <= tasks * _HASHED_BYTES else "merge")
+
+
 def _token_counts(texts: DataFrame) -> DataFrame:
     """Every distinct `token` with its `count`. Tasks add up first, so a common token weighs on no group."""
     groups = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _GROUP_TEXT_BYTES)
