@@ -2,15 +2,18 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import lm_scoring, maxent, queries
 from ledgerloom.llm.lm_scoring import fit_language_model, score_documents
 from ledgerloom.llm.maxent import END, WIDTH, _add_to_rows, context_gains, odds_of, tokens_of
-from tests.llm.support import ODD_TEXTS, corpus, words_of
+from ledgerloom.llm.text import extended
+from tests.llm.support import ODD_TEXTS, corpus, plan_of, words_of
 from tests.support.compare import assert_same_rows
 
 
@@ -99,3 +102,42 @@ def test_every_gradient_counts_however_many_decisions_share_a_weight_row(table_r
         expected[row] += error
     _add_to_rows(table, rows, table[rows], errors, np.empty(table_rows, np.int16))
     assert np.array_equal(table, expected)
+
+
+def test_a_training_step_equals_adagrad_worked_out_token_by_token(model):
+    lexicon, rows_each = model.lexicon, 64
+    texts = tokens_of(pa.array([bracketed(1), "", bracketed(2)]))
+    ranks = np.split(lexicon.ranks(texts), texts.bounds[1:-1])
+    weights = np.random.default_rng(0).normal(size=(rows_each * len(maxent.CONTEXTS), WIDTH)).astype(np.float32)
+    expected, squares = weights.astype(float), np.zeros(len(weights))
+    for decides_slots in (False, True):
+        gradients = np.zeros_like(expected)
+        for text in map(np.ndarray.tolist, ranks):
+            for at, rank in enumerate(text):
+                group, slot = divmod(int(lexicon.slots[rank]), WIDTH)
+                softmax, outcome = (group + 1, slot) if decides_slots else (0, group)
+                rows = []
+                for feature, context in enumerate(maxent.CONTEXTS):
+                    history = [text[at - back] + 1 if at >= back else 0 for back in context]
+                    key = reduce(extended, [*history, 0], np.array([softmax + 1], np.uint64)).item()
+                    rows.append(feature * rows_each + (key * rows_each >> 64))
+                odds = np.exp(lexicon.priors[softmax] + expected[rows].sum(axis=0))
+                gradient = np.eye(WIDTH)[outcome] - odds / odds.sum()
+                gradients[rows] += gradient
+                squares[rows] += gradient @ gradient
+        expected += maxent._LEARNING_RATE * gradients / np.sqrt(squares + maxent._CAUTION)[:, None]
+    maxent.descend(lexicon, weights, np.zeros(len(weights), np.float32), texts)
+    assert weights == pytest.approx(expected, abs=1e-4)
+
+
+def test_counts_are_exact_when_dealt_into_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_GROUP_TEXT_BYTES", 5000)
+    counted = lm_scoring._token_counts(corpus(spark, TRAINING).fillna({"text": ""})).collect()
+    assert_same_rows(counted, list(Counter(token for _, text in TRAINING for token in tokens(text)).items()))
+
+
+def test_counts_too_large_to_hash_are_sorted_and_give_the_same_scores(spark, model):
+    docs = corpus(spark, TRAINING[390:])
+    by_sorting = score_documents(docs, replace(model, counts_bytes=2**60))
+    assert "ShuffledHashJoin" not in plan_of(by_sorting)
+    assert_same_rows(by_sorting.collect(), score_documents(docs, model).collect())
