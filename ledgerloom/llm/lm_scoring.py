@@ -2,7 +2,7 @@
 
 Training is one pass over all training documents in a few phases (iterative parameter mixing: McDonald, Hall and Mann,
 2010). In a phase, many tasks start from the same weights and each takes gradient steps on its own documents. Their
-updates are averaged in Spark, and only the fixed-size table of weights is collected. Token counts grow with the
+updates are averaged in Spark, and only the table of weights is collected. Token counts grow in step with the
 corpus, so they stay in a table: the common ones are broadcast, and rare ones are joined.
 """
 
@@ -22,10 +22,11 @@ from ledgerloom.llm.text import Words, in_chunks, string_hashes, texts_of
 from ledgerloom.operators.materialize import scratch_table
 
 MAX_COMMON_TOKENS = 2**20
-TABLE_ROWS = 2**17
+LEAST_TABLE_ROWS = 2**17
 TRAINER_TOKENS = 2_500_000
 
 _BLOCK_ROWS = 2**12
+_TABLE_GROWTH = 32  # Further rows of weights, as a multiple of the square root of the training tokens.
 _FAN_IN = 64
 _ENTRY_BYTES = 96  # What an entry of a join's hash table takes beside its token.
 _HASHED_BYTES = 128 * 2**20  # The largest hash table of counts that a task builds.
@@ -50,14 +51,15 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     phases: int = 4,
-    table_rows: int = TABLE_ROWS,
+    table_rows: int | None = None,
     trainer_tokens: int = TRAINER_TOKENS,
     max_common_tokens: int = MAX_COMMON_TOKENS,
 ) -> LanguageModel:
     """Learn from every token of every row. The result depends on the rows, not on their order or partitioning.
 
     A task trains on about `trainer_tokens` tokens. What is broadcast is bounded by `table_rows` rows of weights and
-    `max_common_tokens` tokens. A model fitted on no rows knows only the unknown token, whose probability is 1.
+    `max_common_tokens` tokens. By default the rows grow with the square root of the training tokens, since every task
+    holds them all. A model fitted on no rows knows only the unknown token, whose probability is 1.
     """
     texts, context = texts_of(docs), docs.sparkSession.sparkContext
     counts = scratch_table(_token_counts(texts), "tokens")
@@ -69,16 +71,20 @@ def fit_language_model(
     tokens = common["token"].combine_chunks().cast(pa.string())
     lexicon = Lexicon.of(tokens, common["count"].to_numpy(), total + distinct + 1)
 
+    table_rows = table_rows or LEAST_TABLE_ROWS + _TABLE_GROWTH * math.isqrt(total)
     weights, squares = np.zeros((table_rows, WIDTH), np.float32), np.zeros(table_rows, np.float32)
     trainers = max(1, math.ceil(total / (phases * trainer_tokens)))
     drawn = texts.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     for number in range(phases):
         state = context.broadcast((tuple(lexicon), weights, squares))
         share = drawn.where(F.pmod("draw", F.lit(phases)) == number)
-        for update in _averaged(_updates(share, state, trainers), trainers).collect():
+        updates = _averaged(_updates(share, state, trainers), trainers).rdd
+        for update in updates.collect():
             rows = slice(update.block * _BLOCK_ROWS, (update.block + 1) * _BLOCK_ROWS)
             weights[rows] += np.frombuffer(update.steps, np.float16).reshape(-1, WIDTH)
             squares[rows] += np.frombuffer(update.squares, np.float32) / trainers
+        # Every trainer shuffles a whole table, which need not stay on disk through the later phases.
+        updates.cleanShuffleDependencies(blocking=True)
         state.destroy()
     return LanguageModel(counts, counts_bytes, total, total + distinct + 1, lexicon, weights)
 
@@ -154,9 +160,7 @@ def _token_counts(texts: DataFrame) -> DataFrame:
                 yield dealt(held)
                 held = []
             tokens = tokens_of(chunk["text"])
-            coded = tokens.vocabulary.dictionary_encode()
-            occurrences = np.bincount(coded.indices.to_numpy().take(tokens.codes))
-            held.append(pa.record_batch([coded.dictionary, occurrences], _COUNTS))
+            held.append(pa.record_batch([tokens.vocabulary, np.bincount(tokens.codes)], _COUNTS))
         if held:
             yield dealt(held)
 

@@ -5,7 +5,7 @@
 A common token has a slot to itself. Rarer ones share slots by frequency, in proportion to their counts plus one.
 Both softmaxes start from those same counts, so a model with zero weights is exactly the add-one unigram model, and
 any weights give a proper distribution over the training tokens and one unknown token. Each n-gram or skip feature
-of the history is hashed to a row of weights, one weight for each outcome of the softmax.
+of the history is hashed, by the spelling of its tokens, to a row of weights: one for each outcome of the softmax.
 """
 
 from collections.abc import Iterator
@@ -39,7 +39,7 @@ _PAIRS = np.tile(np.arange(WIDTH // 2), _BATCH_TOKENS)  # The places within each
 
 def tokens_of(texts: pa.StringArray) -> Words:
     """The words of each text with A-Z in lower case, followed by `END`."""
-    words = Words.split(pc.ascii_lower(texts))
+    words = Words.of(pc.ascii_lower(texts))
     codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END])])
     return Words(vocabulary, codes, words.bounds + np.arange(len(words.bounds)))
@@ -168,7 +168,8 @@ def _batches(
     place in the flattened matrix of decisions by choices. A row is the hash of the softmax followed by the context.
     That hash is linear, so the two terms are worked out apart and the context's serves both decisions.
     """
-    history = {back: _earlier(tokens, ranks, back) for back in set().union(*CONTEXTS)}
+    hashes = tokens.hashes()
+    history = {back: _earlier(tokens, hashes, back) for back in set().union(*CONTEXTS)}
     seeds = np.arange(1, len(lexicon.priors) + 1, dtype=np.uint64)
     salts = np.array([reduce(extended, [0] * (len(context) + 1), seeds) for context in CONTEXTS])
     firsts, zeros = np.arange(_BATCH_TOKENS) * WIDTH, np.zeros(_BATCH_TOKENS, np.int64)
@@ -191,8 +192,8 @@ def _rows_of(hashes: np.ndarray, rows: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _earlier(tokens: Words, ranks: np.ndarray, back: int) -> np.ndarray:
-    """For every token, one more than the rank of the token `back` places before it; 0 before its text starts."""
-    earlier = np.roll(ranks + 1, back).astype(np.uint32)
+def _earlier(tokens: Words, hashes: np.ndarray, back: int) -> np.ndarray:
+    """For every token, the hash of the token `back` places before it; 0 before its text starts."""
+    earlier = np.roll(hashes, back)
     earlier[ranges(tokens.bounds[:-1], np.minimum(tokens.sizes, back))] = 0
     return earlier

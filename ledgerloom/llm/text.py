@@ -63,7 +63,7 @@ def as_lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 class Words(NamedTuple):
     """The words of several texts: runs of anything but ASCII white space."""
 
-    vocabulary: pa.StringArray  # The spellings, each of them once if made by `of`.
+    vocabulary: pa.StringArray  # The spellings, each of them once.
     codes: np.ndarray  # Every word in order, as its place in the vocabulary.
     bounds: np.ndarray  # Where each text starts in `codes`, and last where they end.
 
@@ -74,12 +74,6 @@ class Words(NamedTuple):
         coded = spellings.dictionary_encode()
         return cls(coded.dictionary, coded.indices.to_numpy(), bounds)
 
-    @classmethod
-    def split(cls, texts: pa.StringArray) -> "Words":
-        """The words, with one code for each occurrence. Cheaper for a caller that looks them up elsewhere anyway."""
-        spellings, bounds = _split(texts)
-        return cls(spellings, np.arange(len(spellings), dtype=np.int32), bounds)
-
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)

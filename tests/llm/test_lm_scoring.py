@@ -69,6 +69,20 @@ def test_unseen_text_scores_above_the_unigram_model_and_above_its_shuffled_words
     assert natural.score > natural.base_score + 20 and jumbled.score < jumbled.base_score
 
 
+@pytest.mark.parametrize("stem", ["cue", "long" * 20], ids=["rare", "long"])
+def test_words_that_are_not_broadcast_still_tell_what_follows(spark, stem):
+    rows = [(n, f"{stem}{n % 20} {'odd' if n % 2 else 'even'}") for n in range(400)]
+    model = fit_language_model(corpus(spark, rows), phases=1, max_common_tokens=10)
+    probes = [(n, f"{stem}{n // 2} {'odd' if n % 2 else 'even'}") for n in range(40)]
+    scores = [row.score for row in score_documents(corpus(spark, probes), model).sort("doc_id").collect()]
+    assert all(scores[2 * cue + cue % 2] > scores[2 * cue + 1 - cue % 2] + 0.3 for cue in range(20))
+
+
+def test_the_table_of_weights_grows_with_the_training_tokens(spark, model):
+    smaller = fit_language_model(corpus(spark, TRAINING[:10]), phases=1)
+    assert len(smaller.weights) < len(model.weights)
+
+
 def test_training_does_not_depend_on_the_order_or_partitioning_of_rows(spark, model):
     again = fit_language_model(corpus(spark, reversed(TRAINING)).repartition(5), **LIMITS)
     assert np.array_equal(again.weights, model.weights)
@@ -108,17 +122,18 @@ def test_a_training_step_equals_adagrad_worked_out_token_by_token(model):
     lexicon, rows_each = model.lexicon, 64
     texts = tokens_of(pa.array([bracketed(1), "", bracketed(2)]))
     ranks = np.split(lexicon.ranks(texts), texts.bounds[1:-1])
+    hashes = np.split(texts.hashes(), texts.bounds[1:-1])
     weights = np.random.default_rng(0).normal(size=(rows_each * len(maxent.CONTEXTS), WIDTH)).astype(np.float32)
     expected, squares = weights.astype(float), np.zeros(len(weights))
     for decides_slots in (False, True):
         gradients = np.zeros_like(expected)
-        for text in map(np.ndarray.tolist, ranks):
+        for text, spellings in zip(ranks, hashes):
             for at, rank in enumerate(text):
                 group, slot = divmod(int(lexicon.slots[rank]), WIDTH)
                 softmax, outcome = (group + 1, slot) if decides_slots else (0, group)
                 rows = []
                 for feature, context in enumerate(maxent.CONTEXTS):
-                    history = [text[at - back] + 1 if at >= back else 0 for back in context]
+                    history = [spellings[at - back] if at >= back else 0 for back in context]
                     key = reduce(extended, [*history, 0], np.array([softmax + 1], np.uint64)).item()
                     rows.append(feature * rows_each + (key * rows_each >> 64))
                 odds = np.exp(lexicon.priors[softmax] + expected[rows].sum(axis=0))
