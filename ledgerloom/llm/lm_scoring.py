@@ -3,7 +3,8 @@
 Training is one pass over all training documents in a few phases (iterative parameter mixing: McDonald, Hall and Mann,
 2010). In a phase, many tasks start from the same weights and each takes gradient steps on its own documents. Their
 updates are averaged in Spark, and only the table of weights is collected. Token counts grow in step with the
-corpus, so they stay in a table: the common ones are broadcast, and rare ones are joined.
+corpus, so they stay in a table: the ranks of common tokens are broadcast, and those of rare ones are joined. The model
+treats both alike.
 """
 
 import math
@@ -16,9 +17,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.maxent import WIDTH, Lexicon, aligned_copy, context_gains, descend, odds_of, tokens_of
+from ledgerloom.llm.maxent import (
+    REACH,
+    TABLES,
+    WIDTH,
+    Lexicon,
+    Tree,
+    aligned_copy,
+    context_gains,
+    descend,
+    histories_of,
+    odds_of,
+    tokens_of,
+)
 from ledgerloom.llm.parcels import by_group, packed, parcels_of
-from ledgerloom.llm.text import Words, in_chunks, string_hashes, texts_of
+from ledgerloom.llm.text import as_lists, bounds_of, in_chunks, string_hashes, texts_of
 from ledgerloom.operators.materialize import scratch_table
 
 MAX_COMMON_TOKENS = 2**20
@@ -33,18 +46,21 @@ _HASHED_BYTES = 128 * 2**20  # The largest hash table of counts that a task buil
 _COUNTED_AT_ONCE = 1_000_000
 _GROUP_TEXT_BYTES = 32 * 2**20  # Tokens are dealt into one group for every so much text.
 _COUNTS = pa.schema({"token": pa.string(), "count": pa.int64()})
+_HISTORY = [f"back_{back}" for back in range(1, REACH + 1)]
+_PLACE_BITS = 33  # The bits of a monotonically increasing id that count the rows of one partition.
 _UPDATES = "trainer int, block int, steps binary, squares binary"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. `counts` has every distinct training `token` with its `count`."""
+    """A trained model. `counts` has every distinct training `token` with its `count` and `rank`."""
 
     counts: DataFrame
     counts_bytes: int  # What `counts` takes as a hash table.
     train_tokens: int
     smoothed_total: int  # All training tokens, plus one for each distinct token and one for the unknown.
-    lexicon: Lexicon
+    lexicon: Lexicon  # The common tokens.
+    tree: Tree
     weights: np.ndarray
 
 
@@ -57,27 +73,30 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every token of every row. The result depends on the rows, not on their order or partitioning.
 
-    A task trains on about `trainer_tokens` tokens. What is broadcast is bounded by `table_rows` rows of weights and
-    `max_common_tokens` tokens. By default the rows grow with the square root of the training tokens, since every task
-    holds them all. A model fitted on no rows knows only the unknown token, whose probability is 1.
+    A task trains on about `trainer_tokens` tokens. What is broadcast is two tables of `table_rows` rows of weights and
+    at most `max_common_tokens` tokens. By default the rows grow with the square root of the training tokens, since
+    every task holds them all. A model fitted on no rows knows only the unknown token, whose probability is 1.
     """
     texts, context = texts_of(docs), docs.sparkSession.sparkContext
-    counts = scratch_table(_token_counts(texts), "tokens")
+    counts = _ranked(scratch_table(_token_counts(texts), "tokens"))
     sizes = f"nvl(sum(octet_length(token) + {_ENTRY_BYTES}), 0)"
     total, distinct, counts_bytes = counts.selectExpr("nvl(sum(count), 0)", "count(*)", sizes).first()
-    # Tokens seen once are never common. They share a slot with unseen ones, and so teach the model to expect those.
-    common = counts.where(f"count > {max(1, total // max_common_tokens)} AND octet_length(token) <= 64").toArrow()
-    common = common.sort_by([("count", "descending"), ("token", "ascending")])
-    tokens = common["token"].combine_chunks().cast(pa.string())
-    lexicon = Lexicon.of(tokens, common["count"].to_numpy(), total + distinct + 1)
+    common = counts.where(f"rank < {max_common_tokens} AND count > 1 AND octet_length(token) <= 64")
+    lexicon = Lexicon.of(common.select("token", "rank").toArrow())
+    census = counts.groupBy("count").agg(F.count("*").alias("size")).toArrow().sort_by([("count", "descending")])
+    tree = Tree.of(census["count"].to_numpy(), census["size"].to_numpy())
 
     table_rows = table_rows or LEAST_TABLE_ROWS + _TABLE_GROWTH * math.isqrt(total)
-    weights, squares = np.zeros((table_rows, WIDTH), np.float32), np.zeros(table_rows, np.float32)
+    weights, squares = np.zeros((TABLES * table_rows, WIDTH), np.float32), np.zeros(TABLES * table_rows, np.float32)
     trainers = max(1, math.ceil(total / (phases * trainer_tokens)))
     drawn = texts.select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    drawn = drawn.selectExpr("*", f"int(pmod(draw, {phases})) AS phase", f"pmod(hash(draw), {trainers}) AS trainer")
+    entries = _rare_tokens(drawn, lexicon).join(_join_side(counts, counts_bytes), "token").drop("count").distinct()
+    work = drawn.unionByName(scratch_table(entries, "entries"), allowMissingColumns=True)
     for number in range(phases):
-        state = context.broadcast((tuple(lexicon), weights, squares))
-        share = drawn.where(F.pmod("draw", F.lit(phases)) == number)
+        # Weights travel in half precision, as steps do, and are trained and summed in single precision.
+        state = context.broadcast((tuple(lexicon), tuple(tree), weights.astype(np.float16), squares))
+        share = work.where(F.col("phase") == number).drop("phase")
         updates = _averaged(_updates(share, state, trainers), trainers).rdd
         for update in updates.collect():
             rows = slice(update.block * _BLOCK_ROWS, (update.block + 1) * _BLOCK_ROWS)
@@ -86,7 +105,7 @@ def fit_language_model(
         # Every trainer shuffles a whole table, which need not stay on disk through the later phases.
         updates.cleanShuffleDependencies(blocking=True)
         state.destroy()
-    return LanguageModel(counts, counts_bytes, total, total + distinct + 1, lexicon, weights)
+    return LanguageModel(counts, counts_bytes, total, total + distinct + 1, lexicon, tree, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,53 +115,93 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `n_known` counts those seen in training. `score` is the log10 probability of the whole text under the model, and
     `base_score` that under the add-one unigram model. Each row is scored alone, whatever its id.
     """
-    state = docs.sparkSession.sparkContext.broadcast((tuple(model.lexicon), odds_of(model.weights)))
+    state = docs.sparkSession.sparkContext.broadcast((tuple(model.lexicon), tuple(model.tree), odds_of(model.weights)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, odds = Lexicon(*state.value[0]), aligned_copy(state.value[1])
-        log_counts = np.log10(lexicon.counts + 1)
+    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, tree, odds = Lexicon(*state.value[0]), Tree(*state.value[1]), state.value[2]
         for chunk in in_chunks(batches):
             tokens = tokens_of(chunk["text"])
-            ranks, starts = lexicon.ranks(tokens), tokens.bounds[:-1]
-            places = np.flatnonzero(ranks == len(lexicon.tokens))
-            rare = Words(tokens.vocabulary, tokens.codes[places], np.searchsorted(places, tokens.bounds))
+            ranks, histories = lexicon.ranks(tokens), histories_of(tokens)
+            common, rare = np.flatnonzero(ranks >= 0), np.flatnonzero(ranks < 0)
+            logs, gains = np.zeros((2, len(ranks)))
+            logs[common] = np.log10(tree.masses(ranks[common, None] + [0, 1])[:, 0])
+            gains[common] = context_gains(tree, odds, histories.take(common, axis=1), ranks[common])
+            fields = [tokens.vocabulary.take(tokens.codes[rare]), *histories.take(rare, axis=1).view(np.int64)]
+            rare_bounds = np.searchsorted(rare, tokens.bounds)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": tokens.sizes,
-                    "common_logs": np.add.reduceat(log_counts[ranks], starts),
-                    "gain": np.add.reduceat(context_gains(lexicon, odds, tokens, ranks), starts) / math.log(10),
-                    "n_rare": rare.sizes,
-                    # One string costs the JVM and Parquet far less than a list of many short ones.
-                    "rare": rare.joined(rare.bounds[:-1], rare.sizes),
+                    "common_logs": np.add.reduceat(logs, tokens.bounds[:-1]),
+                    "common_gain": np.add.reduceat(gains, tokens.bounds[:-1]),
+                    "n_common": tokens.sizes - np.diff(rare_bounds),
+                    "rare": as_lists(pa.StructArray.from_arrays(fields, ["token", *_HISTORY]), rare_bounds),
                 }
             )
 
-    columns = "doc_id long, n_tokens long, common_logs double, gain double, n_rare long, rare string"
-    scored = texts_of(docs).mapInArrow(score, columns).withColumn("row", F.monotonically_increasing_id())
-    scored = scratch_table(scored, "scores")
+    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, odds = Tree(*state.value[1]), state.value[2]
+        for batch in batches:
+            histories = np.array([batch[name].to_numpy() for name in _HISTORY]).view(np.uint64)
+            gains = context_gains(tree, odds, histories, batch["rank"].fill_null(tree.unknown).to_numpy())
+            yield batch.select(["row", "count"]).append_column("gain", pa.array(gains))
+
+    columns = "doc_id long, n_tokens long, common_logs double, common_gain double, n_common long"
+    occurrence = ", ".join(["token string", *(f"{name} long" for name in _HISTORY)])
+    scored = texts_of(docs).mapInArrow(score_common, f"{columns}, rare array<struct<{occurrence}>>")
+    scored = scratch_table(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (
-        scored.where("n_rare > 0")
-        .selectExpr("row", "explode(split(rare, ' ')) AS token")
-        .join(_join_side(model), "token")
+        scored.selectExpr("row", "inline(rare)")
+        .join(_join_side(model.counts, model.counts_bytes), "token", "left")
+        .drop("token")
+        .mapInArrow(score_rare, "row long, count long, gain double")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(
+            F.count("count").alias("rare_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
+            F.sum("gain").alias("rare_gain"),
+        )
     )
     base_score = F.expr("common_logs + nvl(rare_logs, 0)") - F.col("n_tokens") * math.log10(model.smoothed_total)
+    score = base_score + F.expr("common_gain + nvl(rare_gain, 0)") / math.log(10)
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
-        F.expr("n_tokens - n_rare + nvl(rare_known, 0) AS n_known"),
+        F.expr("n_common + nvl(rare_known, 0) AS n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
-        F.pow(10, -(base_score + F.col("gain")) / F.col("n_tokens")).alias("perplexity"),
+        score.alias("score"),
+        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def _join_side(model: LanguageModel) -> DataFrame:
+def _join_side(counts: DataFrame, counts_bytes: int) -> DataFrame:
     """The counts, to be hashed if a task's share measures small. Otherwise both sides are sorted, which can spill."""
-    tasks = int(model.counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return model.counts.hint("shuffle_hash" if model.counts_bytes <= tasks * _HASHED_BYTES else "merge")
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counts.hint("shuffle_hash" if counts_bytes <= tasks * _HASHED_BYTES else "merge")
+
+
+def _ranked(counts: DataFrame) -> DataFrame:
+    """Add each token's `rank` by falling count, from 0. Ties go by hash, so no script lies nearest the unknown."""
+    ordered = counts.sort(F.desc("count"), F.xxhash64("token"), "token")
+    numbered = scratch_table(ordered.withColumn("id", F.monotonically_increasing_id()), "ranks")
+    part, place = F.shiftright("id", _PLACE_BITS).cast("int"), F.col("id") % 2**_PLACE_BITS
+    sizes = dict(numbered.groupBy(part).count().collect())
+    firsts = bounds_of([sizes.get(number, 0) for number in range(max(sizes, default=0))])
+    return numbered.select("token", "count", (F.get(F.lit(firsts.tolist()), part) + place).alias("rank"))
+
+
+def _rare_tokens(texts: DataFrame, common: Lexicon) -> DataFrame:
+    """Every `token` that is not common, with the `phase` and `trainer` of each text that holds it."""
+    state = texts.sparkSession.sparkContext.broadcast(tuple(common))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            tokens = tokens_of(chunk["text"])
+            rare = np.flatnonzero(Lexicon(*state.value).ranks(tokens) < 0)
+            holders = chunk.select(["phase", "trainer"]).take(tokens.owners[rare])
+            yield holders.append_column("token", tokens.vocabulary.take(tokens.codes[rare]))
+
+    return texts.mapInArrow(find, "phase int, trainer int, token string")
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:
@@ -174,21 +233,27 @@ def _summed(counts: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([coded.dictionary, totals.astype(np.int64)], _COUNTS)
 
 
-def _updates(texts: DataFrame, state: Broadcast, trainers: int) -> DataFrame:
-    """What each trainer would add to each block of weights and of squared gradients."""
+def _updates(work: DataFrame, state: Broadcast, trainers: int) -> DataFrame:
+    """What each trainer would add to each block of weights and of squared gradients.
+
+    A row of `work` is a text or the rank of a rare token in the trainer's texts. Those have no `draw` and sort first.
+    """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, old_weights, old_squares = Lexicon(*state.value[0]), *state.value[1:]
+        lexicon, tree, old_weights, old_squares = Lexicon(*state.value[0]), Tree(*state.value[1]), *state.value[2:]
         weights, squares, trainer = aligned_copy(old_weights), old_squares.copy(), None
-        for chunk in in_chunks(batches):
-            trainer = chunk["trainer"][0].as_py()
-            descend(lexicon, weights, squares, tokens_of(chunk["text"]))
+        for batch in batches:
+            trainer, entries = batch["trainer"][0].as_py(), batch["draw"].null_count
+            if entries:
+                lexicon = lexicon.including(pa.table(batch.slice(0, entries)))
+            for chunk in in_chunks([batch.slice(entries)]):
+                tokens = tokens_of(chunk["text"])
+                descend(tree, weights, squares, histories_of(tokens), lexicon.ranks(tokens))
         for block, start in enumerate(range(0, 0 if trainer is None else len(weights), _BLOCK_ROWS)):
             rows = slice(start, start + _BLOCK_ROWS)
             yield _update(trainer, block, weights[rows] - old_weights[rows], squares[rows] - old_squares[rows])
 
-    dealt = texts.withColumn("trainer", F.pmod(F.hash("draw"), F.lit(trainers))).repartitionById(trainers, "trainer")
-    return dealt.sortWithinPartitions("draw").mapInArrow(train, _UPDATES)
+    return work.repartitionById(trainers, "trainer").sortWithinPartitions("draw").mapInArrow(train, _UPDATES)
 
 
 def _averaged(updates: DataFrame, trainers: int) -> DataFrame:

@@ -1,13 +1,15 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
-    P(token | history) = P(class | history) P(slot | class, history) P(token | slot)
+    P(token | history) = P(class | history) P(slot | class, history) P(token | slot, history)
 
-A common token has a slot to itself. Rarer ones share slots by frequency, in proportion to their counts plus one.
-Both softmaxes start from those same counts, so a model with zero weights is exactly the add-one unigram model, and
+The commonest tokens have a slot each, and the others share slots by frequency. Below a shared slot, further softmaxes
+split its tokens again and again until one is left, so the history bears on every token however large the vocabulary.
+All softmaxes start from the counts plus one, so a model with zero weights is exactly the add-one unigram model, and
 any weights give a proper distribution over the training tokens and one unknown token. Each n-gram or skip feature
 of the history is hashed, by the spelling of its tokens, to a row of weights: one for each outcome of the softmax.
 """
 
+import itertools
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -16,15 +18,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.llm.text import Words, extended, ranges
+from ledgerloom.llm.text import Words, bounds_of, extended, ranges
 
 END = ""  # The token that ends every text. No word is empty.
-WIDTH = 32  # Classes, and slots in a class.
+WIDTH = 32  # The outcomes of a softmax: classes, slots in a class, or parts of the tokens in a slot.
 # For each feature, how far back its tokens lie: the bigram, the trigram and two skip-bigrams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
+REACH = max(map(max, CONTEXTS))
+TABLES = 2  # Classes and slots have one table of weights. The many softmaxes below would crowd it, and have another.
 
 _SLOTS = WIDTH * WIDTH
 _OWN_SLOTS = _SLOTS - 2 * WIDTH
+_DEPTHS = 16  # More levels than 64-bit ranks can need.
 _BATCH_TOKENS = 2048
 _LEARNING_RATE = 0.25
 _CAUTION = 4.0  # Added to every row's squared gradients, so that a feature seen once moves little.
@@ -45,29 +50,105 @@ def tokens_of(texts: pa.StringArray) -> Words:
     return Words(vocabulary, codes, words.bounds + np.arange(len(words.bounds)))
 
 
+def histories_of(tokens: Words) -> np.ndarray:
+    """For each distance up to `REACH`, the hash of the token so far before every token; 0 before its text starts."""
+    hashes = tokens.hashes()
+    histories = np.array([np.roll(hashes, back) for back in range(1, REACH + 1)])
+    for back, earlier in enumerate(histories, 1):
+        earlier[ranges(tokens.bounds[:-1], np.minimum(tokens.sizes, back))] = 0
+    return histories
+
+
 class Lexicon(NamedTuple):
-    """The common tokens, by falling count. The arrays have one more entry, at the end, for every other token."""
+    """Some of the training tokens, each with its rank among all of them by falling count."""
 
     tokens: pa.StringArray
-    counts: np.ndarray
-    slots: np.ndarray
-    priors: np.ndarray  # The log probabilities of the classes, then a row for the slots of each class.
+    token_ranks: np.ndarray
 
     @classmethod
-    def of(cls, tokens: pa.StringArray, counts: np.ndarray, smoothed_total: int) -> "Lexicon":
-        shared = counts[_OWN_SLOTS:] + 1
-        bands = (np.cumsum(shared) - shared) / max(shared.sum(), 1) * (_SLOTS - 1 - _OWN_SLOTS)
-        slots = np.concatenate([np.arange(min(len(counts), _OWN_SLOTS)), _OWN_SLOTS + bands.astype(np.int64)])
-        mass = np.bincount(slots, counts + 1, _SLOTS)
-        mass[-1] = smoothed_total - mass.sum()
-        mass = np.maximum(mass, 1e-15).reshape(WIDTH, WIDTH)
-        mass = np.vstack([mass.sum(axis=1), mass])
-        priors = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(tokens, np.append(counts, 0), np.append(slots, _SLOTS - 1), priors)
+    def of(cls, entries: pa.Table) -> "Lexicon":
+        return cls(entries["token"].combine_chunks().cast(pa.string()), entries["rank"].to_numpy())
+
+    def including(self, entries: pa.Table) -> "Lexicon":
+        tokens, ranks = Lexicon.of(entries)
+        return Lexicon(pa.concat_arrays([self.tokens, tokens]), np.append(self.token_ranks, ranks))
 
     def ranks(self, tokens: Words) -> np.ndarray:
-        """Every token's place here; the last place for one that is not common."""
-        return pc.index_in(tokens.vocabulary, self.tokens).fill_null(len(self.tokens)).to_numpy()[tokens.codes]
+        """Every token's rank; -1 for one that is not listed here."""
+        codes = pc.index_in(self.tokens, tokens.vocabulary).fill_null(len(tokens.vocabulary)).to_numpy()
+        ranks = np.full(len(tokens.vocabulary) + 1, -1)
+        ranks[codes] = self.token_ranks
+        return ranks[tokens.codes]
+
+
+class Level(NamedTuple):
+    """The decisions that some tokens take at one depth of the tree."""
+
+    table: int
+    names: np.ndarray  # For each softmax in use, a number that no other in the tree has.
+    priors: np.ndarray  # For each softmax in use, the probabilities of its outcomes by the counts alone.
+    places: np.ndarray  # For each decision, the place of its token.
+    softmaxes: np.ndarray  # For each decision, the place of its softmax in `names` and `priors`.
+    outcomes: np.ndarray
+
+
+class Tree(NamedTuple):
+    """The softmaxes that lead to each rank. The unknown token has the last rank.
+
+    A softmax splits a range of ranks, so its priors follow from how many tokens have each count. A corpus of n tokens
+    has fewer than sqrt(2n) different counts, which keeps this small without leaving any token out.
+    """
+
+    rank_bounds: np.ndarray  # The rank at which each count starts, and last where the ranks end.
+    mass_bounds: np.ndarray  # The counts plus one, summed over all ranks before each of those.
+    slot_bounds: np.ndarray  # The rank at which each slot starts, and last where the ranks end.
+
+    @classmethod
+    def of(cls, counts: np.ndarray, sizes: np.ndarray) -> "Tree":
+        """The tree for `sizes` tokens of each of the falling `counts`."""
+        # Tokens seen once share the last slot with the unknown token, and so teach the model to expect it.
+        repeated = sizes[counts > 1].sum()
+        counts, sizes, own = np.append(counts, 0), np.append(sizes, 1), min(repeated, _OWN_SLOTS)
+        ranks, masses = bounds_of(sizes), bounds_of(sizes * (counts + 1))
+        shares = np.linspace(*np.interp([own, repeated], ranks, masses), _SLOTS - own)
+        bands = np.interp(shares, masses, ranks).round().astype(np.int64)
+        return cls(ranks, masses, np.concatenate([np.arange(own), bands, ranks[-1:]]))
+
+    @property
+    def unknown(self) -> int:
+        return int(self.rank_bounds[-1]) - 1
+
+    def masses(self, bounds: np.ndarray) -> np.ndarray:
+        """The counts plus one, summed over the ranks from each bound to the next in its row."""
+        return np.diff(np.interp(bounds, self.rank_bounds, self.mass_bounds))
+
+    def levels(self, ranks: np.ndarray) -> Iterator[Level]:
+        """All decisions on the way to each of the ranks, from the root down."""
+        distinct, codes = np.unique(ranks, return_inverse=True)
+        slots, places = np.searchsorted(self.slot_bounds, distinct, "right") - 1, np.arange(len(ranks))
+        classes, outcomes = (part[codes] for part in np.divmod(slots, WIDTH))
+        masses = self.masses(self.slot_bounds).reshape(WIDTH, WIDTH)
+        yield Level(0, np.array([1]), _shares(masses.sum(axis=1)[None]), places, np.zeros_like(places), classes)
+        yield Level(0, np.arange(WIDTH) * _DEPTHS + 2, _shares(masses), places, classes, outcomes)
+
+        # No training text has the unknown token, so it keeps its share of its slot and the others split the rest.
+        starts = np.where(distinct == self.unknown, distinct, self.slot_bounds[slots])
+        ends = np.minimum(self.slot_bounds[slots + 1], self.unknown)
+        for depth in itertools.count(3):
+            is_shared = ends - starts > 1
+            if not is_shared.any():
+                return
+            goes_on = is_shared[codes]
+            places, codes = places[goes_on], (np.cumsum(is_shared) - 1)[codes[goes_on]]
+            distinct, starts, ends = distinct[is_shared], starts[is_shared], ends[is_shared]
+            strides = (ends - starts + WIDTH - 1) // WIDTH
+            outcomes = (distinct - starts) // strides
+            nodes, firsts, softmaxes = np.unique(starts, return_index=True, return_inverse=True)
+            bounds = np.minimum(nodes[:, None] + strides[firsts, None] * np.arange(WIDTH + 1), ends[firsts, None])
+            priors = _shares(self.masses(bounds))
+            yield Level(1, nodes * _DEPTHS + depth, priors, places, softmaxes[codes], outcomes[codes])
+            starts = starts + outcomes * strides
+            ends = np.minimum(starts + strides, ends)
 
 
 def odds_of(weights: np.ndarray) -> np.ndarray:
@@ -76,32 +157,36 @@ def odds_of(weights: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(weights, -bound, bound))
 
 
-def context_gains(lexicon: Lexicon, odds: np.ndarray, tokens: Words, ranks: np.ndarray) -> np.ndarray:
+def context_gains(tree: Tree, odds: np.ndarray, histories: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """For every token, the natural log of its probability given its history over its unigram probability."""
-    priors, gains = np.exp(lexicon.priors), np.zeros(len(ranks))
-    tables, room = _by_feature(odds), _work_space(2)
-    for at, rows, softmaxes, outcomes in _batches(lexicon, len(tables[0]), tokens, ranks):
-        factors, spare = room[:, : len(outcomes)]
-        _gather(tables[0], rows[0], factors)
-        for table, feature in zip(tables[1:], rows[1:]):
-            factors *= _gather(table, feature, spare)
-        if softmaxes.any():
-            totals = np.einsum("ij,ij->i", factors, _gather(priors, softmaxes, spare))
-        else:
-            totals = factors @ priors[0]
-        gains[at] += np.log(factors.take(outcomes) / totals)
+    room, gains = _work_space(2), np.zeros(len(ranks))
+    for level in tree.levels(ranks):
+        tables = _by_feature(odds, level)
+        for places, rows, softmaxes, outcomes in _batches(level, len(tables[0]), histories):
+            factors, spare = room[:, : len(outcomes)]
+            _gather(tables[0], rows[0], factors)
+            for table, feature in zip(tables[1:], rows[1:]):
+                factors *= _gather(table, feature, spare)
+            totals = np.einsum("ij,ij->i", factors, _gather(level.priors, softmaxes, spare))
+            gains[places] += np.log(factors.take(outcomes)) - np.log(totals)
     return gains
 
 
-def descend(lexicon: Lexicon, weights: np.ndarray, squares: np.ndarray, tokens: Words) -> None:
+def descend(tree: Tree, weights: np.ndarray, squares: np.ndarray, histories: np.ndarray, ranks: np.ndarray) -> None:
     """Update the weights in place by minibatch AdaGrad. `squares` holds each row's sum of squared gradients."""
+    for level in tree.levels(ranks):
+        _descend_level(level, weights, squares, histories)
+
+
+def _descend_level(level: Level, weights: np.ndarray, squares: np.ndarray, histories: np.ndarray) -> None:
     # An unpickled array has its own copy of the dtype, for which `np.add.at` takes a path many times slower.
-    tables, all_squares = _by_feature(weights), _by_feature(squares.view(np.float32))
+    tables, all_squares = _by_feature(weights, level), _by_feature(squares.view(np.float32), level)
     claims, room = np.empty(len(tables[0]), np.int16), _work_space(1 + len(CONTEXTS))
-    for _, rows, softmaxes, outcomes in _batches(lexicon, len(claims), tokens, lexicon.ranks(tokens)):
+    log_priors = np.log(level.priors)
+    for _, rows, softmaxes, outcomes in _batches(level, len(claims), histories):
         errors, *gathered = room[:, : len(outcomes)]
         features = list(zip(tables, all_squares, rows, gathered))
-        _gather(lexicon.priors, softmaxes, errors)
+        _gather(log_priors, softmaxes, errors)
         for table, _, feature, held in features:
             errors += _gather(table, feature, held)
         np.exp(errors.clip(-_MAX_SQUARED_LOGIT, _MAX_SQUARED_LOGIT, out=errors), out=errors)
@@ -120,14 +205,21 @@ def descend(lexicon: Lexicon, weights: np.ndarray, squares: np.ndarray, tokens:
 
 def aligned_copy(table: np.ndarray) -> np.ndarray:
     """A copy that starts on a huge page, so that a random row costs two cache lines and no walk of the page table."""
-    room = np.empty(table.nbytes + 2 * _PAGE_BYTES, np.uint8)
-    copy = np.ndarray(table.shape, table.dtype.type, room, -room.ctypes.data % _PAGE_BYTES)
+    room = np.empty(4 * table.size + 2 * _PAGE_BYTES, np.uint8)
+    copy = np.ndarray(table.shape, np.float32, room, -room.ctypes.data % _PAGE_BYTES)
     copy[:] = table
     return copy
 
 
-def _by_feature(table: np.ndarray) -> list[np.ndarray]:
-    """Views of the equal shares of a table that the features have."""
+def _shares(masses: np.ndarray) -> np.ndarray:
+    """Rows of masses as probabilities. An outcome without tokens gets next to nothing, so that its log is finite."""
+    masses = np.maximum(masses, 1e-15, dtype=np.float32)
+    return masses / masses.sum(axis=1, keepdims=True)
+
+
+def _by_feature(tables: np.ndarray, level: Level) -> list[np.ndarray]:
+    """Views of the equal shares that the features have in a level's table."""
+    table = np.split(tables, TABLES)[level.table]
     return np.split(table[: len(table) - len(table) % len(CONTEXTS)], len(CONTEXTS))
 
 
@@ -159,29 +251,19 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, held: np.ndarray, steps: n
     table.view(_ROW).put(rows, held.view(_ROW), mode="clip")
 
 
-def _batches(
-    lexicon: Lexicon, rows_each: int, tokens: Words, ranks: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """Two sparse batches for each stretch of tokens, which decide their classes and then their slots.
+def _batches(level: Level, rows_each: int, histories: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The decisions of a level as sparse batches.
 
-    A batch is the stretch, and for each token the row in each feature's table, the softmax, and the outcome as its
-    place in the flattened matrix of decisions by choices. A row is the hash of the softmax followed by the context.
-    That hash is linear, so the two terms are worked out apart and the context's serves both decisions.
+    For each decision a batch has the token's place, the row in each feature's table, the softmax, and the outcome as
+    its place in the flattened matrix of decisions by choices. A row is the hash of the softmax followed by the context.
     """
-    hashes = tokens.hashes()
-    history = {back: _earlier(tokens, hashes, back) for back in set().union(*CONTEXTS)}
-    seeds = np.arange(1, len(lexicon.priors) + 1, dtype=np.uint64)
-    salts = np.array([reduce(extended, [0] * (len(context) + 1), seeds) for context in CONTEXTS])
-    firsts, zeros = np.arange(_BATCH_TOKENS) * WIDTH, np.zeros(_BATCH_TOKENS, np.int64)
-    for start in range(0, len(ranks), _BATCH_TOKENS):
+    names, firsts = level.names.astype(np.uint64), np.arange(_BATCH_TOKENS) * WIDTH
+    for start in range(0, len(level.places), _BATCH_TOKENS):
         at = slice(start, start + _BATCH_TOKENS)
-        slots = lexicon.slots.take(ranks[at])
-        classes, places = slots // WIDTH, firsts[: len(slots)]
-        contexts = [reduce(extended, (history[back][at] for back in context)) for context in CONTEXTS]
-        keys, softmaxes = extended(np.array(contexts, np.uint64), 0), classes + 1
-        yield at, _rows_of(keys + salts[:, :1], rows_each), zeros[: len(slots)], places + classes
-        keys += salts.take(softmaxes, axis=1)
-        yield at, _rows_of(keys, rows_each), softmaxes, places + slots - classes * WIDTH
+        places, softmaxes = level.places[at], level.softmaxes[at]
+        earlier, seeds = histories.take(places, axis=1), names.take(softmaxes)
+        keys = np.array([reduce(extended, (earlier[back - 1] for back in context), seeds) for context in CONTEXTS])
+        yield places, _rows_of(extended(keys, 0), rows_each), softmaxes, firsts[: len(places)] + level.outcomes[at]
 
 
 def _rows_of(hashes: np.ndarray, rows: int) -> np.ndarray:
@@ -190,10 +272,3 @@ def _rows_of(hashes: np.ndarray, rows: int) -> np.ndarray:
     hashes *= rows
     hashes >>= 32
     return hashes.view(np.int64)
-
-
-def _earlier(tokens: Words, hashes: np.ndarray, back: int) -> np.ndarray:
-    """For every token, the hash of the token `back` places before it; 0 before its text starts."""
-    earlier = np.roll(hashes, back)
-    earlier[ranges(tokens.bounds[:-1], np.minimum(tokens.sizes, back))] = 0
-    return earlier

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 from dataclasses import replace
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 
 from ledgerloom.llm import lm_scoring, maxent, queries
 from ledgerloom.llm.lm_scoring import fit_language_model, score_documents
-from ledgerloom.llm.maxent import END, WIDTH, _add_to_rows, context_gains, odds_of, tokens_of
+from ledgerloom.llm.maxent import END, WIDTH, Lexicon, Tree, _add_to_rows, context_gains, histories_of, odds_of, tokens_of
 from ledgerloom.llm.text import extended
 from tests.llm.support import ODD_TEXTS, corpus, plan_of, words_of
 from tests.support.compare import assert_same_rows
@@ -33,6 +34,21 @@ def bracketed(seed: int) -> str:
     return " ".join(f"open{n} filler{draw.randrange(3000)} close{n}" for n in draw.choices(range(10), k=30))
 
 
+def path_to(rank: int, tree: Tree) -> list[tuple[int, list[int], int]]:
+    """Each softmax on the way to a rank: its name, the ranks that bound its outcomes, and the outcome taken."""
+    path, slots = [], tree.slot_bounds.tolist()
+    node, bounds = 0, slots[::WIDTH]
+    while len(path) < 2 or bounds[-1] - bounds[0] > 1:
+        outcome = next(n for n in range(WIDTH) if bounds[n] <= rank < bounds[n + 1])
+        path.append((node * maxent._DEPTHS + len(path) + 1, bounds, outcome))
+        if len(path) == 1:
+            node, bounds = outcome, slots[outcome * WIDTH :][: WIDTH + 1]
+        else:
+            node, end = bounds[outcome], min(bounds[outcome + 1], tree.unknown)
+            bounds = [min(node + n * math.ceil((end - node) / WIDTH), end) for n in range(WIDTH + 1)]
+    return path
+
+
 TRAINING = [*enumerate(map(bracketed, range(400))), *enumerate(ODD_TEXTS, 400), (None, "nameless"), (0, bracketed(0))]
 LIMITS = {"phases": 2, "trainer_tokens": 7000, "max_common_tokens": 10_000}
 
@@ -52,10 +68,12 @@ def test_counts_are_exact_for_common_rare_and_unknown_tokens(spark, model):
 
 
 def test_probabilities_after_a_history_sum_to_one(model):
-    counts = {**dict(model.counts.collect()), "unknown": 0}
+    counts = {**dict(model.counts.select("token", "count").collect()), "unknown": 0}
     texts = tokens_of(pa.array(f"open3 filler7 {token}" for token in counts))
     odds = odds_of(model.weights)
-    gains = context_gains(model.lexicon, odds, texts, model.lexicon.ranks(texts))[texts.bounds[:-1] + 2]
+    ranks = Lexicon.of(model.counts.toArrow()).ranks(texts)
+    ranks[ranks < 0] = model.tree.unknown
+    gains = context_gains(model.tree, odds, histories_of(texts), ranks)[texts.bounds[:-1] + 2]
     probabilities = (np.array(list(counts.values())) + 1) / model.smoothed_total * np.exp(gains)
     assert probabilities.sum() == pytest.approx(1, abs=1e-4)
     assert list(counts)[probabilities.argmax()] == "close3"
@@ -78,6 +96,29 @@ def test_words_that_are_not_broadcast_still_tell_what_follows(spark, stem):
     assert all(scores[2 * cue + cue % 2] > scores[2 * cue + 1 - cue % 2] + 0.3 for cue in range(20))
 
 
+def test_the_history_tells_apart_equally_frequent_words_all_through_the_vocabulary(spark):
+    rows = [(n, f"ask{n % 2000:04} reply{n % 2000:04}") for n in range(12_000)]
+    model = fit_language_model(corpus(spark, rows), phases=1, max_common_tokens=2000)
+    probes = [(2 * n + wrong, f"ask{n:04} reply{n ^ wrong:04}") for n in range(2000) for wrong in (0, 1)]
+    scores = np.array([row.score for row in score_documents(corpus(spark, probes), model).sort("doc_id").collect()])
+    assert (scores[::2] > scores[1::2] + 0.3).all()
+
+
+def test_probabilities_sum_to_one_in_a_deep_tree_whatever_the_weights():
+    counts, sizes = np.array([900, 40, 3, 2, 1]), np.array([7, 1500, 9001, 20_000, 70_001])
+    masses, draw = np.append(np.repeat(counts + 1, sizes), 1), np.random.default_rng(0)
+    odds = odds_of(draw.normal(size=(4096, WIDTH)).astype(np.float32))
+    histories = draw.integers(2**63, size=(maxent.REACH, 1), dtype=np.uint64).repeat(len(masses), axis=1)
+    gains = context_gains(Tree.of(counts, sizes), odds, histories, np.arange(len(masses)))
+    assert masses @ np.exp(gains) / masses.sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_a_token_scores_the_same_whether_its_rank_is_broadcast_or_joined(spark, model):
+    docs = corpus(spark, [*TRAINING[390:], (999, "never SEEN open1")])
+    all_joined = replace(model, lexicon=Lexicon.of(model.counts.limit(0).toArrow()))
+    assert_same_rows(score_documents(docs, all_joined).collect(), score_documents(docs, model).collect())
+
+
 def test_the_table_of_weights_grows_with_the_training_tokens(spark, model):
     smaller = fit_language_model(corpus(spark, TRAINING[:10]), phases=1)
     assert len(smaller.weights) < len(model.weights)
@@ -119,29 +160,34 @@ def test_every_gradient_counts_however_many_decisions_share_a_weight_row(table_r
 
 
 def test_a_training_step_equals_adagrad_worked_out_token_by_token(model):
-    lexicon, rows_each = model.lexicon, 64
+    lexicon, rows_each = Lexicon.of(model.counts.toArrow()), 64
+    masses = [row["count"] + 1 for row in model.counts.sort("rank").collect()] + [1]
     texts = tokens_of(pa.array([bracketed(1), "", bracketed(2)]))
     ranks = np.split(lexicon.ranks(texts), texts.bounds[1:-1])
+    paths = [[path_to(rank, model.tree) for rank in text] for text in ranks]
     hashes = np.split(texts.hashes(), texts.bounds[1:-1])
-    weights = np.random.default_rng(0).normal(size=(rows_each * len(maxent.CONTEXTS), WIDTH)).astype(np.float32)
+    table_rows = rows_each * len(maxent.CONTEXTS)
+    weights = np.random.default_rng(0).normal(size=(maxent.TABLES * table_rows, WIDTH)).astype(np.float32)
     expected, squares = weights.astype(float), np.zeros(len(weights))
-    for decides_slots in (False, True):
+    for depth in range(maxent._DEPTHS):
         gradients = np.zeros_like(expected)
-        for text, spellings in zip(ranks, hashes):
-            for at, rank in enumerate(text):
-                group, slot = divmod(int(lexicon.slots[rank]), WIDTH)
-                softmax, outcome = (group + 1, slot) if decides_slots else (0, group)
+        for text, spellings in zip(paths, hashes):
+            for at, path in enumerate(text):
+                if depth >= len(path):
+                    continue
+                name, bounds, outcome = path[depth]
                 rows = []
                 for feature, context in enumerate(maxent.CONTEXTS):
                     history = [spellings[at - back] if at >= back else 0 for back in context]
-                    key = reduce(extended, [*history, 0], np.array([softmax + 1], np.uint64)).item()
-                    rows.append(feature * rows_each + (key * rows_each >> 64))
-                odds = np.exp(lexicon.priors[softmax] + expected[rows].sum(axis=0))
+                    key = reduce(extended, [*history, 0], np.array([name], np.uint64)).item()
+                    rows.append((depth > 1) * table_rows + feature * rows_each + (key * rows_each >> 64))
+                priors = np.array([sum(masses[start:end]) for start, end in pairwise(bounds)])
+                odds = priors * np.exp(expected[rows].sum(axis=0))
                 gradient = np.eye(WIDTH)[outcome] - odds / odds.sum()
                 gradients[rows] += gradient
                 squares[rows] += gradient @ gradient
         expected += maxent._LEARNING_RATE * gradients / np.sqrt(squares + maxent._CAUTION)[:, None]
-    maxent.descend(lexicon, weights, np.zeros(len(weights), np.float32), texts)
+    maxent.descend(model.tree, weights, np.zeros(len(weights), np.float32), histories_of(texts), lexicon.ranks(texts))
     assert weights == pytest.approx(expected, abs=1e-4)
 
 
