@@ -1,12 +1,12 @@
 """Lending accounts that act in lockstep and so are probably run by one operator."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import epoch_seconds
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.keys import latest_per_key
-from ledgerloom.operators.materialize import materialize
+from ledgerloom.operators.materialize import lookup, materialize
 from ledgerloom.operators.ordered import scan
 
 SLOT_SECONDS = 3600
@@ -70,16 +70,48 @@ def likely_pairs(marks: DataFrame) -> DataFrame:
     )
 
 
-def operator_groups(flows: DataFrame) -> DataFrame:
-    """One row per active account: its likely `operator_id` (the group's least address) and its closest match.
+def remaining_pairs(marks: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every pair of accounts that could still link two of the `groups`, each end with its number of marks.
 
-    `similarity` is the exact Jaccard index of two accounts' marks, and close matches join up into groups. An account
-    that is in none of the `likely_pairs` has no closest match.
+    With marks in order of rarity, two accounts share at most as many as either has left from their first shared one
+    (prefix and position filters: Xiao, Wang, Lin and Yu, 2008). That is tested on sizes first and on groups next,
+    so a crowd that is too unlike, or already one group, is never paired account by account.
     """
-    marks = materialize(action_marks(flows))
-    matches = materialize(
-        likely_pairs(marks)
-        .join(marks.withColumnRenamed("user", "src"), "src")
+    own = Window.partitionBy("user")
+    prefixes = materialize(
+        marks.join(lookup(marks.groupBy("mark").agg(F.count("*").alias("holders"))), "mark")
+        .withColumn("marks", F.count("*").over(own))
+        .withColumn("rest", F.row_number().over(own.orderBy(F.desc("holders"), "mark")))
+        .where(f"holders > 1 AND rest >= {LEAST_SHARED_ACTIONS * len(GRID_OFFSETS)}")
+        .where(f"rest / marks >= {LEAST_SIMILARITY}")
+        .join(groups, "user", "left")
+        .selectExpr("mark", "marks", "rest", "nvl(component, user) AS component", "user")
+    )
+
+    def side(end: str, *names: str) -> DataFrame:
+        return prefixes.selectExpr("mark", *(f"{name} AS {end}_{name}" for name in names)).distinct()
+
+    def widened(pairs: DataFrame, *names: str) -> DataFrame:
+        for end in ("src", "dst"):
+            pairs = pairs.join(side(end, *names), ["mark", *(f"{end}_{name}" for name in names[:-1])])
+        return pairs
+
+    most = "least(src_rest, dst_rest)"
+    return (
+        side("src", "marks", "rest")
+        .join(side("dst", "marks", "rest"), "mark")
+        .where(f"{most} / (src_marks + dst_marks - {most}) >= {LEAST_SIMILARITY}")
+        .transform(widened, "marks", "rest", "component")
+        .where("src_component < dst_component")
+        .transform(widened, "marks", "rest", "component", "user")
+        .selectExpr("src_user AS src", "dst_user AS dst", "src_marks", "dst_marks")
+        .distinct()
+    )
+
+
+def _compared(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    return materialize(
+        pairs.join(marks.withColumnRenamed("user", "src"), "src")
         .join(marks.withColumnRenamed("user", "dst"), ["dst", "mark"], "left_semi")
         .groupBy("src", "dst", "src_marks", "dst_marks")
         .count()
@@ -90,8 +122,24 @@ def operator_groups(flows: DataFrame) -> DataFrame:
             "count / (src_marks + dst_marks - count) AS similarity",
         )
     )
+
+
+def _groups(matches: DataFrame) -> DataFrame:
     links = matches.where(f"shared_actions >= {LEAST_SHARED_ACTIONS} AND similarity >= {LEAST_SIMILARITY}")
-    groups = connected_components(links.select("src", "dst")).withColumnRenamed("node", "user")
+    return connected_components(links.select("src", "dst")).withColumnRenamed("node", "user")
+
+
+def operator_groups(flows: DataFrame) -> DataFrame:
+    """One row per active account: its likely `operator_id` (the group's least address) and its closest match.
+
+    `similarity` is the exact Jaccard index of two accounts' marks, and close matches join up into the same groups
+    as if all pairs were compared. The closest match is the best among an account's `likely_pairs` and
+    `remaining_pairs`; an account that is in none has no closest match.
+    """
+    marks = materialize(action_marks(flows))
+    matches = _compared(likely_pairs(marks), marks)
+    matches = matches.unionByName(_compared(remaining_pairs(marks, _groups(matches)), marks))
+    groups = _groups(matches)
     both_ways = matches.selectExpr(
         "stack(2, src, dst, dst, src) AS (user, closest_account)", "shared_actions", "similarity"
     )

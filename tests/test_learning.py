@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, and planted patterns, made up for the tests, that the heuristics must find."""
 
 import datetime as dt
+import itertools
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -19,7 +20,7 @@ from ledgerloom.plans import learning
 from ledgerloom.plans.statements import statement
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.schemas import SCHEMAS
-from tests.support import tables
+from tests.support import graphs, tables
 from tests.support.compare import assert_same_rows, query
 from tests.support.tables import address, at, event, frame, payload, word
 
@@ -226,6 +227,22 @@ def test_bystanders_and_crowds_hide_no_accounts_that_act_alike(spark):
             assert row.similarity == pytest.approx(len(own & other) / len(own | other))
 
 
+def test_groups_equal_brute_force_where_crowds_sort_between_barely_similar_accounts(spark):
+    habits, fresh = [], itertools.count()
+    for _ in range(10):
+        popular = [next(fresh) for _ in range(4)]
+        habits += [{*popular, *itertools.islice(fresh, 3)} for _ in range(2)]
+        habits += [{*some, next(fresh)} for some in itertools.combinations(popular, 3) for _ in range(40)]
+    days = {word(user): habit for user, habit in enumerate(habits)}
+    pairs = itertools.combinations(days, 2)
+    links = [(a, b) for a, b in pairs if len(days[a] & days[b]) / len(days[a] | days[b]) >= 0.4]
+    actions = [(user, at("07-01") + dt.timedelta(day)) for user in days for day in days[user]]
+    alike = {**dict.fromkeys(MARKET, b"m"), "is_liquidate": 0, "collateral_delta": 1000, "debt_delta": 0}
+    flows = frame(spark, "user binary, block_time timestamp_ntz", actions)
+    found = shared_control.operator_groups(flows.withColumns({name: F.lit(alike[name]) for name in alike}))
+    assert_same_rows(found.select("user", "operator_id", "operator_accounts"), graphs.components(links))
+
+
 def test_discovery_recovers_the_known_position_layout(spark, data_dirs):
     inputs = Inputs(spark, data_dirs["sample"])
     fields = event_layouts.infer_layouts(filter_by_selector(inputs.log, inputs.spec.position), inputs.transactions)
