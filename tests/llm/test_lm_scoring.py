@@ -12,7 +12,17 @@ import pytest
 
 from ledgerloom.llm import lm_scoring, maxent, queries
 from ledgerloom.llm.lm_scoring import fit_language_model, score_documents
-from ledgerloom.llm.maxent import END, WIDTH, Lexicon, Tree, _add_to_rows, context_gains, histories_of, odds_of, tokens_of
+from ledgerloom.llm.maxent import (
+    END,
+    WIDTH,
+    Lexicon,
+    Tree,
+    _add_to_rows,
+    context_gains,
+    histories_of,
+    odds_of,
+    tokens_of,
+)
 from ledgerloom.llm.text import extended
 from tests.llm.support import ODD_TEXTS, corpus, plan_of, words_of
 from tests.support.compare import assert_same_rows
