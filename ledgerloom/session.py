@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -34,7 +35,12 @@ def isolated_session(spark: SparkSession) -> SparkSession:
     """A session on the same cluster and with the same settings, but with views and functions of its own."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        try:
+            session.conf.set(name, value)
+        except AnalysisException as refusal:
+            # A builder notes start-up settings even on a running session, where they have no effect.
+            if refusal.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     return session
 
 
