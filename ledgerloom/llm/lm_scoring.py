@@ -2,13 +2,13 @@
 
 Training is one pass over all training documents in a few phases (iterative parameter mixing: McDonald, Hall and Mann,
 2010). In a phase, many tasks start from the same weights and each takes gradient steps on its own documents. Their
-updates are averaged in Spark, and only the table of weights is collected. Token counts grow in step with the
-corpus, so they stay in a table: the ranks of common tokens are broadcast, and those of rare ones are joined. The model
-treats both alike.
+updates are averaged and added to the stored weights in Spark. To train or score, a task keeps a bounded share of text
+as codes and goes through the tables of weights one at a time. Token counts grow in step with the corpus, so they stay
+in a table: the ranks of common tokens are broadcast, and those of rare ones are joined. The model treats both alike.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +17,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.lm_weights import BLOCKS, Block, StoredWeights, blocks_of, zero_blocks
 from ledgerloom.llm.maxent import (
     REACH,
     TABLES,
     WIDTH,
+    Coded,
     Lexicon,
     Tree,
-    aligned_copy,
+    aligned_empty,
     context_gains,
     descend,
     histories_of,
@@ -33,22 +35,23 @@ from ledgerloom.llm.maxent import (
 from ledgerloom.llm.parcels import by_group, packed, parcels_of
 from ledgerloom.llm.text import as_lists, bounds_of, in_chunks, string_hashes, texts_of
 from ledgerloom.operators.materialize import scratch_table
+from ledgerloom.sources.files import fresh_path
 
 MAX_COMMON_TOKENS = 2**20
 LEAST_TABLE_ROWS = 2**17
 TRAINER_TOKENS = 2_500_000
 
-_BLOCK_ROWS = 2**12
 _TABLE_GROWTH = 32  # Further rows of weights, as a multiple of the square root of the training tokens.
 _FAN_IN = 64
 _ENTRY_BYTES = 96  # What an entry of a join's hash table takes beside its token.
 _HASHED_BYTES = 128 * 2**20  # The largest hash table of counts that a task builds.
 _COUNTED_AT_ONCE = 1_000_000
 _GROUP_TEXT_BYTES = 32 * 2**20  # Tokens are dealt into one group for every so much text.
+_SCORED_BYTES = 32 * 2**20  # What a task gathers to score before it goes through the tables of weights.
 _COUNTS = pa.schema({"token": pa.string(), "count": pa.int64()})
 _HISTORY = [f"back_{back}" for back in range(1, REACH + 1)]
 _PLACE_BITS = 33  # The bits of a monotonically increasing id that count the rows of one partition.
-_UPDATES = "trainer int, block int, steps binary, squares binary"
+_UPDATES = f"{BLOCKS}, trainer int"
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,16 @@ class LanguageModel:
     smoothed_total: int  # All training tokens, plus one for each distinct token and one for the unknown.
     lexicon: Lexicon  # The common tokens.
     tree: Tree
-    weights: np.ndarray
+    stored: StoredWeights
+
+    @property
+    def weights(self) -> np.ndarray:
+        """All tables of weights read into one local array, for inspection. Scoring does not need it."""
+        tables = np.empty((TABLES, self.stored.table_rows, WIDTH), np.float32)
+        for number, table in enumerate(tables):
+            for block in self.stored.blocks(number):
+                table[block.rows] = block.weights
+        return tables.reshape(-1, WIDTH)
 
 
 def fit_language_model(
@@ -73,11 +85,11 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every token of every row. The result depends on the rows, not on their order or partitioning.
 
-    A task trains on about `trainer_tokens` tokens. What is broadcast is two tables of `table_rows` rows of weights and
-    at most `max_common_tokens` tokens. By default the rows grow with the square root of the training tokens, since
-    every task holds them all. A model fitted on no rows knows only the unknown token, whose probability is 1.
+    A task trains on about `trainer_tokens` tokens, and at most `max_common_tokens` tokens are broadcast. The weights
+    are two tables of `table_rows` rows. By default the rows grow with the square root of the training tokens, since a
+    task holds one whole table. A model fitted on no rows knows only the unknown token, whose probability is 1.
     """
-    texts, context = texts_of(docs), docs.sparkSession.sparkContext
+    texts, spark = texts_of(docs), docs.sparkSession
     counts = _ranked(scratch_table(_token_counts(texts), "tokens"))
     sizes = f"nvl(sum(octet_length(token) + {_ENTRY_BYTES}), 0)"
     total, distinct, counts_bytes = counts.selectExpr("nvl(sum(count), 0)", "count(*)", sizes).first()
@@ -87,25 +99,21 @@ def fit_language_model(
     tree = Tree.of(census["count"].to_numpy(), census["size"].to_numpy())
 
     table_rows = table_rows or LEAST_TABLE_ROWS + _TABLE_GROWTH * math.isqrt(total)
-    weights, squares = np.zeros((TABLES * table_rows, WIDTH), np.float32), np.zeros(TABLES * table_rows, np.float32)
+    state = spark.sparkContext.broadcast((tuple(lexicon), tuple(tree)))
     trainers = max(1, math.ceil(total / (phases * trainer_tokens)))
     drawn = texts.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     drawn = drawn.selectExpr("*", f"int(pmod(draw, {phases})) AS phase", f"pmod(hash(draw), {trainers}) AS trainer")
-    entries = _rare_tokens(drawn, lexicon).join(_join_side(counts, counts_bytes), "token").drop("count").distinct()
+    entries = _rare_tokens(drawn, state).join(_join_side(counts, counts_bytes), "token").drop("count").distinct()
     work = drawn.unionByName(scratch_table(entries, "entries"), allowMissingColumns=True)
+    stored = StoredWeights.write(zero_blocks(spark, table_rows), fresh_path(spark, "weights"), table_rows)
     for number in range(phases):
-        # Weights travel in half precision, as steps do, and are trained and summed in single precision.
-        state = context.broadcast((tuple(lexicon), tuple(tree), weights.astype(np.float16), squares))
         share = work.where(F.col("phase") == number).drop("phase")
-        updates = _averaged(_updates(share, state, trainers), trainers).rdd
-        for update in updates.collect():
-            rows = slice(update.block * _BLOCK_ROWS, (update.block + 1) * _BLOCK_ROWS)
-            weights[rows] += np.frombuffer(update.steps, np.float16).reshape(-1, WIDTH)
-            squares[rows] += np.frombuffer(update.squares, np.float32) / trainers
+        blocks = _updated(stored.frame(spark), _updates(share, state, stored, trainers), trainers).rdd
+        stored = StoredWeights.write(spark.createDataFrame(blocks, BLOCKS), fresh_path(spark, "weights"), table_rows)
         # Every trainer shuffles a whole table, which need not stay on disk through the later phases.
-        updates.cleanShuffleDependencies(blocking=True)
-        state.destroy()
-    return LanguageModel(counts, counts_bytes, total, total + distinct + 1, lexicon, tree, weights)
+        blocks.cleanShuffleDependencies(blocking=True)
+    state.destroy()
+    return LanguageModel(counts, counts_bytes, total, total + distinct + 1, lexicon, tree, stored)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -115,40 +123,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `n_known` counts those seen in training. `score` is the log10 probability of the whole text under the model, and
     `base_score` that under the add-one unigram model. Each row is scored alone, whatever its id.
     """
-    state = docs.sparkSession.sparkContext.broadcast((tuple(model.lexicon), tuple(model.tree), odds_of(model.weights)))
+    state, stored = docs.sparkSession.sparkContext.broadcast((tuple(model.lexicon), tuple(model.tree))), model.stored
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, tree, odds = Lexicon(*state.value[0]), Tree(*state.value[1]), state.value[2]
-        for chunk in in_chunks(batches):
-            tokens = tokens_of(chunk["text"])
-            ranks, histories = lexicon.ranks(tokens), histories_of(tokens)
-            common, rare = np.flatnonzero(ranks >= 0), np.flatnonzero(ranks < 0)
-            logs, gains = np.zeros((2, len(ranks)))
-            logs[common] = np.log10(tree.masses(ranks[common, None] + [0, 1])[:, 0])
-            gains[common] = context_gains(tree, odds, histories.take(common, axis=1), ranks[common])
-            fields = [tokens.vocabulary.take(tokens.codes[rare]), *histories.take(rare, axis=1).view(np.int64)]
-            rare_bounds = np.searchsorted(rare, tokens.bounds)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_tokens": tokens.sizes,
-                    "common_logs": np.add.reduceat(logs, tokens.bounds[:-1]),
-                    "common_gain": np.add.reduceat(gains, tokens.bounds[:-1]),
-                    "n_common": tokens.sizes - np.diff(rare_bounds),
-                    "rare": as_lists(pa.StructArray.from_arrays(fields, ["token", *_HISTORY]), rare_bounds),
-                }
-            )
+        lexicon, tree = Lexicon(*state.value[0]), Tree(*state.value[1])
+        for held in _gathered((_unigram_scores(chunk, lexicon, tree) for chunk in in_chunks(batches)), _SCORED_BYTES):
+            yield from _with_common_gains(held, tree, stored)
 
     def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, odds = Tree(*state.value[1]), state.value[2]
-        for batch in batches:
-            histories = np.array([batch[name].to_numpy() for name in _HISTORY]).view(np.uint64)
-            gains = context_gains(tree, odds, histories, batch["rank"].fill_null(tree.unknown).to_numpy())
-            yield batch.select(["row", "count"]).append_column("gain", pa.array(gains))
-
-    columns = "doc_id long, n_tokens long, common_logs double, common_gain double, n_common long"
+        tree = Tree(*state.value[1])
+        for held in _gathered(((batch,) for batch in batches), _SCORED_BYTES):
+            rows = pa.Table.from_batches(batch for (batch,) in held)
+            histories = np.array([rows[name].to_numpy() for name in _HISTORY]).view(np.uint64)
+            ranks, codes = np.unique(rows["rank"].fill_null(tree.unknown).to_numpy(), return_inverse=True)
+            gains = sum(context_gains(tree, odds, histories, ranks, codes, [n]) for n, odds in _odds_by_table(stored))
+            yield from rows.select(["row", "count"]).append_column("gain", pa.array(gains)).to_batches()
+
+    columns = "doc_id long, n_tokens long, common_logs double, n_common long"
     occurrence = ", ".join(["token string", *(f"{name} long" for name in _HISTORY)])
-    scored = texts_of(docs).mapInArrow(score_common, f"{columns}, rare array<struct<{occurrence}>>")
+    scored = texts_of(docs).mapInArrow(score_common, f"{columns}, rare array<struct<{occurrence}>>, common_gain double")
     scored = scratch_table(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (
         scored.selectExpr("row", "inline(rare)")
@@ -174,6 +167,64 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _unigram_scores(chunk: pa.RecordBatch, lexicon: Lexicon, tree: Tree) -> tuple[pa.RecordBatch, Coded]:
+    """For each text, its rare tokens and the figures that need no weights; and the texts as codes."""
+    tokens = tokens_of(chunk["text"])
+    coded = lexicon.coded(tokens)
+    is_common, logs = coded.ranks >= 0, np.zeros(len(coded.ranks))
+    logs[is_common] = np.log10(tree.masses(coded.ranks[is_common, None] + [0, 1])[:, 0])
+    rare = np.flatnonzero(~is_common[tokens.codes])
+    fields = [tokens.vocabulary.take(tokens.codes[rare]), *histories_of(coded).take(rare, axis=1).view(np.int64)]
+    rare_bounds = np.searchsorted(rare, tokens.bounds)
+    scores = {
+        "doc_id": chunk["doc_id"].take(np.arange(len(chunk))),  # A slice would keep its batch's texts in memory.
+        "n_tokens": tokens.sizes,
+        "common_logs": np.add.reduceat(logs[tokens.codes], tokens.bounds[:-1]),
+        "n_common": tokens.sizes - np.diff(rare_bounds),
+        "rare": as_lists(pa.StructArray.from_arrays(fields, ["token", *_HISTORY]), rare_bounds),
+    }
+    return pa.record_batch(scores), coded
+
+
+def _with_common_gains(
+    held: list[tuple[pa.RecordBatch, Coded]], tree: Tree, stored: StoredWeights
+) -> list[pa.RecordBatch]:
+    """The figures with each text's `common_gain` over all tables."""
+    gains = [[_common_gains(texts, tree, table, odds) for _, texts in held] for table, odds in _odds_by_table(stored)]
+    return [scores.append_column("common_gain", pa.array(sum(parts))) for (scores, _), *parts in zip(held, *gains)]
+
+
+def _common_gains(texts: Coded, tree: Tree, table: int, odds: np.ndarray) -> np.ndarray:
+    """For each text, what its common tokens gain by one table."""
+    is_common, gains = (texts.ranks >= 0)[texts.codes], np.zeros(len(texts.codes))
+    histories = histories_of(texts).compress(is_common, axis=1)
+    gains[is_common] = context_gains(tree, odds, histories, texts.ranks, texts.codes[is_common], [table])
+    return np.add.reduceat(gains, texts.bounds[:-1])
+
+
+def _gathered(items: Iterable[tuple], limit: int) -> Iterator[list[tuple]]:
+    """Runs of items whose parts take about `limit` bytes. A run is emptied when the next is asked for."""
+    held, size = [], 0
+    for item in items:
+        held.append(item)
+        size += sum(part.nbytes for part in item)
+        if size >= limit:
+            yield held
+            held.clear()
+            size = 0
+    if held:
+        yield held
+
+
+def _odds_by_table(stored: StoredWeights) -> Iterator[tuple[int, np.ndarray]]:
+    """Each table's number and odds. A table takes the place of the one before it in memory."""
+    odds = aligned_empty(stored.table_rows, WIDTH)
+    for table in range(TABLES):
+        for block in stored.blocks(table):
+            odds[block.rows] = odds_of(block.weights)
+        yield table, odds
+
+
 def _join_side(counts: DataFrame, counts_bytes: int) -> DataFrame:
     """The counts, to be hashed if a task's share measures small. Otherwise both sides are sorted, which can spill."""
     tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -190,14 +241,13 @@ def _ranked(counts: DataFrame) -> DataFrame:
     return numbered.select("token", "count", (F.get(F.lit(firsts.tolist()), part) + place).alias("rank"))
 
 
-def _rare_tokens(texts: DataFrame, common: Lexicon) -> DataFrame:
+def _rare_tokens(texts: DataFrame, state: Broadcast) -> DataFrame:
     """Every `token` that is not common, with the `phase` and `trainer` of each text that holds it."""
-    state = texts.sparkSession.sparkContext.broadcast(tuple(common))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             tokens = tokens_of(chunk["text"])
-            rare = np.flatnonzero(Lexicon(*state.value).ranks(tokens) < 0)
+            rare = np.flatnonzero(Lexicon(*state.value[0]).ranks(tokens) < 0)
             holders = chunk.select(["phase", "trainer"]).take(tokens.owners[rare])
             yield holders.append_column("token", tokens.vocabulary.take(tokens.codes[rare]))
 
@@ -233,52 +283,75 @@ def _summed(counts: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([coded.dictionary, totals.astype(np.int64)], _COUNTS)
 
 
-def _updates(work: DataFrame, state: Broadcast, trainers: int) -> DataFrame:
+def _updates(work: DataFrame, state: Broadcast, stored: StoredWeights, trainers: int) -> DataFrame:
     """What each trainer would add to each block of weights and of squared gradients.
 
     A row of `work` is a text or the rank of a rare token in the trainer's texts. Those have no `draw` and sort first.
     """
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, tree, old_weights, old_squares = Lexicon(*state.value[0]), Tree(*state.value[1]), *state.value[2:]
-        weights, squares, trainer = aligned_copy(old_weights), old_squares.copy(), None
+    def read(batches: Iterator[pa.RecordBatch]) -> tuple[int | None, list[Coded]]:
+        lexicon, trainer, chunks = Lexicon(*state.value[0]), None, []
         for batch in batches:
             trainer, entries = batch["trainer"][0].as_py(), batch["draw"].null_count
             if entries:
                 lexicon = lexicon.including(pa.table(batch.slice(0, entries)))
-            for chunk in in_chunks([batch.slice(entries)]):
-                tokens = tokens_of(chunk["text"])
-                descend(tree, weights, squares, histories_of(tokens), lexicon.ranks(tokens))
-        for block, start in enumerate(range(0, 0 if trainer is None else len(weights), _BLOCK_ROWS)):
-            rows = slice(start, start + _BLOCK_ROWS)
-            yield _update(trainer, block, weights[rows] - old_weights[rows], squares[rows] - old_squares[rows])
+            chunks += [lexicon.coded(tokens_of(chunk["text"])) for chunk in in_chunks([batch.slice(entries)])]
+        return trainer, chunks
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer, chunks = read(batches)
+        if chunks:
+            yield from (_update(trainer, step) for step in _steps(Tree(*state.value[1]), stored, chunks))
 
     return work.repartitionById(trainers, "trainer").sortWithinPartitions("draw").mapInArrow(train, _UPDATES)
 
 
-def _averaged(updates: DataFrame, trainers: int) -> DataFrame:
-    """One update per block, merged in a tree. A trainer's step counts for a row by how much it learned about it."""
+def _steps(tree: Tree, stored: StoredWeights, chunks: list[Coded]) -> Iterator[Block]:
+    """Train one table after the other on the texts, and tell how each block has changed.
+
+    A trainer's first weights and its steps are rounded to half precision. Training and sums are in single precision.
+    """
+    weights, squares = aligned_empty(stored.table_rows, WIDTH), np.empty(stored.table_rows, np.float32)
+    for table in range(TABLES):
+        for old in stored.blocks(table):
+            weights[old.rows], squares[old.rows] = old.weights.astype(np.float16), old.squares
+        for chunk in chunks:
+            descend(tree, weights, squares, histories_of(chunk), chunk.ranks, chunk.codes, [table])
+        for old in stored.blocks(table):
+            steps = weights[old.rows] - old.weights.astype(np.float16)
+            yield Block(table, old.start, steps.astype(np.float16), squares[old.rows] - old.squares)
+
+
+def _updated(blocks: DataFrame, updates: DataFrame, trainers: int) -> DataFrame:
+    """The blocks with the trainers' mean update added. Many trainers' updates are merged in a tree."""
 
     def merge(key: tuple, parts: pa.Table) -> pa.Table:
-        squares = np.array([np.frombuffer(part, np.float32) for part in parts["squares"].to_pylist()])
-        shares = squares / np.maximum(squares.sum(axis=0), np.finfo(np.float32).tiny)
-        steps = (np.frombuffer(part, np.float16).reshape(-1, WIDTH) for part in parts["steps"].to_pylist())
-        mean = sum(step * share[:, None] for step, share in zip(steps, shares))
-        return pa.Table.from_batches([_update(key[0].as_py(), key[1].as_py(), mean, squares.sum(axis=0))])
-
-    while trainers > 1:
-        trainers = math.ceil(trainers / _FAN_IN)
-        updates = updates.withColumn("trainer", F.col("trainer") % trainers)
-        updates = updates.groupBy("trainer", "block").applyInArrow(merge, _UPDATES)
-    return updates
-
-
-def _update(trainer: int, block: int, steps: np.ndarray, squares: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "trainer": np.array([trainer], np.int32),
-            "block": np.array([block], np.int32),
-            "steps": [steps.astype(np.float16).tobytes()],
-            "squares": [squares.tobytes()],
-        }
-    )
+        return pa.table(_update(key[0].as_py(), _mean_step(parts)))
+
+    def add(parts: pa.Table) -> pa.Table:
+        (block,) = blocks_of(parts.filter(parts["trainer"].is_null()))
+        if len(parts) > 1:
+            steps = parts.drop_null()
+            step = _mean_step(steps) if trainers > 1 else next(blocks_of(steps, np.float16))
+            block = Block(*block[:2], block.weights + step.weights, block.squares + step.squares / trainers)
+        return pa.table(block.record())
+
+    groups = trainers
+    while groups > _FAN_IN:
+        groups = math.ceil(groups / _FAN_IN)
+        updates = updates.withColumn("group", F.col("trainer") % groups)
+        updates = updates.groupBy("group", "table", "start").applyInArrow(merge, _UPDATES)
+    return updates.unionByName(blocks, allowMissingColumns=True).groupBy("table", "start").applyInArrow(add, BLOCKS)
+
+
+def _mean_step(updates: pa.Table) -> Block:
+    """The updates of one block as one. A trainer's step counts for a row by how much it learned about it."""
+    steps = list(blocks_of(updates.sort_by("trainer"), np.float16))
+    squares = np.array([step.squares for step in steps])
+    shares = squares / np.maximum(squares.sum(axis=0), np.finfo(np.float32).tiny)
+    mean = sum(step.weights * share[:, None] for step, share in zip(steps, shares))
+    return steps[0]._replace(weights=mean.astype(np.float16), squares=squares.sum(axis=0))
+
+
+def _update(trainer: int, step: Block) -> pa.RecordBatch:
+    return step.record().append_column("trainer", pa.array([trainer], pa.int32()))

@@ -10,7 +10,8 @@ of the history is hashed, by the spelling of its tokens, to a row of weights: on
 """
 
 import itertools
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.llm.text import Words, bounds_of, extended, ranges
+from ledgerloom.llm.text import Words, bounds_of, extended, ranges, string_hashes
 
 END = ""  # The token that ends every text. No word is empty.
 WIDTH = 32  # The outcomes of a softmax: classes, slots in a class, or parts of the tokens in a slot.
@@ -50,12 +51,29 @@ def tokens_of(texts: pa.StringArray) -> Words:
     return Words(vocabulary, codes, words.bounds + np.arange(len(words.bounds)))
 
 
-def histories_of(tokens: Words) -> np.ndarray:
+class Coded(NamedTuple):
+    """All that the model needs of some texts, without their strings."""
+
+    spellings: np.ndarray  # The hash of each distinct token.
+    ranks: np.ndarray  # The rank of each distinct token; -1 for one that the lexicon does not list.
+    codes: np.ndarray  # Every token in order, as its place in those two.
+    bounds: np.ndarray  # Where each text starts in `codes`, and last where they end.
+
+    @property
+    def nbytes(self) -> int:
+        return sum(array.nbytes for array in self)
+
+    def hashes(self) -> np.ndarray:
+        return self.spellings[self.codes]
+
+
+def histories_of(tokens: Words | Coded) -> np.ndarray:
     """For each distance up to `REACH`, the hash of the token so far before every token; 0 before its text starts."""
     hashes = tokens.hashes()
-    histories = np.array([np.roll(hashes, back) for back in range(1, REACH + 1)])
+    histories = np.empty((REACH, len(hashes)), np.uint64)
     for back, earlier in enumerate(histories, 1):
-        earlier[ranges(tokens.bounds[:-1], np.minimum(tokens.sizes, back))] = 0
+        earlier[back:] = hashes[:-back]
+        earlier[ranges(tokens.bounds[:-1], np.minimum(np.diff(tokens.bounds), back))] = 0
     return histories
 
 
@@ -75,16 +93,20 @@ class Lexicon(NamedTuple):
 
     def ranks(self, tokens: Words) -> np.ndarray:
         """Every token's rank; -1 for one that is not listed here."""
-        codes = pc.index_in(self.tokens, tokens.vocabulary).fill_null(len(tokens.vocabulary)).to_numpy()
-        ranks = np.full(len(tokens.vocabulary) + 1, -1)
-        ranks[codes] = self.token_ranks
-        return ranks[tokens.codes]
+        return self._ranks_of(tokens.vocabulary)[tokens.codes]
+
+    def coded(self, tokens: Words) -> Coded:
+        return Coded(string_hashes(tokens.vocabulary), self._ranks_of(tokens.vocabulary), tokens.codes, tokens.bounds)
+
+    def _ranks_of(self, vocabulary: pa.StringArray) -> np.ndarray:
+        ranks = np.full(len(vocabulary) + 1, -1)
+        ranks[pc.index_in(self.tokens, vocabulary).fill_null(len(vocabulary)).to_numpy()] = self.token_ranks
+        return ranks[:-1]
 
 
 class Level(NamedTuple):
     """The decisions that some tokens take at one depth of the tree."""
 
-    table: int
     names: np.ndarray  # For each softmax in use, a number that no other in the tree has.
     priors: np.ndarray  # For each softmax in use, the probabilities of its outcomes by the counts alone.
     places: np.ndarray  # For each decision, the place of its token.
@@ -122,15 +144,21 @@ class Tree(NamedTuple):
         """The counts plus one, summed over the ranks from each bound to the next in its row."""
         return np.diff(np.interp(bounds, self.rank_bounds, self.mass_bounds))
 
-    def levels(self, ranks: np.ndarray) -> Iterator[Level]:
-        """All decisions on the way to each of the ranks, from the root down."""
-        distinct, codes = np.unique(ranks, return_inverse=True)
-        slots, places = np.searchsorted(self.slot_bounds, distinct, "right") - 1, np.arange(len(ranks))
-        classes, outcomes = (part[codes] for part in np.divmod(slots, WIDTH))
-        masses = self.masses(self.slot_bounds).reshape(WIDTH, WIDTH)
-        yield Level(0, np.array([1]), _shares(masses.sum(axis=1)[None]), places, np.zeros_like(places), classes)
-        yield Level(0, np.arange(WIDTH) * _DEPTHS + 2, _shares(masses), places, classes, outcomes)
-
+    def levels(self, table: int, ranks: np.ndarray, codes: np.ndarray | None = None) -> Iterator[Level]:
+        """One table's decisions on the way to each of `ranks`, or of `ranks[codes]`, from the root down."""
+        if codes is None:
+            ranks, codes = np.unique(ranks, return_inverse=True)
+        slots = np.searchsorted(self.slot_bounds, ranks, "right") - 1
+        return self._below_slots(ranks, slots, codes) if table else self._down_to_slots(slots, codes)
+
+    def _down_to_slots(self, slots: np.ndarray, codes: np.ndarray) -> Iterator[Level]:
+        classes, outcomes = (part.astype(np.int8)[codes] for part in np.divmod(slots, WIDTH))
+        masses, places = self.masses(self.slot_bounds).reshape(WIDTH, WIDTH), np.arange(len(codes))
+        yield Level(np.array([1]), _shares(masses.sum(axis=1)[None]), places, np.zeros_like(classes), classes)
+        yield Level(np.arange(WIDTH) * _DEPTHS + 2, _shares(masses), places, classes, outcomes)
+
+    def _below_slots(self, distinct: np.ndarray, slots: np.ndarray, codes: np.ndarray) -> Iterator[Level]:
+        places = np.arange(len(codes))
         # No training text has the unknown token, so it keeps its share of its slot and the others split the rest.
         starts = np.where(distinct == self.unknown, distinct, self.slot_bounds[slots])
         ends = np.minimum(self.slot_bounds[slots + 1], self.unknown)
@@ -144,12 +172,20 @@ class Tree(NamedTuple):
             strides = (ends - starts + WIDTH - 1) // WIDTH
             outcomes = (distinct - starts) // strides
             nodes, firsts, softmaxes = np.unique(starts, return_index=True, return_inverse=True)
-            bounds = np.minimum(nodes[:, None] + strides[firsts, None] * np.arange(WIDTH + 1), ends[firsts, None])
-            priors = _shares(self.masses(bounds))
-            yield Level(1, nodes * _DEPTHS + depth, priors, places, softmaxes[codes], outcomes[codes])
+            priors = self._priors(nodes, strides[firsts], ends[firsts])
+            yield Level(nodes * _DEPTHS + depth, priors, places, softmaxes[codes], outcomes.astype(np.int8)[codes])
             starts = starts + outcomes * strides
             ends = np.minimum(starts + strides, ends)
 
+    def _priors(self, starts: np.ndarray, strides: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each range of ranks, the shares of its parts of `stride` ranks."""
+        priors = np.empty((len(starts), WIDTH), np.float32)
+        for first in range(0, len(starts), _BATCH_TOKENS):
+            at = slice(first, first + _BATCH_TOKENS)
+            bounds = np.minimum(starts[at, None] + strides[at, None] * np.arange(WIDTH + 1), ends[at, None])
+            priors[at] = _shares(self.masses(bounds))
+        return priors
+
 
 def odds_of(weights: np.ndarray) -> np.ndarray:
     """The weights as factors, so that scoring multiplies rows and takes no exponential for each token."""
@@ -157,30 +193,57 @@ def odds_of(weights: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(weights, -bound, bound))
 
 
-def context_gains(tree: Tree, odds: np.ndarray, histories: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """For every token, the natural log of its probability given its history over its unigram probability."""
-    room, gains = _work_space(2), np.zeros(len(ranks))
-    for level in tree.levels(ranks):
-        tables = _by_feature(odds, level)
-        for places, rows, softmaxes, outcomes in _batches(level, len(tables[0]), histories):
-            factors, spare = room[:, : len(outcomes)]
-            _gather(tables[0], rows[0], factors)
-            for table, feature in zip(tables[1:], rows[1:]):
-                factors *= _gather(table, feature, spare)
-            totals = np.einsum("ij,ij->i", factors, _gather(level.priors, softmaxes, spare))
-            gains[places] += np.log(factors.take(outcomes)) - np.log(totals)
+def context_gains(
+    tree: Tree,
+    odds: np.ndarray,
+    histories: np.ndarray,
+    ranks: np.ndarray,
+    codes: np.ndarray | None = None,
+    tables: Sequence[int] = range(TABLES),
+) -> np.ndarray:
+    """For every token, the natural log of its probability given its history over its unigram probability.
+
+    With `codes`, the tokens' ranks are `ranks[codes]`. `odds` holds just the `tables` named; their gains add up.
+    """
+    gains = np.zeros(histories.shape[1])
+    for table, its_odds in zip(tables, np.split(odds, len(tables))):
+        for level in tree.levels(table, ranks, codes):
+            _add_gains(level, its_odds, histories, gains)
     return gains
 
 
-def descend(tree: Tree, weights: np.ndarray, squares: np.ndarray, histories: np.ndarray, ranks: np.ndarray) -> None:
-    """Update the weights in place by minibatch AdaGrad. `squares` holds each row's sum of squared gradients."""
-    for level in tree.levels(ranks):
-        _descend_level(level, weights, squares, histories)
+def descend(
+    tree: Tree,
+    weights: np.ndarray,
+    squares: np.ndarray,
+    histories: np.ndarray,
+    ranks: np.ndarray,
+    codes: np.ndarray | None = None,
+    tables: Sequence[int] = range(TABLES),
+) -> None:
+    """Update the weights in place by minibatch AdaGrad. `squares` holds each row's sum of squared gradients.
+
+    `codes` and `tables` are as in `context_gains`. No softmax reads two tables, so each can be trained alone.
+    """
+    for table, its_weights, its_squares in zip(tables, np.split(weights, len(tables)), np.split(squares, len(tables))):
+        for level in tree.levels(table, ranks, codes):
+            _descend_level(level, its_weights, its_squares, histories)
+
+
+def _add_gains(level: Level, odds: np.ndarray, histories: np.ndarray, gains: np.ndarray) -> None:
+    tables, room = _by_feature(odds), _work_space(2)
+    for places, rows, softmaxes, outcomes in _batches(level, len(tables[0]), histories):
+        factors, spare = room[:, : len(outcomes)]
+        _gather(tables[0], rows[0], factors)
+        for table, feature in zip(tables[1:], rows[1:]):
+            factors *= _gather(table, feature, spare)
+        totals = np.einsum("ij,ij->i", factors, _gather(level.priors, softmaxes, spare))
+        gains[places] += np.log(factors.take(outcomes)) - np.log(totals)
 
 
 def _descend_level(level: Level, weights: np.ndarray, squares: np.ndarray, histories: np.ndarray) -> None:
     # An unpickled array has its own copy of the dtype, for which `np.add.at` takes a path many times slower.
-    tables, all_squares = _by_feature(weights, level), _by_feature(squares.view(np.float32), level)
+    tables, all_squares = _by_feature(weights), _by_feature(squares.view(np.float32))
     claims, room = np.empty(len(tables[0]), np.int16), _work_space(1 + len(CONTEXTS))
     log_priors = np.log(level.priors)
     for _, rows, softmaxes, outcomes in _batches(level, len(claims), histories):
@@ -203,12 +266,10 @@ def _descend_level(level: Level, weights: np.ndarray, squares: np.ndarray, histo
             _add_to_rows(table, feature, held, errors, claims)
 
 
-def aligned_copy(table: np.ndarray) -> np.ndarray:
-    """A copy that starts on a huge page, so that a random row costs two cache lines and no walk of the page table."""
-    room = np.empty(4 * table.size + 2 * _PAGE_BYTES, np.uint8)
-    copy = np.ndarray(table.shape, np.float32, room, -room.ctypes.data % _PAGE_BYTES)
-    copy[:] = table
-    return copy
+def aligned_empty(*shape: int) -> np.ndarray:
+    """Floats that start on a huge page, so that a random row costs two cache lines and no walk of the page table."""
+    room = np.empty(4 * math.prod(shape) + 2 * _PAGE_BYTES, np.uint8)
+    return np.ndarray(shape, np.float32, room, -room.ctypes.data % _PAGE_BYTES)
 
 
 def _shares(masses: np.ndarray) -> np.ndarray:
@@ -217,15 +278,14 @@ def _shares(masses: np.ndarray) -> np.ndarray:
     return masses / masses.sum(axis=1, keepdims=True)
 
 
-def _by_feature(tables: np.ndarray, level: Level) -> list[np.ndarray]:
-    """Views of the equal shares that the features have in a level's table."""
-    table = np.split(tables, TABLES)[level.table]
+def _by_feature(table: np.ndarray) -> list[np.ndarray]:
+    """Views of the equal shares that the features have in a table."""
     return np.split(table[: len(table) - len(table) % len(CONTEXTS)], len(CONTEXTS))
 
 
 def _work_space(matrices: int) -> np.ndarray:
     """Matrices of decisions by choices. Reusing a few keeps a batch within the processor's own cache."""
-    return aligned_copy(np.zeros((matrices, _BATCH_TOKENS, WIDTH), np.float32))
+    return aligned_empty(matrices, _BATCH_TOKENS, WIDTH)
 
 
 def _gather(table: np.ndarray, rows: np.ndarray, into: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 import math
 import random
+import tracemalloc
 import zlib
-from collections import Counter
+from collections import Counter, deque
+from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 from itertools import pairwise
@@ -12,6 +14,7 @@ import pytest
 
 from ledgerloom.llm import lm_scoring, maxent, queries
 from ledgerloom.llm.lm_scoring import fit_language_model, score_documents
+from ledgerloom.llm.lm_weights import StoredWeights
 from ledgerloom.llm.maxent import (
     END,
     WIDTH,
@@ -59,6 +62,15 @@ def path_to(rank: int, tree: Tree) -> list[tuple[int, list[int], int]]:
     return path
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 TRAINING = [*enumerate(map(bracketed, range(400))), *enumerate(ODD_TEXTS, 400), (None, "nameless"), (0, bracketed(0))]
 LIMITS = {"phases": 2, "trainer_tokens": 7000, "max_common_tokens": 10_000}
 
@@ -212,3 +224,40 @@ def test_counts_too_large_to_hash_are_sorted_and_give_the_same_scores(spark, mod
     by_sorting = score_documents(docs, replace(model, counts_bytes=2**60))
     assert "ShuffledHashJoin" not in plan_of(by_sorting)
     assert_same_rows(by_sorting.collect(), score_documents(docs, model).collect())
+
+
+def test_fitting_and_scoring_never_collect_the_weights(spark):
+    docs, table_rows = corpus(spark, TRAINING[:20]), 2**18
+    peak = peak_bytes(lambda: score_documents(docs, fit_language_model(docs, 1, table_rows)).collect())
+    assert peak < table_rows * WIDTH * 4 / 2
+
+
+def test_a_task_holds_one_table_of_weights_at_a_time(spark):
+    model = fit_language_model(corpus(spark, TRAINING[:20]), phases=1, table_rows=2**18)
+    texts = Lexicon.of(model.counts.toArrow()).coded(tokens_of(pa.array([bracketed(1)])))
+    table_bytes = model.weights.nbytes / maxent.TABLES
+    assert peak_bytes(lambda: deque(lm_scoring._steps(model.tree, model.stored, [texts]), 0)) < 1.5 * table_bytes
+    held = [(pa.record_batch({"doc_id": [1]}), texts)]
+    assert peak_bytes(lambda: lm_scoring._with_common_gains(held, model.tree, model.stored)) < 1.5 * table_bytes
+
+
+def test_scores_do_not_depend_on_how_much_a_task_gathers(spark, model, monkeypatch):
+    docs = corpus(spark, [*TRAINING[390:], *((n, f"{'unseen' * 20} open1 " * 12_000) for n in range(3))]).coalesce(1)
+    at_once = score_documents(docs, model).collect()
+    monkeypatch.setattr(lm_scoring, "_SCORED_BYTES", 1)
+    assert_same_rows(score_documents(docs, model).collect(), at_once)
+
+
+def test_updates_merged_in_a_tree_give_the_same_weights(spark, model, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_FAN_IN", 2)
+    assert np.allclose(fit_language_model(corpus(spark, TRAINING), **LIMITS).weights, model.weights, rtol=0, atol=0.02)
+
+
+@pytest.mark.parametrize("folder", ["{local}/a b%20c", "viewfs://weights/mounted/blocks"])
+def test_weights_are_read_from_any_folder_that_spark_can_open(spark, model, tmp_path, folder):
+    session, docs = spark.newSession(), corpus(spark, TRAINING[390:])
+    session.conf.set("fs.viewfs.mounttable.weights.link./mounted", tmp_path.as_uri())
+    stored = StoredWeights.write(model.stored.frame(session), folder.format(local=tmp_path), model.stored.table_rows)
+    assert (stored.copy is not None) == folder.startswith("viewfs")
+    moved = replace(model, stored=stored)
+    assert_same_rows(score_documents(docs, moved).collect(), score_documents(docs, model).collect())
