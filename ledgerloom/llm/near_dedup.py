@@ -29,7 +29,7 @@ from ledgerloom.llm.parcels import by_group, packed, parcels_of
 from ledgerloom.llm.text import Words, as_lists, bounds_of, in_chunks, texts_of, window_hashes
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.keys import sparse_join
-from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring, scratch_table
+from ledgerloom.operators.materialize import lookup, materialize, materialize_measuring, partitions_for, scratch_table
 
 _CACHED_BYTES = 2**19  # Texts whose shingles stay in the processor's cache through all permutations.
 _BLOCK_DOCUMENTS = 128
@@ -99,20 +99,23 @@ def near_duplicates(docs: DataFrame, scheme: MinMaxHash = MinMaxHash()) -> DataF
     """
     texts = texts_of(docs)
     sketches = scratch_table(_sketches(texts, scheme), "sketches")
+    # Stored tables are sized by the corpus. Tiles of texts are compared in all of the session's shuffle partitions.
+    hashes = F.sum(F.col("n_shingles") + 2 * scheme.permutations // scheme.band_values)
+    parts = partitions_for(docs.sparkSession, sketches.agg(hashes).first()[0] or 0)
     equal_sets = sketches.dropna().groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    sketches = sketches.join(lookup(equal_sets.where("rows > 1").drop("rows")), "digest", "left")
+    sketches = sketches.join(lookup(equal_sets.where("rows > 1").drop("rows").coalesce(parts)), "digest", "left")
     sketches = sketches.withColumn("original", F.coalesce("first", "doc_id"))
 
-    members = _cells(sketches.where("doc_id = original AND n_shingles > 0"), scheme)
-    candidates = sparse_join(texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
-    candidates = scratch_table(candidates.distinct(), "candidates")
+    members = _cells(sketches.where("doc_id = original AND n_shingles > 0"), scheme, parts)
+    candidates = sparse_join(texts, members.select("doc_id").distinct().coalesce(parts), "doc_id", "left_semi")
+    candidates = scratch_table(candidates.distinct().coalesce(parts), "candidates")
     blocks = members.selectExpr("doc_id", "doc_id AS label", "cell", "pmod(xxhash64(cell, doc_id), blocks) AS tile")
-    labels = _labels(_links(blocks, candidates, scheme))
+    labels = _labels(_links(blocks, candidates, scheme), parts)
 
     crowded = _labelled(members.where("blocks > 1"), labels, "doc_id")
     labelled = _labelled(sketches, labels, "original")
-    if (tiles := _tiles_across_blocks(crowded, candidates, scheme)) is not None:
-        labelled = _labelled(labelled, _labels(_links(tiles, candidates, scheme)), "label")
+    if (tiles := _tiles_across_blocks(crowded, candidates, scheme, parts)) is not None:
+        labelled = _labelled(labelled, _labels(_links(tiles, candidates, scheme), parts), "label")
     return labelled.selectExpr("doc_id", "n_shingles", "label AS component_id", "doc_id <=> label AS kept")
 
 
@@ -141,19 +144,20 @@ def _sketches(texts: DataFrame, scheme: MinMaxHash) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def _cells(sketches: DataFrame, scheme: MinMaxHash) -> DataFrame:
+def _cells(sketches: DataFrame, scheme: MinMaxHash, parts: int) -> DataFrame:
     """Each document once for every `cell` that it is in, with the number of `blocks` that the cell needs."""
     placed = sketches.selectExpr("doc_id", "n_shingles", "explode(bands) AS bucket")
     buckets = placed.groupBy("bucket").agg(F.min("doc_id").alias("cell"), F.max("doc_id").alias("last"))
-    shared = lookup(buckets.where("cell < last").drop("last"))
-    members = materialize(placed.join(shared, "bucket").select("cell", "doc_id", "n_shingles").distinct())
+    shared = lookup(buckets.where("cell < last").drop("last").coalesce(parts))
+    members = placed.join(shared, "bucket").select("cell", "doc_id", "n_shingles").distinct()
+    members = materialize(members.coalesce(parts))
     load = F.greatest(F.sum("n_shingles") / scheme.block_shingles, F.count("*") / _BLOCK_DOCUMENTS)
     sizes = members.groupBy("cell").agg(F.ceil(load).alias("blocks"))
-    return members.join(lookup(sizes), "cell")
+    return members.join(lookup(sizes.coalesce(parts)), "cell")
 
 
-def _labels(links: DataFrame) -> DataFrame:
-    return lookup(connected_components(links).select("node", "component"))
+def _labels(links: DataFrame, parts: int) -> DataFrame:
+    return lookup(connected_components(links).select("node", "component").coalesce(parts))
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, node: str) -> DataFrame:
@@ -197,14 +201,14 @@ def _merged_labels(sets: list[np.ndarray], labels: np.ndarray, min_percent: int)
     return labels
 
 
-def _tiles_across_blocks(members: DataFrame, texts: DataFrame, scheme: MinMaxHash) -> DataFrame | None:
+def _tiles_across_blocks(members: DataFrame, texts: DataFrame, scheme: MinMaxHash, parts: int) -> DataFrame | None:
     """Pair each block of strays with every other block of its cell; None if no cell has strays.
 
     A stray is a member outside the cell's largest component. Blocks of strays are numbered first.
     """
-    members = _in_divided_cells(members, scheme)
+    members = _in_divided_cells(members, scheme, parts)
     if members is not None:
-        members = _in_divided_cells(_open_to_others(members, texts, scheme), scheme)
+        members = _in_divided_cells(_open_to_others(members, texts, scheme, parts), scheme, parts)
     if members is None:
         return None
     draw = "xxhash64(cell, doc_id)"
@@ -214,27 +218,27 @@ def _tiles_across_blocks(members: DataFrame, texts: DataFrame, scheme: MinMaxHas
     return paired.withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
 
 
-def _in_divided_cells(members: DataFrame, scheme: MinMaxHash) -> DataFrame | None:
+def _in_divided_cells(members: DataFrame, scheme: MinMaxHash, parts: int) -> DataFrame | None:
     """The members of cells with several components, with the largest as `core` and the blocks in and beside it."""
     members = members.select("cell", "doc_id", "n_shingles", "label")
-    parts = members.groupBy("cell", "label").agg((F.sum("n_shingles") / scheme.block_shingles).alias("load"))
-    cells = parts.groupBy("cell").agg(
+    loads = members.groupBy("cell", "label").agg((F.sum("n_shingles") / scheme.block_shingles).alias("load"))
+    cells = loads.groupBy("cell").agg(
         F.expr("max_by(label, struct(load, label)) AS core"),
         F.expr("ceil(max(load)) AS core_blocks"),
         F.expr("ceil(sum(load) - max(load)) AS stray_blocks"),
     )
-    divided, measured = materialize_measuring(cells.where("stray_blocks > 0"), cells=F.count("*"))
+    divided, measured = materialize_measuring(cells.where("stray_blocks > 0").coalesce(parts), cells=F.count("*"))
     return members.join(lookup(divided), "cell") if measured["cells"] else None
 
 
-def _open_to_others(members: DataFrame, texts: DataFrame, scheme: MinMaxHash) -> DataFrame:
+def _open_to_others(members: DataFrame, texts: DataFrame, scheme: MinMaxHash, parts: int) -> DataFrame:
     """The members, less those with too many shingles that no other component has to be similar to anything there.
 
     This exact bound clears, in linear time, the crowds that a shared passage draws into one bucket. A shingle that
     a chunk holds twice is sent once and taken to be shared, which spreads common ones and can only keep a member.
     """
     labelled, measured = materialize_measuring(
-        members.groupBy("doc_id", "label").agg(F.max("n_shingles").alias("n")), shingles=F.sum("n")
+        members.groupBy("doc_id", "label").agg(F.max("n_shingles").alias("n")).coalesce(parts), shingles=F.sum("n")
     )
     groups = math.ceil(measured["shingles"] / _GROUP_SHINGLES)
 
@@ -257,5 +261,6 @@ def _open_to_others(members: DataFrame, texts: DataFrame, scheme: MinMaxHash) ->
     keyed = texts.join(lookup(labelled), "doc_id").withColumn("key", F.xxhash64("doc_id", "text"))
     counted = by_group(keyed.mapInArrow(deal, parcels_of(_SHINGLES)), _SHINGLES, count_private, _PRIVATE_COUNTS)
     totals = counted.groupBy("key", "n_shingles").agg(F.sum("private").alias("private"))
-    closed = lookup(totals.where(f"100 * (n_shingles - private) < {scheme.min_percent} * n_shingles").select("key"))
-    return members.join(lookup(keyed.join(closed, "key", "left_anti").select("doc_id")), "doc_id", "left_semi")
+    closed = totals.where(f"100 * (n_shingles - private) < {scheme.min_percent} * n_shingles").select("key")
+    still_open = keyed.join(lookup(closed.coalesce(parts)), "key", "left_anti").select("doc_id")
+    return members.join(lookup(still_open.coalesce(parts)), "doc_id", "left_semi")

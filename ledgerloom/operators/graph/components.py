@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph.in_task import TASK_EDGES, in_shares, link_to_roots
-from ledgerloom.operators.materialize import LoopState, lookup, materialize
+from ledgerloom.operators.materialize import LoopState, lookup, materialize_measuring, partitions_for
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -14,18 +14,28 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     In each pass every node merges into the lowest-ranked node that its task can connect it to, and the merged
     nodes form the next, smaller graph. Ranks are drawn afresh each pass, so a constant share of the nodes goes
-    each time whatever the shape of the graph (Bögeholz, Brand and Todor, 2020).
+    each time whatever the shape of the graph (Bögeholz, Brand and Todor, 2020). Merged nodes with few enough links
+    for one share of `task_edges` are finished in one more pass, since dealing them out again would only halve them.
     """
-    links, state, merges = edges.where("src != dst"), LoopState(edges.sparkSession), []
+    spark = edges.sparkSession
+    links, state, merges, parts = edges.where("src != dst"), LoopState(spark), [], 1
     for seed in itertools.count():
-        roots = materialize(_roots_by_task(links, seed, task_edges))
+        dealt = _both_ways(links).hint("rebalance", "src").sortWithinPartitions("src")
+        roots, measured = materialize_measuring(_roots_by_task(dealt, seed, task_edges), roots=F.count("*"))
+        parts = max(parts, partitions_for(spark, measured["roots"]))
+        roots = roots.coalesce(parts)
         # A node goes with the task that saw its outgoing edges; other tasks' roots for it become links.
-        parents = lookup(roots.groupBy("node").agg(F.max_by("root", F.struct("is_source", "root")).alias("parent")))
+        parents = roots.groupBy("node").agg(F.max_by("root", F.struct("is_source", "root")).alias("parent"))
+        parents = lookup(parents.coalesce(parts))
         merges.append(parents)
         unmerged = roots.join(parents, "node").where("root != parent").selectExpr("root AS src", "parent AS dst")
-        links, measured = state.store(unmerged.distinct(), links=F.count("*"))
+        links, measured = state.store(unmerged.distinct().coalesce(parts), links=F.count("*"))
         if measured["links"] == 0:
             break
+        if 2 * measured["links"] <= task_edges:
+            last = _roots_by_task(_both_ways(links).coalesce(1), seed + 1, task_edges)
+            merges.append(lookup(last.selectExpr("node", "root AS parent")))
+            break
 
     labels = merges.pop()
     for parents in reversed(merges):
@@ -40,12 +50,12 @@ def name_components(members: DataFrame, keys: list[str]) -> DataFrame:
     return members.join(names, keys, "left")
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+
+
 def _roots_by_task(links: DataFrame, seed: int, task_edges: int) -> DataFrame:
     node = links.schema["src"].dataType.simpleString()
-    return (
-        links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        .hint("rebalance", "src")
-        .sortWithinPartitions("src")
-        .selectExpr("src", "dst", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank")
-        .mapInArrow(in_shares(link_to_roots, task_edges), f"node {node}, root {node}, is_source boolean")
-    )
+    ranks = [f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("src", "dst")]
+    ranked = links.selectExpr("src", "dst", *ranks)
+    return ranked.mapInArrow(in_shares(link_to_roots, task_edges), f"node {node}, root {node}, is_source boolean")

@@ -1,6 +1,7 @@
 """Computing a DataFrame once, durably, for use in several places."""
 
 import itertools
+import math
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +13,7 @@ from ledgerloom.sources.files import fresh_path, shared_folder
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 _FIELD_BYTES = 24  # The most that Spark's row format spends on a field beside its text or bytes.
+_PARTITION_ROWS = 1_000_000
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,6 +28,14 @@ def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     return materialize(rows.observe(measured, *named(aggregates))), measured.get
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """How many partitions are worth storing for work on so many narrow rows: one a core, and more as the rows grow.
+
+    A checkpoint has a file for every partition, even an empty one, and each later reader runs a task for each file.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / _PARTITION_ROWS))
+
+
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to a new table in the shared folder and read them back.
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from ledgerloom.session import build_session
+from ledgerloom.session import build_session, isolated_session
 from ledgerloom.sources.warehouse import Warehouse
 from tests.support.hostile import write_hostile_inputs
 from tests.support.tables import write_inputs
@@ -46,6 +46,15 @@ def spark():
     return session
 
 
+@pytest.fixture
+def wide_spark(spark):
+    """A session whose shuffles have far more partitions than there are cores, and keep them all."""
+    session = isolated_session(spark)
+    session.conf.set("spark.sql.shuffle.partitions", 8 * spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of the sample tables at a scale such as "sf0.01"."""

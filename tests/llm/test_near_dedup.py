@@ -75,6 +75,22 @@ def test_the_same_rows_stay_when_nothing_is_small_enough_to_broadcast(spark, mon
     assert_same_rows(survivors.select("doc_id"), [(None,), *(row[:1] for row in by_brute_force(texts) if row[-1])])
 
 
+def test_a_small_corpus_does_not_store_every_table_in_every_shuffle_partition(wide_spark, monkeypatch):
+    texts, sizes = crowded_texts()[70:130], []
+    docs = corpus(wide_spark, enumerate(texts))
+    checkpoint = type(docs).checkpoint
+
+    def noting_partitions(rows):
+        stored = checkpoint(rows)
+        sizes.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(type(docs), "checkpoint", noting_partitions)
+    assert_same_rows(near_duplicates(docs), by_brute_force(texts))
+    # Only the roots and the names of the components are stored as they were shuffled.
+    assert sum(size > wide_spark.sparkContext.defaultParallelism for size in sizes) <= 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(corpus(spark, [])).isEmpty()
 

@@ -32,6 +32,14 @@ def test_connected_components(spark, task_edges):
     assert_same_rows(found, graphs.components(edges))
 
 
+def test_a_small_remainder_of_links_is_not_dealt_out_again(wide_spark):
+    edges = awkward_edges(1)
+    with mock.patch.object(LoopState, "store", autospec=True, side_effect=LoopState.store) as passes:
+        found = graph.connected_components(frame(wide_spark, "src binary, dst binary", edges))
+    assert passes.call_count == 1
+    assert_same_rows(found, graphs.components(edges))
+
+
 @pytest.mark.parametrize(("task_edges", "exact_steps"), [(60, 3), (60, 24), (10**6, 24)])
 def test_strong_components_stay_within_their_scope(spark, task_edges, exact_steps):
     scopes = {b"a": awkward_edges(2), b"b": awkward_edges(2)[200:], b"c": [(b"1", b"2"), (b"2", b"1")]}
