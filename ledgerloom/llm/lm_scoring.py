@@ -173,13 +173,13 @@ def _unigram_scores(chunk: pa.RecordBatch, lexicon: Lexicon, tree: Tree) -> tupl
     coded = lexicon.coded(tokens)
     is_common, logs = coded.ranks >= 0, np.zeros(len(coded.ranks))
     logs[is_common] = np.log10(tree.masses(coded.ranks[is_common, None] + [0, 1])[:, 0])
-    rare = np.flatnonzero(~is_common[tokens.codes])
+    rare = np.flatnonzero(~is_common.take(coded.codes))
     fields = [tokens.vocabulary.take(tokens.codes[rare]), *histories_of(coded).take(rare, axis=1).view(np.int64)]
     rare_bounds = np.searchsorted(rare, tokens.bounds)
     scores = {
         "doc_id": chunk["doc_id"].take(np.arange(len(chunk))),  # A slice would keep its batch's texts in memory.
         "n_tokens": tokens.sizes,
-        "common_logs": np.add.reduceat(logs[tokens.codes], tokens.bounds[:-1]),
+        "common_logs": np.add.reduceat(logs.take(coded.codes), tokens.bounds[:-1]),
         "n_common": tokens.sizes - np.diff(rare_bounds),
         "rare": as_lists(pa.StructArray.from_arrays(fields, ["token", *_HISTORY]), rare_bounds),
     }
@@ -196,9 +196,7 @@ def _with_common_gains(
 
 def _common_gains(texts: Coded, tree: Tree, table: int, odds: np.ndarray) -> np.ndarray:
     """For each text, what its common tokens gain by one table."""
-    is_common, gains = (texts.ranks >= 0)[texts.codes], np.zeros(len(texts.codes))
-    histories = histories_of(texts).compress(is_common, axis=1)
-    gains[is_common] = context_gains(tree, odds, histories, texts.ranks, texts.codes[is_common], [table])
+    gains = context_gains(tree, odds, histories_of(texts), texts.ranks, texts.codes, [table])
     return np.add.reduceat(gains, texts.bounds[:-1])
 
 
@@ -290,12 +288,13 @@ def _updates(work: DataFrame, state: Broadcast, stored: StoredWeights, trainers:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> tuple[int | None, list[Coded]]:
-        lexicon, trainer, chunks = Lexicon(*state.value[0]), None, []
+        common, rare, entries, trainer, chunks = Lexicon(*state.value[0]), None, [], None, []
         for batch in batches:
-            trainer, entries = batch["trainer"][0].as_py(), batch["draw"].null_count
-            if entries:
-                lexicon = lexicon.including(pa.table(batch.slice(0, entries)))
-            chunks += [lexicon.coded(tokens_of(chunk["text"])) for chunk in in_chunks([batch.slice(entries)])]
+            trainer, listed = batch["trainer"][0].as_py(), batch["draw"].null_count
+            entries.append(batch.select(["token", "rank"]).take(np.arange(listed)))
+            for chunk in in_chunks([batch.slice(listed)]):
+                rare = rare or Lexicon.of(pa.Table.from_batches(entries))
+                chunks.append(common.coded(tokens_of(chunk["text"]), rare))
         return trainer, chunks
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

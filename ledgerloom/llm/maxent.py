@@ -12,14 +12,13 @@ of the history is hashed, by the spelling of its tokens, to a row of weights: on
 import itertools
 import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.llm.text import Words, bounds_of, extended, ranges, string_hashes
+from ledgerloom.llm.text import Words, bounds_of, extended, ranges, run_starts, string_hashes
 
 END = ""  # The token that ends every text. No word is empty.
 WIDTH = 32  # The outcomes of a softmax: classes, slots in a class, or parts of the tokens in a slot.
@@ -32,15 +31,18 @@ _SLOTS = WIDTH * WIDTH
 _OWN_SLOTS = _SLOTS - 2 * WIDTH
 _DEPTHS = 16  # More levels than 64-bit ranks can need.
 _BATCH_TOKENS = 2048
+_SCORED_AT_ONCE = 4 * _BATCH_TOKENS  # Scoring changes no weight, so the size of its batches bears on no result.
+_HASHED_AT_ONCE = 8 * _SCORED_AT_ONCE
 _LEARNING_RATE = 0.25
 _CAUTION = 4.0  # Added to every row's squared gradients, so that a feature seen once moves little.
 _MAX_LOGIT = 60.0
 _MAX_SQUARED_LOGIT = 40.0  # Where exponentials are squared, this keeps them within single precision.
 _PAGE_BYTES = 2**21
+_SHIFT = extended(np.uint64(1), 0)  # What a sequence's hash is multiplied by before one more word is added.
 _ONES = np.ones(WIDTH, np.float32)
 _ROW = np.dtype((np.void, 4 * WIDTH))  # A row of weights as one value.
 _DECISIONS = np.arange(_BATCH_TOKENS, dtype=np.int16)
-_PAIRS = np.tile(np.arange(WIDTH // 2), _BATCH_TOKENS)  # The places within each row, two floats to a place.
+_PAIRS = np.arange(_BATCH_TOKENS * WIDTH // 2).reshape(_BATCH_TOKENS, -1)  # Each row's places, two floats to a place.
 
 
 def tokens_of(texts: pa.StringArray) -> Words:
@@ -64,7 +66,7 @@ class Coded(NamedTuple):
         return sum(array.nbytes for array in self)
 
     def hashes(self) -> np.ndarray:
-        return self.spellings[self.codes]
+        return self.spellings.take(self.codes)
 
 
 def histories_of(tokens: Words | Coded) -> np.ndarray:
@@ -78,40 +80,61 @@ def histories_of(tokens: Words | Coded) -> np.ndarray:
 
 
 class Lexicon(NamedTuple):
-    """Some of the training tokens, each with its rank among all of them by falling count."""
+    """Some of the training tokens, each with its rank among all of them by falling count.
+
+    They are sorted by hash, so that looking up the words of a few texts takes no pass over the whole lexicon.
+    """
 
     tokens: pa.StringArray
     token_ranks: np.ndarray
+    spellings: np.ndarray  # The hash of each token.
 
     @classmethod
     def of(cls, entries: pa.Table) -> "Lexicon":
-        return cls(entries["token"].combine_chunks().cast(pa.string()), entries["rank"].to_numpy())
-
-    def including(self, entries: pa.Table) -> "Lexicon":
-        tokens, ranks = Lexicon.of(entries)
-        return Lexicon(pa.concat_arrays([self.tokens, tokens]), np.append(self.token_ranks, ranks))
+        tokens, spellings = entries["token"].combine_chunks().cast(pa.string()), np.empty(len(entries), np.uint64)
+        for start in range(0, len(tokens), _HASHED_AT_ONCE):
+            spellings[start : start + _HASHED_AT_ONCE] = string_hashes(tokens.slice(start, _HASHED_AT_ONCE))
+        order = spellings.argsort()
+        return cls(tokens.take(order), entries["rank"].to_numpy()[order], spellings[order])
 
     def ranks(self, tokens: Words) -> np.ndarray:
         """Every token's rank; -1 for one that is not listed here."""
-        return self._ranks_of(tokens.vocabulary)[tokens.codes]
-
-    def coded(self, tokens: Words) -> Coded:
-        return Coded(string_hashes(tokens.vocabulary), self._ranks_of(tokens.vocabulary), tokens.codes, tokens.bounds)
-
-    def _ranks_of(self, vocabulary: pa.StringArray) -> np.ndarray:
-        ranks = np.full(len(vocabulary) + 1, -1)
-        ranks[pc.index_in(self.tokens, vocabulary).fill_null(len(vocabulary)).to_numpy()] = self.token_ranks
-        return ranks[:-1]
+        return self._ranks_of(tokens.vocabulary, string_hashes(tokens.vocabulary)).take(tokens.codes)
+
+    def coded(self, tokens: Words, further: "Lexicon | None" = None) -> Coded:
+        """The texts with their codes in order of rank. Tokens that are not listed here are looked up in `further`."""
+        spellings = string_hashes(tokens.vocabulary)
+        ranks = self._ranks_of(tokens.vocabulary, spellings)
+        if further is not None:
+            missing = np.flatnonzero(ranks < 0)
+            ranks[missing] = further._ranks_of(tokens.vocabulary.take(missing), spellings[missing])
+        order, codes = ranks.argsort(), np.empty(len(ranks), tokens.codes.dtype)
+        codes[order] = np.arange(len(order))
+        return Coded(spellings[order], ranks[order], codes.take(tokens.codes), tokens.bounds)
+
+    def _ranks_of(self, vocabulary: pa.StringArray, spellings: np.ndarray) -> np.ndarray:
+        if not len(self.tokens):
+            return np.full(len(vocabulary), -1)
+        order, places = spellings.argsort(), np.empty(len(spellings), np.int64)
+        places[order] = self.spellings[:-1].searchsorted(spellings[order])
+        misses = np.flatnonzero(pc.not_equal(self.tokens.take(places), vocabulary).to_numpy(zero_copy_only=False))
+        # The hash only proposes an entry. Where different tokens share a hash, their strings decide.
+        clashes = misses[self.spellings[places[misses]] == spellings[misses]]
+        places[misses] = -1
+        if len(clashes):
+            places[clashes] = pc.index_in(vocabulary.take(clashes), self.tokens).fill_null(-1).to_numpy()
+        return np.where(places < 0, -1, self.token_ranks.take(places))
 
 
 class Level(NamedTuple):
     """The decisions that some tokens take at one depth of the tree."""
 
-    names: np.ndarray  # For each softmax in use, a number that no other in the tree has.
-    priors: np.ndarray  # For each softmax in use, the probabilities of its outcomes by the counts alone.
-    places: np.ndarray  # For each decision, the place of its token.
-    softmaxes: np.ndarray  # For each decision, the place of its softmax in `names` and `priors`.
-    outcomes: np.ndarray
+    priors: np.ndarray  # The probabilities of outcomes by the counts alone. Softmaxes that are alike share a row.
+    names: np.ndarray  # For each distinct token, a number that its softmax has and no other in the tree.
+    kinds: np.ndarray  # For each distinct token, the row of `priors` for its softmax.
+    outcomes: np.ndarray  # For each distinct token, the outcome that leads to it.
+    places: np.ndarray  # For each decision, the place of its token in the texts.
+    codes: np.ndarray  # For each decision, the place of its token among the distinct ones.
 
 
 class Tree(NamedTuple):
@@ -145,38 +168,48 @@ class Tree(NamedTuple):
         return np.diff(np.interp(bounds, self.rank_bounds, self.mass_bounds))
 
     def levels(self, table: int, ranks: np.ndarray, codes: np.ndarray | None = None) -> Iterator[Level]:
-        """One table's decisions on the way to each of `ranks`, or of `ranks[codes]`, from the root down."""
+        """One table's decisions on the way to each of `ranks`, or of `ranks[codes]`, from the root down.
+
+        A rank of -1 takes no decision. With `codes`, sorted ranks save work, because neighbours share their priors.
+        """
         if codes is None:
             ranks, codes = np.unique(ranks, return_inverse=True)
-        slots = np.searchsorted(self.slot_bounds, ranks, "right") - 1
-        return self._below_slots(ranks, slots, codes) if table else self._down_to_slots(slots, codes)
+        slots = np.searchsorted(self.slot_bounds[1:], ranks, "right")
+        return (self._below_slots if table else self._down_to_slots)(ranks, slots, codes)
 
-    def _down_to_slots(self, slots: np.ndarray, codes: np.ndarray) -> Iterator[Level]:
-        classes, outcomes = (part.astype(np.int8)[codes] for part in np.divmod(slots, WIDTH))
-        masses, places = self.masses(self.slot_bounds).reshape(WIDTH, WIDTH), np.arange(len(codes))
-        yield Level(np.array([1]), _shares(masses.sum(axis=1)[None]), places, np.zeros_like(classes), classes)
-        yield Level(np.arange(WIDTH) * _DEPTHS + 2, _shares(masses), places, classes, outcomes)
+    def _down_to_slots(self, distinct: np.ndarray, slots: np.ndarray, codes: np.ndarray) -> Iterator[Level]:
+        (classes, outcomes), root = np.divmod(slots.astype(np.int16), WIDTH), np.zeros(len(slots), np.int8)
+        places = np.flatnonzero((distinct >= 0).take(codes))
+        masses, codes = self.masses(self.slot_bounds).reshape(WIDTH, WIDTH), codes.take(places)
+        yield Level(_shares(masses.sum(axis=1)[None]), root + 1, root, classes, places, codes)
+        yield Level(_shares(masses), classes * _DEPTHS + 2, classes, outcomes, places, codes)
 
     def _below_slots(self, distinct: np.ndarray, slots: np.ndarray, codes: np.ndarray) -> Iterator[Level]:
         places = np.arange(len(codes))
         # No training text has the unknown token, so it keeps its share of its slot and the others split the rest.
-        starts = np.where(distinct == self.unknown, distinct, self.slot_bounds[slots])
+        starts = np.where((distinct == self.unknown) | (distinct < 0), self.unknown, self.slot_bounds[slots])
         ends = np.minimum(self.slot_bounds[slots + 1], self.unknown)
         for depth in itertools.count(3):
             is_shared = ends - starts > 1
             if not is_shared.any():
                 return
-            goes_on = is_shared[codes]
-            places, codes = places[goes_on], (np.cumsum(is_shared) - 1)[codes[goes_on]]
+            going_on = np.flatnonzero(is_shared.take(codes))
+            places, codes = places.take(going_on), (np.cumsum(is_shared) - 1).take(codes.take(going_on))
             distinct, starts, ends = distinct[is_shared], starts[is_shared], ends[is_shared]
             strides = (ends - starts + WIDTH - 1) // WIDTH
             outcomes = (distinct - starts) // strides
-            nodes, firsts, softmaxes = np.unique(starts, return_index=True, return_inverse=True)
-            priors = self._priors(nodes, strides[firsts], ends[firsts])
-            yield Level(nodes * _DEPTHS + depth, priors, places, softmaxes[codes], outcomes.astype(np.int8)[codes])
+            firsts = self._unlike(starts, ends)
+            kinds = np.arange(len(firsts)).repeat(np.diff(firsts, append=len(starts)))
+            priors = self._priors(starts[firsts], strides[firsts], ends[firsts])
+            yield Level(priors, starts * _DEPTHS + depth, kinds, outcomes.astype(np.int8), places, codes)
             starts = starts + outcomes * strides
             ends = np.minimum(starts + strides, ends)
 
+    def _unlike(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The ranges of ranks that need other priors than the one before. Within one count, only the length matters."""
+        runs = np.searchsorted(self.rank_bounds, starts, "right")
+        return run_starts(np.where(ends <= self.rank_bounds[runs], -runs, starts), ends - starts)
+
     def _priors(self, starts: np.ndarray, strides: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each range of ranks, the shares of its parts of `stride` ranks."""
         priors = np.empty((len(starts), WIDTH), np.float32)
@@ -204,6 +237,7 @@ def context_gains(
     """For every token, the natural log of its probability given its history over its unigram probability.
 
     With `codes`, the tokens' ranks are `ranks[codes]`. `odds` holds just the `tables` named; their gains add up.
+    A token of rank -1 gains nothing.
     """
     gains = np.zeros(histories.shape[1])
     for table, its_odds in zip(tables, np.split(odds, len(tables))):
@@ -231,14 +265,14 @@ def descend(
 
 
 def _add_gains(level: Level, odds: np.ndarray, histories: np.ndarray, gains: np.ndarray) -> None:
-    tables, room = _by_feature(odds), _work_space(2)
-    for places, rows, softmaxes, outcomes in _batches(level, len(tables[0]), histories):
+    tables, room = _by_feature(odds), aligned_empty(2, _SCORED_AT_ONCE, WIDTH)
+    for places, rows, kinds, outcomes in _batches(level, len(tables[0]), histories, _SCORED_AT_ONCE):
         factors, spare = room[:, : len(outcomes)]
         _gather(tables[0], rows[0], factors)
         for table, feature in zip(tables[1:], rows[1:]):
             factors *= _gather(table, feature, spare)
-        totals = np.einsum("ij,ij->i", factors, _gather(level.priors, softmaxes, spare))
-        gains[places] += np.log(factors.take(outcomes)) - np.log(totals)
+        totals = np.einsum("ij,ij->i", factors, _gather(level.priors, kinds, spare))
+        np.add.at(gains, places, (np.log(factors.take(outcomes)) - np.log(totals)).astype(gains.dtype))
 
 
 def _descend_level(level: Level, weights: np.ndarray, squares: np.ndarray, histories: np.ndarray) -> None:
@@ -246,10 +280,10 @@ def _descend_level(level: Level, weights: np.ndarray, squares: np.ndarray, histo
     tables, all_squares = _by_feature(weights), _by_feature(squares.view(np.float32))
     claims, room = np.empty(len(tables[0]), np.int16), _work_space(1 + len(CONTEXTS))
     log_priors = np.log(level.priors)
-    for _, rows, softmaxes, outcomes in _batches(level, len(claims), histories):
+    for _, rows, kinds, outcomes in _batches(level, len(claims), histories, _BATCH_TOKENS):
         errors, *gathered = room[:, : len(outcomes)]
         features = list(zip(tables, all_squares, rows, gathered))
-        _gather(log_priors, softmaxes, errors)
+        _gather(log_priors, kinds, errors)
         for table, _, feature, held in features:
             errors += _gather(table, feature, held)
         np.exp(errors.clip(-_MAX_SQUARED_LOGIT, _MAX_SQUARED_LOGIT, out=errors), out=errors)
@@ -305,25 +339,33 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, held: np.ndarray, steps: n
     (others,) = (lasts != each).nonzero()
     held += steps
     # A complex number is two floats, which halves the places to look up.
-    places = (lasts.take(others) * np.int64(WIDTH // 2)).repeat(WIDTH // 2)
-    places += _PAIRS[: len(places)]
+    places = _PAIRS.take(lasts.take(others), axis=0).ravel()
     np.add.at(held.view(np.complex64).ravel(), places, steps.take(others, axis=0).view(np.complex64).ravel())
     table.view(_ROW).put(rows, held.view(_ROW), mode="clip")
 
 
-def _batches(level: Level, rows_each: int, histories: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The decisions of a level as sparse batches.
+def _batches(level: Level, rows_each: int, histories: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The decisions of a level as sparse batches of `size`.
 
-    For each decision a batch has the token's place, the row in each feature's table, the softmax, and the outcome as
-    its place in the flattened matrix of decisions by choices. A row is the hash of the softmax followed by the context.
+    For each decision a batch has the token's place, the row in each feature's table, the row of priors, and the outcome
+    as its place in the flattened matrix of decisions by choices. A feature's row is the hash of the softmax followed by
+    the context. Rows do not depend on the weights, so those of several batches are worked out together.
     """
-    names, firsts = level.names.astype(np.uint64), np.arange(_BATCH_TOKENS) * WIDTH
-    for start in range(0, len(level.places), _BATCH_TOKENS):
-        at = slice(start, start + _BATCH_TOKENS)
-        places, softmaxes = level.places[at], level.softmaxes[at]
-        earlier, seeds = histories.take(places, axis=1), names.take(softmaxes)
-        keys = np.array([reduce(extended, (earlier[back - 1] for back in context), seeds) for context in CONTEXTS])
-        yield places, _rows_of(extended(keys, 0), rows_each), softmaxes, firsts[: len(places)] + level.outcomes[at]
+    names, firsts = level.names.astype(np.uint64) * _SHIFT, np.resize(np.arange(size) * WIDTH, _HASHED_AT_ONCE)
+    for start in range(0, len(level.places), _HASHED_AT_ONCE):
+        at = slice(start, start + _HASHED_AT_ONCE)
+        places, codes = level.places[at], level.codes[at].astype(np.intp, copy=False)
+        earlier, seeds = [hashes.take(places) for hashes in histories], names.take(codes)
+        keys = np.empty((len(CONTEXTS), len(places)), np.uint64)
+        for key, context in zip(keys, CONTEXTS):
+            so_far = seeds
+            for back in context:
+                so_far = np.multiply(np.add(so_far, earlier[back - 1], out=key), _SHIFT, out=key)
+        outcomes = firsts[: len(places)] + level.outcomes.take(codes)
+        rows, kinds = _rows_of(keys, rows_each), level.kinds.take(codes)
+        for first in range(0, len(places), size):
+            batch = slice(first, first + size)
+            yield places[batch], rows[:, batch], kinds[batch], outcomes[batch]
 
 
 def _rows_of(hashes: np.ndarray, rows: int) -> np.ndarray:

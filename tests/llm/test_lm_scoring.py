@@ -213,6 +213,45 @@ def test_a_training_step_equals_adagrad_worked_out_token_by_token(model):
     assert weights == pytest.approx(expected, abs=1e-4)
 
 
+def test_looking_up_a_few_words_takes_no_pass_over_the_lexicon():
+    size, pool = 200_000, pa.default_memory_pool()
+    lexicon = Lexicon.of(pa.table({"token": [f"w{n}" for n in range(size)], "rank": np.arange(size)}))
+    texts = tokens_of(pa.array(["w199999 unseen w0 w70000"]))
+    allocated = pool.total_bytes_allocated()
+    assert lexicon.ranks(texts).tolist() == [199_999, -1, 0, 70_000, -1]
+    assert pool.total_bytes_allocated() - allocated < size / 10
+
+
+def test_tokens_that_share_a_hash_keep_their_own_ranks(monkeypatch):
+    monkeypatch.setattr(maxent, "string_hashes", lambda words: np.array(list(map(len, words.to_pylist())), np.uint64))
+    common = Lexicon.of(pa.table({"token": ["ab", "cd", END, "ef"], "rank": [0, 1, 2, 3]}))
+    rare = Lexicon.of(pa.table({"token": ["gh", "ij"], "rank": [4, 5]}))
+    coded = common.coded(tokens_of(pa.array(["ij ef xy cd gh longer ab"])), rare)
+    assert coded.ranks[coded.codes].tolist() == [5, 3, -1, 1, 4, -1, 0, 2]
+
+
+def test_softmaxes_over_equal_counts_share_their_priors():
+    tree = Tree.of(np.array([900, 40, 3, 2, 1]), np.array([7, 1500, 9001, 20_000, 70_001]))
+    *_, deepest = tree.levels(1, np.arange(tree.unknown))
+    assert len(deepest.priors) < len(set(deepest.names)) / 10
+
+
+def test_weights_and_gains_do_not_depend_on_how_many_rows_are_hashed_at_once(monkeypatch):
+    tree, draw = Tree.of(np.array([900, 3, 1]), np.array([700, 9001, 70_001])), np.random.default_rng(0)
+    ranks = draw.integers(tree.unknown, size=70_000)
+    histories = draw.integers(2**63, size=(maxent.REACH, len(ranks)), dtype=np.uint64)
+
+    def trained_and_scored() -> np.ndarray:
+        weights = np.zeros((4096, WIDTH), np.float32)
+        maxent.descend(tree, weights, np.zeros(len(weights), np.float32), histories, ranks)
+        return np.append(weights, context_gains(tree, odds_of(weights), histories, ranks))
+
+    together = trained_and_scored()
+    monkeypatch.setattr(maxent, "_SCORED_AT_ONCE", maxent._BATCH_TOKENS)
+    monkeypatch.setattr(maxent, "_HASHED_AT_ONCE", maxent._BATCH_TOKENS)
+    assert np.array_equal(trained_and_scored(), together)
+
+
 def test_counts_are_exact_when_dealt_into_many_groups(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_GROUP_TEXT_BYTES", 5000)
     counted = lm_scoring._token_counts(corpus(spark, TRAINING).fillna({"text": ""})).collect()
