@@ -105,10 +105,10 @@ def fit_language_model(
     drawn = drawn.selectExpr("*", f"int(pmod(draw, {phases})) AS phase", f"pmod(hash(draw), {trainers}) AS trainer")
     entries = _rare_tokens(drawn, state).join(_join_side(counts, counts_bytes), "token").drop("count").distinct()
     work = drawn.unionByName(scratch_table(entries, "entries"), allowMissingColumns=True)
-    stored = StoredWeights.write(zero_blocks(spark, table_rows), fresh_path(spark, "weights"), table_rows)
+    stored = StoredWeights.write(zero_blocks(spark, table_rows), fresh_path(spark, "weights"), table_rows, "zstd")
     for number in range(phases):
         share = work.where(F.col("phase") == number).drop("phase")
-        blocks = _updated(stored.frame(spark), _updates(share, state, stored, trainers), trainers).rdd
+        blocks = _updated(stored, _updates(share, state, stored, trainers), trainers).rdd
         stored = StoredWeights.write(spark.createDataFrame(blocks, BLOCKS), fresh_path(spark, "weights"), table_rows)
         # Every trainer shuffles a whole table, which need not stay on disk through the later phases.
         blocks.cleanShuffleDependencies(blocking=True)
@@ -321,16 +321,20 @@ def _steps(tree: Tree, stored: StoredWeights, chunks: list[Coded]) -> Iterator[B
             yield Block(table, old.start, steps.astype(np.float16), squares[old.rows] - old.squares)
 
 
-def _updated(blocks: DataFrame, updates: DataFrame, trainers: int) -> DataFrame:
-    """The blocks with the trainers' mean update added. Many trainers' updates are merged in a tree."""
+def _updated(stored: StoredWeights, updates: DataFrame, trainers: int) -> DataFrame:
+    """The stored blocks with the trainers' mean update added. Many trainers' updates are merged in a tree.
+
+    Only a block's address is shuffled to its updates. The task that adds them reads the weights where they lie.
+    """
 
     def merge(key: tuple, parts: pa.Table) -> pa.Table:
         return pa.table(_update(key[0].as_py(), _mean_step(parts)))
 
     def add(parts: pa.Table) -> pa.Table:
-        (block,) = blocks_of(parts.filter(parts["trainer"].is_null()))
+        (address,) = parts.select(["table", "start", "file"]).drop_null().to_pylist()
+        block = stored.block(**address)
         if len(parts) > 1:
-            steps = parts.drop_null()
+            steps = parts.drop_columns("file").drop_null()
             step = _mean_step(steps) if trainers > 1 else next(blocks_of(steps, np.float16))
             block = Block(*block[:2], block.weights + step.weights, block.squares + step.squares / trainers)
         return pa.table(block.record())
@@ -340,7 +344,8 @@ def _updated(blocks: DataFrame, updates: DataFrame, trainers: int) -> DataFrame:
         groups = math.ceil(groups / _FAN_IN)
         updates = updates.withColumn("group", F.col("trainer") % groups)
         updates = updates.groupBy("group", "table", "start").applyInArrow(merge, _UPDATES)
-    return updates.unionByName(blocks, allowMissingColumns=True).groupBy("table", "start").applyInArrow(add, BLOCKS)
+    addressed = updates.unionByName(stored.addresses(updates.sparkSession), allowMissingColumns=True)
+    return addressed.groupBy("table", "start").applyInArrow(add, BLOCKS)
 
 
 def _mean_step(updates: pa.Table) -> Block:

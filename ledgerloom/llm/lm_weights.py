@@ -69,9 +69,13 @@ class StoredWeights(NamedTuple):
     copy: Broadcast | None  # All blocks, only if the folder is in a store that Spark can open and Arrow cannot.
 
     @classmethod
-    def write(cls, blocks: DataFrame, path: str, table_rows: int) -> "StoredWeights":
-        """Write the blocks to a new folder. Floats hardly compress, and a codec takes memory outside the heap."""
-        blocks.write.option("maxRecordsPerFile", _FILE_BLOCKS).parquet(path, partitionBy="table", compression="none")
+    def write(cls, blocks: DataFrame, path: str, table_rows: int, codec: str = "none") -> "StoredWeights":
+        """Write the blocks to a new folder, each as a row group that can be read alone.
+
+        A `codec` takes memory outside the heap and repays it only on zeros. Trained floats hardly compress.
+        """
+        writer = blocks.write.option("maxRecordsPerFile", _FILE_BLOCKS).option("parquet.block.row.count.limit", 1)
+        writer.parquet(path, partitionBy="table", compression=codec)
         spark = blocks.sparkSession
         written = spark.read.schema(BLOCKS).parquet(path)
         files = written.inputFiles()
@@ -84,6 +88,20 @@ class StoredWeights(NamedTuple):
     def frame(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(BLOCKS).parquet(self.path)
 
+    def addresses(self, spark: SparkSession) -> DataFrame:
+        """The `table`, `start` and `file` of every block, without its weights."""
+        return self.frame(spark).selectExpr("table", "start", "input_file_name() AS file")
+
+    def block(self, table: int, start: int, file: str) -> Block:
+        """The block at one of the `addresses`."""
+        if self.copy is not None:
+            return next(block for block in blocks_of(self.copy.value) if block[:2] == (table, start))
+        with pq.ParquetFile(file) as reader:
+            starts = reader.read(["start"], use_threads=False)["start"].to_pylist()
+            record = reader.read_row_group(starts.index(start), use_threads=False)
+        (block,) = blocks_of(record.append_column("table", pa.array([table])))
+        return block
+
     def blocks(self, table: int) -> Iterator[Block]:
         """Every block of one table, in no particular order."""
         _release_unused()

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import tracemalloc
 import zlib
 from collections import Counter, deque
@@ -10,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.llm import lm_scoring, maxent, queries
@@ -300,3 +302,36 @@ def test_weights_are_read_from_any_folder_that_spark_can_open(spark, model, tmp_
     assert (stored.copy is not None) == folder.startswith("viewfs")
     moved = replace(model, stored=stored)
     assert_same_rows(score_documents(docs, moved).collect(), score_documents(docs, model).collect())
+
+
+def test_stored_weights_are_not_shuffled_to_meet_their_updates(spark, monkeypatch):
+    updated, plans = lm_scoring._updated, []
+
+    def recorded(*arguments):
+        blocks = updated(*arguments)
+        plans.append(plan_of(blocks))
+        return blocks
+
+    monkeypatch.setattr(lm_scoring, "_updated", recorded)
+    fit_language_model(corpus(spark, TRAINING[:20]), phases=1)
+    assert re.findall(r"ReadSchema: (.*start.*)", *plans) == ["struct<start:bigint>"]
+
+
+@pytest.mark.parametrize("folder", ["{local}/a b%20c", "viewfs://addresses/mounted/blocks"])
+def test_each_block_is_read_alone_at_its_address(spark, model, tmp_path, folder):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.addresses.link./mounted", tmp_path.as_uri())
+    blocks = model.stored.frame(session).coalesce(1)
+    stored = StoredWeights.write(blocks, folder.format(local=tmp_path), model.stored.table_rows)
+    expected = {block[:2]: block for table in range(maxent.TABLES) for block in model.stored.blocks(table)}
+    addresses = stored.addresses(session).collect()
+    assert sorted(address[:2] for address in addresses) == sorted(expected)
+    assert all(stored.block(*address).record() == expected[address[:2]].record() for address in addresses)
+    assert sum(pq.read_metadata(file).num_row_groups for file in tmp_path.rglob("*.parquet")) == len(expected)
+
+
+def test_phases_without_texts_keep_the_weights(spark):
+    # Copies of a row are drawn into one phase, which leaves nothing for the others.
+    docs = corpus(spark, [(None, bracketed(0))] * 2)
+    in_one, in_three = (fit_language_model(docs, phases, table_rows=10_000).weights for phases in (1, 3))
+    assert in_one.any() and np.array_equal(in_one, in_three)
