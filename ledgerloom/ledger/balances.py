Halve the scans of the event log in scheduled_mart_run

Symptom: Every run of the mart, like every other computation of the daily balances, scanned the event log four times.
Evidence: Four runs over 1.4 million events read 23,873,888 rows, 22.4 million of them from the log. The transaction filter, the liquidators and the accumulators each took a scan of their own beside that of the events.
Fix: Each run stores a narrow outline of the protocol's events in one pass and builds those three lookups from it. Lending payloads are still read straight from the log, and a log laid out by date still skips its other folders.
Effect: at 1 GB of input CPU 685 -> 678 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 4.28 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 1643 -> 1549 s, shuffle 5.25 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 37.17 -> 25.63 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 677 -> 650 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 4.28 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -18,6 +18,7 @@ from ledgerloom.ledger.enrich import attribute_user, join_accumulators, join_liq
 from ledgerloom.ledger.prices import price_with_fallback
 from ledgerloom.ledger.protocol import ProtocolSpec
 from ledgerloom.operators.keys import key_filter
+from ledgerloom.operators.materialize import materialize
 
 _BALANCE_NAMES = {
     "collateral_token": "asset",
@@ -127,17 +128,26 @@ def weighted_ledger(
 
     `log_of_dates` is a part of the log that holds those dates and is cheaper to read. Transactions and liquidators
     may be dated otherwise than their events, so they are narrowed by hash instead, before they are shuffled.
+
+    The hashes, liquidators and accumulators share one pass over the log. Only if `log_of_dates` leaves some of the
+    log out do the liquidators take a pass of their own.
     """
     part = log if log_of_dates is None else log_of_dates
-    if dates is not None:
-        part = part.withColumn("date", F.to_date("block_time")).where(dates).drop("date")
-    with_events = key_filter(decode.lending_log(part, spec), "transaction_hash")
+    or_liquidation = None if dates is None else dates | decode.has_selector(spec.liquidation)
+    outline = materialize(decode.log_outline(_of_dates(part, or_liquidation), spec))
+    with_events = key_filter(decode.lending_log(_of_dates(outline, dates), spec), "transaction_hash")
     senders = with_events(decode.filter_from_date(transactions, spec.start_date))
-    liquidators = with_events(decode.liquidator_mentions(log, spec)).drop("date").distinct()
-    events, accumulators = decode.lending_events(part, spec), decode.decode_rate_accumulators(part, spec)
+    mentions = decode.liquidator_mentions(outline if part.sameSemantics(log) else log, spec)
+    liquidators = with_events(mentions).drop("date").distinct()
+    events = decode.lending_events(_of_dates(part, dates), spec)
+    accumulators = decode.decode_rate_accumulators(_of_dates(outline, dates), spec)
     return weigh_events(events, senders, liquidators, accumulators, prices, pools)
 
 
+def _of_dates(log: DataFrame, dates: Column | None) -> DataFrame:
+    return log if dates is None else log.withColumn("date", F.to_date("block_time")).where(dates).drop("date")
+
+
 def _amount_totals() -> list[Column]:
     # Summed again as doubles, since the whole tokens are known even where the raw total has too many digits.
     deposited = F.expr("sum(double(amount_deposited) * weight)")

@@ -62,6 +62,20 @@ def lending_log(log: DataFrame, spec: ProtocolSpec) -> DataFrame:
     return filter_from_date(protocol_events(log, spec, spec.lending), spec.start_date)
 
 
+def log_outline(log: DataFrame, spec: ProtocolSpec) -> DataFrame:
+    """The raw lending and accumulator events, with only what tells transactions, liquidators and accumulators.
+
+    Lending events lose their payload, and position events also every key after the selector.
+    """
+    keys = F.when(has_selector(spec.liquidation + spec.accumulator), F.col("keys"))
+    return protocol_events(log, spec, spec.lending + spec.accumulator).select(
+        *EVENT_ORDER,
+        "from_address",
+        keys.otherwise(F.slice("keys", 1, SELECTOR_KEY)).alias("keys"),
+        F.when(has_selector(spec.accumulator), F.col("data")).alias("data"),
+    )
+
+
 def extract_event_keys(log: DataFrame, layout: EventLayout) -> DataFrame:
     """Add the layout's keys as columns, null where the array is too short."""
     return log.withColumns({name: event_key(position) for name, position in layout.keys.items()})

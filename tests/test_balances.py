@@ -5,12 +5,15 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import utc_now
 from ledgerloom.ledger import mart
 from ledgerloom.ledger.balances import BALANCE_COLUMNS
 from ledgerloom.plans import audits, ledger
+from ledgerloom.plans.common import balances_of
 from ledgerloom.plans.statements import statement
+from ledgerloom.sources.inputs import Inputs
 from tests.support import tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import stopped_before_publishing
@@ -66,6 +69,33 @@ def test_daily_balances_of_the_example(spark, example):
     assert spark.sql("SELECT count(*) FROM daily_user_balances").first() == (3,)
 
 
+@pytest.mark.parametrize("by_date", [False, True])
+def test_a_lookback_counts_copies_and_liquidators_of_any_date(spark, tmp_path, by_date):
+    position = event(1, 0, at("07-09"), [tables.POSITION, POOL, A, B, U9], payload(100, 0, 80))
+    update = event(2, 0, at("07-09"), [tables.ACCUMULATOR, POOL, A], accumulator_payload(150 * 10**16))
+    liquidation = [tables.LIQUIDATION, POOL, A, B, U2]
+    # Made-up events, most of them incomplete on purpose.
+    others = [
+        event(1, 1, at("06-30"), [*liquidation, L1], payload(9, 0, 9)),
+        event(1, 2, at("07-02"), liquidation, payload(9, 0, 9)),
+        event(1, 3, None, [*liquidation, L2], None),
+        event(1, 4, at("07-09"), None, None),
+        event(1, 5, at("07-09"), [], []),
+        event(2, 1, at("07-09"), [tables.ACCUMULATOR, POOL, A], None),
+    ]
+    data = tables.write_inputs(
+        tmp_path,
+        chain_events=[position, position, update, update, *others],
+        chain_transactions=[(word(1), U1, at("07-09"), at("07-09"))],
+        lending_pools=[(POOL, "Main", "alpha")],
+    )
+    dated = {"chain_events": Inputs(spark, data).log.withColumn("date", F.to_date("block_time"))}
+    found = balances_of(Inputs(spark, data, dated if by_date else None), dates=F.col("date") >= JULY_9)
+    # Two copies, three liquidators, and three updates that add up to 1.5 + 1.5 + 1.
+    expected = [(JULY_9, U1, 2 * 3 * 3 * 100, 2 * 3 * 4 * 80.0)]
+    assert_same_rows(found.select("date", "user", "raw_amount_deposit", "total_supplied_adjusted"), expected)
+
+
 def test_mart_of_the_example(spark, example):
     stored = ledger.balances_mart(spark, example).select("amount_deposited", "amount_borrowed", "net_position")
     assert_same_rows(stored, [(3.0, 10.0, 220.0), (0.5, 2.0, 24.0), (2.0, 3e-17, 136.0)])

@@ -70,6 +70,19 @@ def test_lookbacks_skip_the_other_folders_of_inputs_laid_out_by_date(spark, data
     assert_matches_sql(ingest.recent_blocks(spark, data), statement("recent_blocks"), data_dirs["hostile"])
 
 
+@pytest.mark.parametrize("since", [None, dt.date(2024, 9, 8)])
+def test_the_lookups_of_the_balances_share_one_pass_over_the_log(inputs, monkeypatch, since):
+    checkpoint, reads_log = type(inputs.log).checkpoint, []
+
+    def recorded(rows):
+        reads_log.append(any("chain_events" in file for file in rows.inputFiles()))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(inputs.log), "checkpoint", recorded)
+    balances_of(inputs, known_at=EXTRACT_AS_OF, dates=since and F.col("date") >= since)
+    assert sum(reads_log) == 1
+
+
 def test_landing_shuffles_the_payload_once(spark, data_dirs, tmp_path, explain):
     log = Inputs(spark, data_dirs["hostile"]).log
     landing.land_delivery(log.where("event_index = 1"), str(tmp_path))
