@@ -4,10 +4,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import as_hex, quoted, union_all
+from ledgerloom.operators.frames import as_hex, literal_frame, quoted, union_all
 from ledgerloom.operators.keys import repeated_keys
 
 
@@ -70,14 +70,29 @@ def run_checks(relations: Mapping[str, DataFrame], declared: Mapping[str, Expect
     return report.selectExpr("relation", "column_name", "test", "checked_rows", "failures", "failures = 0 AS passed")
 
 
-def failing_rows(relations: Mapping[str, DataFrame], declared: Mapping[str, Expectations]) -> DataFrame:
-    """One row per failure that `run_checks` counts, with the offending row or repeated value as JSON."""
+def _offenders(rows: DataFrame, fails: Column, counter: Observation | None) -> DataFrame:
+    if counter is None:
+        return rows.where(fails)
+    # A sound row reaches the counter as one null, so that its columns are never copied.
+    marked = rows.select(F.when(fails, F.struct("*")).alias("offender"))
+    return marked.observe(counter, F.count("*").alias("rows")).where("offender IS NOT NULL").select("offender.*")
+
+
+def failing_rows(
+    relations: Mapping[str, DataFrame],
+    declared: Mapping[str, Expectations],
+    counters: Mapping[str, Observation] | None = None,
+) -> DataFrame:
+    """One row per failure that `run_checks` counts, with the offending row or repeated value as JSON.
+
+    A relation with a not-null test may have one of `counters`, which gets its number of `rows` in the same pass.
+    """
 
     def failures(name: str, rows: DataFrame) -> Iterator[DataFrame]:
         failure = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("failure")
         if required := declared[name].not_null:
             nulls = [F.when(F.isnull(quoted(column)), column) for column in required]
-            offenders = as_hex(rows.where(F.coalesce(*nulls).isNotNull()))
+            offenders = as_hex(_offenders(rows, F.coalesce(*nulls).isNotNull(), (counters or {}).get(name)))
             column_names = F.explode(F.array_compact(F.array(*nulls))).alias("column_name")
             yield _label(offenders.select(column_names, failure), name, "not_null")
         for column in declared[name].unique:
@@ -90,9 +105,20 @@ def failing_rows(relations: Mapping[str, DataFrame], declared: Mapping[str, Expe
 
 
 def count_failures(
-    relations: Mapping[str, DataFrame], declared: Mapping[str, Expectations], failures: DataFrame
+    relations: Mapping[str, DataFrame],
+    declared: Mapping[str, Expectations],
+    failures: DataFrame,
+    row_counts: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """The report of `run_checks` from stored `failing_rows`. Of the relations, only the number of rows is read."""
+    """The report of `run_checks` from stored `failing_rows`.
+
+    Of the relations, only the number of rows is read, and not even that of those in `row_counts`.
+    """
+
+    def size(name: str, rows: DataFrame) -> DataFrame:
+        if row_counts and name in row_counts:
+            return literal_frame(rows.sparkSession, [(row_counts[name],)], "checked_rows bigint")
+        return rows.agg(F.count("*").alias("checked_rows"))
 
     def tests(name: str, rows: DataFrame) -> DataFrame:
         listed = [
@@ -100,7 +126,7 @@ def count_failures(
             for test, columns in vars(declared[name]).items()
             for column in columns
         ]
-        return rows.agg(F.count("*").alias("checked_rows")).select(F.inline(F.array(*listed)), "checked_rows")
+        return size(name, rows).select(F.inline(F.array(*listed)), "checked_rows")
 
     counted = [*(tests(name, rows) for name, rows in relations.items()), failures.select(*DataTest._fields)]
     return (

@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics import extracts
@@ -195,9 +195,14 @@ def user_declared_tests(
     warehouse = refresh.warehouse
     outcomes = literal_frame(warehouse.spark, errors, _TEST_OUTCOME_SCHEMA)
     nothing = literal_frame(warehouse.spark, [], f"{_TEST_SCHEMA}, failure string")
-    failures = warehouse.save("user_test_failures", checks.failing_rows(relations, declared) if relations else nothing)
+    # Saved results were counted as they were stored, and the search for nulls can count the other relations.
+    row_counts = {name: count for name in relations if (count := refresh.outcome(name).row_count) is not None}
+    counters = {name: Observation() for name in relations if name not in row_counts and declared[name].not_null}
+    failing = checks.failing_rows(relations, declared, counters) if relations else nothing
+    failures = warehouse.save("user_test_failures", failing)
     if relations:
-        counted = checks.count_failures(relations, declared, failures)
+        row_counts |= {name: counter.get["rows"] for name, counter in counters.items()}
+        counted = checks.count_failures(relations, declared, failures, row_counts)
         outcomes = union_all([outcomes, counted.withColumn("status", F.expr("IF(passed, 'passed', 'failed')"))])
     warehouse.materialize_result("user_test_outcomes", outcomes.drop("passed"))
     return Warehouse(spark, warehouse.root).read_saved_result("user_test_outcomes")

@@ -1,6 +1,7 @@
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 
 from ledgerloom.operators import checks, profile
 from ledgerloom.plans import audits, quality, steps
@@ -51,6 +52,15 @@ def test_repeated_nulls_and_empty_text_pass_their_tests(spark):
     assert_same_rows(failures, [('{"id":null,"text":""}',)] * 2 + [('{"text":"","row_count":2}',)])
 
 
+def test_counting_rows_on_the_way_leaves_the_failures_as_they_are(spark):
+    rows = [(None, None, None), (None, None, None), (None, b"\x01", []), (1, b"", [b"\x02", None])]
+    relations = {"t": frame(spark, "`a.b` int, offender binary, keys array<binary>", rows)}
+    declared, counter = {"t": checks.Expectations(not_null=["a.b", "keys"], unique=["offender"])}, Observation()
+    counted = checks.failing_rows(relations, declared, {"t": counter}).collect()
+    assert_same_rows(counted, checks.failing_rows(relations, declared).collect())
+    assert len(counted) == 5 and counter.get == {"rows": 4}
+
+
 def test_every_counted_failure_is_kept_for_inspection(spark, data_dirs, warehouse):
     test = ["relation", "column_name", "test"]
     failed = quality.declared_data_tests(spark, data_dirs["hostile"], warehouse.root).where("NOT passed")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerloom.operators import checks
 from ledgerloom.plans import saved
 from ledgerloom.plans.statements import statement
 from tests.support.compare import assert_matches_sql, assert_same_rows, query
@@ -118,6 +119,31 @@ def test_declared_tests_run_on_fresh_results_and_keep_their_failures(spark, tmp_
     assert "broken.yml, which is not YAML" in caplog.text and "malformed entry under models" in caplog.text
 
 
+def test_tested_relations_are_not_read_again_to_count_their_rows(spark, tmp_path, monkeypatch):
+    expected = [
+        ("a_mart", "protocol", "unique", "failed", 5, 1),
+        ("uploaded", "rate", "unique", "passed", 0, 0),
+        ("dataset_my_rates", "rate", "not_null", "passed", 2, 0),
+        ("protocol_contracts", "protocol", "not_null", "failed", 5, 2),
+        ("protocol_contracts", "protocol", "unique", "failed", 5, 1),
+        ("PROTOCOL_CONTRACTS", "contract_address", "not_null", "passed", 5, 0),
+        ("chain_events", "data", "not_null", "passed", 0, 0),
+        ("chain_events", "event_index", "unique", "passed", 0, 0),
+    ]
+    models = ("{{name: {}, columns: [{{name: {}, tests: [{}]}}]}}".format(*outcome[:3]) for outcome in expected)
+    data = inputs_with(tmp_path, FILES | {"schema.yml": f"models: [{', '.join(models)}]"}, ["A", "A", "", None, None])
+    count_failures, files = checks.count_failures, []
+
+    def recorded(*arguments):
+        report = count_failures(*arguments)
+        files.extend(report.inputFiles())
+        return report
+
+    monkeypatch.setattr(checks, "count_failures", recorded)
+    assert_same_rows(saved.user_declared_tests(spark, data), expected)
+    assert files and all("/user_test_failures/" in file for file in files)
+
+
 @pytest.mark.parametrize("job", [saved.saved_sql_refresh, saved.balances_from_saved_lookups, saved.user_declared_tests])
 def test_without_files_there_is_nothing_to_report(spark, data_dirs, job):
     assert job(spark, data_dirs["empty"]).isEmpty()
